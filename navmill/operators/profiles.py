@@ -1,0 +1,30 @@
+"""A fund's risk profile: its return, volatility and drawdown on one common scale."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from navmill.runtime import checkpoint
+
+PROFILE_METRICS = {
+    "z_return": "cagr_3y",
+    "z_volatility": "annualized_volatility",
+    "z_drawdown": "maximum_drawdown",
+}
+PROFILE_COLUMNS = tuple(PROFILE_METRICS)
+
+
+def risk_profiles(analytics: DataFrame) -> DataFrame:
+    """The z-scores of the schemes that have all three metrics; 0 for a metric without spread."""
+    metrics = list(PROFILE_METRICS.values())
+    complete = checkpoint(analytics.select("scheme_code", *metrics).dropna())
+    scales = complete.agg(
+        *(F.struct(F.avg(name), F.stddev_samp(name)).alias(name) for name in metrics)
+    ).first()
+
+    def z_score(metric: str) -> Column:
+        mean, deviation = scales[metric]
+        return (F.col(metric) - mean) / deviation if deviation else F.lit(0.0)
+
+    return complete.select(
+        "scheme_code", *(z_score(metric).alias(name) for name, metric in PROFILE_METRICS.items())
+    )
