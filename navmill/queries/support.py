@@ -1,0 +1,16 @@
+"""What the query modules share."""
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+
+from navmill.runtime import new_work_folder
+from navmill.sources.warehouse import Warehouse
+
+# The day on which the delivered history ends. Ages and recency count from it unless told otherwise.
+SNAPSHOT_DATE = dt.date(2026, 9, 5)
+
+
+def work_warehouse(spark: SparkSession, **views: DataFrame) -> Warehouse:
+    """An empty warehouse in the shared folder, in which ``views`` supply a job's input."""
+    return Warehouse(spark, new_work_folder(spark, "warehouse"), views)
