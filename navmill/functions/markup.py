@@ -1,5 +1,6 @@
 """Finding the image references in one web page. Runs on the executors."""
 
+import re
 import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -12,6 +13,9 @@ SOURCE_ATTRIBUTES = ("src", "data-src", "data-lazy-src", "data-original", "data-
 # Attributes of an img tag that say what the image shows.
 LABEL_ATTRIBUTES = ("alt", "title", "id", "class")
 
+# Eight digits are already beyond Unicode, and thousands would make the parser raise.
+_LONG_CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 # The code travels with its tasks, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -50,7 +54,7 @@ class _ImageTags(HTMLParser):
 def image_references(html: str, page_url: str | None) -> Iterator[tuple[str, str, str]]:
     """Kind, absolute URL and label of each image reference. Unresolvable ones are skipped."""
     parser = _ImageTags()
-    parser.feed(html)
+    parser.feed(_LONG_CHARACTER_NUMBER.sub(r"&#\1", html))
     parser.close()
     for kind, address, label in parser.references():
         if not address:

@@ -15,8 +15,8 @@ def cluster_risk_profiles(profiles: DataFrame, clusters: int = 5, starts: int =
 
     K-means can settle on a poor grouping, so the best of several ``starts`` is kept.
     """
-    count = profiles.count()
-    if count == 0:
+    count, spread = profiles.agg(F.count("*"), F.max(F.greatest(*PROFILE_COLUMNS))).first()
+    if not spread:
         return profiles.withColumn("cluster_id", F.lit(0))
     features = array_to_vector(F.array(*PROFILE_COLUMNS)).alias("features")
     examples = repeatable_layout(

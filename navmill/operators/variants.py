@@ -91,34 +91,39 @@ def _links(tallies: DataFrame, histories: DataFrame) -> DataFrame:
     )
 
 
+def _join_by_name(schemes: DataFrame) -> DataFrame:
+    """Add ``fund_id``. Schemes with too few returns join their name's fund, if there is just one."""
+    priced_fund = F.when(F.col("returns") >= MIN_AGREEING_DAYS, F.col("moves_with"))
+    unambiguous = F.min(priced_fund).eqNullSafe(F.max(priced_fund))
+    names = schemes.groupBy("fund_name").agg(
+        F.when(unambiguous, F.min("scheme_code")).alias("only_fund")
+    )
+    return schemes.join(names, "fund_name", "left").withColumn(
+        "fund_id", F.coalesce("only_fund", "moves_with")
+    )
+
+
 def consolidate_fund_variants(schemes: DataFrame, returns: DataFrame) -> DataFrame:
     """One row per scheme with its ``fund_id``, the lowest scheme code among its fund's variants.
 
-    ``matched_by`` is 'name_and_prices', or 'name' for a scheme with too few prices to compare,
-    which joins the fund of its name unless there are several. It is 'none' for a lone scheme.
+    ``matched_by`` is 'name_and_prices', or 'name' where there were too few prices to compare, or
+    'none' for a scheme that stands alone.
     """
     labels = ["fund_name", "scheme_plan", "scheme_option"]
     named = schemes.withColumn("fund_name", fund_name("scheme_name")).select("scheme_code", *labels)
     named = checkpoint(named)
     tallies = checkpoint(_neighbour_tallies(returns, named))
     histories = tallies.groupBy("scheme_code").agg(F.sum("compared").alias("returns"))
-
-    comparable = F.zeroifnull("returns") >= MIN_AGREEING_DAYS
     by_prices = connected_components(
         named.join(histories, "scheme_code", "left"), _links(tallies, histories), "moves_with"
     )
-    priced_fund = F.when(comparable, F.col("moves_with"))
-    unambiguous = F.min(priced_fund).eqNullSafe(F.max(priced_fund))
-    names = by_prices.groupBy("fund_name").agg(
-        F.when(unambiguous, F.min("scheme_code")).alias("only_fund")
-    )
-    funds = by_prices.join(names, "fund_name", "left").withColumn(
-        "fund_id", F.coalesce("only_fund", "moves_with")
-    )
+    funds = _join_by_name(checkpoint(with_group_size(by_prices, "moves_with", "moving_alike")))
     matched_by = (
-        F.when(F.col("variants") == 1, "none").when(comparable, "name_and_prices").otherwise("name")
+        F.when(F.col("moving_alike") > 1, "name_and_prices")
+        .when(F.col("variants") > 1, "name")
+        .otherwise("none")
     )
-    return with_group_size(checkpoint(funds), "fund_id", "variants").select(
+    return with_group_size(funds, "fund_id", "variants").select(
         "scheme_code", "fund_id", *labels, "variants", matched_by.alias("matched_by")
     )
 

@@ -37,6 +37,13 @@ def read_scheme_file(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, schemas.SCHEME_MASTER)
 
 
+def read_scheme_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The scheme file in its declared column order, with codes and flags cast from their text."""
+    return read_scheme_file(spark, path).select(
+        *(F.col(name).cast(data_type) for name, data_type in schemas.SCHEME_MASTER.items())
+    )
+
+
 def load_nav_history(spark: SparkSession, path: str) -> DataFrame:
     """The typed price table. A malformed date fails the job; an unreadable price is null."""
     return typed_navs(read_checked_table(spark, path, schemas.NAV_HISTORY), strict=True)
@@ -44,7 +51,4 @@ def load_nav_history(spark: SparkSession, path: str) -> DataFrame:
 
 def load_scheme_master(spark: SparkSession, path: str) -> DataFrame:
     """The typed scheme table. A malformed date fails the job; an unreadable amount is null."""
-    cells = read_scheme_file(spark, path).select(
-        *(F.col(name).cast(data_type) for name, data_type in schemas.SCHEME_MASTER.items())
-    )
-    return typed_schemes(cells, strict=True)
+    return typed_schemes(read_scheme_cells(spark, path), strict=True)
