@@ -107,10 +107,9 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     if args.job in _STREAMS_OVER_ALL_SCHEMES:
         known = schemes.scheme_dimension(warehouse.read("scheme_master"))
         return _STREAMS_OVER_ALL_SCHEMES[args.job](spark, args.store, known)
-    universe = warehouse.read("fund_universe")
-    job = _STREAMS_OVER_UNIVERSE[args.job](spark, args.store, universe)
+    job = _STREAMS_OVER_UNIVERSE[args.job](spark, args.store, warehouse.read("fund_universe"))
     if isinstance(job, BreakAlerts):
-        job.load_history(prices.daily_navs(warehouse.read("nav_master"), universe))
+        job.load_history(warehouse.read("nav_master"))
     return job
 
 

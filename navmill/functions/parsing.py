@@ -7,43 +7,41 @@ cast stands behind a pattern. The results do not depend on the session's ANSI mo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PRICE_TYPE = "decimal(18,4)"
+_ISO_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_PLAIN_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_NUMBER = rf"{_PLAIN_NUMBER}(?:[eE][+-]?[0-9]++)?"
 
-_ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_PLAIN_NUMBER = rf"\A{_MANTISSA}\z"
-_NUMBER = rf"\A{_MANTISSA}(?:[eE][+-]?[0-9]++)?\z"
+
+def _cast_if(column: str, pattern: str, data_type: str) -> str:
+    """SQL for the trimmed text as ``data_type`` if all of it matches ``pattern``, else null."""
+    text = f"trim(`{column}`)"
+    return rf"CASE WHEN {text} RLIKE r'\A{pattern}\z' THEN try_cast({text} AS {data_type}) END"
 
 
 def lenient_date(column: str) -> Column:
     """A real calendar day written yyyy-MM-dd, spaces trimmed; null for any other text."""
-    text = F.trim(column)
-    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+    return F.expr(_cast_if(column, _ISO_DAY, "date"))
 
 
 def strict_date(column: str) -> Column:
     """Like :func:`lenient_date`, but text that is no such day fails the job. Null stays null."""
     complaint = F.concat(F.lit(f"Malformed date in column {column}: '"), column, F.lit("'"))
-    return F.when(
-        F.col(column).isNotNull(), F.coalesce(lenient_date(column), F.raise_error(complaint))
-    )
+    return F.when(F.isnotnull(column), F.coalesce(lenient_date(column), F.raise_error(complaint)))
 
 
 def lenient_number(column: str) -> Column:
     """A finite double in ASCII digits with optional sign, point and exponent; else null."""
-    text = F.trim(column)
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+    number = _cast_if(column, _NUMBER, "double")
+    return F.expr(f"CASE WHEN abs({number}) < double('inf') THEN {number} END")
 
 
 def lenient_price(column: str) -> Column:
     """A price at four decimals, halves away from zero; null if unreadable or too large."""
-    text = F.trim(column)
-    price = text.try_cast(PRICE_TYPE)
-    size = F.abs(lenient_number(column))
+    size = f"abs({_cast_if(column, _NUMBER, 'double')})"
     # Exponents are sized up as doubles first: rounding 1e-999999999 exactly would never end.
-    return (
-        F.when(text.rlike(_PLAIN_NUMBER), price)
-        .when(size < 1e-5, F.lit(0).cast(PRICE_TYPE))
-        .when(size < 1e15, price)
-    )
+    return F.expr(f"""
+        coalesce(
+            {_cast_if(column, _PLAIN_NUMBER, "decimal(18,4)")},
+            CASE WHEN {size} < 1e-5 THEN 0
+                 WHEN {size} < 1e15 THEN try_cast(`{column}` AS decimal(18,4)) END)
+    """)

@@ -19,7 +19,7 @@ def strip(column: str) -> Column:
 
 def null_if_empty(column: str) -> Column:
     """The text, or null if it is empty."""
-    return F.when(F.col(column) != "", F.col(column))
+    return F.expr(f"CASE WHEN `{column}` <> '' THEN `{column}` END")
 
 
 def null_if_missing(column: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from navmill.functions.finance import ratio
 from navmill.learning import training
 from navmill.operators.schemes import CATEGORY_GROUPS
-from navmill.runtime import checkpoint
+from navmill.runtime import materialize
 
 GROUP = "category_group_clean"
 MIN_TRADING_DAYS = 60
@@ -37,7 +37,7 @@ def classify_category_group(analytics: DataFrame) -> DataFrame:
     labelled = F.col(GROUP).isin(*CATEGORY_GROUPS)
     split = F.when(labelled, F.when(training.is_held_out(), "test").otherwise("train"))
     columns = ["scheme_code", "split", GROUP]
-    funds = checkpoint(
+    funds = materialize(
         analytics.where(F.col("trading_days") >= MIN_TRADING_DAYS)
         .withColumn("split", split.otherwise("unlabelled"))
         .select(_behaviour().alias("behaviour"), *columns)

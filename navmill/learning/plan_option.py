@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from navmill.learning import training
 from navmill.operators.schemes import OPTIONS, PLANS
-from navmill.runtime import checkpoint, map_concurrently
+from navmill.runtime import map_concurrently, materialize
 
 VALID_LABELS = {"plan": PLANS, "option": OPTIONS}
 _HASH_BUCKETS = 2**13
@@ -51,7 +51,7 @@ def _learn(named: DataFrame, target: str) -> Callable[[DataFrame], DataFrame]:
 def classify_plan_option(schemes: DataFrame) -> DataFrame:
     """Predict the plan and option of every named scheme, with one logistic regression each."""
     columns = ["scheme_code", "is_test", "scheme_plan", "scheme_option"]
-    named = checkpoint(
+    named = materialize(
         schemes.dropna(subset="scheme_name")
         .withColumn("is_test", training.is_held_out())
         .select(*columns, "scheme_name")

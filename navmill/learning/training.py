@@ -6,8 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navmill.runtime import checkpoint
-
 SEED = 7
 HOLD_OUT_EVERY = 5
 ROWS_PER_PARTITION = 500_000
@@ -25,8 +23,7 @@ def repeatable_layout(rows: DataFrame, count: int) -> DataFrame:
     only if the layout does not depend on the input files or on the size of the cluster.
     """
     partitions = max(1, math.ceil(count / ROWS_PER_PARTITION))
-    laid_out = rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
-    return checkpoint(laid_out)
+    return rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
 
 
 def label_counts(rows: DataFrame, column: str) -> dict[str, int]:

@@ -8,7 +8,8 @@ so the links of a much-linked scheme are never gathered in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navmill.runtime import checkpoint
+from navmill.operators.joins import look_up
+from navmill.runtime import materialize
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
@@ -18,14 +19,15 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of every link on to that scheme's own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(onward, "low", "left").select("high", F.least("low", "lowest").alias("low"))
+    lowest = F.least("low", "lowest").alias("low")
+    return look_up(links, onward, ["low"], "left").select("high", lowest)
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every scheme, and its lower neighbours, to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        links.join(_lowest_neighbours(links), "high")
+        look_up(links, _lowest_neighbours(links), ["high"])
         .select(moved.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )
@@ -43,16 +45,10 @@ def connected_components(schemes: DataFrame, links: DataFrame, name: str) -> Dat
 
     ``links`` holds pairs of scheme codes as ``high`` and ``low``, with ``high`` the greater.
     """
-    links = checkpoint(links.select("high", "low"))
+    links = materialize(links.select("high", "low"))
     while not _only_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links)))
     roots = links.select(F.col("high").alias("scheme_code"), "low")
     return schemes.join(roots, "scheme_code", "left").select(
         *schemes.columns, F.coalesce("low", "scheme_code").alias(name)
     )
-
-
-def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the number of rows that share ``key``, without a window over what may be a huge group."""
-    sizes = rows.groupBy(key).agg(F.count("*").alias(name))
-    return rows.join(sizes, key).select(*rows.columns, name)

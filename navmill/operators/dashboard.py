@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from navmill.functions.finance import AGE_TIERS, age_tier, trailing_return_name
 from navmill.functions.text import strip
+from navmill.operators.joins import look_up
 from navmill.operators.logos import house_logos
 from navmill.operators.lookbacks import HORIZONS, horizon_label
 from navmill.operators.ordering import group_key, with_rank
 from navmill.operators.prices import without_schemes
-from navmill.runtime import checkpoint
+from navmill.runtime import materialize
 
 
 def with_age_tier(funds: DataFrame, as_of: dt.date | None = None) -> DataFrame:
@@ -73,12 +74,12 @@ def fund_vs_category(
     The means are aggregated and joined back, as a window would put a whole group in one task.
     """
     keys = ["horizon", *peer_keys]
-    returns = checkpoint(horizon_returns(funds, peer_keys)).select("*", group_key(keys))
+    returns = materialize(horizon_returns(funds, peer_keys)).select("*", group_key(keys))
     means = returns.groupBy("_group").agg(
         F.avg("fund_return").alias("category_return"),
         F.count("fund_return").alias("category_schemes"),
     )
-    return returns.join(means, "_group").select(
+    return look_up(returns, means, ["_group"]).select(
         "scheme_code", *keys, "fund_return", "category_return", "category_schemes"
     )
 
@@ -91,7 +92,7 @@ def amc_landscape(funds: DataFrame, resolved_logos: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("schemes"), F.avg("cagr_3y").alias("avg_cagr_3y"))
     )
     return (
-        with_rank(checkpoint(houses), [], -F.col("schemes"), "scheme_rank")
+        with_rank(materialize(houses), [], -F.col("schemes"), "scheme_rank")
         .withColumn("house", strip("amc"))
         .join(house_logos(resolved_logos), "house", "left")
         .select("amc", "schemes", "scheme_rank", "avg_cagr_3y", "logo_url")

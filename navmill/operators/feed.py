@@ -1,6 +1,6 @@
 """The price feed: messages that continue the history and sometimes correct it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navmill.functions.parsing import lenient_date, lenient_price
@@ -68,6 +68,15 @@ def deliveries_per_scheme(messages: DataFrame) -> DataFrame:
     )
 
 
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("messages", "rejected", "late")]
+
+
+def add_deliveries(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Add up two results of :func:`deliveries_per_scheme` over different messages."""
+    return earlier.unionByName(later).groupBy("received_date", "scheme_code").agg(*_totals())
+
+
 def feed_health(deliveries: DataFrame, schemes: DataFrame) -> DataFrame:
     """Roll :func:`deliveries_per_scheme` up to fund houses. Unknown schemes share a null house."""
     houses = schemes.select("scheme_code", "amc", F.lit(True).alias("known"))
@@ -76,7 +85,7 @@ def feed_health(deliveries: DataFrame, schemes: DataFrame) -> DataFrame:
         deliveries.join(houses, "scheme_code", "left")
         .groupBy("received_date", "amc")
         .agg(
-            *(F.sum(name).alias(name) for name in ("messages", "rejected", "late")),
+            *_totals(),
             F.sum(F.when(F.isnull("known"), usable).otherwise(0)).alias("unmatched"),
             F.count_if(usable > 0).alias("schemes"),
         )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from navmill.operators.ordering import group_key, with_ranks
 from navmill.operators.schemes import PEER_KEYS
-from navmill.runtime import checkpoint, new_work_folder
+from navmill.runtime import materialize, new_work_folder
 
 # The code travels with its tasks, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -75,7 +75,7 @@ def _tiles(funds: DataFrame, tile_size: int) -> tuple[DataFrame, int]:
         axes = {"row": -F.col("cagr_3y"), "column": F.col("annualized_volatility")}
         bands = {axis: F.expr(f"(`{axis}` - 1) * side div points") for axis in axes}
         ranked = with_ranks(points, "point", ["peer_group"], axes).join(grids, "peer_group")
-        placed = checkpoint(ranked.withColumns(bands))
+        placed = materialize(ranked.withColumns(bands))
     return placed.select(*_TILE, *_POINT, F.lit(0).alias("layer")), largest
 
 
@@ -87,7 +87,7 @@ def risk_return_layers(analytics: DataFrame, tile_size: int = 200_000) -> DataFr
     spark = analytics.sparkSession
     columns = ["scheme_code", *PEER_KEYS, *_POINT]
     peer_group = F.to_json(group_key(PEER_KEYS)).alias("peer_group")
-    funds = checkpoint(analytics.dropna(subset=list(_POINT)).select(*columns, peer_group))
+    funds = materialize(analytics.dropna(subset=list(_POINT)).select(*columns, peer_group))
     tiles, side = _tiles(funds, tile_size)
 
     folder = new_work_folder(spark, "layers")

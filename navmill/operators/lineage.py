@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navmill.operators.components import connected_components, with_group_size
-from navmill.runtime import checkpoint
+from navmill.operators.components import connected_components
+from navmill.operators.joins import look_up, with_group_size
+from navmill.runtime import materialize
 
 _ISIN = r"\A[A-Za-z0-9]{12}\z"
 
@@ -27,13 +28,10 @@ def scheme_lineage(navs: DataFrame, master: DataFrame) -> DataFrame:
 
     The holders of an identifier are linked to the lowest of them, and not to each other.
     """
-    identifiers = checkpoint(scheme_identifiers(navs, master))
-    first_holders = identifiers.groupBy("isin").agg(F.min("scheme_code").alias("low"))
-    links = (
-        identifiers.withColumnRenamed("scheme_code", "high")
-        .join(first_holders, "isin")
-        .where(F.col("high") > F.col("low"))
-    )
+    identifiers = materialize(scheme_identifiers(navs, master))
+    holders = identifiers.dropna(subset="isin").withColumnRenamed("scheme_code", "high")
+    first_holders = holders.groupBy("isin").agg(F.min("high").alias("low"))
+    links = look_up(holders, first_holders, ["isin"]).where(F.col("high") > F.col("low"))
     schemes = identifiers.select("scheme_code").distinct()
     lineages = connected_components(schemes, links, "lineage_id")
     return with_group_size(lineages, "lineage_id", "lineage_size")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from navmill.functions.markup import image_references
 from navmill.functions.text import null_if_missing, strip
 from navmill.functions.urls import image_extension, site_address
+from navmill.operators.joins import look_up
 
 # The code travels with its tasks, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -100,7 +101,8 @@ def logo_candidates(pages: DataFrame) -> DataFrame:
     """Every image reference of every page, numbered within the page, as an absolute URL."""
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _CANDIDATE_FIELDS.items())
     fetched = pages.where(F.col("html") != "").select("fetch_id", "domain", "url", "html")
-    return fetched.mapInArrow(_candidate_batches, schema)
+    # Pages compress well and parse slowly, so the scan's splits are far too coarse for the parser.
+    return fetched.hint("rebalance", "fetch_id").mapInArrow(_candidate_batches, schema)
 
 
 def score_logos(candidates: DataFrame) -> DataFrame:
@@ -157,7 +159,7 @@ def verify_images(logos: DataFrame, responses: DataFrame) -> DataFrame:
     image_type = F.when(sent.contains("image/"), sent).when(
         sent.isNotNull(), image_extension("logo_url")
     )
-    return logos.join(answers, "logo_url", "left").select(
+    return look_up(logos, answers, ["logo_url"], "left").select(
         *logos.columns,
         image_type.isNotNull().alias("is_valid"),
         F.coalesce(image_type, sent, F.lit("")).alias("content_type"),
@@ -178,7 +180,7 @@ def resolve_logos(mapping: DataFrame, pages: DataFrame, responses: DataFrame) ->
         .when(F.col("is_valid"), SUCCESS)
         .otherwise(UNVERIFIED)
     )
-    resolved = pending.join(sites, "site", "left").withColumns(
+    resolved = look_up(pending, sites, ["site"], "left").withColumns(
         {"status": status, "logo_url": F.coalesce("logo_url", F.lit(""))}
     )
     return mapping.where(_is_successful()).unionByName(resolved.select(*mapping.columns))

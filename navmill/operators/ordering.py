@@ -54,7 +54,7 @@ def with_rank(
     """Add ``name``: 1 plus the rows with equal ``keys`` and a strictly lower ``value``.
 
     Nulls tie behind every value. ``size_name`` also adds the size of the group. ``frame`` is read
-    twice and joined on its values, so pass a stored or checkpointed one.
+    twice and joined on its values, so pass a stored one.
     """
     nulls_last = F.coalesce(value.cast("double"), F.lit(float("nan")))
     keyed = frame.select("*", group_key(keys), nulls_last.alias("_value"))

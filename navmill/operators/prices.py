@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navmill.functions.parsing import lenient_date, lenient_price, strict_date
+from navmill.operators.joins import look_up
 
 SCHEME_LABELS = ("scheme_name", "amc", "category_group_clean", "scheme_plan", "scheme_option")
 
@@ -11,13 +12,8 @@ SCHEME_LABELS = ("scheme_name", "amc", "category_group_clean", "scheme_plan", "s
 def typed_navs(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Type every raw price row. A malformed date fails the job if ``strict``, else it is null."""
     read_date = strict_date if strict else lenient_date
-    return raw.select(
-        "scheme_code",
-        read_date("date").alias("nav_date"),
-        lenient_price("nav").alias("nav"),
-        "scheme_name",
-        "isin",
-    )
+    typed = raw.withColumns({"date": read_date("date"), "nav": lenient_price("nav")})
+    return typed.withColumnRenamed("date", "nav_date")
 
 
 def only_schemes(rows: DataFrame, schemes: DataFrame) -> DataFrame:
@@ -77,10 +73,7 @@ def latest_navs(daily: DataFrame) -> DataFrame:
 
 
 def nav_with_scheme(navs: DataFrame, schemes: DataFrame) -> DataFrame:
-    """Every price row of a known scheme, with that scheme's name, house, group, plan and option.
-
-    If ``schemes`` is too large to broadcast, adaptive execution splits a hot scheme's partition.
-    """
-    return navs.select("scheme_code", "nav_date", "nav").join(schemes, "scheme_code").select(
-        "scheme_code", *SCHEME_LABELS, "nav_date", "nav"
-    )
+    """Every price row of a known scheme, with that scheme's name, house, group, plan and option."""
+    labels = schemes.select("scheme_code", *SCHEME_LABELS)
+    labelled = look_up(navs.select("scheme_code", "nav_date", "nav"), labels, ["scheme_code"])
+    return labelled.select(*labels.columns, "nav_date", "nav")

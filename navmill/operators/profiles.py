@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navmill.runtime import checkpoint
+from navmill.runtime import materialize
 
 PROFILE_METRICS = {
     "z_return": "cagr_3y",
@@ -16,7 +16,7 @@ PROFILE_COLUMNS = tuple(PROFILE_METRICS)
 def risk_profiles(analytics: DataFrame) -> DataFrame:
     """The z-scores of the schemes that have all three metrics; 0 for a metric without spread."""
     metrics = list(PROFILE_METRICS.values())
-    complete = checkpoint(analytics.select("scheme_code", *metrics).dropna())
+    complete = materialize(analytics.select("scheme_code", *metrics).dropna())
     scales = complete.agg(
         *(F.struct(F.avg(name), F.stddev_samp(name)).alias(name) for name in metrics)
     ).first()

@@ -7,11 +7,11 @@ from navmill.functions.windows import in_month_before
 from navmill.operators.ordering import with_rank, with_ranks
 from navmill.operators.returns import calendar_month, rolling_returns
 from navmill.operators.schemes import PEER_KEYS, with_attributes
-from navmill.runtime import checkpoint
+from navmill.runtime import materialize
 
 
 def category_ranks(analytics: DataFrame) -> DataFrame:
-    """Add five peer ranks to a stored or checkpointed investor table."""
+    """Add five peer ranks to a stored investor table."""
     lower_is_better = {
         "return_rank_3y": -F.col("cagr_3y"),
         "return_rank_5y": -F.col("cagr_5y"),
@@ -32,7 +32,7 @@ def fund_rankings(analytics: DataFrame) -> DataFrame:
 
 
 def investor_dataset(rankings: DataFrame) -> DataFrame:
-    """Add the peer rank of the composite score to stored or checkpointed rankings."""
+    """Add the peer rank of the composite score to stored rankings."""
     return with_rank(rankings, PEER_KEYS, F.col("composite_score"), "overall_category_rank")
 
 
@@ -48,7 +48,7 @@ def rank_history(clean: DataFrame, universe: DataFrame) -> DataFrame:
         .agg(F.max_by("cagr_3y", "nav_date").alias("cagr_3y"))
     )
     ranked = with_rank(
-        checkpoint(with_attributes(month_ends, universe, *PEER_KEYS)),
+        materialize(with_attributes(month_ends, universe, *PEER_KEYS)),
         ["month", *PEER_KEYS],
         -F.col("cagr_3y"),
         name="return_rank_3y",

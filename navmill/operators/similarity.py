@@ -17,8 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from navmill.operators.joins import look_up
 from navmill.operators.profiles import PROFILE_COLUMNS
-from navmill.runtime import checkpoint
+from navmill.runtime import materialize
 
 # Profiles are snapped to a lattice this many bits wide, about as fine as their rounding error.
 # Funds on the same lattice point, a site, count as equal and search only once.
@@ -69,29 +70,31 @@ def _first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -
 
 
 def _search_levels(funds: DataFrame, wanted: int) -> DataFrame:
-    """Per site, the lowest level at which its cell holds ``wanted`` funds, or else the top one."""
-    placed = _at_levels(funds.select(*_SITE), range(_LATTICE_BITS + 1))
-    full_cells = (
-        placed.groupBy("level", *_CELL)
-        .count()
-        .where((F.col("count") >= wanted) | (F.col("level") == _LATTICE_BITS))
-    )
+    """Per site, the lowest level at which its cell holds ``wanted`` funds, or else the top one.
+
+    Only the cells that are too empty matter, so a cell is never counted beyond ``wanted``.
+    """
+    cell = ["level", *_CELL]
+    placed = _first(_at_levels(funds.select(*_SITE), range(_LATTICE_BITS)), cell, _SITE, wanted)
+    too_empty = F.count("*").over(Window.partitionBy(*cell)) < wanted
     return (
-        placed.join(full_cells, ["level", *_CELL], "left_semi")
+        placed.withColumn("needs", F.when(too_empty, F.col("level") + 1).otherwise(0))
         .groupBy(*_SITE)
-        .agg(F.min("level").alias("level"))
+        .agg(F.max("needs").alias("level"))
     )
 
 
 def _nearest_to_sites(funds: DataFrame, wanted: int) -> DataFrame:
     """Per site, the ``wanted`` nearest funds as ``other``, those on the site included."""
-    sites = checkpoint(_search_levels(funds, wanted))
+    sites = materialize(_search_levels(funds, wanted))
     levels = sites.agg(F.collect_set("level")).first()[0] or [_LATTICE_BITS]
     other = F.struct(*funds.columns).alias("other")
     index = _at_levels(funds, levels).select("level", *_CELL, other)
 
     def look_into(cells: DataFrame) -> DataFrame:
-        return cells.join(index, ["level", *_CELL]).withColumn("apart", _distance_to_other(_SITE))
+        # Spark's size estimate ignores ``explode``, so it must not choose a broadcast here.
+        pairs = cells.join(index.hint("merge"), ["level", *_CELL])
+        return pairs.withColumn("apart", _distance_to_other(_SITE))
 
     radii = (
         _first(look_into(_in_own_cell(sites)), _SITE, ["apart"], wanted)
@@ -106,9 +109,9 @@ def similar_funds(profiles: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` other schemes nearest to each one; the lower scheme code wins a tie."""
     funds = _on_lattice(profiles)
     # Of equal funds, only the lowest codes can be among anyone's nearest.
-    eligible = checkpoint(_first(funds, _SITE, ["scheme_code"], k + 1).drop("position"))
+    eligible = materialize(_first(funds, _SITE, ["scheme_code"], k + 1).drop("position"))
     pairs = (
-        funds.join(_nearest_to_sites(eligible, k + 1), list(_SITE))
+        look_up(funds, _nearest_to_sites(eligible, k + 1), _SITE)
         .select(
             "scheme_code",
             F.col("other.scheme_code").alias("similar_scheme_code"),

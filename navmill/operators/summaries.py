@@ -1,7 +1,7 @@
 """Summaries of the per-scheme tables by category, fund house, plan and option.
 
 Means are unweighted and skip nulls. Labels compare exactly, and null is a group of its own.
-Functions that give a median read their input twice, so pass them a stored or checkpointed table.
+Functions that give a median read their input twice, so pass them a stored table.
 """
 
 from collections.abc import Mapping

@@ -8,10 +8,11 @@ of different houses move alike.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from navmill.operators.components import connected_components, with_group_size
+from navmill.operators.components import connected_components
+from navmill.operators.joins import look_up, with_group_size
 from navmill.operators.returns import spanned_returns
 from navmill.operators.schemes import PLANS, with_attributes
-from navmill.runtime import checkpoint
+from navmill.runtime import materialize
 
 # Words that name a plan or an option at the end of a scheme name.
 VARIANT_WORDS = (
@@ -98,7 +99,7 @@ def _join_by_name(schemes: DataFrame) -> DataFrame:
     names = schemes.groupBy("fund_name").agg(
         F.when(unambiguous, F.min("scheme_code")).alias("only_fund")
     )
-    return schemes.join(names, "fund_name", "left").withColumn(
+    return look_up(schemes, names, ["fund_name"], "left").withColumn(
         "fund_id", F.coalesce("only_fund", "moves_with")
     )
 
@@ -111,13 +112,13 @@ def consolidate_fund_variants(schemes: DataFrame, returns: DataFrame) -> DataFra
     """
     labels = ["fund_name", "scheme_plan", "scheme_option"]
     named = schemes.withColumn("fund_name", fund_name("scheme_name")).select("scheme_code", *labels)
-    named = checkpoint(named)
-    tallies = checkpoint(_neighbour_tallies(returns, named))
+    named = materialize(named)
+    tallies = materialize(_neighbour_tallies(returns, named))
     histories = tallies.groupBy("scheme_code").agg(F.sum("compared").alias("returns"))
     by_prices = connected_components(
         named.join(histories, "scheme_code", "left"), _links(tallies, histories), "moves_with"
     )
-    funds = _join_by_name(checkpoint(with_group_size(by_prices, "moves_with", "moving_alike")))
+    funds = _join_by_name(materialize(with_group_size(by_prices, "moves_with", "moving_alike")))
     matched_by = (
         F.when(F.col("moving_alike") > 1, "name_and_prices")
         .when(F.col("variants") > 1, "name")

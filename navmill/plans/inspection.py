@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from navmill.operators import leaderboards, moves, profiling, quality
 from navmill.operators.prices import only_schemes
 from navmill.plans import report
-from navmill.runtime import checkpoint
+from navmill.runtime import materialize
 from navmill.sources import raw
 from navmill.sources.warehouse import Warehouse
 
@@ -47,7 +47,7 @@ def audit_exclusions(warehouse: Warehouse, blocklist: DataFrame) -> DataFrame:
     excluded, analytics, dataset = warehouse.require(
         "excluded_schemes", "fund_analytics", "investor_fund_dataset"
     )
-    audit = checkpoint(quality.exclusion_audit(excluded, blocklist, analytics, dataset))
+    audit = materialize(quality.exclusion_audit(excluded, blocklist, analytics, dataset))
     leaks = F.count_if(F.col("flagged") & F.col("in_fund_analytics")).alias("leaked_schemes")
     report.show({"Leak check (must be 0)": audit.agg(leaks)})
     return audit
@@ -61,7 +61,7 @@ def investigate_nav_breaks(
     Moves are detailed for the schemes in ``codes``, by default the worst few.
     """
     returns, performance = warehouse.require("fund_daily_returns", "fund_performance")
-    suspects = checkpoint(moves.suspect_move_summary(returns))
+    suspects = materialize(moves.suspect_move_summary(returns))
     if codes:
         chosen = returns.where(F.col("scheme_code").isin(*codes))
     else:

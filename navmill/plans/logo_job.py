@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navmill.operators import logos
 from navmill.plans import report
-from navmill.runtime import checkpoint
+from navmill.runtime import materialize
 from navmill.sources.logo_files import load_logo_mapping, load_logo_progress, save_logo_results
 
 
@@ -22,8 +22,8 @@ def resolve_amc_logos(
     responses: DataFrame,
 ) -> DataFrame:
     """Resolve every row that is not yet successful in ``result_path``, and publish it there."""
-    mapping = checkpoint(resume_mapping(spark, mapping_path, result_path))
-    resolved = checkpoint(logos.resolve_logos(mapping, pages, responses))
+    mapping = materialize(resume_mapping(spark, mapping_path, result_path))
+    resolved = materialize(logos.resolve_logos(mapping, pages, responses))
     save_logo_results(resolved, result_path)
     report.show({"Logos by outcome": logos.logo_status_summary(resolved)})
     return resolved

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navmill.operators import feed
+from navmill.operators.prices import only_schemes
 from navmill.sources.versioned import VersionedTable
 from navmill.sources.warehouse import Warehouse
 
@@ -24,7 +25,9 @@ class PriceStore:
     version 0 is the history. To fold the changes in, start a new store from :meth:`prices`.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, schemes: DataFrame | None = None) -> None:
+        """``schemes`` limits the store to those schemes; prices of any others are ignored."""
+        self._schemes = schemes
         self.warehouse = Warehouse(spark, root)
         self.quarantine = self.table("nav_quarantine", feed.VALIDATED_SCHEMA)
         self._changes = self.table("nav_changes", _CHANGES_SCHEMA)
@@ -72,6 +75,8 @@ class PriceStore:
         messages = feed.validate_messages(raw_messages)
         self.quarantine.upsert(feed.rejected(messages).distinct(), ["feed_id"])
         winners = feed.winning_messages(feed.accepted(messages))
+        if self._schemes is not None:
+            winners = only_schemes(winners, self._schemes)
         self._changes.upsert(self._effects_of(winners, version), KEY, version)
 
     def _effects_of(self, winners: DataFrame, version: int) -> DataFrame:

@@ -24,7 +24,7 @@ from navmill.operators import (
     summaries,
 )
 from navmill.plans import report
-from navmill.runtime import checkpoint, map_concurrently
+from navmill.runtime import map_concurrently, materialize
 from navmill.sources import raw
 from navmill.sources.warehouse import Warehouse
 
@@ -63,7 +63,7 @@ def build_model(warehouse: Warehouse, nav_path: str, scheme_path: str) -> DataFr
     map_concurrently(warehouse.spark, _read_every_date, [navs, master])
     navs, master = warehouse.write_all(nav_master=navs, scheme_master=master)
 
-    summary = checkpoint(quality.model_summary(navs, master))
+    summary = materialize(quality.model_summary(navs, master))
     preview = prices.nav_with_scheme(navs, schemes.scheme_dimension(master)).limit(10)
     sections = {"Model": summary, "Prices with their schemes": preview}
     if repeated := summary.first()["duplicate_scheme_codes"]:
@@ -151,7 +151,7 @@ def run_investor_analysis(warehouse: Warehouse) -> DataFrame:
     )
     active = schemes.fund_universe(schemes.scheme_dimension(master), plan=None, option=None)
     facts = investor_analysis.price_facts(prices.daily_navs(navs, active.unionByName(universe)))
-    facts = checkpoint(investor_analysis.with_volatility_of(facts, daily_returns))
+    facts = materialize(investor_analysis.with_volatility_of(facts, daily_returns))
     metrics = investor_analysis.scheme_metrics(universe, facts)
     all_plans = investor_analysis.scheme_metrics(active, facts)
 

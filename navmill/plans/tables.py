@@ -15,7 +15,7 @@ from navmill.operators import (
     returns,
     schemes,
 )
-from navmill.runtime import checkpoint
+from navmill.runtime import materialize
 from navmill.sources import schemas
 from navmill.sources.raw import read_table
 
@@ -24,7 +24,7 @@ class FundTables:
     """Everything that can be derived from ``<folder>/<table>.parquet``.
 
     Each property is one Catalyst plan from the raw files, so a query pays only for the columns it
-    uses. Nothing runs until an action does, except where a property says that it is checkpointed.
+    uses. Nothing runs until an action does, except where a property says that it is materialized.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -116,14 +116,14 @@ class FundTables:
 
     @cached_property
     def fund_rankings(self) -> DataFrame:
-        """The investor table, checkpointed, with its peer ranks and composite score."""
+        """The investor table, materialized, with its peer ranks and composite score."""
         analytics = investor_analysis.investor_analytics(self.investor_metrics)
-        return rankings.fund_rankings(checkpoint(analytics))
+        return rankings.fund_rankings(materialize(analytics))
 
     @cached_property
     def investor_dataset(self) -> DataFrame:
-        """The rankings, checkpointed, with the overall rank."""
-        return rankings.investor_dataset(checkpoint(self.fund_rankings))
+        """The rankings, materialized, with the overall rank."""
+        return rankings.investor_dataset(materialize(self.fund_rankings))
 
     @cached_property
     def dashboard_funds(self) -> DataFrame:

@@ -13,7 +13,7 @@ from navmill.operators import (
 from navmill.plans import stages
 from navmill.plans.tables import FundTables
 from navmill.queries.support import work_warehouse
-from navmill.runtime import checkpoint
+from navmill.runtime import materialize
 
 
 def investor_fund_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def reconcile_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direct_regular_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-year CAGR of Direct beside Regular plans, per sub-category."""
-    metrics = checkpoint(FundTables(spark, data_dir).active_metrics)
+    metrics = materialize(FundTables(spark, data_dir).active_metrics)
     return summaries.direct_regular_comparison(metrics)
 
 
@@ -103,7 +103,7 @@ def growth_idcw_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amc_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheme mix, typical return, risk and consistency of every fund house."""
-    return summaries.amc_analytics(checkpoint(FundTables(spark, data_dir).investor_metrics))
+    return summaries.amc_analytics(materialize(FundTables(spark, data_dir).investor_metrics))
 
 
 def top_amcs_by_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def top_amcs_by_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, typical return and volatility of each category group, in percent."""
-    return summaries.category_distribution(checkpoint(FundTables(spark, data_dir).investor_metrics))
+    return summaries.category_distribution(materialize(FundTables(spark, data_dir).investor_metrics))
 
 
 def top_equity_funds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from navmill.errors import InputError
+from navmill.sources.files import Files
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The jobs share most of their stages. These let them share the compiled code as well.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -49,23 +52,31 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="navmill-"))
-    return configured or context.getCheckpointDir()
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise InputError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="navmill-"))
+    return context.getCheckpointDir()
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """Make a folder in the shared folder. It is removed when the application ends."""
+    path = f"{shared_folder(spark)}/navmill-{label}-{uuid.uuid4().hex}"
+    Files(spark, path).make_temporary(path)
+    return path
+
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once, into a table in the shared folder that outlives any executor.
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    Like ``checkpoint()`` this cuts the lineage. Unlike it, later steps read only the columns they
+    need, and Spark knows the table's real size when it chooses their joins.
+    """
+    spark = frame.sparkSession
+    path = new_work_folder(spark, "step")
+    frame.write.mode("append").parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def map_concurrently(

@@ -36,6 +36,13 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
+    def make_temporary(self, folder: str) -> None:
+        """Create a new folder that is deleted when the application ends."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self._system.mkdirs(self._path(folder))
+        self._system.deleteOnExit(self._path(folder))
+
     def remove(self, folder: str) -> None:
         """Delete a folder that this run wrote."""
         self._system.delete(self._path(folder), True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from navmill.errors import InputError
 from navmill.operators.logos import MAPPING_COLUMNS, clean_mapping
-from navmill.runtime import checkpoint
+from navmill.runtime import materialize
 from navmill.sources.csv_files import read_csv, write_csv
 from navmill.sources.files import publish, published_location
 
@@ -37,7 +37,7 @@ def load_logo_mapping(spark: SparkSession, path: str) -> DataFrame:
 def load_logo_progress(spark: SparkSession, path: str) -> DataFrame | None:
     """An earlier run's results, or None if they are absent, unreadable or lack a column."""
     try:
-        return checkpoint(load_logo_mapping(spark, published_location(spark, path)))
+        return materialize(load_logo_mapping(spark, published_location(spark, path)))
     except InputError as error:
         _log.warning("Starting without earlier progress: %s", error)
     except Py4JJavaError as error:

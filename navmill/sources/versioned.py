@@ -83,7 +83,7 @@ class VersionedTable(_Versions):
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of the partitions in which ``rows`` lie."""
-        if not self._partition:
+        if not self._partition or not self.versions():
             return self.read()
         periods = rows.agg(F.collect_set(self._partition)).first()[0]
         return self.read().where(F.col(self._partition).isin(periods))

@@ -28,9 +28,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.warehouse = Warehouse(spark, root)
 
-    @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, with whatever state Spark keeps for it."""
+        return stream
 
     @abstractmethod
     def update(self, batch: DataFrame, batch_id: int) -> None:

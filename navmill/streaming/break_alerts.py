@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navmill.operators import breaks
-from navmill.operators.prices import only_schemes, valid_navs
+from navmill.operators.prices import daily_navs, valid_navs
 from navmill.operators.returns import daily_returns
 from navmill.plans.price_store import KEY, PriceStore
 from navmill.sources import schemas
@@ -42,7 +42,7 @@ class BreakAlerts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, universe: DataFrame) -> None:
         super().__init__(spark, root)
         self._universe = universe
-        self._store = PriceStore(spark, root)
+        self._store = PriceStore(spark, root, universe)
         self._alerts = self._table(
             "break_alerts",
             "scheme_code bigint, nav_date date, previous_nav decimal(18,4), nav decimal(18,4), "
@@ -50,18 +50,14 @@ class BreakAlerts(StreamJob):
         )
         self.excluded = self._table("excluded_schemes", "scheme_code bigint")
 
-    def load_history(self, daily: DataFrame) -> None:
-        """Store the daily prices that the feed continues, and their breaks. Does so only once."""
+    def load_history(self, navs: DataFrame) -> None:
+        """Store the typed prices that the feed continues, and their breaks. Does so only once."""
         if self.excluded.versions():
             return
-        self._store.create_if_absent(daily)
-        history = only_schemes(self._store.history(), self._universe)
-        known = self.warehouse.write(_HISTORY_BREAKS, _breaks_in(history))
+        self._store.create_if_absent(daily_navs(navs, self._universe))
+        known = self.warehouse.write(_HISTORY_BREAKS, _breaks_in(self._store.history()))
         self._publish(known.withColumn("is_new", F.lit(False)), version=0)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return only_schemes(stream, self._universe)
-
     def update(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         self._store.merge(self._land(batch), version)

@@ -1,6 +1,7 @@
 """Streams over the price feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from navmill.operators import feed
 from navmill.sources import schemas
@@ -8,14 +9,25 @@ from navmill.streaming.base import StreamJob
 
 
 def _first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each message once, validated. The state is one key per message."""
-    return feed.validate_messages(stream.dropDuplicates(["feed_id"]))
+    """Each message once, validated, for a stream in update mode. The state is a row per message.
+
+    ``dropDuplicates`` would send all copies of a message to one task, which a redelivery storm
+    would swamp. An aggregate combines them first. In a stream ``current_timestamp`` is the batch's
+    own time, the same on a replay, so it tells the batch that saw a message first.
+    """
+    first_seen = (
+        stream.withColumn("seen", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.min("seen").alias("seen"))
+    )
+    return feed.validate_messages(first_seen.where(F.col("seen") == F.current_timestamp()))
 
 
 class FeedIngest(StreamJob):
     """Appends each usable message to ``nav_messages`` and each other one to ``nav_quarantine``."""
 
     input_columns = schemas.NAV_FEED
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -87,12 +99,13 @@ class FeedHealth(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return feed.deliveries_per_scheme(_first_deliveries(stream))
+        return _first_deliveries(stream)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self._land(batch)
-        self._deliveries.upsert(changed, ["received_date", "scheme_code"], batch_id)
-        touched_days = self._deliveries.read_partitions_of(changed)
+        arrived = self._land(feed.deliveries_per_scheme(batch))
+        so_far = self._deliveries.read_partitions_of(arrived)
+        self._deliveries.commit(feed.add_deliveries(so_far, arrived), batch_id)
+        touched_days = self._deliveries.read_partitions_of(arrived)
         self._health.commit(feed.feed_health(touched_days, self._schemes), batch_id)
 
     def result(self) -> DataFrame:

@@ -32,15 +32,21 @@ class MonthlyReturns(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        prices = valid_navs(typed_navs(only_schemes(stream, self._universe)))
         day = F.unix_date("nav_date")
-        return (
-            prices.dropna(subset="nav_date")
+        months = (
+            typed_navs(stream)
+            .withColumn("day", F.when(F.col("nav") > 0, day))
             .groupBy("scheme_code", calendar_month())
             .agg(
-                F.max(F.struct(-day, "nav"))["nav"].alias("beginning_nav"),
-                F.max(F.struct(day, "nav"))["nav"].alias("ending_nav"),
+                F.max(F.struct(-F.col("day"), "nav"))["nav"].alias("beginning_nav"),
+                F.max(F.struct("day", "nav"))["nav"].alias("ending_nav"),
+                F.count("day").alias("usable_rows"),
             )
+        )
+        # As in daily_navs: a small universe is applied at the scan, and text is parsed only once.
+        return (
+            only_schemes(months, self._universe)
+            .where(F.col("usable_rows") > 0)
             .withColumn("monthly_return", simple_return("ending_nav", "beginning_nav"))
         )
 
@@ -75,12 +81,12 @@ class RiskMonitor(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return typed_navs(only_schemes(stream, self._universe)).drop("scheme_name", "isin")
+        return stream.select("scheme_code", "date", "nav")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         keys = ["scheme_code", "year"]
-        # In date order, Parquet statistics let later batches skip the years they do not touch.
-        days = valid_navs(daily_navs(batch)).select("*", calendar_year())
+        days = valid_navs(daily_navs(typed_navs(batch), self._universe)).select("*", calendar_year())
+        # In this order, Parquet statistics let later batches skip the years they do not touch.
         arrived = self._prices.append(days.sortWithinPartitions("year"), batch_id)
         touched = arrived.select(*keys).distinct()
         years = touched.agg(F.collect_set("year")).first()[0]

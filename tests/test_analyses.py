@@ -4,7 +4,7 @@ import pytest
 from pytest import approx
 
 from navmill.operators import breaks, clean_analysis, investor_analysis, lookbacks, quality, returns
-from navmill.runtime import checkpoint
+from navmill.runtime import materialize
 from tests import builders as b
 
 LONG, YOUNG, SINGLE, UNPRICED, ZERO_INSIDE, ZERO_FIRST, ZERO_LAST, NEGATIVE, BROKEN = range(1, 10)
@@ -28,7 +28,7 @@ def tables(spark):
     daily, universe = b.daily(spark, HISTORIES), b.universe(spark, *range(1, 10))
     clean = breaks.clean_returns(returns.daily_returns(daily))
     metrics = investor_analysis.scheme_metrics(universe, investor_analysis.price_facts(daily))
-    return checkpoint(clean_analysis.fund_analytics(clean, universe)), checkpoint(metrics)
+    return materialize(clean_analysis.fund_analytics(clean, universe)), materialize(metrics)
 
 
 @pytest.fixture(scope="module")

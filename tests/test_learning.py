@@ -12,7 +12,7 @@ from navmill.learning.training import is_held_out
 from navmill.operators.profiles import PROFILE_COLUMNS, risk_profiles
 from navmill.plans.tables import FundTables
 from navmill.queries import learning, sql
-from navmill.runtime import checkpoint
+from navmill.runtime import materialize
 from tests import builders as b
 from tests.compare import run_sql
 
@@ -25,7 +25,7 @@ def large(spark):
 
 @pytest.fixture(scope="module")
 def analytics(large):
-    return checkpoint(large.fund_analytics)
+    return materialize(large.fund_analytics)
 
 
 def with_test_labels(rows, column, label):
@@ -52,7 +52,7 @@ def test_clusters_are_tight_settled_and_repeatable(analytics):
 
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_funds_than_clusters(analytics, count):
-    few = checkpoint(analytics.dropna(subset="cagr_3y").limit(count))
+    few = materialize(analytics.dropna(subset="cagr_3y").limit(count))
     assert clusters.cluster_risk_profiles(risk_profiles(few)).dropna().count() == count
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from navmill.operators import ordering, rankings
-from navmill.runtime import checkpoint
+from navmill.runtime import materialize
 from tests import builders as b
 
 
@@ -58,7 +58,7 @@ def test_peer_ranks_and_the_composite_score(spark):
         "category_group_clean string, category string",
         [(*row, "Equity Scheme", None) for row in metrics],
     )
-    dataset = rankings.investor_dataset(checkpoint(rankings.fund_rankings(analytics)))
+    dataset = rankings.investor_dataset(materialize(rankings.fund_rankings(analytics)))
     assert [row[-7:] for row in b.tuples(dataset)] == [
         (1, 1, 4, 4, 2, 10, 3), (1, 2, 2, 2, 1, 7, 1), (3, 3, 3, 3, 3, 12, 4), (4, 3, 1, 1, 4, 9, 2),
     ]

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from navmill.plans.tables import FundTables
 from navmill.queries import sql
-from navmill.runtime import checkpoint
+from navmill.runtime import materialize
 from navmill.sources.versioned import AppendOnlyTable, VersionedTable
 from navmill.streaming.break_alerts import BreakAlerts
 from navmill.streaming.feed_jobs import FeedHealth, FeedIngest, LatestNavs
@@ -16,8 +16,8 @@ from tests.compare import assert_matches_sql
 
 
 def break_alerts(tables, root):
-    job = BreakAlerts(tables.spark, root, checkpoint(tables.universe))
-    job.load_history(tables.daily_navs)
+    job = BreakAlerts(tables.spark, root, materialize(tables.universe))
+    job.load_history(tables.navs)
     return job
 
 
