@@ -129,10 +129,10 @@ def consolidate_fund_variants(schemes: DataFrame, returns: DataFrame) -> DataFra
     )
 
 
-def plan_cost_gap(variants: DataFrame, performance: DataFrame) -> DataFrame:
+def plan_cost_gap(variants: DataFrame, metrics: DataFrame) -> DataFrame:
     """What the Regular plan of a fund costs per year: its three-year CAGR against the Direct one's.
 
-    Only Growth options whose histories end on the same day are compared.
+    Only Growth options without a price break whose histories end on the same day are compared.
     """
     cagrs = (
         F.avg(F.when(F.col("scheme_plan") == plan, F.col("cagr_3y"))).alias(
@@ -142,7 +142,7 @@ def plan_cost_gap(variants: DataFrame, performance: DataFrame) -> DataFrame:
     )
     growth = variants.where(F.col("scheme_option") == "Growth")
     return (
-        with_attributes(growth, performance, "latest_nav_date", "cagr_3y")
+        with_attributes(growth, metrics.where(~F.col("has_break")), "latest_nav_date", "cagr_3y")
         .groupBy("fund_id", "fund_name", "latest_nav_date")
         .agg(*cagrs)
         .withColumn("cagr_gap", F.col("direct_cagr_3y") - F.col("regular_cagr_3y"))

@@ -75,9 +75,10 @@ def test_variants_need_both_the_name_and_the_moves(spark):
 
 
 def test_the_cost_gap_compares_growth_plans_that_end_on_the_same_day(spark):
+    broken = 6
     rows = [
         (1, 1, "Direct", "Growth", 0, 0.12), (2, 1, "Regular", "Growth", 0, 0.11),
-        (3, 1, "Regular", "IDCW", 0, 0.02),
+        (3, 1, "Regular", "IDCW", 0, 0.02), (broken, 1, "Regular", "Growth", 0, 1.4),
         (4, 4, "Direct", "Growth", 0, 0.12), (5, 4, "Regular", "Growth", 9, 0.11),
     ]
     funds = b.frame(
@@ -86,10 +87,10 @@ def test_the_cost_gap_compares_growth_plans_that_end_on_the_same_day(spark):
         "fund_name string",
         [(*row[:4], "oak fund") for row in rows],
     )
-    performance = b.frame(
+    metrics = b.frame(
         spark,
-        "scheme_code bigint, latest_nav_date date, cagr_3y double",
-        [(row[0], b.day(row[4]), row[5]) for row in rows],
+        "scheme_code bigint, latest_nav_date date, cagr_3y double, has_break boolean",
+        [(row[0], b.day(row[4]), row[5], row[0] == broken) for row in rows],
     )
-    gaps = variants.plan_cost_gap(funds, performance)
+    gaps = variants.plan_cost_gap(funds, metrics)
     assert b.tuples(gaps, "fund_id", "cagr_gap") == [(1, approx(0.01))]
