@@ -4,13 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navmill.functions.finance import trailing_return, trailing_return_name
-from navmill.operators.lookbacks import (
-    lookback_measures,
-    lookback_navs,
-    past_nav_name,
-    with_anchor,
-)
-from navmill.operators.risk import risk_measures, with_drawdown
+from navmill.operators.lookbacks import anchor, lookback_measures, lookback_navs, past_nav_name
+from navmill.operators.risk import drawdown, risk_measures, running_peak
 
 HORIZONS = (1, 3, 5, 10)
 
@@ -41,12 +36,12 @@ def performance_summary(clean: DataFrame, universe: DataFrame) -> DataFrame:
 def clean_metrics(clean: DataFrame) -> DataFrame:
     """Trailing returns, risk and maximum drawdown per scheme, from one pass over its returns."""
     return _with_trailing_returns(
-        with_drawdown(with_anchor(clean))
+        clean.select("*", anchor(), running_peak())
         .groupBy("scheme_code")
         .agg(
             *lookback_measures(HORIZONS),
             *(value.alias(name) for name, value in risk_measures().items()),
-            F.min("drawdown").alias("maximum_drawdown"),
+            F.min(drawdown()).alias("maximum_drawdown"),
         )
     )
 

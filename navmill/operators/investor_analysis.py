@@ -18,9 +18,9 @@ from navmill.functions.finance import (
     trailing_return_name,
 )
 from navmill.functions.windows import before_today
-from navmill.operators.lookbacks import HORIZONS, lookback_measures, past_nav_name, with_anchor
+from navmill.operators.lookbacks import HORIZONS, anchor, lookback_measures, past_nav_name
 from navmill.operators.prices import priced_date
-from navmill.operators.risk import with_drawdown
+from navmill.operators.risk import drawdown, running_peak
 from navmill.operators.schemes import DESCRIPTION
 
 RETURN_COLUMNS = tuple(map(trailing_return_name, HORIZONS))
@@ -43,17 +43,17 @@ def _volatility_measures() -> list[Column]:
 def price_facts(daily: DataFrame) -> DataFrame:
     """All that the analysis needs to know of a scheme's history, from one pass over its days."""
     positive = F.when(F.col("nav") > 0, F.col("nav"))
-    previous = F.last(positive, ignorenulls=True).over(before_today())
-    days = with_drawdown(with_anchor(daily.withColumn("previous_nav", previous)))
+    previous = F.last(positive, ignorenulls=True).over(before_today()).alias("previous_nav")
     return (
-        days.withColumn("daily_return", simple_return(positive, "previous_nav"))
+        daily.select("*", previous, anchor(), running_peak())
+        .withColumn("daily_return", simple_return(positive, "previous_nav"))
         .groupBy("scheme_code")
         .agg(
             F.min(priced_date()).alias("first_nav_date"),
             F.min_by("nav", priced_date()).alias("first_nav"),
             *lookback_measures(HORIZONS),
             *_volatility_measures(),
-            F.min("drawdown").alias("deepest_fall"),
+            F.min(drawdown()).alias("deepest_fall"),
             F.max(is_break("nav", "previous_nav")).alias("has_break"),
         )
     )

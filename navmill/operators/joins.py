@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark sizes ``table`` within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows``, which may have a hot key, to a ``table`` with few rows per key.
 
     Spark broadcasts the table while its size allows. Beyond that, adaptive execution splits a hot

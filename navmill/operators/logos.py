@@ -102,7 +102,8 @@ def logo_candidates(pages: DataFrame) -> DataFrame:
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _CANDIDATE_FIELDS.items())
     fetched = pages.where(F.col("html") != "").select("fetch_id", "domain", "url", "html")
     # Pages compress well and parse slowly, so the scan's splits are far too coarse for the parser.
-    return fetched.hint("rebalance", "fetch_id").mapInArrow(_candidate_batches, schema)
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return fetched.repartition(tasks, "fetch_id").mapInArrow(_candidate_batches, schema)
 
 
 def score_logos(candidates: DataFrame) -> DataFrame:

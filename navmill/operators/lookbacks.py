@@ -26,9 +26,9 @@ def past_nav_name(years: int) -> str:
     return f"nav_{years}y_ago"
 
 
-def with_anchor(daily: DataFrame) -> DataFrame:
-    """Add ``anchor``, the scheme's last priced day, from which :func:`lookback_measures` count."""
-    return daily.withColumn("anchor", F.max(priced_date()).over(whole_history()))
+def anchor() -> Column:
+    """The scheme's last priced day, from which :func:`lookback_measures` count, as ``anchor``."""
+    return F.max(priced_date()).over(whole_history()).alias("anchor")
 
 
 def _date_if_old_enough(years: int) -> Column:
@@ -50,7 +50,7 @@ def lookback_measures(years: Sequence[int]) -> list[Column]:
 
 def lookback_navs(daily: DataFrame, years: Sequence[int] = HORIZONS) -> DataFrame:
     """One row per scheme with its latest price and one column of past prices per horizon."""
-    return with_anchor(daily).groupBy("scheme_code").agg(*lookback_measures(years))
+    return daily.select("*", anchor()).groupBy("scheme_code").agg(*lookback_measures(years))
 
 
 def _target(years: int) -> list[Column]:
@@ -69,7 +69,8 @@ def horizon_targets(latest: DataFrame, years: Sequence[int] = HORIZONS) -> DataF
 def horizon_navs(daily: DataFrame, years: Sequence[int] = HORIZONS) -> DataFrame:
     """One row per scheme and horizon that has a past price, with the day it comes from."""
     match_dates = (F.max(_date_if_old_enough(n)).alias(f"match_{n}") for n in years)
-    matches = with_anchor(daily).groupBy("scheme_code").agg(*lookback_measures(years), *match_dates)
+    per_scheme = daily.select("*", anchor()).groupBy("scheme_code")
+    matches = per_scheme.agg(*lookback_measures(years), *match_dates)
     rows = (
         F.struct(
             *_target(n),

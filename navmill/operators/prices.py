@@ -1,10 +1,12 @@
 """From the raw price file to one price per scheme and day."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navmill.functions.parsing import lenient_date, lenient_price, strict_date
-from navmill.operators.joins import look_up
+from navmill.operators.joins import fits_broadcast, look_up
 
 SCHEME_LABELS = ("scheme_name", "amc", "category_group_clean", "scheme_plan", "scheme_option")
 
@@ -17,11 +19,7 @@ def typed_navs(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def only_schemes(rows: DataFrame, schemes: DataFrame) -> DataFrame:
-    """The rows whose scheme is in ``schemes``.
-
-    The scheme list grows with the data, so there is no broadcast hint: Spark broadcasts it only
-    while it is under ``spark.sql.autoBroadcastJoinThreshold``.
-    """
+    """The rows whose scheme is in ``schemes``. For raw rows, see :func:`reduce_for_schemes`."""
     return rows.join(schemes.select("scheme_code"), "scheme_code", "left_semi")
 
 
@@ -30,22 +28,38 @@ def without_schemes(rows: DataFrame, schemes: DataFrame) -> DataFrame:
     return rows.join(schemes.select("scheme_code"), "scheme_code", "left_anti")
 
 
-def daily_navs(navs: DataFrame, schemes: DataFrame | None = None) -> DataFrame:
-    """One row per scheme and day, with its highest readable price and its number of source rows.
-
-    Rows without a scheme or a date are skipped. All per-scheme work starts here, because this is
-    where a scheme priced many times a day stops being a hot key: its rows are combined inside each
-    scan task and shuffled by scheme and day.
+def reduce_for_schemes(
+    raw_rows: DataFrame, schemes: DataFrame | None, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply an aggregate that groups by scheme and more, keeping only ``schemes`` if given.
 
-    ``schemes`` narrows the result. A small list is applied at the scan, before any text is parsed.
+    A list that is small enough is broadcast to the scan, where it saves parsing and shuffling the
+    other rows. A larger one is joined afterwards, when no scheme is a hot key any more.
     """
+    if schemes is None:
+        return reduce(raw_rows)
+    codes = schemes.select("scheme_code")
+    if fits_broadcast(codes):
+        return reduce(only_schemes(raw_rows, F.broadcast(codes)))
+    return only_schemes(reduce(raw_rows), codes)
+
+
+def _highest_per_day(navs: DataFrame) -> DataFrame:
     daily = navs.groupBy("scheme_code", "nav_date").agg(
         F.max("nav").alias("nav"), F.count("nav_date").alias("source_rows")
     )
-    if schemes is not None:
-        daily = only_schemes(daily, schemes)
     # A test on nav_date itself would be pushed below the cast and parse every date twice.
-    return daily.where(F.col("scheme_code").isNotNull() & (F.col("source_rows") > 0))
+    return daily.where("scheme_code IS NOT NULL AND source_rows > 0")
+
+
+def daily_navs(navs: DataFrame, schemes: DataFrame | None = None) -> DataFrame:
+    """One row per scheme and day, with its highest readable price and its number of source rows.
+
+    Rows without a scheme or a date are skipped, and ``schemes`` narrows the result. All per-scheme
+    work starts here, because this is where a scheme priced many times a day stops being a hot key:
+    its rows are combined inside each scan task and shuffled by scheme and day.
+    """
+    return reduce_for_schemes(navs, schemes, _highest_per_day)
 
 
 def valid_navs(daily: DataFrame, positive: bool = True) -> DataFrame:

@@ -44,16 +44,20 @@ def risk_metrics(returns: DataFrame, periods: int = TRADING_DAYS_PER_YEAR) -> Da
     return calculated_returns(returns).groupBy("scheme_code").agg(*measures)
 
 
-def with_drawdown(prices: DataFrame) -> DataFrame:
-    """Add the highest price so far and the fall from it, which is null until a price is above 0."""
-    return prices.withColumn("running_peak", F.max("nav").over(up_to_today())).withColumn(
-        "drawdown", simple_return("nav", "running_peak")
-    )
+def running_peak() -> Column:
+    """The scheme's highest price so far, as ``running_peak``."""
+    return F.max("nav").over(up_to_today()).alias("running_peak")
+
+
+def drawdown() -> Column:
+    """The fall from the :func:`running_peak`; null until a price is above 0."""
+    return simple_return("nav", "running_peak")
 
 
 def drawdown_series(prices: DataFrame) -> DataFrame:
     """The running peak and the drawdown on every priced day."""
-    return with_drawdown(prices.select("scheme_code", "nav_date", "nav"))
+    peaks = prices.select("scheme_code", "nav_date", "nav", running_peak())
+    return peaks.withColumn("drawdown", drawdown())
 
 
 def max_drawdown(prices: DataFrame) -> DataFrame:

@@ -5,12 +5,33 @@ from pyspark.sql import functions as F
 
 from navmill.functions.finance import simple_return
 from navmill.operators import yearly_risk
-from navmill.operators.prices import daily_navs, only_schemes, typed_navs, valid_navs
+from navmill.operators.prices import (
+    daily_navs,
+    only_schemes,
+    reduce_for_schemes,
+    typed_navs,
+    valid_navs,
+)
 from navmill.operators.returns import calendar_month, calendar_year
 from navmill.sources import schemas
 from navmill.streaming.base import StreamJob
 
 
+def _months_so_far(navs: DataFrame) -> DataFrame:
+    """Monthly returns straight from raw rows. Maxima make repeats and arrival order irrelevant."""
+    return (
+        navs.withColumn("day", F.when(F.col("nav") > 0, F.unix_date("nav_date")))
+        .groupBy("scheme_code", calendar_month())
+        .agg(
+            F.max(F.struct(-F.col("day"), "nav"))["nav"].alias("beginning_nav"),
+            F.max(F.struct("day", "nav"))["nav"].alias("ending_nav"),
+            F.count("day").alias("usable_rows"),
+        )
+        .where(F.col("usable_rows") > 0)
+        .withColumn("monthly_return", simple_return("ending_nav", "beginning_nav"))
+    )
+
+
 class MonthlyReturns(StreamJob):
     """Keeps ``fund_monthly_returns`` current, the running month included.
 
@@ -32,23 +53,7 @@ class MonthlyReturns(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        day = F.unix_date("nav_date")
-        months = (
-            typed_navs(stream)
-            .withColumn("day", F.when(F.col("nav") > 0, day))
-            .groupBy("scheme_code", calendar_month())
-            .agg(
-                F.max(F.struct(-F.col("day"), "nav"))["nav"].alias("beginning_nav"),
-                F.max(F.struct("day", "nav"))["nav"].alias("ending_nav"),
-                F.count("day").alias("usable_rows"),
-            )
-        )
-        # As in daily_navs: a small universe is applied at the scan, and text is parsed only once.
-        return (
-            only_schemes(months, self._universe)
-            .where(F.col("usable_rows") > 0)
-            .withColumn("monthly_return", simple_return("ending_nav", "beginning_nav"))
-        )
+        return reduce_for_schemes(typed_navs(stream), self._universe, _months_so_far)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         changed = self._land(batch).select("*", calendar_year("month"))

@@ -41,9 +41,10 @@ def test_the_history_is_read_once_pruned_and_kept_in_the_jvm(spark, data_dir, pl
     assert not re.search("Python|Arrow|Pandas|CartesianProduct|NestedLoop", plan)
 
 
-def test_a_small_universe_is_applied_before_the_first_shuffle(spark, data_dir, plan_of):
-    plan = plan_of(QUERIES["clean_returns"](spark, data_dir))
-    assert plan.index("partial_max(nav)") < plan.index("LeftSemi")
+@pytest.mark.parametrize("name", ["universe_navs", "clean_returns", "investor_analytics"])
+def test_a_small_universe_is_applied_before_any_price_is_parsed(spark, data_dir, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, data_dir))
+    assert plan.index("partial_max(nav)") < plan.index("trim(date") < plan.index("LeftSemi")
 
 
 def test_a_large_universe_is_joined_only_after_hot_schemes_are_reduced(

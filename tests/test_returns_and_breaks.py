@@ -20,8 +20,9 @@ def test_returns_span_unusable_days(spark):
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.integers(1, 10**6), min_size=1, max_size=20), min_size=5, max_size=20))
 def test_returns_compound_and_drawdowns_stay_in_range(spark, series):
-    rows = risk.with_drawdown(b.daily_returns(spark, dict(enumerate(series)))).collect()
-    assert all(-1 < row.drawdown <= 0 for row in rows)
+    daily_returns = b.daily_returns(spark, dict(enumerate(series)))
+    assert all(-1 < row.drawdown <= 0 for row in risk.drawdown_series(daily_returns).collect())
+    rows = daily_returns.collect()
     for code, navs in enumerate(series):
         steps = [1 + (row.daily_return or 0) for row in rows if row.scheme_code == code]
         assert math.prod(steps) == approx(navs[-1] / navs[0])
