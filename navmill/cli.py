@@ -5,7 +5,7 @@ import datetime as dt
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from navmill.errors import InputError
 from navmill.operators import prices, profiling, schemes
@@ -40,6 +40,7 @@ _OPTIONS = {
     "--store": "folder for the job's own tables; the same folder continues an earlier run",
     "--source": "folder in which Parquet files arrive",
     "--data": "folder of the delivered tables, each as <name>.parquet",
+    "--output": "new folder for the whole result (Parquet); without it, the first rows are shown",
 }
 
 
@@ -120,13 +121,22 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     report.show({args.job: job.result()})
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query, and show or save its result."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
+def _show_or_save(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
-        report.show({args.name: result})
+        report.show({"Result": result})
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on the delivered tables."""
+    _show_or_save(QUERIES[args.name](spark, args.data), args.output)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement on the rebuilt tables."""
+    Warehouse(spark, args.warehouse).create_views()
+    _show_or_save(spark.sql(args.statement), args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -165,7 +175,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command(_query, "--data")
     sub.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
-    sub.add_argument("--output", help="new folder for the result (Parquet)")
+    sub.add_argument("--output", help=_OPTIONS["--output"])
+
+    sub = command(_sql, "--warehouse")
+    sub.add_argument("statement")
+    sub.add_argument("--output", help=_OPTIONS["--output"])
     return parser
 
 

@@ -24,4 +24,5 @@ def null_if_empty(column: str) -> Column:
 
 def null_if_missing(column: str) -> Column:
     """The text, or null if it is exactly one of :data:`MISSING_MARKERS`."""
-    return F.when(~F.col(column).isin(*MISSING_MARKERS), F.col(column))
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return F.expr(f"CASE WHEN `{column}` NOT IN ({markers}) THEN `{column}` END")

@@ -24,10 +24,11 @@ def cluster_risk_profiles(profiles: DataFrame, clusters: int = 5, starts: int =
         profiles.withColumns({name: F.round(name, 9) for name in PROFILE_COLUMNS}),
         count,
     ).select(features)
-    learners = [
-        KMeans(k=clusters, seed=SEED + start, maxIter=100, tol=1e-6, predictionCol="cluster_id")
-        for start in range(starts)
-    ]
-    models = map_concurrently(profiles.sparkSession, lambda k: k.fit(examples), learners)
+    k_means = KMeans(k=clusters, initSteps=4, maxIter=100, tol=1e-6, predictionCol="cluster_id")
+    models = map_concurrently(
+        profiles.sparkSession,
+        lambda seed: k_means.fit(examples, {k_means.seed: seed}),
+        range(SEED, SEED + starts),
+    )
     best = min(models, key=lambda model: round(model.summary.trainingCost / count, 9))
     return best.transform(profiles.select("*", features)).drop("features")

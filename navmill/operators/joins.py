@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark sizes ``table`` within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
+def is_small(table: DataFrame) -> bool:
+    """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``, 10 MB by default.
+
+    The size is Spark's own, derived from that of the files behind the table, so no job runs.
+    """
     plan = table._jdf.queryExecution().optimizedPlan()
     return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
 
@@ -17,11 +20,11 @@ def look_up(
 ) -> DataFrame:
     """Join ``rows``, which may have a hot key, to a ``table`` with few rows per key.
 
-    Spark broadcasts the table while its size allows. Beyond that, adaptive execution splits a hot
-    key over many tasks, but only if both sides come straight from a shuffle. A table that was just
-    aggregated on the keys would need none, so it is redistributed first.
+    Spark broadcasts a small table. With a larger one, adaptive execution splits a hot key over many
+    tasks, but only if both sides come straight from a shuffle. A table that was just aggregated on
+    the keys would need none, so it is redistributed first.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    return rows.join(table if is_small(table) else table.hint("rebalance"), list(keys), how)
 
 
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:

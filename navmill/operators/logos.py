@@ -202,6 +202,13 @@ def logo_status_summary(resolved: DataFrame) -> DataFrame:
     )
 
 
+def rows_of_houses(mapping: DataFrame, schemes: DataFrame) -> DataFrame:
+    """The rows of the list that name the house of one of the ``schemes``."""
+    houses = schemes.select(strip("amc").alias("house")).distinct()
+    named = mapping.withColumn("house", strip("amc"))
+    return look_up(named, houses, ["house"], "left_semi").drop("house")
+
+
 def house_logos(resolved: DataFrame) -> DataFrame:
     """Per trimmed ``house`` name: the logo of its first successful row."""
     return (

@@ -1,8 +1,9 @@
-"""Exact ranks, medians and top lists that never sort a whole group in one task.
+"""Exact ranks, medians and top lists that never sort a large group in one task.
 
 A peer group can hold a third of all schemes, so ``rank()`` over it, or ``median`` of it, would be
 one task's work. Here equal values are counted first and the distinct values are cut into narrow
 bands. A value's position is then the size of the lower bands plus its position in its own band.
+Only a table that is checked to be small takes Spark's built-in functions, which need fewer stages.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from navmill.operators.joins import is_small
+
 # A band spans about 0.1% of its values, or 1e-9 near zero. The range of a double therefore bounds
 # the bands of a group at 1.5 million, and fund metrics fill a few thousand.
 _BANDS_PER_E_FOLD = 1024
@@ -48,6 +51,10 @@ def _positions(values: DataFrame) -> DataFrame:
     )
 
 
+def _window_rank(keys: Sequence[str], value: Column) -> Column:
+    return F.rank().over(Window.partitionBy(*keys).orderBy(value.asc_nulls_last())).cast("bigint")
+
+
 def with_rank(
     frame: DataFrame, keys: Sequence[str], value: Column, name: str, size_name: str | None = None
 ) -> DataFrame:
@@ -56,6 +63,9 @@ def with_rank(
     Nulls tie behind every value. ``size_name`` also adds the size of the group. ``frame`` is read
     twice and joined on its values, so pass a stored one.
     """
+    if is_small(frame):
+        size = {size_name: F.count("*").over(Window.partitionBy(*keys))} if size_name else {}
+        return frame.withColumns({name: _window_rank(keys, value), **size})
     nulls_last = F.coalesce(value.cast("double"), F.lit(float("nan")))
     keyed = frame.select("*", group_key(keys), nulls_last.alias("_value"))
     added = {name: F.col("below") + 1} | ({size_name: F.col("total")} if size_name else {})
@@ -70,6 +80,8 @@ def with_ranks(
 
     ``row_key`` must be unique and not null.
     """
+    if is_small(frame):
+        return frame.withColumns({name: _window_rank(keys, v) for name, v in values.items()})
     stacked = frame.select(row_key, *keys, *(v.alias(name) for name, v in values.items())).unpivot(
         [row_key, *keys], list(values), "metric", "value"
     )
@@ -77,7 +89,7 @@ def with_ranks(
     side_by_side = ranked.groupBy(row_key).agg(
         *(F.max(F.when(F.col("metric") == name, F.col("rank"))).alias(name) for name in values)
     )
-    return frame.join(side_by_side, row_key)
+    return frame.join(side_by_side, row_key).select(*frame.columns, *values)
 
 
 def aggregate_with_median(
@@ -87,6 +99,8 @@ def aggregate_with_median(
 
     Nulls are skipped, and an even count gives the mean of the middle two. ``frame`` is read twice.
     """
+    if is_small(frame):
+        return frame.groupBy(*keys).agg(*measures, F.median(of).alias(name))
     values = frame.where(F.col(of).isNotNull()).select(group_key(keys), F.col(of).alias("_value"))
     half = F.col("total") / 2
     medians = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navmill.functions.parsing import lenient_date, lenient_price, strict_date
-from navmill.operators.joins import fits_broadcast, look_up
+from navmill.operators.joins import is_small, look_up
 
 SCHEME_LABELS = ("scheme_name", "amc", "category_group_clean", "scheme_plan", "scheme_option")
 
@@ -39,7 +39,7 @@ def reduce_for_schemes(
     if schemes is None:
         return reduce(raw_rows)
     codes = schemes.select("scheme_code")
-    if fits_broadcast(codes):
+    if is_small(codes):
         return reduce(only_schemes(raw_rows, F.broadcast(codes)))
     return only_schemes(reduce(raw_rows), codes)
 

@@ -17,13 +17,16 @@ def risk_profiles(analytics: DataFrame) -> DataFrame:
     """The z-scores of the schemes that have all three metrics; 0 for a metric without spread."""
     metrics = list(PROFILE_METRICS.values())
     complete = materialize(analytics.select("scheme_code", *metrics).dropna())
+    figures = (F.avg, F.stddev_samp, F.min, F.max)
     scales = complete.agg(
-        *(F.struct(F.avg(name), F.stddev_samp(name)).alias(name) for name in metrics)
+        *(F.array(*(figure(name) for figure in figures)).alias(name) for name in metrics)
     ).first()
 
     def z_score(metric: str) -> Column:
-        mean, deviation = scales[metric]
-        return (F.col(metric) - mean) / deviation if deviation else F.lit(0.0)
+        mean, deviation, lowest, highest = scales[metric]
+        # The deviation of equal values can come out as rounding error and not as 0.
+        has_spread = deviation and lowest < highest
+        return (F.col(metric) - mean) / deviation if has_spread else F.lit(0.0)
 
     return complete.select(
         "scheme_code", *(z_score(metric).alias(name) for name, metric in PROFILE_METRICS.items())

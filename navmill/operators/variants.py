@@ -93,7 +93,7 @@ def _links(tallies: DataFrame, histories: DataFrame) -> DataFrame:
 
 
 def _join_by_name(schemes: DataFrame) -> DataFrame:
-    """Add ``fund_id``. Schemes with too few returns join their name's fund, if there is just one."""
+    """Add ``fund_id``. A scheme with too few returns joins its name's fund if there is just one."""
     priced_fund = F.when(F.col("returns") >= MIN_AGREEING_DAYS, F.col("moves_with"))
     unambiguous = F.min(priced_fund).eqNullSafe(F.max(priced_fund))
     names = schemes.groupBy("fund_name").agg(

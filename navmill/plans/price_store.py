@@ -1,6 +1,6 @@
 """The stored price table, and merging the feed into it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navmill.operators import feed
@@ -37,9 +37,13 @@ class PriceStore:
         return VersionedTable(self.warehouse.spark, self.warehouse.path(name), schema)
 
     def create_if_absent(self, daily: DataFrame) -> None:
-        """Store ``daily`` as the history, unless an earlier run has stored one."""
+        """Store ``daily`` as the history, unless an earlier run has stored one.
+
+        Each file is in date order, so Parquet's statistics let a merge skip the older days.
+        """
         if not self.warehouse.has(_HISTORY):
-            self.warehouse.write(_HISTORY, daily.select(*KEY, "nav").sortWithinPartitions(*KEY))
+            in_date_order = daily.select(*KEY, "nav").sortWithinPartitions("nav_date")
+            self.warehouse.write(_HISTORY, in_date_order)
 
     def version(self) -> int:
         """The number of the last finished merge."""
@@ -51,11 +55,14 @@ class PriceStore:
 
     def prices(self) -> DataFrame:
         """The current prices, with the ``outcome`` that the last merge had for each."""
+        return self.overlay(self.history())
+
+    def overlay(self, history: DataFrame) -> DataFrame:
+        """All changes laid over some part of the :meth:`history`."""
         changes = self._changes.read()
         outcome = F.when(F.col("changed_in") == self.version(), F.col("outcome"))
         return (
-            self.history()
-            .join(changes, KEY, "left_anti")
+            history.join(changes, KEY, "left_anti")
             .unionByName(changes, allowMissingColumns=True)
             .select(*KEY, "nav", outcome.otherwise("unchanged").alias("outcome"))
         )
@@ -77,26 +84,25 @@ class PriceStore:
         winners = feed.winning_messages(feed.accepted(messages))
         if self._schemes is not None:
             winners = only_schemes(winners, self._schemes)
-        self._changes.upsert(self._effects_of(winners, version), KEY, version)
+        news = self.warehouse.write("last_merge", self._not_outdated(winners))
+        self._changes.upsert(self._effects_of(news, version), KEY, version, replacing=news)
+
+    def _not_outdated(self, winners: DataFrame) -> DataFrame:
+        """The winners that arrived after the ``merged`` message of their day, if there is one."""
+        merged = self._changes.read().select(*KEY, F.struct("*").alias("merged"))
+        return winners.join(merged, KEY, "left").where(
+            "merged IS NULL OR (received_at, feed_id) > (merged.received_at, merged.feed_id)"
+        )
 
-    def _effects_of(self, winners: DataFrame, version: int) -> DataFrame:
-        """The winners that no merged message outdates, with what they do to the stored price."""
+    def _effects_of(self, news: DataFrame, version: int) -> DataFrame:
+        """What each message does to the stored price, as a row of ``nav_changes``."""
+        earliest = news.select(F.min("nav_date")).scalar()
         # Narrowing the history by a semi-join lets Spark broadcast a small feed to its scan.
-        stored = self.history().join(winners, KEY, "left_semi")
-        merged = self._changes.read()
-
-        def arrival(prefix: str) -> Column:
-            return F.struct(f"{prefix}received_at", f"{prefix}feed_id")
-
+        stored = self.history().where(F.col("nav_date") >= earliest).join(news, KEY, "left_semi")
         changed = ~F.col("nav").eqNullSafe(F.coalesce("merged.nav", "stored.nav"))
         outcome = F.when(F.isnull("stored") & F.isnull("merged"), "inserted").otherwise("updated")
-        return (
-            winners.join(stored.select(*KEY, F.struct("nav").alias("stored")), KEY, "left")
-            .join(merged.select(*KEY, F.struct("*").alias("merged")), KEY, "left")
-            .where(F.isnull("merged") | (arrival("") > arrival("merged.")))
-            .select(
-                *winners.columns,
-                F.when(changed, outcome).otherwise(F.col("merged.outcome")).alias("outcome"),
-                F.when(changed, version).otherwise(F.col("merged.changed_in")).alias("changed_in"),
-            )
+        return news.join(stored.select(*KEY, F.struct("nav").alias("stored")), KEY, "left").select(
+            "*",
+            F.when(changed, outcome).otherwise(F.col("merged.outcome")).alias("outcome"),
+            F.when(changed, version).otherwise(F.col("merged.changed_in")).alias("changed_in"),
         )

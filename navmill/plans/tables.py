@@ -114,11 +114,15 @@ class FundTables:
         """The universe's trailing and since-inception returns."""
         return investor_analysis.fund_performance(self.investor_metrics)
 
+    @cached_property
+    def stored_metrics(self) -> DataFrame:
+        """The universe's investor metrics, materialized for steps that read them more than once."""
+        return materialize(self.investor_metrics)
+
     @cached_property
     def fund_rankings(self) -> DataFrame:
-        """The investor table, materialized, with its peer ranks and composite score."""
-        analytics = investor_analysis.investor_analytics(self.investor_metrics)
-        return rankings.fund_rankings(materialize(analytics))
+        """The investor table, from :attr:`stored_metrics`, with peer ranks and composite score."""
+        return rankings.fund_rankings(investor_analysis.investor_analytics(self.stored_metrics))
 
     @cached_property
     def investor_dataset(self) -> DataFrame:
@@ -132,10 +136,13 @@ class FundTables:
         return prices.without_schemes(unbroken, self.raw("scheme_blocklist"))
 
     @cached_property
-    def resolved_logos(self) -> DataFrame:
-        """The fund-house list after a logo run that resumed from the delivered progress."""
-        mapping = logos.merge_previous_results(
-            logos.clean_mapping(self.raw("logo_mapping")),
-            logos.clean_mapping(self.raw("logo_progress")),
+    def logo_mapping(self) -> DataFrame:
+        """The fund-house list with the delivered progress of an earlier run, materialized."""
+        listed, earlier = map(self.raw, ("logo_mapping", "logo_progress"))
+        return materialize(
+            logos.merge_previous_results(logos.clean_mapping(listed), logos.clean_mapping(earlier))
         )
+
+    def logos_of(self, mapping: DataFrame) -> DataFrame:
+        """Rows of the fund-house list after a logo run over the stored pages."""
         return logos.resolve_logos(mapping, self.raw("amc_pages"), self.raw("image_responses"))

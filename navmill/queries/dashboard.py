@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from navmill.operators import dashboard, investor_analysis, leaderboards, prices
+from navmill.operators import dashboard, investor_analysis, leaderboards, logos, prices
 from navmill.plans import stages
 from navmill.plans.tables import FundTables
 from navmill.queries.support import SNAPSHOT_DATE, work_warehouse
@@ -24,9 +24,9 @@ def dashboard_dataset(
 ) -> DataFrame:
     """Export the tiered investor dataset, and read it back without the schemes to hide."""
     tables = FundTables(spark, data_dir)
+    warehouse = work_warehouse(spark, excluded_schemes=tables.stored_metrics.where("has_break"))
     tiered = dashboard.with_age_tier(tables.investor_dataset, as_of)
-    warehouse = work_warehouse(spark)
-    warehouse.write_all(investor_fund_dataset=tiered, excluded_schemes=tables.excluded)
+    warehouse.write("investor_fund_dataset", tiered)
     return stages.dashboard_dataset(warehouse, tables.raw("scheme_blocklist"))
 
 
@@ -76,4 +76,5 @@ def top_risk_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
 def amc_landscape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund house's rank by number of schemes, mean three-year CAGR and logo."""
     tables = FundTables(spark, data_dir)
-    return dashboard.amc_landscape(tables.dashboard_funds, tables.resolved_logos)
+    resolved = tables.logos_of(logos.rows_of_houses(tables.logo_mapping, tables.universe))
+    return dashboard.amc_landscape(tables.dashboard_funds, resolved)

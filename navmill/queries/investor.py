@@ -92,8 +92,8 @@ def reconcile_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direct_regular_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-year CAGR of Direct beside Regular plans, per sub-category."""
-    metrics = materialize(FundTables(spark, data_dir).active_metrics)
-    return summaries.direct_regular_comparison(metrics)
+    performance = investor_analysis.fund_performance(FundTables(spark, data_dir).active_metrics)
+    return summaries.direct_regular_comparison(materialize(performance))
 
 
 def growth_idcw_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def growth_idcw_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amc_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheme mix, typical return, risk and consistency of every fund house."""
-    return summaries.amc_analytics(materialize(FundTables(spark, data_dir).investor_metrics))
+    return summaries.amc_analytics(FundTables(spark, data_dir).stored_metrics)
 
 
 def top_amcs_by_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def top_amcs_by_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, typical return and volatility of each category group, in percent."""
-    return summaries.category_distribution(materialize(FundTables(spark, data_dir).investor_metrics))
+    return summaries.category_distribution(FundTables(spark, data_dir).stored_metrics)
 
 
 def top_equity_funds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,4 +33,5 @@ def verify_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logo_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A logo run summed up by outcome."""
-    return logos.logo_status_summary(FundTables(spark, data_dir).resolved_logos)
+    tables = FundTables(spark, data_dir)
+    return logos.logo_status_summary(tables.logos_of(tables.logo_mapping))

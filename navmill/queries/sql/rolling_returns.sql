@@ -4,7 +4,8 @@ WITH targets AS (
 rates AS (
     SELECT t.*, (t.nav::DOUBLE / past.nav) ** (1 / years) - 1 AS rate
     FROM targets t
-    ASOF LEFT JOIN clean_returns past ON t.scheme_code = past.scheme_code AND target >= past.nav_date)
+    ASOF LEFT JOIN clean_returns past
+        ON t.scheme_code = past.scheme_code AND target >= past.nav_date)
 SELECT scheme_code, nav_date, nav,
     max(rate) FILTER (years = 1) AS return_1y,
     max(rate) FILTER (years = 3) AS cagr_3y,

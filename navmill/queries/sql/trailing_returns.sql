@@ -1,7 +1,8 @@
 WITH spans AS (
     SELECT l.*, l.latest_nav::DOUBLE AS price, d.nav AS first_nav,
         latest_nav_date - first_nav_date AS days
-    FROM latest_navs l JOIN daily_navs d ON d.scheme_code = l.scheme_code AND nav_date = first_nav_date)
+    FROM latest_navs l
+    JOIN daily_navs d ON d.scheme_code = l.scheme_code AND nav_date = first_nav_date)
 SELECT scheme_code, latest_nav_date, latest_nav, first_nav_date, nav_1y_ago, nav_3y_ago, nav_5y_ago,
     if(nav_1y_ago > 0, price / nav_1y_ago - 1, NULL) AS return_1y,
     if(nav_3y_ago > 0 AND price >= 0, (price / nav_3y_ago) ** (1 / 3) - 1, NULL) AS cagr_3y,

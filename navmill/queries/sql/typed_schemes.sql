@@ -18,7 +18,8 @@ SELECT
     is_active,
     is_stale,
     nullif(txic_code, '') AS txic_code,
-    CASE WHEN regexp_full_match(trim(aaum_cr_quarterly_avg, ' '), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+    CASE WHEN regexp_full_match(
+             trim(aaum_cr_quarterly_avg, ' '), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
           AND isfinite(try_cast(aaum_cr_quarterly_avg AS DOUBLE))
          THEN try_cast(aaum_cr_quarterly_avg AS DOUBLE) END AS aaum_cr_quarterly_avg,
     nullif(aaum_quarter, '') AS aaum_quarter,

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navmill.errors import InputError
 
-# Quotes are doubled, backslashes are plain text, and padding is part of the value.
+# Quotes are doubled, backslashes and NULs are plain text, and padding is part of the value.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -2,7 +2,6 @@
 
 import datetime as dt
 import posixpath
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -31,8 +30,7 @@ class Files:
         return sorted(match.getPath().toString() for match in matches)
 
     def move(self, source: str, target: str) -> None:
-        """Rename ``source``, creating the parent folder of ``target``."""
-        self._system.mkdirs(self._path(target).getParent())
+        """Rename ``source`` to ``target``, which must not exist."""
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
@@ -61,11 +59,10 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     """
     files = Files(spark, path)
     edition = f"{_editions_folder(path)}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
-    draft = f"{edition}-{uuid.uuid4().hex}-draft"
-    write(draft)
+    write(f"{edition}/draft")
     if files.exists(path):
-        files.move(path, f"{edition}-replaced")
-    files.move(draft, path)
+        files.move(path, f"{edition}/replaced")
+    files.move(f"{edition}/draft", path)
 
 
 def published_location(spark: SparkSession, path: str) -> str:
@@ -73,4 +70,6 @@ def published_location(spark: SparkSession, path: str) -> str:
     files = Files(spark, path)
     if files.exists(path):
         return path
-    return max(files.glob(f"{_editions_folder(path)}/*-replaced"), default=path)
+    replaced = max(files.glob(f"{_editions_folder(path)}/*/replaced"), default=None)
+    stopped_halfway = replaced and files.exists(f"{posixpath.dirname(replaced)}/draft")
+    return replaced if stopped_halfway else path

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from navmill.errors import InputError
 from navmill.runtime import map_concurrently
-from navmill.sources.files import Files, publish, published_location
+from navmill.sources.files import SUCCESS_MARKER, Files, publish, published_location
 
 
 class Warehouse:
@@ -70,6 +70,12 @@ class Warehouse:
         )
         return reduce(DataFrame.unionByName, counts)
 
+    def create_views(self) -> None:
+        """Make every stored table available to ``spark.sql`` under its name."""
+        for marker in self._files.glob(f"{self.root}/*/{SUCCESS_MARKER}"):
+            name = marker.split("/")[-2]
+            self._scan(name).createOrReplaceTempView(f"`{name}`")
+
     def _location(self, name: str) -> str:
         return published_location(self.spark, self.path(name))
 

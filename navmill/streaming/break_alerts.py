@@ -1,6 +1,6 @@
 """Alerts for changes of unit, raised as the feed arrives and withdrawn when it is corrected."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navmill.operators import breaks
@@ -10,25 +10,26 @@ from navmill.plans.price_store import KEY, PriceStore
 from navmill.sources import schemas
 from navmill.streaming.base import StreamJob
 
-_HISTORY_BREAKS = "nav_discontinuities"
-
 
 def _breaks_in(prices: DataFrame) -> DataFrame:
     return breaks.with_break_type(breaks.nav_discontinuities(daily_returns(prices)))
 
 
+def _last_price_per(prices: DataFrame, period: Column) -> DataFrame:
+    return (
+        prices.groupBy("scheme_code", period)
+        .agg(F.max("nav_date").alias("nav_date"), F.max_by("nav", "nav_date").alias("nav"))
+        .select(*KEY, "nav")
+    )
+
+
 def _prices_since(prices: DataFrame, changed: DataFrame) -> DataFrame:
     """Each changed scheme's prices from its earliest change on, and the one price before it.
 
     The older days collapse into that one row inside the scan tasks, so they are never sorted.
     """
     recent_day = F.when(F.col("nav_date") >= F.col("since"), F.col("nav_date"))
-    return (
-        valid_navs(prices)
-        .join(changed, "scheme_code")
-        .groupBy("scheme_code", recent_day)
-        .agg(F.max("nav_date").alias("nav_date"), F.max_by("nav", "nav_date").alias("nav"))
-    )
+    return _last_price_per(valid_navs(prices).join(changed, "scheme_code"), recent_day)
 
 
 class BreakAlerts(StreamJob):
@@ -55,16 +56,20 @@ class BreakAlerts(StreamJob):
         if self.excluded.versions():
             return
         self._store.create_if_absent(daily_navs(navs, self._universe))
-        known = self.warehouse.write(_HISTORY_BREAKS, _breaks_in(self._store.history()))
+        history = self._store.history()
+        known, _ = self.warehouse.write_all(
+            history_breaks=_breaks_in(history),
+            year_end_navs=_last_price_per(valid_navs(history), F.year("nav_date")),
+        )
         self._publish(known.withColumn("is_new", F.lit(False)), version=0)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         self._store.merge(self._land(batch), version)
         changed = self._store.schemes_changed_after(batch_id)
-        known = self.warehouse.read(_HISTORY_BREAKS).select(*KEY, F.lit(False).alias("is_new"))
+        known = self.warehouse.read("history_breaks").select(*KEY, F.lit(False).alias("is_new"))
         rechecked = (
-            _breaks_in(_prices_since(self._store.prices(), changed))
+            _breaks_in(_prices_since(self._prices_around(changed), changed))
             .join(known, KEY, "left")
             .fillna({"is_new": True})
         )
@@ -80,6 +85,13 @@ class BreakAlerts(StreamJob):
         """Every standing alert; ``is_new`` unless the history had a break on that day."""
         return self._alerts.read()
 
+    def _prices_around(self, changed: DataFrame) -> DataFrame:
+        """The prices from the year of the earliest change on, and the close of each older year."""
+        new_year = changed.agg(F.trunc(F.min("since"), "year")).first()[0]
+        is_recent = F.col("nav_date") >= F.lit(new_year)
+        closes = self.warehouse.read("year_end_navs").where(~is_recent)
+        return self._store.overlay(self._store.history().where(is_recent).unionByName(closes))
+
     def _publish(self, alerts: DataFrame, version: int) -> None:
         self._alerts.commit(alerts, version)
         self.excluded.commit(breaks.excluded_schemes(self._alerts.read()), version)

@@ -90,9 +90,10 @@ class RiskMonitor(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         keys = ["scheme_code", "year"]
-        days = valid_navs(daily_navs(typed_navs(batch), self._universe)).select("*", calendar_year())
+        days = valid_navs(daily_navs(typed_navs(batch), self._universe))
         # In this order, Parquet statistics let later batches skip the years they do not touch.
-        arrived = self._prices.append(days.sortWithinPartitions("year"), batch_id)
+        by_year = days.select("*", calendar_year()).sortWithinPartitions("year")
+        arrived = self._prices.append(by_year, batch_id)
         touched = arrived.select(*keys).distinct()
         years = touched.agg(F.collect_set("year")).first()[0]
         prices = self._prices.read().where(F.col("year").isin(years))

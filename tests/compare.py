@@ -48,11 +48,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         )
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
-    """:func:`assert_same_table` for two Spark results."""
-    assert_same_table(actual.toArrow(), expected.toArrow())
-
-
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The Spark ``result`` equals that of ``statement`` over ``data_dir``."""
     assert_same_table(result.toArrow(), run_sql(statement, data_dir))

@@ -62,7 +62,8 @@ def test_a_young_fund_has_no_return_and_not_a_total_loss(clean, investor):
 def test_schemes_with_one_price_or_none(clean, investor):
     single = clean[SINGLE]
     assert (single.trading_days, single.positive_days, single.maximum_drawdown) == (None, None, 0)
-    assert (investor[SINGLE].maximum_drawdown, investor[SINGLE].cagr_since_inception) == (None, None)
+    assert investor[SINGLE].maximum_drawdown is None
+    assert investor[SINGLE].cagr_since_inception is None
     assert UNPRICED not in clean
     assert investor[UNPRICED].latest_nav is None
 

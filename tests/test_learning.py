@@ -47,7 +47,8 @@ def test_clusters_are_tight_settled_and_repeatable(analytics):
     assert ((points - centres[labels]) ** 2).sum() <= bands
 
     again = clusters.cluster_risk_profiles(risk_profiles(analytics.repartition(3)))
-    assert b.tuples(again, "scheme_code", "cluster_id") == b.tuples(found, "scheme_code", "cluster_id")
+    answers = ("scheme_code", "cluster_id")
+    assert b.tuples(again, *answers) == b.tuples(found, *answers)
 
 
 @pytest.mark.parametrize("count", [0, 1, 3])

@@ -1,6 +1,7 @@
 """The logo queries on the delivered tables, against working through the rows one by one."""
 
 import os
+import re
 from collections import Counter
 from urllib.parse import urlparse
 
@@ -66,7 +67,7 @@ def resolved(data_dir, last_pages, winners, verdicts):
         return [{k: None if v in MISSING_MARKERS else v for k, v in row.items()} for row in rows]
 
     def outcome(typed):
-        site = (typed if typed.startswith(("http://", "https://")) else f"https://{typed}").rstrip("/")
+        site = re.sub(r"^(?!https?://)", "https://", typed).rstrip("/")
         if site in winners:
             url = winners[site][3]
             return url, "SUCCESS" if verdicts[url][0] else "UNVERIFIED"
@@ -105,7 +106,8 @@ def test_best_logos_and_their_verdicts(spark, data_dir, winners, verdicts):
 
 
 def test_resolved_rows_and_their_summary(spark, data_dir, resolved):
-    found = FundTables(spark, data_dir).resolved_logos
+    tables = FundTables(spark, data_dir)
+    found = tables.logos_of(tables.logo_mapping)
     assert b.tuples(found) == [tuple(row.values()) for row in resolved]
     counts = Counter(row["status"].upper() for row in resolved)
     statuses = ("SUCCESS", "UNVERIFIED", "LOGO NOT FOUND", "WEBSITE ERROR", "NO DOMAIN")

@@ -112,7 +112,9 @@ def test_progress_changes_only_the_first_row_of_a_name(spark):
     )
     merged = logos.merge_previous_results(mapping, progress)
     expected = [
-        (5, "A ", "d", " early ", "LATE"), (7, "A", "d", None, None), (8, None, "d", "own", "NAMELESS"),
+        (5, "A ", "d", " early ", "LATE"),
+        (7, "A", "d", None, None),
+        (8, None, "d", "own", "NAMELESS"),
     ]
     assert b.tuples(merged) == expected
     assert b.tuples(logos.merge_previous_results(merged, progress)) == expected
@@ -125,7 +127,10 @@ def test_the_job_gives_every_status_and_resumes_from_its_result(spark, tmp_path)
     mapping.write_text(f"{HEADER}{rows}none,NA,old.png,\ndone,ok.example,, Success\n", "utf-8-sig")
 
     def run(*pages):
-        stored = [(n, *[f"https://{site}.example"] * 2, html) for n, (site, html) in enumerate(pages)]
+        stored = [
+            (fetch_id, f"https://{site}.example", f"https://{site}.example/home", html)
+            for fetch_id, (site, html) in enumerate(pages)
+        ]
         answers = [(1, "https://ok.example/logo", "image/png", 200)]
         resolved = logo_job.resolve_amc_logos(
             spark,

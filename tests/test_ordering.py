@@ -1,4 +1,4 @@
-"""Banded ranks and medians, and the peer ranks built on them."""
+"""Ranks and medians, and the peer ranks built on them."""
 
 import math
 import random
@@ -12,6 +12,11 @@ from navmill.runtime import materialize
 from tests import builders as b
 
 
+@pytest.fixture(autouse=True, params=["10m", "-1"], ids=["small_table", "large_table"])
+def either_strategy(request, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", request.param)
+
+
 @pytest.fixture(scope="module")
 def values():
     """Ties, nulls, both zeros, extremes, and values that crowd into a single band."""
@@ -60,5 +65,8 @@ def test_peer_ranks_and_the_composite_score(spark):
     )
     dataset = rankings.investor_dataset(materialize(rankings.fund_rankings(analytics)))
     assert [row[-7:] for row in b.tuples(dataset)] == [
-        (1, 1, 4, 4, 2, 10, 3), (1, 2, 2, 2, 1, 7, 1), (3, 3, 3, 3, 3, 12, 4), (4, 3, 1, 1, 4, 9, 2),
+        (1, 1, 4, 4, 2, 10, 3),
+        (1, 2, 2, 2, 1, 7, 1),
+        (3, 3, 3, 3, 3, 12, 4),
+        (4, 3, 1, 1, 4, 9, 2),
     ]

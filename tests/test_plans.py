@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from navmill.operators import joins
+from navmill.operators import joins, prices
 from navmill.queries.catalog import QUERIES
+from tests import builders as b
 
 SINGLE_PASS_QUERIES = (
     "top_funds_3y",
@@ -42,9 +43,15 @@ def test_the_history_is_read_once_pruned_and_kept_in_the_jvm(spark, data_dir, pl
 
 
 @pytest.mark.parametrize("name", ["universe_navs", "clean_returns", "investor_analytics"])
-def test_a_small_universe_is_applied_before_any_price_is_parsed(spark, data_dir, plan_of, name):
+def test_a_small_universe_is_applied_before_the_first_shuffle(spark, data_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, data_dir))
-    assert plan.index("partial_max(nav)") < plan.index("trim(date") < plan.index("LeftSemi")
+    assert plan.index("partial_max(nav)") < plan.index("LeftSemi")
+
+
+def test_prices_outside_a_small_universe_are_never_parsed(spark, tmp_path):
+    rows = [b.nav_row(1, 0, 5), b.nav_row(2, "parsing this fails the job", 5)]
+    navs = QUERIES["load_nav_history"](spark, b.write_tables(tmp_path, nav_history=rows))
+    assert b.tuples(prices.daily_navs(navs, b.universe(spark, 1))) == [(1, b.day(0), 5, 1)]
 
 
 def test_a_large_universe_is_joined_only_after_hot_schemes_are_reduced(

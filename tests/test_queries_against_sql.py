@@ -1,4 +1,7 @@
-"""Every query that SQL can state gives the rows of that statement."""
+"""Every query that SQL can state gives the rows of that statement.
+
+The awkward tables are queried with broadcasts turned off, which selects the plans for large data.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -30,9 +33,11 @@ def results(request, spark, folders):
         for item in request.session.items
         if item.module is request.module
     ]
+    sessions = {"delivered": spark, "awkward": spark.newSession()}
+    sessions["awkward"].conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def run(name, tables):
-        return QUERIES[name](spark, folders[tables]).toArrow()
+        return QUERIES[name](sessions[tables], folders[tables]).toArrow()
 
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in selected}

@@ -112,3 +112,9 @@ def test_the_refresh_and_stream_commands_continue_from_the_warehouse(built, data
 def test_the_query_command_saves_a_result(spark, data_dir, tmp_path):
     navmill("query", "nav_coverage", data=data_dir, output=tmp_path / "nav_coverage")
     assert_stored(tmp_path, "nav_coverage", data_dir)
+
+
+def test_the_sql_command_sees_the_stored_tables(built, data_dir, tmp_path):
+    statement = "SELECT * FROM fund_daily_returns ANTI JOIN excluded_schemes USING (scheme_code)"
+    navmill("sql", statement, warehouse=built, output=tmp_path / "clean_returns")
+    assert_stored(tmp_path, "clean_returns", data_dir)

@@ -83,9 +83,8 @@ def test_the_summary_of_no_returns_has_both_stages(spark):
 def test_a_price_near_two_moves_appears_for_each(spark):
     steps = b.daily_returns(spark, {1: {0: 8, 1: 10, 4: 20, 5: 10, 8: 10, 9: 10}})
     context = b.tuples(moves.break_context(steps), "move_date", "nav_date")
-    assert context == [
-        (b.day(move), b.day(near)) for move, near in [(4, 1), (4, 4), (4, 5), (5, 4), (5, 5), (5, 8)]
-    ]
+    expected = [(4, 1), (4, 4), (4, 5), (5, 4), (5, 5), (5, 8)]
+    assert context == [(b.day(move), b.day(near)) for move, near in expected]
 
 
 def test_equal_moves_rank_by_date(spark):

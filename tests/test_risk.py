@@ -93,7 +93,8 @@ def test_yearly_summaries_combine_to_the_whole_history(spark):
         code: {when: rng.randrange(50, 150) for when in sorted(rng.sample(range(2000), size))}
         for code, size in enumerate([1, 2, 3, 5, 8, 200])
     }
-    found = b.by_key(yearly_risk.combine_years(yearly_risk.summarize_years(b.daily(spark, histories))))
+    summaries = yearly_risk.summarize_years(b.daily(spark, histories))
+    found = b.by_key(yearly_risk.combine_years(summaries))
     for code, history in histories.items():
         navs = np.array(list(history.values()))
         steps, falls = navs[1:] / navs[:-1] - 1, navs / np.maximum.accumulate(navs) - 1

@@ -9,7 +9,9 @@ from pytest import approx
 from navmill.operators import layers, profiles, similarity
 from tests import builders as b
 
-METRICS = "scheme_code bigint, cagr_3y double, annualized_volatility double, maximum_drawdown double"
+METRICS = (
+    "scheme_code bigint, cagr_3y double, annualized_volatility double, maximum_drawdown double"
+)
 PEERS = (
     "scheme_code bigint, category_group_clean string, category string, "
     "cagr_3y double, annualized_volatility double"
@@ -36,7 +38,8 @@ def test_similar_funds_are_the_true_nearest(spark, cloud):
     varying = [axis for axis in points.T if len(set(axis)) > 1]
     expected = []
     for code in range(len(points)):
-        squares = sum((((a - a[code]) / a.std(ddof=1)) ** 2 for a in varying), np.zeros(len(points)))
+        gaps = [(axis - axis[code]) / axis.std(ddof=1) for axis in varying]
+        squares = sum((gap**2 for gap in gaps), np.zeros(len(points)))
         nearest = sorted((d, other) for other, d in enumerate(np.sqrt(squares)) if other != code)
         expected += [(code, n, other, approx(d)) for n, (d, other) in enumerate(nearest[:5], 1)]
     found = similarity.similar_funds(profiles.risk_profiles(b.frame(spark, METRICS, rows)))

@@ -1,6 +1,6 @@
 """Reading the raw files, and storing tables so that a stop does no harm."""
 
-from pathlib import Path
+import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -23,7 +23,7 @@ def failing(rows):
 
 
 def test_scheme_text_survives_the_csv_file_in_any_column_order(spark, tmp_path):
-    names = [" padded ", 'a "quoted", name', "two\nlines", "cr\r\nlf\r", "back\\", '\\"', "NA", "#फंड"]
+    names = [" padded ", '"a", b', "two\nlines", "cr\r\nlf\r", "back\\", '\\"', "NA", "#फंड"]
     rows = [b.scheme(code, scheme_name=name, nav="1e2") for code, name in enumerate(names)]
     rows += [b.scheme(None, scheme_name="", first_date="", is_active=None), {}]
     cells = b.raw(spark, "scheme_master", rows)
@@ -33,6 +33,16 @@ def test_scheme_text_survives_the_csv_file_in_any_column_order(spark, tmp_path):
     assert b.tuples(loaded) == b.tuples(b.master(spark, *rows))
 
 
+def test_random_text_survives_a_csv_round_trip(spark, tmp_path):
+    rng = random.Random(10)
+    rows = [
+        tuple("".join(rng.choices('""\\,\n\r\t #\'a\0\ufeff😀', k=rng.randint(1, 5))) for _ in "ab")
+        for _ in range(5000)
+    ]
+    csv_files.write_csv(b.frame(spark, "a string, b string", rows), str(tmp_path / "text"))
+    assert b.tuples(csv_files.read_csv(spark, str(tmp_path / "text"), "ab")) == sorted(rows)
+
+
 def test_a_scheme_file_with_a_missing_column_or_a_bad_date_is_refused(spark, tmp_path):
     cells = b.raw(spark, "scheme_master", [b.scheme(1, nav_date="2026-09")])
     csv_files.write_csv(cells.drop("amc", "nav"), str(tmp_path / "narrow"))
@@ -72,7 +82,7 @@ def test_republishing_survives_a_stop_at_any_point(spark, tmp_path, monkeypatch)
     move = Files.move
 
     def stop_before_the_second_rename(files, source, target):
-        if source.endswith("-draft"):
+        if source.endswith("/draft"):
             raise OSError("stopped")
         move(files, source, target)
 
@@ -83,6 +93,13 @@ def test_republishing_survives_a_stop_at_any_point(spark, tmp_path, monkeypatch)
     assert b.tuples(warehouse.republish("t", doubled())) == [(0,), (2,)]
 
 
+def test_an_earlier_edition_does_not_stand_in_for_a_withdrawn_table(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.republish("t", warehouse.write("t", spark.range(2)))
+    (tmp_path / "t").rename(tmp_path / "withdrawn")
+    assert not warehouse.has("t")
+
+
 def test_an_upsert_replaces_deletes_and_can_be_replayed(spark, tmp_path):
     schema = "k bigint, v string"
     table = VersionedTable(spark, str(tmp_path), schema)
@@ -108,7 +125,7 @@ def test_only_touched_partitions_are_rewritten_and_only_own_versions_removed(spa
     for version, year in [(1, 2024), (2, 2025), (9, 2025), (10, 2025)]:
         add(restarted, version, year)
     assert b.tuples(restarted.read()) == [(0, 2025), (1, 2024), (2, 2025), (9, 2025), (10, 2025)]
-    assert {str(path.relative_to(tmp_path)) for path in Path(tmp_path).glob("*/year=*")} == {
+    assert {str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/year=*")} == {
         "version=0/year=2025", "version=1/year=2024", "version=9/year=2025", "version=10/year=2025",
     }
 

@@ -70,7 +70,8 @@ def test_an_alert_is_raised_and_then_withdrawn(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     job = BreakAlerts(spark, str(tmp_path / "job"), b.universe(spark, 1, 2))
-    job.load_history(b.daily(spark, {1: [10, 10, None], 2: [10, 100]}))
+    paused_for_years = {-900: 1, -800: 5, -799: 10, -798: 0, 2: None}
+    job.load_history(b.daily(spark, {1: paused_for_years, 2: [10, 100]}))
 
     def after(*message):
         pq.write_table(b.raw_table("nav_feed", [b.message(*message)]), inbox / str(message[0]))
