@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 SEED = 7
 HOLD_OUT_EVERY = 5
-ROWS_PER_PARTITION = 500_000
+MIN_PARTITIONS = 4
+ROWS_PER_PARTITION = 100_000
 
 
 def is_held_out() -> Column:
@@ -22,7 +23,7 @@ def repeatable_layout(rows: DataFrame, count: int) -> DataFrame:
     MLlib draws its random numbers per partition and in row order, so a seed gives the same model
     only if the layout does not depend on the input files or on the size of the cluster.
     """
-    partitions = max(1, math.ceil(count / ROWS_PER_PARTITION))
+    partitions = max(MIN_PARTITIONS, math.ceil(count / ROWS_PER_PARTITION))
     return rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
 
 

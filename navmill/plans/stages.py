@@ -46,12 +46,22 @@ INVESTOR_TABLES = (
     "growth_idcw_comparison",
 )
 
+# How many of the first price rows are searched for known schemes to preview.
+_PREVIEW_SEARCH = 5000
+
 
 def _read_every_date(table: DataFrame) -> None:
     dates = [name for name, data_type in table.dtypes if data_type == "date"]
     table.select(*dates).write.format("noop").mode("append").save()
 
 
+def _labelled_preview(navs: DataFrame, master: DataFrame, rows: int = 10) -> DataFrame:
+    """A few price rows with their schemes' labels, without shuffling all prices for them."""
+    codes = {row.scheme_code for row in navs.select("scheme_code").take(_PREVIEW_SEARCH)}
+    first_schemes = schemes.scheme_dimension(master.where(F.col("scheme_code").isin(*codes)))
+    return prices.nav_with_scheme(navs, first_schemes.limit(len(codes))).limit(rows)
+
+
 def build_model(warehouse: Warehouse, nav_path: str, scheme_path: str) -> DataFrame:
     """Store the two raw files as ``nav_master`` and ``scheme_master``, and return their summary.
 
@@ -64,8 +74,7 @@ def build_model(warehouse: Warehouse, nav_path: str, scheme_path: str) -> DataFr
     navs, master = warehouse.write_all(nav_master=navs, scheme_master=master)
 
     summary = materialize(quality.model_summary(navs, master))
-    preview = prices.nav_with_scheme(navs, schemes.scheme_dimension(master)).limit(10)
-    sections = {"Model": summary, "Prices with their schemes": preview}
+    sections = {"Model": summary, "Prices with their schemes": _labelled_preview(navs, master)}
     if repeated := summary.first()["duplicate_scheme_codes"]:
         codes = quality.duplicate_keys(master, ["scheme_code"])
         sections[f"WARNING: {repeated} scheme codes are repeated"] = profiling.ordered_sample(

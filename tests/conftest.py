@@ -14,6 +14,11 @@ pytest.register_assert_rewrite("tests.compare")
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # Hundreds of tiny jobs never repay an optimizing compiler or large memory pages.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
