@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navmill.errors import InputError
 from navmill.operators import prices, profiling, schemes
-from navmill.plans import inspection, logo_job, rebuild, refresh, report, stages
+from navmill.plans import dashboard_job, inspection, logo_job, rebuild, refresh, report
 from navmill.plans.price_store import PriceStore
 from navmill.queries.catalog import QUERIES
 from navmill.runtime import build_session
-from navmill.sources import raw, schemas
+from navmill.sources import logo_files, raw, schemas
 from navmill.sources.warehouse import Warehouse
 from navmill.streaming.base import StreamJob
 from navmill.streaming.break_alerts import BreakAlerts
@@ -74,10 +74,11 @@ def _investigate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the dashboard's dataset, and audit the list of hidden schemes."""
+    """Publish the dashboard's tables, and audit the list of hidden schemes."""
     warehouse = Warehouse(spark, args.warehouse)
     blocklist = raw.read_checked_table(spark, args.blocklist, schemas.SCHEME_BLOCKLIST)
-    warehouse.republish("dashboard_dataset", stages.dashboard_dataset(warehouse, blocklist))
+    logos = logo_files.load_logo_mapping(spark, args.logos) if args.logos else None
+    dashboard_job.publish_dashboard(warehouse, blocklist, logos)
     audit = inspection.audit_exclusions(warehouse, blocklist)
     report.show({"Broken schemes that the list misses": audit.where("missed_by_list")})
 
@@ -163,7 +164,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--as-of", help="last day of the price history (default: today)", **day)
     sub.add_argument("--codes", type=int, nargs="+", default=(), help="schemes to show in detail")
 
-    command(_dashboard, "--warehouse", "--blocklist")
+    sub = command(_dashboard, "--warehouse", "--blocklist")
+    sub.add_argument("--logos", help="result of the logo job, for the fund-house page")
+
     command(_logos, "--mapping", "--result", "--pages", "--responses")
     command(_refresh, "--warehouse", "--feed", "--store")
 

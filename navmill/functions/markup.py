@@ -53,9 +53,10 @@ class _ImageTags(HTMLParser):
 
 def image_references(html: str, page_url: str | None) -> Iterator[tuple[str, str, str]]:
     """Kind, absolute URL and label of each image reference. Unresolvable ones are skipped."""
+    # The parser is never closed. As in a browser, a tag or comment left open then runs to the end
+    # of the page, where closing would retry from every later '<' and take quadratic time.
     parser = _ImageTags()
     parser.feed(_LONG_CHARACTER_NUMBER.sub(r"&#\1", html))
-    parser.close()
     for kind, address, label in parser.references():
         if not address:
             continue

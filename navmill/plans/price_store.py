@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from navmill.operators import feed
 from navmill.operators.prices import only_schemes
 from navmill.sources.versioned import VersionedTable
-from navmill.sources.warehouse import Warehouse
+from navmill.sources.warehouse import Warehouse, temporary_warehouse
 
 KEY = ["scheme_code", "nav_date"]
 
@@ -29,6 +29,7 @@ class PriceStore:
         """``schemes`` limits the store to those schemes; prices of any others are ignored."""
         self._schemes = schemes
         self.warehouse = Warehouse(spark, root)
+        self._scratch = temporary_warehouse(spark)
         self.quarantine = self.table("nav_quarantine", feed.VALIDATED_SCHEMA)
         self._changes = self.table("nav_changes", _CHANGES_SCHEMA)
 
@@ -84,7 +85,7 @@ class PriceStore:
         winners = feed.winning_messages(feed.accepted(messages))
         if self._schemes is not None:
             winners = only_schemes(winners, self._schemes)
-        news = self.warehouse.write("last_merge", self._not_outdated(winners))
+        news = self._scratch.write("news", self._not_outdated(winners))
         self._changes.upsert(self._effects_of(news, version), KEY, version, replacing=news)
 
     def _not_outdated(self, winners: DataFrame) -> DataFrame:

@@ -204,9 +204,3 @@ def check_nesting(warehouse: Warehouse) -> DataFrame:
         }
     )
     return violations
-
-
-def dashboard_dataset(warehouse: Warehouse, blocklist: DataFrame) -> DataFrame:
-    """The tiered export without broken or hand-listed schemes."""
-    dataset, excluded = warehouse.require("investor_fund_dataset", "excluded_schemes")
-    return dashboard.dashboard_dataset(dataset, excluded, blocklist)

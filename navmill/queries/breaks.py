@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from navmill.operators import breaks, leaderboards, market, moves, profiling, quality
 from navmill.plans import inspection, stages
 from navmill.plans.tables import FundTables
-from navmill.queries.support import SNAPSHOT_DATE, work_warehouse
+from navmill.queries import SNAPSHOT_DATE
+from navmill.sources.warehouse import temporary_warehouse
 
 
 def fund_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the return between consecutive positive prices of every analysed scheme."""
     tables = FundTables(spark, data_dir)
-    warehouse = work_warehouse(spark, nav_master=tables.navs, fund_universe=tables.universe)
+    warehouse = temporary_warehouse(spark, nav_master=tables.navs, fund_universe=tables.universe)
     return stages.compute_daily_returns(warehouse)
 
 
@@ -25,7 +26,7 @@ def ordered_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nav_discontinuities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the jumps that look like a change of unit, and the schemes that they rule out."""
-    warehouse = work_warehouse(spark)
+    warehouse = temporary_warehouse(spark)
     warehouse.write("fund_daily_returns", FundTables(spark, data_dir).daily_returns)
     return stages.flag_discontinuities(warehouse)
 
@@ -69,7 +70,7 @@ def exclusion_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where broken and hand-listed schemes still appear, and which ones the list misses."""
     tables = FundTables(spark, data_dir)
-    warehouse = work_warehouse(
+    warehouse = temporary_warehouse(
         spark,
         excluded_schemes=tables.excluded,
         fund_analytics=tables.fund_analytics,
@@ -83,7 +84,7 @@ def investigate_nav_breaks(
 ) -> DataFrame:
     """The thirty schemes with the largest suspect moves, with a report of the evidence."""
     tables = FundTables(spark, data_dir)
-    warehouse = work_warehouse(spark)
+    warehouse = temporary_warehouse(spark)
     warehouse.write_all(
         fund_daily_returns=tables.daily_returns, fund_performance=tables.fund_performance
     )

@@ -21,13 +21,13 @@ from navmill.operators import (
 )
 from navmill.plans import stages
 from navmill.plans.tables import FundTables
-from navmill.queries.support import work_warehouse
+from navmill.sources.warehouse import temporary_warehouse
 
 
 def fund_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the five tables of the clean analysis, and return its master table."""
     tables = FundTables(spark, data_dir)
-    warehouse = work_warehouse(spark, fund_universe=tables.universe)
+    warehouse = temporary_warehouse(spark, fund_universe=tables.universe)
     stored = warehouse.write("fund_daily_returns", tables.daily_returns)
     warehouse.write("excluded_schemes", breaks.excluded_schemes(breaks.nav_discontinuities(stored)))
     return stages.run_clean_analysis(warehouse)

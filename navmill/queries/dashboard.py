@@ -5,16 +5,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from navmill.operators import dashboard, investor_analysis, leaderboards, logos, prices
-from navmill.plans import stages
+from navmill.plans import dashboard_job, stages
 from navmill.plans.tables import FundTables
-from navmill.queries.support import SNAPSHOT_DATE, work_warehouse
+from navmill.queries import SNAPSHOT_DATE
+from navmill.sources.warehouse import temporary_warehouse
 
 
 def add_fund_age_tier(
     spark: SparkSession, data_dir: str, as_of: dt.date | None = SNAPSHOT_DATE
 ) -> DataFrame:
     """Export the investor dataset, read it back and publish it again with age tiers."""
-    warehouse = work_warehouse(spark)
+    warehouse = temporary_warehouse(spark)
     warehouse.write("investor_fund_dataset", FundTables(spark, data_dir).investor_dataset)
     return stages.add_fund_age_tier(warehouse, as_of)
 
@@ -24,10 +25,11 @@ def dashboard_dataset(
 ) -> DataFrame:
     """Export the tiered investor dataset, and read it back without the schemes to hide."""
     tables = FundTables(spark, data_dir)
-    warehouse = work_warehouse(spark, excluded_schemes=tables.stored_metrics.where("has_break"))
+    broken = tables.stored_metrics.where("has_break")
+    warehouse = temporary_warehouse(spark, excluded_schemes=broken)
     tiered = dashboard.with_age_tier(tables.investor_dataset, as_of)
     warehouse.write("investor_fund_dataset", tiered)
-    return stages.dashboard_dataset(warehouse, tables.raw("scheme_blocklist"))
+    return dashboard_job.read_dataset(warehouse, tables.raw("scheme_blocklist"))
 
 
 def exclude_listed_schemes(spark: SparkSession, data_dir: str) -> DataFrame:

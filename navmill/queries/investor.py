@@ -12,14 +12,14 @@ from navmill.operators import (
 )
 from navmill.plans import stages
 from navmill.plans.tables import FundTables
-from navmill.queries.support import work_warehouse
 from navmill.runtime import materialize
+from navmill.sources.warehouse import temporary_warehouse
 
 
 def investor_fund_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the eight tables of the investor analysis, and return the ranked dataset."""
     tables = FundTables(spark, data_dir)
-    warehouse = work_warehouse(
+    warehouse = temporary_warehouse(
         spark,
         nav_master=tables.navs,
         scheme_master=tables.master,
@@ -74,7 +74,7 @@ def fund_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_nesting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the investor table and find the schemes with a long return but no shorter one."""
-    warehouse = work_warehouse(spark)
+    warehouse = temporary_warehouse(spark)
     warehouse.write("investor_fund_dataset", FundTables(spark, data_dir).investor_dataset)
     return stages.check_nesting(warehouse)
 

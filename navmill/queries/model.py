@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from navmill.operators import lineage, market, prices, profiling, quality
 from navmill.plans import inspection, rebuild, stages
 from navmill.plans.tables import FundTables
-from navmill.queries.support import SNAPSHOT_DATE, work_warehouse
+from navmill.queries import SNAPSHOT_DATE
 from navmill.runtime import new_work_folder
 from navmill.sources import raw
+from navmill.sources.warehouse import temporary_warehouse
 
 
 def full_rebuild(spark: SparkSession, data_dir: str, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
@@ -40,7 +41,7 @@ def build_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both typed tables, and count repeated scheme codes and prices without a scheme."""
     tables = FundTables(spark, data_dir)
     return stages.build_model(
-        work_warehouse(spark), tables.path("nav_history"), tables.path("scheme_master")
+        temporary_warehouse(spark), tables.path("nav_history"), tables.path("scheme_master")
     )
 
 
@@ -57,7 +58,7 @@ def scheme_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def fund_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the schemes to analyse: active, Direct plan, Growth option."""
     master = FundTables(spark, data_dir).master
-    return stages.choose_universe(work_warehouse(spark, scheme_master=master))
+    return stages.choose_universe(temporary_warehouse(spark, scheme_master=master))
 
 
 def universe_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,16 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from navmill.errors import InputError
 from navmill.sources.files import Files
 
+# Settings that are fixed when the session starts.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The jobs share most of their stages. These let them share the compiled code as well.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or spark-submit gives others. No result depends on them.
+DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Forty years of one scheme's daily prices fit the window operator's fast buffer.
     "spark.sql.windowExec.buffer.in.memory.threshold": "16384",
     # The streams accept rows of any age, so their state belongs on disk and not on the heap.
@@ -30,6 +34,7 @@ SESSION_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+
 MAX_CONCURRENT_ACTIONS = 8
 
 Item = TypeVar("Item")
@@ -43,7 +48,12 @@ def build_session(
     builder = SparkSession.builder.appName("navmill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in DEFAULT_SETTINGS.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -25,13 +25,16 @@ def require_columns(frame: DataFrame, required: Iterable[str], source: str) -> N
         raise InputError(f"{source} lacks the columns: {', '.join(missing)}")
 
 
-def read_csv(spark: SparkSession, path: str, required: Iterable[str]) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, required: Iterable[str], ragged: bool = False
+) -> DataFrame:
     """Read a CSV file, or a folder of them, with every cell as text.
 
-    Fields may hold line breaks, so a file cannot be split: deliver large input as many files.
-    A row with the wrong number of fields, or a file with another header, fails the job.
+    Fields may hold line breaks, so a file cannot be split: deliver large input as many files. A
+    file with another header fails the job, and unless ``ragged`` so does a row of another length.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    mode = "PERMISSIVE" if ragged else "FAILFAST"
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode=mode)
     try:
         cells = reader.csv(path)
     except AnalysisException as error:

@@ -18,13 +18,8 @@ _log = logging.getLogger(__name__)
 _UNREADABLE_FILE = ("FAILED_READ_FILE", "MALFORMED_RECORD_IN_PARSING", "TextParsingException")
 
 
-def load_logo_mapping(spark: SparkSession, path: str) -> DataFrame:
-    """Read the fund-house list, with missing-value markers as null.
-
-    Row order decides between repeated names. It is taken from a ``row_id`` column if there is
-    one and otherwise from the position in the file, which must then be a single file.
-    """
-    cells = read_csv(spark, path, MAPPING_COLUMNS)
+def _numbered(cells: DataFrame, path: str) -> DataFrame:
+    """Row order decides between repeated names: that of ``row_id``, or else that of the file."""
     if "row_id" in cells.columns:
         row_id = F.col("row_id").try_cast("bigint")
     elif len(cells.inputFiles()) == 1:
@@ -34,10 +29,16 @@ def load_logo_mapping(spark: SparkSession, path: str) -> DataFrame:
     return clean_mapping(cells.withColumn("row_id", row_id))
 
 
+def load_logo_mapping(spark: SparkSession, path: str) -> DataFrame:
+    """The hand-kept fund-house list. Missing-value markers and left-out last cells are null."""
+    return _numbered(read_csv(spark, path, MAPPING_COLUMNS, ragged=True), path)
+
+
 def load_logo_progress(spark: SparkSession, path: str) -> DataFrame | None:
     """An earlier run's results, or None if they are absent, unreadable or lack a column."""
     try:
-        return materialize(load_logo_mapping(spark, published_location(spark, path)))
+        cells = read_csv(spark, published_location(spark, path), MAPPING_COLUMNS)
+        return materialize(_numbered(cells, path))
     except InputError as error:
         _log.warning("Starting without earlier progress: %s", error)
     except Py4JJavaError as error:

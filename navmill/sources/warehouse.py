@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from navmill.errors import InputError
-from navmill.runtime import map_concurrently
+from navmill.runtime import map_concurrently, new_work_folder
 from navmill.sources.files import SUCCESS_MARKER, Files, publish, published_location
 
 
@@ -86,3 +86,8 @@ class Warehouse:
 
     def _scan(self, name: str) -> DataFrame:
         return self.spark.read.load(self._location(name), "parquet", self._schemas.get(name))
+
+
+def temporary_warehouse(spark: SparkSession, **views: DataFrame) -> Warehouse:
+    """An empty warehouse in the shared folder, which is removed when the application ends."""
+    return Warehouse(spark, new_work_folder(spark, "warehouse"), views)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from navmill.sources import schemas
 from navmill.sources.versioned import AppendOnlyTable, VersionedTable
-from navmill.sources.warehouse import Warehouse
+from navmill.sources.warehouse import Warehouse, temporary_warehouse
 
 
 class StreamJob(ABC):
@@ -27,6 +27,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.warehouse = Warehouse(spark, root)
+        self._scratch = temporary_warehouse(spark)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, with whatever state Spark keeps for it."""
@@ -70,7 +71,7 @@ class StreamJob(ABC):
 
     def _land(self, batch: DataFrame) -> DataFrame:
         """Compute a batch once, into a table of known size that ordinary batch queries can use."""
-        return self.warehouse.write("last_batch", batch)
+        return self._scratch.write("batch", batch)
 
 
 def _as_pattern(source: str) -> str:

@@ -1,5 +1,7 @@
 """Finding and verifying logos. The sites and pages here are made up, and some are broken."""
 
+import time
+
 import pytest
 
 from navmill.errors import InputError
@@ -51,6 +53,13 @@ def test_what_is_no_reference_does_not_disturb_the_rest(noise):
     ]
 
 
+@pytest.mark.parametrize("opening", ["<a ", '<a b="', '<a b=">" ', "<!-- <img src=no>"])
+def test_a_large_page_of_unclosed_markup_is_read_quickly(opening):
+    started = time.process_time()
+    assert references(f"<img src=a>{opening * 100_000}", url=None) == [("img", "a")]
+    assert time.process_time() - started < 30
+
+
 def test_the_best_logo_of_each_page(spark):
     expected = {
         '<img src="/i/Brand-Logo.SVG">': ("https://a.example/i/Brand-Logo.SVG", 29),
@@ -123,7 +132,7 @@ def test_progress_changes_only_the_first_row_of_a_name(spark):
 def test_the_job_gives_every_status_and_resumes_from_its_result(spark, tmp_path):
     mapping, result = tmp_path / "houses.csv", str(tmp_path / "result")
     names = ["ok", "doubt", "bare", "down", "never"]
-    rows = "".join(f"{name},{name}.example,,\n" for name in names)
+    rows = "".join(f"{name},{name}.example\n" for name in names)
     mapping.write_text(f"{HEADER}{rows}none,NA,old.png,\ndone,ok.example,, Success\n", "utf-8-sig")
 
     def run(*pages):

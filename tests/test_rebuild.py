@@ -20,6 +20,9 @@ STATEMENTS = {
     "nav_master": "load_nav_history",
     "scheme_master": "typed_schemes",
     "investor_fund_dataset": "add_fund_age_tier",
+    "dashboard_overview": "overview_kpis",
+    "dashboard_top_risk_adjusted": "top_risk_adjusted",
+    "dashboard_fund_vs_category": "fund_vs_category",
 }
 
 
@@ -85,9 +88,17 @@ def test_the_age_tier_job_can_run_on_its_own_output(spark, copy):
     assert set(again["fund_age_tier"].to_pylist()) == {"5Y+"}
 
 
-def test_the_dashboard_command_publishes_its_dataset(copy, data_dir, capsys):
-    navmill("dashboard", warehouse=copy, blocklist=f"{data_dir}/scheme_blocklist.parquet")
-    assert_stored(copy, "dashboard_dataset", data_dir)
+def test_the_logo_and_dashboard_commands_publish_every_page(copy, data_dir, tmp_path, capsys):
+    mapping, logos = tmp_path / "houses.csv", tmp_path / "logos"
+    pyarrow.csv.write_csv(pq.read_table(f"{data_dir}/logo_mapping.parquet"), mapping)
+    pages, responses = f"{data_dir}/amc_pages.parquet", f"{data_dir}/image_responses.parquet"
+    navmill("logos", mapping=mapping, result=logos, pages=pages, responses=responses)
+
+    blocklist = f"{data_dir}/scheme_blocklist.parquet"
+    navmill("dashboard", warehouse=copy, blocklist=blocklist, logos=logos)
+    for page in ("dataset", "overview", "top_risk_adjusted", "fund_vs_category"):
+        assert_stored(copy, f"dashboard_{page}", data_dir)
+    assert any(pq.read_table(copy / "dashboard_houses")["logo_url"].to_pylist())
     assert "leaked_schemes\n0\n" in capsys.readouterr().out
 
 
