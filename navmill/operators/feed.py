@@ -39,7 +39,8 @@ def rejected(messages: DataFrame) -> DataFrame:
 
 
 def _greatest_per(messages: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    winner = F.max(F.struct(*order, "nav")).alias("winner")
+    payload = [name for name in messages.columns if name not in keys + order]
+    winner = F.max(F.struct(*order, *payload)).alias("winner")
     return messages.groupBy(*keys).agg(winner).select(*keys, "winner.*")
 
 

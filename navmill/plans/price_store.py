@@ -4,38 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navmill.operators import feed
-from navmill.operators.prices import only_schemes
-from navmill.sources.versioned import VersionedTable
+from navmill.operators.prices import reduce_for_schemes
 from navmill.sources.warehouse import Warehouse, temporary_warehouse
 
 KEY = ["scheme_code", "nav_date"]
 
 _HISTORY = "daily_navs"
-_CHANGES_SCHEMA = (
-    "scheme_code bigint, nav_date date, received_at timestamp, feed_id bigint, "
-    "nav decimal(18,4), outcome string, changed_in bigint"
-)
+_CHANGES_SCHEMA = f"{feed.MESSAGE_SCHEMA}, outcome string, merged_in bigint"
 
 
 class PriceStore:
     """One price per scheme and day: a history that is written once, overlaid by the feed's changes.
 
     A feed restates a few prices in nearly every old month, so merging in place would rewrite the
-    whole history each time. A merge writes only ``nav_changes``, under the next version number;
-    version 0 is the history. To fold the changes in, start a new store from :meth:`prices`.
+    whole history each time. A merge only appends its winning messages to ``nav_changes``, under the
+    next version number, which also records where every price came from. Version 0 is the history.
+    To fold the changes in, start a new store from :meth:`prices`.
+
+    ``schemes`` limits the store to those schemes; messages for any others are ignored.
     """
 
     def __init__(self, spark: SparkSession, root: str, schemes: DataFrame | None = None) -> None:
-        """``schemes`` limits the store to those schemes; prices of any others are ignored."""
-        self._schemes = schemes
         self.warehouse = Warehouse(spark, root)
+        self.quarantine = self.warehouse.log("nav_quarantine", feed.VALIDATED_SCHEMA)
+        self._changes = self.warehouse.log("nav_changes", _CHANGES_SCHEMA)
+        self._schemes = schemes
         self._scratch = temporary_warehouse(spark)
-        self.quarantine = self.table("nav_quarantine", feed.VALIDATED_SCHEMA)
-        self._changes = self.table("nav_changes", _CHANGES_SCHEMA)
-
-    def table(self, name: str, schema: str) -> VersionedTable:
-        """A table that is kept beside the prices."""
-        return VersionedTable(self.warehouse.spark, self.warehouse.path(name), schema)
 
     def create_if_absent(self, daily: DataFrame) -> None:
         """Store ``daily`` as the history, unless an earlier run has stored one.
@@ -48,7 +42,7 @@ class PriceStore:
 
     def version(self) -> int:
         """The number of the last finished merge."""
-        return max(self._changes.versions(), default=0)
+        return self._changes.last_version()
 
     def history(self) -> DataFrame:
         """The prices before any merge."""
@@ -61,49 +55,58 @@ class PriceStore:
     def overlay(self, history: DataFrame) -> DataFrame:
         """All changes laid over some part of the :meth:`history`."""
         changes = self._changes.read()
-        outcome = F.when(F.col("changed_in") == self.version(), F.col("outcome"))
+        outcome = F.when(F.col("merged_in") == self.version(), F.col("outcome"))
         return (
             history.join(changes, KEY, "left_anti")
-            .unionByName(changes, allowMissingColumns=True)
+            .unionByName(feed.winning_messages(changes), allowMissingColumns=True)
             .select(*KEY, "nav", outcome.otherwise("unchanged").alias("outcome"))
         )
 
     def schemes_changed_after(self, version: int) -> DataFrame:
         """The schemes whose prices changed in a later merge, each ``since`` its earliest change."""
-        later = self._changes.read().where(F.col("changed_in") > version)
-        return later.groupBy("scheme_code").agg(F.min("nav_date").alias("since"))
+        return (
+            self._changes.read()
+            .where((F.col("merged_in") > version) & (F.col("outcome") != "unchanged"))
+            .groupBy("scheme_code")
+            .agg(F.min("nav_date").alias("since"))
+        )
 
     def merge(self, raw_messages: DataFrame, version: int | None = None) -> None:
         """Apply the usable messages and quarantine the others.
 
-        The message received last sets a day's price, whichever merge brings it. A stopped merge
-        changes nothing, and merging the same messages again changes no price.
+        The message received last sets a day's price, whichever merge brings it. Neither a stopped
+        merge nor merging the same messages again changes a price.
         """
         version = version or self.version() + 1
         messages = feed.validate_messages(raw_messages)
-        self.quarantine.upsert(feed.rejected(messages).distinct(), ["feed_id"])
-        winners = feed.winning_messages(feed.accepted(messages))
-        if self._schemes is not None:
-            winners = only_schemes(winners, self._schemes)
-        news = self._scratch.write("news", self._not_outdated(winners))
-        self._changes.upsert(self._effects_of(news, version), KEY, version, replacing=news)
-
-    def _not_outdated(self, winners: DataFrame) -> DataFrame:
-        """The winners that arrived after the ``merged`` message of their day, if there is one."""
-        merged = self._changes.read().select(*KEY, F.struct("*").alias("merged"))
-        return winners.join(merged, KEY, "left").where(
-            "merged IS NULL OR (received_at, feed_id) > (merged.received_at, merged.feed_id)"
+        self._set_aside(feed.rejected(messages))
+        winners = reduce_for_schemes(feed.accepted(messages), self._schemes, feed.winning_messages)
+        effects = self._effects_of(self._scratch.write("winners", winners))
+        self._changes.append(effects.withColumn("merged_in", F.lit(version)), version)
+
+    def _set_aside(self, rejected: DataFrame) -> None:
+        unseen = rejected.distinct().join(self.quarantine.read(), "feed_id", "left_anti")
+        self.quarantine.append(unseen, self.quarantine.last_version() + 1)
+
+    def _effects_of(self, winners: DataFrame) -> DataFrame:
+        """The winners that no merged message outdates, with what they do to the stored price."""
+        earliest = winners.select(F.min("nav_date")).scalar()
+
+        def touched(table: DataFrame) -> DataFrame:
+            """A semi-join, unlike an outer one, can broadcast a small feed to the table's scan."""
+            return table.where(F.col("nav_date") >= earliest).join(winners, KEY, "left_semi")
+
+        stored = touched(self.history())
+        merged = feed.winning_messages(touched(self._changes.read()))
+        is_later = F.expr("(received_at, feed_id) > (merged.received_at, merged.feed_id)")
+        outcome = (
+            F.when(F.isnull("stored") & F.isnull("merged"), "inserted")
+            .when(F.col("nav") == F.coalesce("merged.nav", "stored.nav"), "unchanged")
+            .otherwise("updated")
         )
-
-    def _effects_of(self, news: DataFrame, version: int) -> DataFrame:
-        """What each message does to the stored price, as a row of ``nav_changes``."""
-        earliest = news.select(F.min("nav_date")).scalar()
-        # Narrowing the history by a semi-join lets Spark broadcast a small feed to its scan.
-        stored = self.history().where(F.col("nav_date") >= earliest).join(news, KEY, "left_semi")
-        changed = ~F.col("nav").eqNullSafe(F.coalesce("merged.nav", "stored.nav"))
-        outcome = F.when(F.isnull("stored") & F.isnull("merged"), "inserted").otherwise("updated")
-        return news.join(stored.select(*KEY, F.struct("nav").alias("stored")), KEY, "left").select(
-            "*",
-            F.when(changed, outcome).otherwise(F.col("merged.outcome")).alias("outcome"),
-            F.when(changed, version).otherwise(F.col("merged.changed_in")).alias("changed_in"),
+        return (
+            winners.join(stored.select(*KEY, F.struct("nav").alias("stored")), KEY, "left")
+            .join(merged.select(*KEY, F.struct("*").alias("merged")), KEY, "left")
+            .where(F.isnull("merged") | is_later)
+            .select(*winners.columns, outcome.alias("outcome"))
         )

@@ -28,10 +28,10 @@ def refresh_fund_metrics(store: PriceStore, universe: DataFrame) -> DataFrame:
     breaks were corrected away comes back. The metrics carry the version of the prices they reflect,
     so a refresh that was skipped or stopped is made up for by the next.
     """
-    metrics = store.table("fund_metrics", _METRICS_SCHEMA)
+    metrics = store.warehouse.versioned("fund_metrics", _METRICS_SCHEMA)
     if not metrics.versions():
         metrics.commit(_metrics_of(store.history(), universe, refreshed=False), version=0)
-    changed = only_schemes(store.schemes_changed_after(max(metrics.versions())), universe)
+    changed = only_schemes(store.schemes_changed_after(metrics.last_version()), universe)
     metrics.upsert(
         _metrics_of(store.prices(), changed, refreshed=True),
         keys=["scheme_code"],

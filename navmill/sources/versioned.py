@@ -31,11 +31,15 @@ class _Versions:
         markers = self._files.glob(f"{self._path}/version=*/{SUCCESS_MARKER}")
         return sorted(map(_version_holding, markers))
 
+    def last_version(self) -> int:
+        """The newest finished version, or 0 if there is none."""
+        return max(self.versions(), default=0)
+
     def _folder(self, version: int) -> str:
         return f"{self._path}/version={version}"
 
     def _write(self, rows: DataFrame, version: int, partitions: Sequence[str] = ()) -> None:
-        writer = rows.select(*self._schema.names).write.partitionBy(*partitions)
+        writer = rows.select(*self._schema.names).to(self._schema).write.partitionBy(*partitions)
         writer.mode("overwrite").parquet(self._folder(version))
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
@@ -88,15 +92,9 @@ class VersionedTable(_Versions):
         periods = rows.agg(F.collect_set(self._partition)).first()[0]
         return self.read().where(F.col(self._partition).isin(periods))
 
-    def commit(self, rows: DataFrame, version: int | None = None) -> None:
-        """Let ``rows`` replace the table, or those of its partitions in which they lie.
-
-        Without a ``version`` the next free one is used.
-        """
-        finished = self.versions()
-        if version is None:
-            version = max(finished, default=0) + 1
-        elif finished and version <= finished[-1]:
+    def commit(self, rows: DataFrame, version: int) -> None:
+        """Let ``rows`` replace the table, or those of its partitions in which they lie."""
+        if any(finished >= version for finished in self.versions()):
             return
         still_being_read = set(self._current_folders().values())
         partitions = [self._partition] if self._partition else []
@@ -106,15 +104,12 @@ class VersionedTable(_Versions):
         self._own_versions = (self._own_versions & still_being_read) | {version}
 
     def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        version: int | None = None,
-        replacing: DataFrame | None = None,
+        self, rows: DataFrame, keys: Sequence[str], version: int, replacing: DataFrame | None = None
     ) -> None:
         """Commit ``rows`` in place of the stored rows with the same ``keys``; null is a key.
 
-        ``replacing`` lists the keys to take out instead, for updates that also delete.
+        ``replacing`` lists the keys to take out instead, for updates that also delete, or so that
+        ``rows`` need not be computed a second time for their keys.
         """
         if self.versions():
             key = F.struct(*keys)

@@ -1,4 +1,4 @@
-"""A folder of Parquet tables through which the batch jobs hand their results on."""
+"""A folder of Parquet tables through which the jobs hand their results on."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from navmill.errors import InputError
 from navmill.runtime import map_concurrently, new_work_folder
 from navmill.sources.files import SUCCESS_MARKER, Files, publish, published_location
+from navmill.sources.versioned import AppendOnlyTable, VersionedTable
 
 
 class Warehouse:
@@ -61,6 +62,14 @@ class Warehouse:
         publish(self.spark, self.path(name), frame.write.parquet)
         return self._written(name, frame.schema)
 
+    def versioned(self, name: str, schema: str, partition: str | None = None) -> VersionedTable:
+        """A table that is updated again and again."""
+        return VersionedTable(self.spark, self.path(name), schema, partition)
+
+    def log(self, name: str, schema: str) -> AppendOnlyTable:
+        """A table that is only ever added to."""
+        return AppendOnlyTable(self.spark, self.path(name), schema)
+
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """``table_name`` and ``row_count`` of each table as it is read back."""
         names = list(names)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from navmill.sources import schemas
-from navmill.sources.versioned import AppendOnlyTable, VersionedTable
 from navmill.sources.warehouse import Warehouse, temporary_warehouse
 
 
@@ -63,12 +62,6 @@ class StreamJob(ABC):
         self.start(source, files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: str, partition: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, self.warehouse.path(name), schema, partition)
-
-    def _log(self, name: str, schema: str) -> AppendOnlyTable:
-        return AppendOnlyTable(self.spark, self.warehouse.path(name), schema)
-
     def _land(self, batch: DataFrame) -> DataFrame:
         """Compute a batch once, into a table of known size that ordinary batch queries can use."""
         return self._scratch.write("batch", batch)

@@ -44,12 +44,12 @@ class BreakAlerts(StreamJob):
         super().__init__(spark, root)
         self._universe = universe
         self._store = PriceStore(spark, root, universe)
-        self._alerts = self._table(
+        self._alerts = self.warehouse.versioned(
             "break_alerts",
             "scheme_code bigint, nav_date date, previous_nav decimal(18,4), nav decimal(18,4), "
             "ratio double, break_type string, is_new boolean",
         )
-        self.excluded = self._table("excluded_schemes", "scheme_code bigint")
+        self.excluded = self.warehouse.versioned("excluded_schemes", "scheme_code bigint")
 
     def load_history(self, navs: DataFrame) -> None:
         """Store the typed prices that the feed continues, and their breaks. Does so only once."""

@@ -31,8 +31,8 @@ class FeedIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.messages = self._log("nav_messages", feed.MESSAGE_SCHEMA)
-        self.quarantine = self._log("nav_quarantine", feed.VALIDATED_SCHEMA)
+        self.messages = self.warehouse.log("nav_messages", feed.MESSAGE_SCHEMA)
+        self.quarantine = self.warehouse.log("nav_quarantine", feed.VALIDATED_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return _first_deliveries(stream)
@@ -57,7 +57,7 @@ class LatestNavs(StreamJob):
     def __init__(self, spark: SparkSession, root: str, schemes: DataFrame) -> None:
         super().__init__(spark, root)
         self._names = schemes.select("scheme_code", "scheme_name", "amc")
-        self._latest = self._table(
+        self._latest = self.warehouse.versioned(
             "latest_navs",
             "scheme_code bigint, scheme_name string, amc string, latest_nav_date date, "
             "latest_nav decimal(18,4), received_at timestamp, feed_id bigint",
@@ -89,10 +89,10 @@ class FeedHealth(StreamJob):
         super().__init__(spark, root)
         self._schemes = schemes
         counts = "messages bigint, rejected bigint, late bigint"
-        self._deliveries = self._table(
+        self._deliveries = self.warehouse.versioned(
             "feed_deliveries", f"received_date date, scheme_code bigint, {counts}", "received_date"
         )
-        self._health = self._table(
+        self._health = self.warehouse.versioned(
             "feed_health",
             f"received_date date, amc string, {counts}, unmatched bigint, schemes bigint",
             "received_date",

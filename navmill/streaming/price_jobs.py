@@ -45,7 +45,7 @@ class MonthlyReturns(StreamJob):
     def __init__(self, spark: SparkSession, root: str, universe: DataFrame) -> None:
         super().__init__(spark, root)
         self._universe = universe
-        self._months = self._table(
+        self._months = self.warehouse.versioned(
             "fund_monthly_returns",
             "scheme_code bigint, month date, beginning_nav decimal(18,4), "
             "ending_nav decimal(18,4), monthly_return double, year bigint",
@@ -74,11 +74,11 @@ class RiskMonitor(StreamJob):
     def __init__(self, spark: SparkSession, root: str, universe: DataFrame) -> None:
         super().__init__(spark, root)
         self._universe = universe
-        self._prices = self._log(
+        self._prices = self.warehouse.log(
             "price_log", "scheme_code bigint, nav_date date, nav decimal(18,4), year bigint"
         )
-        self._years = self._table("yearly_risk", yearly_risk.SUMMARY_SCHEMA)
-        self._risk = self._table(
+        self._years = self.warehouse.versioned("yearly_risk", yearly_risk.SUMMARY_SCHEMA)
+        self._risk = self.warehouse.versioned(
             "fund_risk",
             "scheme_code bigint, latest_nav_date date, latest_nav decimal(18,4), "
             "return_observations bigint, annualized_volatility double, current_drawdown double, "
