@@ -150,21 +150,27 @@ def run_clean_analysis(warehouse: Warehouse) -> DataFrame:
     return analytics
 
 
+def _measure(covered: DataFrame, navs: DataFrame, daily_returns: DataFrame) -> DataFrame:
+    facts = investor_analysis.price_facts(prices.daily_navs(navs, covered))
+    facts = investor_analysis.with_volatility_of(facts, daily_returns)
+    return investor_analysis.investor_analytics(investor_analysis.scheme_metrics(covered, facts))
+
+
 def run_investor_analysis(warehouse: Warehouse) -> DataFrame:
     """Export the eight :data:`INVESTOR_TABLES` and return ``investor_fund_dataset``.
 
-    The two comparisons cover active schemes of every plan and option; the rest, the universe.
+    The two comparisons cover active schemes of every plan and option; the rest, the universe. One
+    pass over the prices serves both.
     """
     universe, navs, daily_returns, master = warehouse.require(
         "fund_universe", "nav_master", "fund_daily_returns", "scheme_master"
     )
     active = schemes.fund_universe(schemes.scheme_dimension(master), plan=None, option=None)
-    facts = investor_analysis.price_facts(prices.daily_navs(navs, active.unionByName(universe)))
-    facts = materialize(investor_analysis.with_volatility_of(facts, daily_returns))
-    metrics = investor_analysis.scheme_metrics(universe, facts)
-    all_plans = investor_analysis.scheme_metrics(active, facts)
+    covered = materialize(universe.unionByName(prices.without_schemes(active, universe)))
+    measured = materialize(_measure(covered, navs, daily_returns))
+    all_plans = measured.where("is_active")
 
-    analytics = warehouse.write("investor_analytics", investor_analysis.investor_analytics(metrics))
+    analytics = warehouse.write("investor_analytics", prices.only_schemes(measured, universe))
     ranked, houses, *_ = warehouse.write_all(
         fund_rankings=rankings.fund_rankings(analytics),
         amc_analytics=summaries.amc_analytics(analytics),

@@ -12,15 +12,15 @@ def _first_deliveries(stream: DataFrame) -> DataFrame:
     """Each message once, validated, for a stream in update mode. The state is a row per message.
 
     ``dropDuplicates`` would send all copies of a message to one task, which a redelivery storm
-    would swamp. An aggregate combines them first. In a stream ``current_timestamp`` is the batch's
-    own time, the same on a replay, so it tells the batch that saw a message first.
+    would swamp; an aggregate combines them first. In a stream, ``current_timestamp`` is the same
+    throughout a batch, so a message is new if all its sightings bear the same time.
     """
-    first_seen = (
+    sightings = (
         stream.withColumn("seen", F.current_timestamp())
         .groupBy(*stream.columns)
-        .agg(F.min("seen").alias("seen"))
+        .agg((F.min("seen") == F.max("seen")).alias("is_new"))
     )
-    return feed.validate_messages(first_seen.where(F.col("seen") == F.current_timestamp()))
+    return feed.validate_messages(sightings.where("is_new"))
 
 
 class FeedIngest(StreamJob):
