@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navmill.learning.training import SEED, repeatable_layout
-from navmill.operators.profiles import PROFILE_COLUMNS
+from navmill.operators.z_scores import PROFILE_COLUMNS
 from navmill.runtime import map_concurrently
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navmill.operators.joins import look_up
-from navmill.operators.profiles import PROFILE_COLUMNS
+from navmill.operators.z_scores import PROFILE_COLUMNS
 from navmill.runtime import materialize
 
 # Profiles are snapped to a lattice this many bits wide, about as fine as their rounding error.

@@ -123,6 +123,11 @@ def flag_discontinuities(warehouse: Warehouse) -> DataFrame:
     return found
 
 
+def _by_scheme(periods: DataFrame, period: str) -> DataFrame:
+    """Order each exported file, so that a reader who wants one fund can skip the rest."""
+    return periods.sortWithinPartitions("scheme_code", period)
+
+
 def run_clean_analysis(warehouse: Warehouse) -> DataFrame:
     """Export the five :data:`CLEAN_TABLES` and return ``fund_analytics``."""
     universe, daily_returns, excluded = warehouse.require(
@@ -131,12 +136,13 @@ def run_clean_analysis(warehouse: Warehouse) -> DataFrame:
     clean = prices.without_schemes(daily_returns, excluded)
     analytics, monthly = warehouse.write_all(
         fund_analytics=clean_analysis.fund_analytics(clean, universe),
-        fund_monthly_returns=returns.monthly_returns(clean),
+        fund_monthly_returns=_by_scheme(returns.monthly_returns(clean), "month"),
     )
+    largest_first = F.desc("total_aum_cr")
     warehouse.write_all(
-        fund_annual_returns=returns.annual_returns(monthly),
-        fund_category_summary=summaries.category_summary(analytics),
-        fund_amc_summary=summaries.amc_summary(analytics),
+        fund_annual_returns=_by_scheme(returns.annual_returns(monthly), "year"),
+        fund_category_summary=summaries.category_summary(analytics).orderBy(largest_first),
+        fund_amc_summary=summaries.amc_summary(analytics).orderBy(largest_first),
     )
     report.show(
         {

@@ -11,13 +11,13 @@ from navmill.operators import (
     lookbacks,
     market,
     prices,
-    profiles,
     rankings,
     returns,
     risk,
     schemes,
     similarity,
     summaries,
+    z_scores,
 )
 from navmill.plans import stages
 from navmill.plans.tables import FundTables
@@ -135,7 +135,7 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every clean scheme, the five others nearest in return, volatility and drawdown."""
     analytics = FundTables(spark, data_dir).fund_analytics
-    return similarity.similar_funds(profiles.risk_profiles(analytics))
+    return similarity.similar_funds(z_scores.risk_profiles(analytics))
 
 
 def risk_return_layers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,9 @@ from navmill.operators import returns, schemes
 from navmill.sources import schemas
 
 START = dt.date(2024, 1, 1)
+PROFILE_METRICS = (
+    "scheme_code bigint, cagr_3y double, annualized_volatility double, maximum_drawdown double"
+)
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

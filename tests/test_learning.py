@@ -1,5 +1,6 @@
 """The learned models, judged on held-out rows, planted faults or an independent fit."""
 
+import itertools
 import os
 
 import numpy as np
@@ -9,7 +10,8 @@ from pytest import approx
 
 from navmill.learning import anomalies, category_group, clusters, plan_option, volatility_forecast
 from navmill.learning.training import is_held_out
-from navmill.operators.profiles import PROFILE_COLUMNS, risk_profiles
+from navmill.operators.clean_analysis import fund_analytics
+from navmill.operators.z_scores import PROFILE_COLUMNS, risk_profiles
 from navmill.plans.tables import FundTables
 from navmill.queries import learning, sql
 from navmill.runtime import materialize
@@ -51,6 +53,21 @@ def test_clusters_are_tight_settled_and_repeatable(analytics):
     assert b.tuples(again, *answers) == b.tuples(found, *answers)
 
 
+def test_planted_clusters_are_found_among_copies_and_incomplete_funds(spark):
+    rng = np.random.default_rng(12)
+    centres = [(0, 0, 0), (1, 0, 0), (0, 1, 0), (0, 0, -1), (1, 1, -1)]
+    planted = [0] * 60 + [1, 2, 3, 4] * 30
+    rows = [
+        (code, *rng.normal(centres[group], 0.02 if group else 0).tolist())
+        for code, group in enumerate(planted)
+    ]
+    funds = b.frame(spark, b.PROFILE_METRICS, [*rows, (-1, None, 0.1, -0.1)])
+    found = b.by_key(clusters.cluster_risk_profiles(risk_profiles(funds)))
+    assert len(found) == len(planted)
+    pairs = {(planted[code], fund.cluster_id) for code, fund in found.items()}
+    assert sorted(label for _, label in pairs) == [0, 1, 2, 3, 4]
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_funds_than_clusters(analytics, count):
     few = materialize(analytics.dropna(subset="cagr_3y").limit(count))
@@ -72,6 +89,24 @@ def test_the_group_model_beats_guessing_and_never_sees_test_labels(analytics):
     assert b.tuples(again, *answers) == b.tuples(predictions, *answers)
 
 
+def test_the_group_model_suggests_missing_groups_and_exposes_a_wrong_one(spark):
+    rng = np.random.default_rng(13)
+    kinds = {"Equity Scheme": 0.01, "Debt Scheme": 0.0001}
+    behaves_like = {code: list(kinds)[code % 2] for code in range(40)}
+    labels = behaves_like | {1: None, 2: "equity scheme", 10: "Debt Scheme"}
+    histories = {
+        code: (100 * np.cumprod(1 + rng.normal(2e-4, kinds[kind], 61))).tolist()
+        for code, kind in behaves_like.items()
+    }
+    too_short = 41
+    schemes = [b.scheme(code, category_group_clean=label) for code, label in labels.items()]
+    master = b.master(spark, b.scheme(too_short), *schemes)
+    steps = b.daily_returns(spark, histories | {too_short: [10] * 60})
+    found = b.by_key(category_group.classify_category_group(fund_analytics(steps, master)))
+    assert {code: fund.predicted_group for code, fund in found.items()} == behaves_like
+    assert [found[code].split for code in (1, 2, 3, 10)] == ["unlabelled"] * 2 + ["train", "test"]
+
+
 @pytest.mark.parametrize(("label", "answer"), [("Debt Scheme", "Debt Scheme"), ("Gilt", None)])
 def test_the_group_model_with_one_label_or_none(analytics, label, answer):
     alike = analytics.withColumn("category_group_clean", F.lit(label))
@@ -93,6 +128,26 @@ def test_names_tell_plan_and_option_whatever_their_case(large):
     assert b.tuples(again, *answers) == b.tuples(predictions, *answers)
 
 
+def test_names_recover_missing_labels_despite_misleading_words(spark):
+    funds = ["Oak Growth Fund", "Elm Dividend Yield Fund", 'Ash "Gilt"\nFund', "Yew Fund"]
+    plans = {"Direct Plan": "Direct", "Dir": "Direct", "Regular": "Regular", "": "Regular"}
+    options = {"Growth": "Growth", "(G)": "Growth", "Dividend": "IDCW", "Bonus": "Bonus"}
+    variants = list(itertools.product(funds, plans, options)) * 5
+    rows = [
+        b.scheme(
+            code,
+            scheme_name=" – ".join(words),
+            scheme_plan=plans[words[1]] if code % 7 else "direct ",
+            scheme_option=options[words[2]] if code % 11 else None,
+        )
+        for code, words in enumerate(variants)
+    ]
+    predictions = plan_option.classify_plan_option(b.master(spark, *rows))
+    assert b.tuples(predictions, "scheme_code", "predicted_plan", "predicted_option") == [
+        (code, plans[plan], options[option]) for code, (_, plan, option) in enumerate(variants)
+    ]
+
+
 def test_the_name_models_with_one_label_or_none(spark):
     master = b.master(
         spark,
@@ -154,9 +209,10 @@ def test_planted_faults_are_flagged_but_crashes_and_payouts_are_not(spark):
     moves |= {code: rng.normal(2e-4, 2e-5, days) + payouts for code in range(20, 24)}
     navs = {code: 100 * np.cumprod(1 + steps) for code, steps in moves.items()}
     navs[1][50:] *= 2
-    navs[2][60] *= 0.7
+    navs[2][[60, 62]] *= 0.7
     navs[3][70:] *= 10
     navs[4][80] *= 1.02
+    navs[5][150:] *= navs[5][149] / navs[5][150]
     navs[11][80] *= 1.02
     navs[12][-1] *= 50
     master = b.master(
@@ -170,7 +226,9 @@ def test_planted_faults_are_flagged_but_crashes_and_payouts_are_not(spark):
     assert b.tuples(found, "scheme_code", "nav_date", "anomaly_type", "in_break_band") == [
         (1, b.day(50), "level_shift", False),
         (2, b.day(60), "spike", False),
+        (2, b.day(62), "spike", False),
         (3, b.day(70), "level_shift", True),
+        (5, b.day(150), "stale", False),
         (11, b.day(80), "spike", False),
         (12, b.day(days - 1), "unconfirmed", False),
     ]

@@ -6,12 +6,9 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from navmill.operators import layers, profiles, similarity
+from navmill.operators import layers, similarity, z_scores
 from tests import builders as b
 
-METRICS = (
-    "scheme_code bigint, cagr_3y double, annualized_volatility double, maximum_drawdown double"
-)
 PEERS = (
     "scheme_code bigint, category_group_clean string, category string, "
     "cagr_3y double, annualized_volatility double"
@@ -42,8 +39,8 @@ def test_similar_funds_are_the_true_nearest(spark, cloud):
         squares = sum((gap**2 for gap in gaps), np.zeros(len(points)))
         nearest = sorted((d, other) for other, d in enumerate(np.sqrt(squares)) if other != code)
         expected += [(code, n, other, approx(d)) for n, (d, other) in enumerate(nearest[:5], 1)]
-    found = similarity.similar_funds(profiles.risk_profiles(b.frame(spark, METRICS, rows)))
-    assert b.tuples(found) == expected
+    profiles = z_scores.risk_profiles(b.frame(spark, b.PROFILE_METRICS, rows))
+    assert b.tuples(similarity.similar_funds(profiles)) == expected
 
 
 def layers_by_peeling(funds):
