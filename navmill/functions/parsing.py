@@ -1,7 +1,8 @@
 """Reading dates and numbers from the text of the raw files.
 
 Spark's casts accept more than the files may hold ('2026-09', non-ASCII digits, 'NaN'), so every
-cast stands behind a pattern. The results do not depend on the session's ANSI mode.
+cast stands behind a pattern. Matching one costs as much as the cast, so text of the usual shape is
+recognized by cheaper tests first. The results do not depend on the session's ANSI mode.
 """
 
 from pyspark.sql import Column
@@ -20,7 +21,13 @@ def _cast_if(column: str, pattern: str, data_type: str) -> str:
 
 def lenient_date(column: str) -> Column:
     """A real calendar day written yyyy-MM-dd, spaces trimmed; null for any other text."""
-    return F.expr(_cast_if(column, _ISO_DAY, "date"))
+    text = f"`{column}`"
+    return F.expr(f"""
+        CASE WHEN octet_length({text}) = 10 AND {text} >= '0001' AND instr({text}, '-') = 5
+              AND locate('-', {text}, 6) = 8 AND right({text}, 1) BETWEEN '0' AND '9'
+             THEN try_cast({text} AS date)
+             ELSE {_cast_if(column, _ISO_DAY, "date")} END
+    """)
 
 
 def strict_date(column: str) -> Column:
@@ -37,11 +44,13 @@ def lenient_number(column: str) -> Column:
 
 def lenient_price(column: str) -> Column:
     """A price at four decimals, halves away from zero; null if unreadable or too large."""
+    text = f"`{column}`"
     size = f"abs({_cast_if(column, _NUMBER, 'double')})"
     # Exponents are sized up as doubles first: rounding 1e-999999999 exactly would never end.
     return F.expr(f"""
-        coalesce(
-            {_cast_if(column, _PLAIN_NUMBER, "decimal(18,4)")},
-            CASE WHEN {size} < 1e-5 THEN 0
-                 WHEN {size} < 1e15 THEN try_cast(`{column}` AS decimal(18,4)) END)
+        CASE WHEN {text} BETWEEN '0' AND ':' AND length({text}) = octet_length({text})
+              AND NOT contains({text}, 'e') AND NOT contains({text}, 'E') AND right({text}, 1) > ' '
+             THEN try_cast({text} AS decimal(18,4))
+             WHEN {size} < 1e-5 THEN 0
+             WHEN {size} < 1e15 THEN try_cast({text} AS decimal(18,4)) END
     """)

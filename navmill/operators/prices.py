@@ -10,6 +10,8 @@ from navmill.operators.joins import is_small, look_up
 
 SCHEME_LABELS = ("scheme_name", "amc", "category_group_clean", "scheme_plan", "scheme_option")
 
+_DAYS_PER_WEEK = 7
+
 
 def typed_navs(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Type every raw price row. A malformed date fails the job if ``strict``, else it is null."""
@@ -45,11 +47,36 @@ def reduce_for_schemes(
 
 
 def _highest_per_day(navs: DataFrame) -> DataFrame:
-    daily = navs.groupBy("scheme_code", "nav_date").agg(
-        F.max("nav").alias("nav"), F.count("nav_date").alias("source_rows")
+    """Aggregate into one row per week, with a column per day, and unpack that after the shuffles.
+
+    Nearly all days are distinct, so grouping by day would put every row into a hash table and
+    through two shuffles. A week does both once for five to seven rows.
+    """
+    slots = range(_DAYS_PER_WEEK)
+    weeks = (
+        navs.where("scheme_code IS NOT NULL")
+        .withColumn("slot", F.expr(f"pmod(unix_date(nav_date), {_DAYS_PER_WEEK})"))
+        .withColumn("week", F.date_sub("nav_date", "slot"))
+        .groupBy("scheme_code", "week")
+        .agg(
+            F.expr("bit_or(shiftleft(1, slot)) AS filled_slots"),
+            *(F.expr(f"max(if(slot = {n}, nav, NULL)) AS nav_{n}") for n in slots),
+            *(F.expr(f"count(if(slot = {n}, 1, NULL)) AS source_rows_{n}") for n in slots),
+        )
+    )
+
+    def of_slot(name: str) -> str:
+        choices = " ".join(f"WHEN {n} THEN {name}_{n}" for n in slots)
+        return f"CASE slot {choices} END AS {name}"
+
+    return (
+        weeks.repartition("scheme_code")
+        .selectExpr("*", f"explode(sequence(0, {slots[-1]})) AS slot")
+        .where("getbit(filled_slots, slot) = 1")
+        .selectExpr(
+            "scheme_code", "week + slot AS nav_date", of_slot("nav"), of_slot("source_rows")
+        )
     )
-    # A test on nav_date itself would be pushed below the cast and parse every date twice.
-    return daily.where("scheme_code IS NOT NULL AND source_rows > 0")
 
 
 def daily_navs(navs: DataFrame, schemes: DataFrame | None = None) -> DataFrame:
@@ -57,7 +84,8 @@ def daily_navs(navs: DataFrame, schemes: DataFrame | None = None) -> DataFrame:
 
     Rows without a scheme or a date are skipped, and ``schemes`` narrows the result. All per-scheme
     work starts here, because this is where a scheme priced many times a day stops being a hot key:
-    its rows are combined inside each scan task and shuffled by scheme and day.
+    its rows are combined inside each scan task and spread by date. The result is partitioned by
+    scheme, so the windows and aggregates that follow need no further shuffle.
     """
     return reduce_for_schemes(navs, schemes, _highest_per_day)
 

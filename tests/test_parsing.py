@@ -1,6 +1,9 @@
 """Reading dates, prices and hand-typed text."""
 
-from decimal import Decimal
+import contextlib
+import random
+import re
+from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
 
 import pytest
 from pyspark.errors import PySparkException
@@ -52,6 +55,43 @@ def test_only_real_iso_days_are_dates(spark, either_mode):
     assert read(spark, parsing.lenient_date, expected) == expected
 
 
+def misspellings(texts, count=20_000):
+    """The texts with up to three characters replaced, inserted or dropped."""
+    rng = random.Random(14)
+    characters = [*"0123456789--..+eET:, \t\n\0\x7f\xa0٣", ""]
+    cells = set()
+    for text in rng.choices(texts, k=count):
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randint(0, len(text))
+            text = text[:at] + rng.choice(characters) + text[at + rng.randint(0, 1) :]
+        cells.add(text)
+    return cells
+
+
+def date_by_hand(cell):
+    with contextlib.suppress(ValueError):
+        if re.fullmatch(r" *\d{4}-\d\d-\d\d *", cell, re.ASCII):
+            return day(cell.strip())
+    return None
+
+
+def price_by_hand(cell):
+    with contextlib.suppress(InvalidOperation):
+        if re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", cell, re.ASCII):
+            return Context(18, ROUND_HALF_UP).quantize(Decimal(cell), Decimal("0.0001"))
+    return None
+
+
+def test_misspelt_dates_are_read_as_by_hand(spark, either_mode):
+    cells = misspellings(["2024-02-29", "0001-01-01", "9999-12-31", "2026-9-5"])
+    assert read(spark, parsing.lenient_date, cells) == {cell: date_by_hand(cell) for cell in cells}
+
+
+def test_misspelt_prices_are_read_as_by_hand(spark, either_mode):
+    cells = misspellings(["12.34565", "9", "1.25E+1", "99999999999999.9999"])
+    assert read(spark, parsing.lenient_price, cells) == {c: price_by_hand(c) for c in cells}
+
+
 @pytest.mark.parametrize("cell", ["05-Sep-2026", "2026-09", ""])
 def test_a_strict_date_names_the_malformed_text(spark, cell):
     with pytest.raises(PySparkException, match=f"Malformed date in column cell: '{cell}'"):
@@ -64,7 +104,7 @@ def test_a_strict_date_may_be_null(spark):
 
 def test_strip_trims_what_python_trims(spark):
     spaces = [chr(point) for point in range(0x3100) if chr(point).isspace()]
-    cells = [f"{space} a{space}b {space}" for space in spaces] + ["​a", "  ", ""]
+    cells = [f"{space} a{space}b {space}" for space in spaces] + ["\u200ba", "  ", ""]
     assert read(spark, text.strip, cells) == {cell: cell.strip() for cell in cells}
 
 

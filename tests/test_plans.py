@@ -20,6 +20,7 @@ SINGLE_PASS_QUERIES = (
     "investor_analytics",
     "overview_kpis",
 )
+FIRST_SHUFFLE = "hashpartitioning(scheme_code, week"
 PRICE_SCAN = r"FileScan parquet \[(scheme_code,date[^\]]*)\]"
 
 
@@ -45,7 +46,7 @@ def test_the_history_is_read_once_pruned_and_kept_in_the_jvm(spark, data_dir, pl
 @pytest.mark.parametrize("name", ["universe_navs", "clean_returns", "investor_analytics"])
 def test_a_small_universe_is_applied_before_the_first_shuffle(spark, data_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, data_dir))
-    assert plan.index("partial_max(nav)") < plan.index("LeftSemi")
+    assert plan.index(FIRST_SHUFFLE) < plan.index("LeftSemi")
 
 
 def test_prices_outside_a_small_universe_are_never_parsed(spark, tmp_path):
@@ -60,7 +61,7 @@ def test_a_large_universe_is_joined_only_after_hot_schemes_are_reduced(
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = plan_of(QUERIES["top_funds_3y"](spark, data_dir))
     assert "Broadcast" not in plan
-    assert plan.index("LeftSemi") < plan.index("hashpartitioning(scheme_code, nav_date")
+    assert plan.index("LeftSemi") < plan.index(FIRST_SHUFFLE)
 
 
 def test_a_hot_key_is_split_when_its_lookup_table_cannot_be_broadcast(spark, plan_of, configure):
