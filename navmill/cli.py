@@ -134,6 +134,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_or_save(QUERIES[args.name](spark, args.data), args.output)
 
 
+def _query_list() -> str:
+    lines = (f"  {name:27}{query.__doc__}" for name, query in QUERIES.items())
+    return "\n".join(["queries:", *lines])
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a Spark SQL statement on the rebuilt tables."""
     Warehouse(spark, args.warehouse).create_views()
@@ -177,7 +182,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--files-per-batch", type=int)
 
     sub = command(_query, "--data")
-    sub.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    sub.formatter_class, sub.epilog = argparse.RawDescriptionHelpFormatter, _query_list()
+    sub.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     sub.add_argument("--output", help=_OPTIONS["--output"])
 
     sub = command(_sql, "--warehouse")

@@ -15,6 +15,11 @@ from tests import builders as b
 from tests.compare import assert_matches_sql
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(configure):
+    configure("spark.sql.shuffle.partitions", "2")
+
+
 def break_alerts(tables, root):
     job = BreakAlerts(tables.spark, root, materialize(tables.universe))
     job.load_history(tables.navs)
