@@ -1,7 +1,7 @@
 """Windows over one scheme's prices in date order.
 
 Use them only on tables with one row per scheme and day. The calendar then bounds a partition
-(about 7,500 rows in twenty years), however often the raw file repeats a scheme. All of them share
+(about 7,500 rows in twenty years), however often the raw file repeats a scheme. Those by date share
 one partitioning and order, so any number of them costs one shuffle and one sort.
 """
 

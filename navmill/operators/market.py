@@ -85,17 +85,15 @@ def approx_return_quantiles(
 def approx_monthly_coverage(navs: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Price rows and estimated reporting schemes per month, and schemes that ever reported.
 
-    HyperLogLog sketches (0.8% standard error at 14 bits) can be merged, so the running total is a
-    window over one 8 KB sketch per calendar month.
+    Tasks shuffle only HyperLogLog sketches (0.8% standard error at 14 bits). Those can be merged,
+    so the running total is a window over one sketch per calendar month.
     """
     schemes = F.hll_sketch_agg("scheme_code", precision_bits)
     months = (
         navs.where(F.col("scheme_code").isNotNull())
-        .groupBy(calendar_month(), "scheme_code")
-        .agg(F.count("nav_date").alias("rows"))
-        .where(F.col("rows") > 0)
-        .groupBy("month")
-        .agg(F.sum("rows").alias("nav_rows"), schemes.alias("sketch"))
+        .groupBy(calendar_month())
+        .agg(F.count("nav_date").alias("nav_rows"), schemes.alias("sketch"))
+        .where(F.col("nav_rows") > 0)
     )
     to_date = F.hll_union_agg("sketch").over(Window.orderBy("month"))
     return months.select(

@@ -2,12 +2,13 @@
 
 Variants hold the same portfolio, so they bear the same name and, but for fees, payouts and
 rounding, move alike every day. Neither sign is enough: a house may reuse a name, and index funds
-of different houses move alike.
+of different names move alike. Schemes that are known to be of different houses are never linked.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from navmill.functions.text import strip
 from navmill.operators.components import connected_components
 from navmill.operators.joins import look_up, with_group_size
 from navmill.operators.returns import spanned_returns
@@ -65,9 +66,12 @@ def _neighbour_tallies(returns: DataFrame, named: DataFrame) -> DataFrame:
         "daily_return", "scheme_code"
     )
     slack = F.col("rounding") + F.lag("rounding").over(same_day) + DAILY_FEE_GAP * F.col("days")
-    agrees = F.col("daily_return") - F.lag("daily_return").over(same_day) <= slack
+    close = F.col("daily_return") - F.lag("daily_return").over(same_day) <= slack
+    same_house = F.col("house") == F.lag("house").over(same_day)
+    agrees = close & F.coalesce(same_house, F.lit(True))
     return (
-        with_attributes(spanned_returns(returns), named.dropna(subset="fund_name"), "fund_name")
+        with_attributes(spanned_returns(returns), named, "fund_name", "house")
+        .where(F.isnotnull("fund_name"))
         .withColumn("rounding", _rounding_error())
         .withColumns({"neighbour": F.lag("scheme_code").over(same_day), "agrees": agrees})
         .groupBy("scheme_code", "neighbour")
@@ -95,9 +99,9 @@ def _links(tallies: DataFrame, histories: DataFrame) -> DataFrame:
 def _join_by_name(schemes: DataFrame) -> DataFrame:
     """Add ``fund_id``. A scheme with too few returns joins its name's fund if there is just one."""
     priced_fund = F.when(F.col("returns") >= MIN_AGREEING_DAYS, F.col("moves_with"))
-    unambiguous = F.min(priced_fund).eqNullSafe(F.max(priced_fund))
+    one_fund, one_house = (F.min(x).eqNullSafe(F.max(x)) for x in (priced_fund, "house"))
     names = schemes.groupBy("fund_name").agg(
-        F.when(unambiguous, F.min("scheme_code")).alias("only_fund")
+        F.when(one_fund & one_house, F.min("scheme_code")).alias("only_fund")
     )
     return look_up(schemes, names, ["fund_name"], "left").withColumn(
         "fund_id", F.coalesce("only_fund", "moves_with")
@@ -111,8 +115,8 @@ def consolidate_fund_variants(schemes: DataFrame, returns: DataFrame) -> DataFra
     'none' for a scheme that stands alone.
     """
     labels = ["fund_name", "scheme_plan", "scheme_option"]
-    named = schemes.withColumn("fund_name", fund_name("scheme_name")).select("scheme_code", *labels)
-    named = materialize(named)
+    names = {"fund_name": fund_name("scheme_name"), "house": F.lower(strip("amc"))}
+    named = materialize(schemes.withColumns(names).select("scheme_code", "house", *labels))
     tallies = materialize(_neighbour_tallies(returns, named))
     histories = tallies.groupBy("scheme_code").agg(F.sum("compared").alias("returns"))
     by_prices = connected_components(

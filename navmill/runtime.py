@@ -28,6 +28,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Forty years of one scheme's daily prices fit the window operator's fast buffer.
     "spark.sql.windowExec.buffer.in.memory.threshold": "16384",
+    # A sketch for every month of the history fits in memory, so building them needs no sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
     # The streams accept rows of any age, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -62,15 +62,18 @@ def test_variants_need_both_the_name_and_the_moves(spark):
         9: ("Ash Fund - Direct - Growth", navs(third)),
         10: (None, navs(third)),
         11: (None, navs(third)),
+        12: ("Ash Fund - Regular - Growth", navs(third)),
     }
-    master = b.master(spark, *(b.scheme(c, scheme_name=name) for c, (name, _) in schemes.items()))
+    houses = dict.fromkeys(schemes, "Alder") | {2: "ALDER ", 3: None, 12: "Birch"}
+    rows = [b.scheme(code, scheme_name=schemes[code][0], amc=houses[code]) for code in schemes]
+    master = b.master(spark, *rows)
     steps = b.daily_returns(spark, {code: history for code, (_, history) in schemes.items()})
     found = variants.consolidate_fund_variants(master, steps)
     both = "name_and_prices"
     assert b.tuples(found, "scheme_code", "fund_id", "variants", "matched_by") == [
         (1, 1, 3, both), (2, 1, 3, both), (3, 1, 3, both), (4, 4, 2, both), (5, 4, 2, both),
         (6, 6, 1, "none"), (7, 7, 2, "name"), (8, 7, 2, "name"),
-        (9, 9, 1, "none"), (10, 10, 1, "none"), (11, 11, 1, "none"),
+        (9, 9, 1, "none"), (10, 10, 1, "none"), (11, 11, 1, "none"), (12, 12, 1, "none"),
     ]
 
 

@@ -175,6 +175,7 @@ def test_a_mapping_without_its_columns_is_refused(spark, tmp_path):
         logo_files.load_logo_mapping(spark, str(path))
 
 
+# Damaged files, made up for the test.
 @pytest.mark.parametrize(
     ("name", "content"),
     [

@@ -1,5 +1,9 @@
 """One price per scheme and day, one row per scheme, and the checks of both."""
 
+import datetime as dt
+import random
+from collections import defaultdict
+
 from navmill.operators import prices, profiling, quality, schemes
 from tests import builders as b
 
@@ -19,6 +23,21 @@ def test_a_day_keeps_its_highest_readable_price(spark):
     ]
 
 
+def test_daily_prices_do_not_depend_on_row_order_or_on_where_a_week_starts(spark):
+    rng = random.Random(15)
+    starts = [dt.date.min, b.day("1969-12-20"), b.START, dt.date.max - dt.timedelta(19)]
+    days = [start + dt.timedelta(offset) for start in starts for offset in range(20)]
+    rows = [(rng.randrange(3), rng.choice(days), rng.choice([None, -1, 2, 3])) for _ in range(400)]
+    groups = defaultdict(list)
+    for code, day, nav in rows:
+        groups[code, day].append(nav)
+    expected = [
+        (*key, max(filter(None, group), default=None), len(group)) for key, group in groups.items()
+    ]
+    typed = navs(spark, *((code, day.isoformat(), nav) for code, day, nav in rows))
+    assert b.tuples(prices.daily_navs(typed.repartition(5))) == sorted(expected)
+
+
 def test_latest_navs_skip_null_prices_but_not_zero(spark):
     daily = b.daily(spark, {1: [None, 5, 0, None], 2: [None]})
     assert b.tuples(prices.latest_navs(daily)) == [(1, b.day(1), b.day(2), 0)]

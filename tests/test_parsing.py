@@ -56,7 +56,7 @@ def test_only_real_iso_days_are_dates(spark, either_mode):
 
 
 def misspellings(texts, count=20_000):
-    """The texts with up to three characters replaced, inserted or dropped."""
+    """Corrupted text made up for the test: up to three characters replaced, added or dropped."""
     rng = random.Random(14)
     characters = [*"0123456789--..+eET:, \t\n\0\x7f\xa0٣", ""]
     cells = set()

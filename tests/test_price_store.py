@@ -46,6 +46,19 @@ def test_an_older_message_in_a_later_merge_changes_nothing(spark, store):
     assert outcomes(store) == [(10, "unchanged"), (11, "updated")]
 
 
+def test_a_stopped_merge_changes_no_price_and_can_be_run_again(spark, store, tmp_path):
+    store.create_if_absent(b.daily(spark, {1: [10]}))
+    messages = feed(spark, (1, 1, 1, 0, 9), (2, 1, 1, 1, 8), (3, 1, 1, 2, "N.A."))
+    store.merge(messages)
+    (tmp_path / "nav_changes" / "version=1" / "_SUCCESS").unlink()
+    assert outcomes(store) == [(10, "unchanged")]
+
+    restarted = PriceStore(spark, str(tmp_path))
+    restarted.merge(messages)
+    assert outcomes(restarted) == [(9, "updated"), (8, "inserted")]
+    assert restarted.quarantine.read().count() == 1
+
+
 def test_a_refresh_makes_up_for_every_merge_since_the_last(spark, store):
     steady, grows, snaps, heals, outside = range(1, 6)
     histories = {code: [10, 11] for code in (steady, grows, snaps, outside)} | {heals: [10, 110]}

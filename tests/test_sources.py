@@ -34,6 +34,7 @@ def test_scheme_text_survives_the_csv_file_in_any_column_order(spark, tmp_path):
 
 
 def test_random_text_survives_a_csv_round_trip(spark, tmp_path):
+    # Noise made up for the test, from the characters that CSV readers treat specially.
     rng = random.Random(10)
     rows = [
         tuple("".join(rng.choices('""\\,\n\r\t #\'a\0\ufeff😀', k=rng.randint(1, 5))) for _ in "ab")
