@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from navmill.operators.joins import look_up
 from navmill.operators.ordering import group_key, with_ranks
 from navmill.operators.schemes import PEER_KEYS
 from navmill.runtime import materialize, new_work_folder
@@ -60,41 +61,56 @@ def _deepest_layers(edges: list[float]) -> dict[float, int]:
     return {edge: layer for layer, edge in enumerate(edges, 1)}
 
 
+def _in_grids(points: DataFrame, grids: DataFrame, tile_size: int) -> DataFrame:
+    """Place points by their ranks, making a group's grid finer while any tile is too full.
+
+    That happens where return and volatility are correlated, and the points crowd along a diagonal.
+    """
+    axes = {"row": -F.col("cagr_3y"), "column": F.col("annualized_volatility")}
+    bands = {axis: F.expr(f"(`{axis}` - 1) * side div points") for axis in axes}
+    ranked = materialize(with_ranks(points, "point", ["peer_group"], axes))
+    while True:
+        placed = look_up(ranked, grids, ["peer_group"]).withColumns(bands)
+        loads = materialize(
+            placed.groupBy(*_TILE, "points")
+            .count()
+            .groupBy(*grids.columns)
+            .agg((F.max("count") > tile_size).alias("too_full"))
+        )
+        if loads.where("too_full").isEmpty():
+            return materialize(placed)
+        grids = loads.withColumn("side", F.expr("if(too_full, 2 * side, side)")).drop("too_full")
+
+
 def _tiles(funds: DataFrame, tile_size: int) -> tuple[DataFrame, int]:
     """The distinct points of each group in their tiles, and the side of the largest grid."""
     points = funds.groupBy("peer_group", *_POINT).agg(F.min("scheme_code").alias("point"))
-    grids = (
-        points.groupBy("peer_group")
-        .agg(F.count("*").alias("points"))
-        .withColumn("side", F.ceil(F.sqrt(F.col("points") / tile_size)))
-    )
-    largest = grids.agg(F.max("side")).first()[0] or 1
-    if largest == 1:
-        placed = points.withColumns({"side": F.lit(1), "row": F.lit(0), "column": F.lit(0)})
-    else:
-        axes = {"row": -F.col("cagr_3y"), "column": F.col("annualized_volatility")}
-        bands = {axis: F.expr(f"(`{axis}` - 1) * side div points") for axis in axes}
-        ranked = with_ranks(points, "point", ["peer_group"], axes).join(grids, "peer_group")
-        placed = materialize(ranked.withColumns(bands))
-    return placed.select(*_TILE, *_POINT, F.lit(0).alias("layer")), largest
-
-
-def risk_return_layers(analytics: DataFrame, tile_size: int = 200_000) -> DataFrame:
+    groups = points.groupBy("peer_group").agg(F.count("*").alias("points"))
+    if groups.where(F.col("points") > tile_size).isEmpty():
+        return points.withColumns({"side": F.lit(1), "row": F.lit(0), "column": F.lit(0)}), 1
+    half_full = F.ceil(F.sqrt(2 * F.col("points") / tile_size))
+    placed = _in_grids(points, groups.withColumn("side", half_full), tile_size)
+    return placed, placed.agg(F.max("side")).first()[0]
+
+
+def risk_return_layers(analytics: DataFrame, tile_size: int = 500_000) -> DataFrame:
     """Each fund's layer among its peers: 1 if none beats it on both return and volatility.
 
-    Otherwise it lies one layer below the deepest peer that beats it. Equal funds share a layer.
+    Otherwise it lies one layer below the deepest peer that beats it. Equal funds share a layer. No
+    task holds more than ``tile_size`` funds at a time, beside the edges of the layers.
     """
     spark = analytics.sparkSession
     columns = ["scheme_code", *PEER_KEYS, *_POINT]
     peer_group = F.to_json(group_key(PEER_KEYS)).alias("peer_group")
     funds = materialize(analytics.dropna(subset=list(_POINT)).select(*columns, peer_group))
-    tiles, side = _tiles(funds, tile_size)
+    placed, side = _tiles(funds, tile_size)
+    unsettled = placed.select(*_TILE, *_POINT, F.lit(0).alias("layer"))
 
     folder = new_work_folder(spark, "layers")
     reader = spark.read.schema(_TILE_ROWS)
-    handed_on = tiles.limit(0)
+    handed_on = unsettled.limit(0)
     for wave in range(2 * side - 1):
-        due = tiles.unionByName(handed_on).where(F.col("row") + F.col("column") == wave)
+        due = unsettled.unionByName(handed_on).where(F.col("row") + F.col("column") == wave)
         swept = due.groupBy(*_TILE).applyInPandas(_sweep, _TILE_ROWS)
         swept.write.parquet(f"{folder}/wave={wave}")
         handed_on = reader.parquet(f"{folder}/wave={wave}")

@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
 # Settings that apply unless the cluster or spark-submit gives others. No result depends on them.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Prices are shuffled packed by week, so even a small partition is worth a core of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Forty years of one scheme's daily prices fit the window operator's fast buffer.
     "spark.sql.windowExec.buffer.in.memory.threshold": "16384",
     # A sketch for every month of the history fits in memory, so building them needs no sort.
