@@ -12,7 +12,7 @@ from navmill.operators import prices, profiling, schemes
 from navmill.plans import dashboard_job, inspection, logo_job, rebuild, refresh, report
 from navmill.plans.price_store import PriceStore
 from navmill.queries.catalog import QUERIES
-from navmill.runtime import build_session
+from navmill.runtime import build_session, materialize
 from navmill.sources import logo_files, raw, schemas
 from navmill.sources.warehouse import Warehouse
 from navmill.streaming.base import StreamJob
@@ -106,10 +106,12 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     if not args.warehouse:
         raise InputError(f"The {args.job} stream needs --warehouse")
     warehouse = Warehouse(spark, args.warehouse)
+    # A stream works on its own copy of the schemes, so that a rebuild cannot pull them away.
     if args.job in _STREAMS_OVER_ALL_SCHEMES:
-        known = schemes.scheme_dimension(warehouse.read("scheme_master"))
+        known = materialize(schemes.scheme_dimension(warehouse.read("scheme_master")))
         return _STREAMS_OVER_ALL_SCHEMES[args.job](spark, args.store, known)
-    job = _STREAMS_OVER_UNIVERSE[args.job](spark, args.store, warehouse.read("fund_universe"))
+    universe = materialize(warehouse.read("fund_universe").select("scheme_code"))
+    job = _STREAMS_OVER_UNIVERSE[args.job](spark, args.store, universe)
     if isinstance(job, BreakAlerts):
         job.load_history(warehouse.read("nav_master"))
     return job

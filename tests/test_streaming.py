@@ -87,3 +87,21 @@ def test_an_alert_is_raised_and_then_withdrawn(spark, tmp_path):
     assert after(1, 1, 1, 3, 1000) == [(1, "x100", True), (2, "x10", False)]
     assert after(2, 2, 1, 3, 10) == [(2, "x10", False)]
     assert after(3, 3, 2, 1, 10) == []
+
+
+def test_a_polling_stream_drops_redeliveries_across_batches(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    good, bad, late = b.message(1, 9, 1, 0, 5), b.message(2, 9, 1, 0, "-"), b.message(3, 0, 1, 0, 4)
+    for name, messages in enumerate([[good, good, bad], [bad, good], [late, good]]):
+        pq.write_table(b.raw_table("nav_feed", messages), inbox / str(name))
+
+    job = FeedIngest(spark, str(tmp_path / "job"))
+    query = job.start(str(inbox), every="100 milliseconds", files_per_batch=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.messages.versions() == [0, 1, 2]
+    assert b.tuples(job.messages.read(), "feed_id") == [(1,), (3,)]
+    assert b.tuples(job.quarantine.read(), "feed_id", "raw_nav") == [(2, "-")]
