@@ -40,15 +40,20 @@ def _only_stars(links: DataFrame) -> bool:
     return ends.groupBy("scheme_code").agg(tangled.alias("tangled")).where("tangled").isEmpty()
 
 
-def connected_components(schemes: DataFrame, links: DataFrame, name: str) -> DataFrame:
-    """Add ``name``, the lowest scheme code that each scheme is connected to, itself included.
+def component_roots(links: DataFrame) -> DataFrame:
+    """Link every node that is connected to a lower one (``high``) to the lowest such (``low``).
 
-    ``links`` holds pairs of scheme codes as ``high`` and ``low``, with ``high`` the greater.
+    ``links`` holds pairs of nodes in the same two columns, with ``high`` the greater.
     """
     links = materialize(links.select("high", "low"))
     while not _only_stars(links):
         links = materialize(_small_star(_large_star(links)))
-    roots = links.select(F.col("high").alias("scheme_code"), "low")
+    return links
+
+
+def connected_components(schemes: DataFrame, links: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, the lowest scheme code that each scheme is connected to, itself included."""
+    roots = component_roots(links).select(F.col("high").alias("scheme_code"), "low")
     return schemes.join(roots, "scheme_code", "left").select(
         *schemes.columns, F.coalesce("low", "scheme_code").alias(name)
     )

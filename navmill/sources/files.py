@@ -20,6 +20,10 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """``path`` with its scheme and host, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def is_complete(self, folder: str) -> bool:
         """Whether a Spark write to ``folder`` ran to its end."""
         return self.exists(f"{folder}/{SUCCESS_MARKER}")
