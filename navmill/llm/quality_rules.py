@@ -4,7 +4,7 @@ Everything is a built-in expression over one row, so the corpus is scanned once
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -61,26 +61,41 @@ def _within(distance: Column, limit: float, bins: Column, observations: Column)
     return distance * distance <= limit * limit + 2 * by_chance
 
 
-def _repeated_words(words: Column) -> Column:
-    """The words inside three-word windows that occur twice or more. Sorting brings twins together."""
-    count = F.size(words) - (_REPEAT_WINDOW - 1)
-    windows = F.transform(
-        F.sequence(F.lit(0), count - 1),
-        lambda at: F.struct(
-            F.concat_ws(" ", *(words[at + n] for n in range(_REPEAT_WINDOW))).alias("words"),
-            at.alias("at"),
-        ),
-    )
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose ``key`` another one has too. They must sort by that key first."""
 
-    def covered(ordered: Column) -> Column:
-        twins = F.filter(
-            F.sequence(F.lit(1), count - 1), lambda n: ordered[n]["words"] == ordered[n - 1]["words"]
+    def beside_a_twin(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda value, n: key(value).isin(key(F.get(ordered, n - 1)), key(F.get(ordered, n + 1))),
         )
-        starts = F.flatten(F.transform(twins, lambda n: F.slice(ordered, n, 2)["at"]))
-        places = F.transform(starts, lambda at: F.sequence(at, at + (_REPEAT_WINDOW - 1)))
-        return F.size(F.array_distinct(F.flatten(places)))
 
-    return F.when(count > 1, let(F.sort_array(windows), covered)).otherwise(0)
+    return let(F.sort_array(values), beside_a_twin)
+
+
+def _repeated_words(words: Column) -> Column:
+    """The words inside three-word windows that occur twice or more.
+
+    Numbers sort much faster than texts. So each window is first one number, a hash above its
+    position, and only those that share a hash are compared word for word.
+    """
+
+    def window(at: Column) -> list[Column]:
+        return [words[at + n] for n in range(_REPEAT_WINDOW)]
+
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND((1 << 31) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
+
+    numbers = F.transform(
+        F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW),
+        lambda at: F.shiftleft(F.xxhash64(*window(at)), 31) + at,
+    )
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 31))
+    repeats = _with_twins(F.transform(suspects, spelled), lambda suspect: suspect["words"])
+    places = F.transform(repeats["at"], lambda at: F.array(*(at + n for n in range(_REPEAT_WINDOW))))
+    covered = F.size(F.array_distinct(F.flatten(places)))
+    return F.when(F.size(words) > _REPEAT_WINDOW, covered).otherwise(0)
 
 
 def _repeated_lines(text: Column) -> Column:
