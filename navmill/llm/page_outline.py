@@ -137,7 +137,7 @@ class PageOutline:
             if tag in VOID or tag in RAW_TEXT or tag in ("", "html", "head", "body"):
                 breaks = tag in ("br", "hr")
             else:
-                breaks = tag not in INLINE
+                breaks = tag not in INLINE and not self._open["svg"]
                 if closes:
                     self._close(tag)
                 elif not (tag in INLINE and attributes.endswith(('"/', "'/", " /"))):
@@ -147,7 +147,7 @@ class PageOutline:
         return runs
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag not in INLINE:
+        if tag not in INLINE and not self._open["svg"]:
             while self._current.block.tag in ("p", *_CLOSES.get(tag, ())):
                 self._close(self._current.block.tag)
         self._current = _Element(tag, attributes, self._current)
