@@ -37,7 +37,7 @@ def _same_words(
     return same
 
 
-def _index_windows(items: pa.Table, width: int) -> dict:
+def index_windows(items: pa.Table, width: int) -> dict:
     """The distinct windows of ``items`` by length, in hash order, each with the items it is in."""
     words = Words(items["text"].combine_chunks(), LETTERS_AND_DIGITS)
     spellings = words.spellings(np.arange(len(words.starts)))
@@ -100,7 +100,8 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
     return np.divmod(np.unique((left << 32) + right), 1 << 32)
 
 
-def _scan(texts: pa.Array, index: dict) -> pa.Array:
+def scan_texts(texts: pa.Array, index: dict) -> pa.Array:
+    """Each text's ``n_words``, and the ``item_ids`` and ``spans`` of its verified hits."""
     words = Words(texts, LETTERS_AND_DIGITS)
     is_hit = np.zeros(len(words.starts), bool)
     hit_texts, hit_items = np.zeros((2, 0), np.int64)
@@ -137,11 +138,11 @@ def _bounded_parts(items: DataFrame, max_bytes: int, depth: int = 0) -> Iterator
 
 
 def _hits_of(items: DataFrame, width: int) -> Column:
-    index = items.sparkSession.sparkContext.broadcast(_index_windows(items.toArrow(), width))
+    index = items.sparkSession.sparkContext.broadcast(index_windows(items.toArrow(), width))
     id_type = items.schema["item_id"].dataType.simpleString()
     span = ", ".join(f"{name}: long" for name in _SPAN_FIELDS)
     data_type = f"struct<n_words: long, item_ids: array<{id_type}>, spans: array<struct<{span}>>>"
-    return map_texts(text_of(), lambda texts: _scan(texts, index.value), data_type)
+    return map_texts(text_of(), lambda texts: scan_texts(texts, index.value), data_type)
 
 
 def _merged(left: Column, right: Column) -> Column:
