@@ -13,6 +13,7 @@ class KnownText(NamedTuple):
 
 # Families from the least to the most restrictive.
 FAMILIES = ("public-domain", "permissive", "copyleft", "restricted", "proprietary")
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # The standard wording of short licences and of the notices that long ones prescribe.
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -140,7 +141,7 @@ def _texts_of(licence: str, family: str, names: list[str], wording: str = "") ->
 
 def standard_catalogue() -> list[KnownText]:
     """Full texts with and without their title, standard notices and one-line notices."""
-    known = [KnownText("LicenseRef-All-Rights-Reserved", "proprietary", "All rights reserved.")]
+    known = [KnownText(RIGHTS_RESERVED, "proprietary", "All rights reserved.")]
     known += [KnownText("Apache-2.0", "permissive", _APACHE_NOTICE.partition("\n\n")[0])]
     known += _texts_of("CC0-1.0", "public-domain", ["CC0", "CC0 1.0 Universal"])
     for entry in _SOFTWARE_LICENCES:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from navmill.errors import InputError
 from navmill.llm.columns import constant, let, text_of
-from navmill.llm.licence_texts import FAMILIES, KnownText, standard_catalogue
+from navmill.llm.licence_texts import FAMILIES, RIGHTS_RESERVED, KnownText, standard_catalogue
 
 # The digests of the known texts are broadcast, about 100 bytes for each.
 MAX_KNOWN_TEXTS = 100_000
@@ -96,7 +96,8 @@ def scan_licences(docs: DataFrame, catalogue: Sequence[KnownText] | None = None)
 
     Returns ``doc_id``, ``canonical_sha256`` (of the entire text), ``whole_text_licence`` (null
     unless the entire text is a known one), ``licences`` (distinct and sorted) and ``family`` (the
-    most restrictive among them, or ``unknown``).
+    most restrictive among them, or ``unknown``). "All rights reserved" counts only where no licence
+    is granted beside it.
 
     A null or empty text has no licence, and texts of any length are read whole. Every input row
     gives one row, repeated ones and those without an id included. Other columns are ignored.
@@ -108,15 +109,18 @@ def scan_licences(docs: DataFrame, catalogue: Sequence[KnownText] | None = None)
         F.col("digests")[0].alias("canonical_sha256"),
         F.posexplode("digests").alias("position", "digest"),
     )
-    is_whole, families = F.col("position") == 0, F.lit(list(FAMILIES))
+    is_whole, is_grant = F.col("position") == 0, F.col("licence") != RIGHTS_RESERVED
+    stated = F.sort_array(F.collect_set("licence"))
+    granted = F.when(F.max(is_grant), F.array_remove(stated, RIGHTS_RESERVED)).otherwise(stated)
+    strictness = F.array_position(F.lit(list(FAMILIES)), F.col("family")) * is_grant.cast("int")
     return (
         passages.join(F.broadcast(known), "digest", "left")
         .where(is_whole | F.col("licence").isNotNull())
         .groupBy("doc_id", "canonical_sha256")
         .agg(
             F.max(F.when(is_whole, F.col("licence"))).alias("whole_text_licence"),
-            F.sort_array(F.collect_set("licence")).alias("licences"),
-            F.max_by("family", F.array_position(families, F.col("family"))).alias("family"),
+            granted.alias("licences"),
+            F.max_by("family", strictness).alias("family"),
             F.count_if(is_whole).alias("copies"),
         )
         .fillna("unknown", "family")
