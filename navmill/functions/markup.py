@@ -4,7 +4,7 @@ import re
 import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
-from urllib.parse import urljoin
+from urllib.parse import urlsplit
 
 from pyspark import cloudpickle
 
@@ -15,6 +15,9 @@ LABEL_ATTRIBUTES = ("alt", "title", "id", "class")
 
 # Eight digits are already beyond Unicode, and thousands would make the parser raise.
 _LONG_CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+# The parts of a URL, after RFC 3986, appendix B, and the white space that browsers drop from one.
+_URL_PARTS = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?")
+_IGNORED_IN_URL = re.compile(r"\A[\x00-\x20]+|[\t\n\r]")
 
 # The code travels with its tasks, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,20 +26,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class _ImageTags(HTMLParser):
     """Keeps the attributes of the tags that can refer to an image."""
 
-    def __init__(self) -> None:
+    def __init__(self, html: str) -> None:
         super().__init__()
         self.tags: dict[str, list[dict[str, str]]] = {"img": [], "meta": [], "link": []}
+        self._last_section_end = html.rfind("]]>")
+        # The parser is never closed. As in a browser, a tag or comment left open then runs to the
+        # end of the page, where closing would retry from every later '<' and take quadratic time.
+        self.feed(html)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in self.tags:
             self.tags[tag].append({name: value or "" for name, value in attrs})
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip a malformed ``<![...]>`` as browsers do; the base class gives up on the page."""
-        try:
-            return super().parse_marked_section(i, report)
-        except AssertionError:
-            return self.parse_bogus_comment(i)
+        """End a ``<![`` at the next ``>`` as browsers do, unless it is CDATA that is closed.
+
+        The base class waits for a proper end, or raises, and either way loses the rest of the page.
+        """
+        if i < self._last_section_end and self.rawdata.startswith("<![CDATA[", i):
+            return self.rawdata.index("]]>", i) + 3
+        return self.parse_bogus_comment(i)
 
     def references(self) -> Iterator[tuple[str, str, str]]:
         """Kind, address as written and label: images, then the social preview, then icons."""
@@ -51,16 +60,50 @@ class _ImageTags(HTMLParser):
         yield from (("icon", tag.get("href", ""), "") for tag in icons)
 
 
+def _without_dot_segments(path: str) -> str:
+    root, kept = "/" * path.startswith("/"), []
+    segments = path[len(root) :].split("/")
+    for segment in segments:
+        if segment == "..":
+            del kept[-1:]
+        elif segment != ".":
+            kept.append(segment)
+    return root + "/".join(kept + [""] * (segments[-1] in (".", "..")))
+
+
+def _url_parts(url: str) -> tuple[str, ...]:
+    """Scheme, authority, path, query and fragment, each with its delimiter or else empty."""
+    urlsplit(url)  # Raises ValueError for a malformed host.
+    return _URL_PARTS.fullmatch(_IGNORED_IN_URL.sub("", url)).groups("")
+
+
+def resolve_url(base: str, reference: str) -> str:
+    """``reference`` as an absolute URL by RFC 3986, section 5.2.
+
+    ``urllib.parse.urljoin`` departs from it: it drops empty segments, and keeps the dot segments of
+    a reference that names a host.
+    """
+    scheme, authority, path, query, fragment = _url_parts(reference)
+    base_scheme, base_authority, base_path, base_query, _ = _url_parts(base)
+    if not (scheme or authority or path):
+        return base_scheme.lower() + base_authority + base_path + (query or base_query) + fragment
+    if not (scheme or authority):
+        authority = base_authority
+        if not path.startswith("/"):
+            path = (base_path[: base_path.rfind("/") + 1] or "/" * bool(authority)) + path
+    path = _without_dot_segments(path)
+    return (scheme or base_scheme).lower() + authority + path + query + fragment
+
+
 def image_references(html: str, page_url: str | None) -> Iterator[tuple[str, str, str]]:
-    """Kind, absolute URL and label of each image reference. Unresolvable ones are skipped."""
-    # The parser is never closed. As in a browser, a tag or comment left open then runs to the end
-    # of the page, where closing would retry from every later '<' and take quadratic time.
-    parser = _ImageTags()
-    parser.feed(_LONG_CHARACTER_NUMBER.sub(r"&#\1", html))
-    for kind, address, label in parser.references():
+    """Kind, absolute URL and label of each image reference. Unresolvable ones are skipped.
+
+    Without a ``page_url`` all addresses stay as they are written.
+    """
+    for kind, address, label in _ImageTags(_LONG_CHARACTER_NUMBER.sub(r"&#\1", html)).references():
         if not address:
             continue
         try:
-            yield kind, urljoin(page_url or "", address), label
+            yield kind, resolve_url(page_url, address) if page_url else address, label
         except ValueError:
             continue

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from navmill.functions.markup import image_references
 from navmill.functions.text import null_if_missing, strip
 from navmill.functions.urls import image_extension, site_address
-from navmill.operators.joins import look_up
+from navmill.operators.joins import is_small, look_up
 
 # The code travels with its tasks, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,14 +38,7 @@ KEYWORD_POINTS = {
 ENDING_POINTS = {".svg": 5, ".png": 3}
 KIND_POINTS = {"og": 5, "icon": 2}
 
-_CANDIDATE_FIELDS = {
-    "fetch_id": "bigint",
-    "domain": "string",
-    "ordinal": "bigint",
-    "kind": "string",
-    "image_url": "string",
-    "label": "string",
-}
+_REFERENCE = ("kind", "image_url", "label")
 
 
 def clean_mapping(cells: DataFrame) -> DataFrame:
@@ -86,28 +79,37 @@ def merge_previous_results(mapping: DataFrame, progress: DataFrame | None) -> Da
     )
 
 
-def _candidate_batches(pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pages:
-        rows = [
-            (page["fetch_id"], page["domain"], ordinal, *reference)
-            for page in batch.to_pylist()
-            for ordinal, reference in enumerate(image_references(page["html"], page["url"]), 1)
-        ]
-        if rows:
-            yield pa.record_batch(dict(zip(_CANDIDATE_FIELDS, zip(*rows))))
+def _page_references(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pages = zip(batch["html"].to_pylist(), batch["url"].to_pylist())
+        found = [list(image_references(html, url)) if html else None for html, url in pages]
+        references = pa.array(found, pa.list_(pa.struct(dict.fromkeys(_REFERENCE, pa.string()))))
+        yield batch.select(["fetch_id", "domain"]).append_column("references", references)
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    """The image references of each fetch, or one row without any, and whether it ``has_page``.
+
+    Pages are parsed where they are read and never shuffled. They compress well and parse slowly, so
+    a lower ``spark.sql.files.maxPartitionBytes`` than usual suits this job.
+    """
+    fields = ", ".join(f"{name}: string" for name in _REFERENCE)
+    schema = f"fetch_id bigint, domain string, references array<struct<{fields}>>"
+    return (
+        pages.select("fetch_id", "domain", "url", "html")
+        .mapInArrow(_page_references, schema)
+        .select("*", F.isnotnull("references").alias("has_page"))
+        .select("fetch_id", "domain", "has_page", F.posexplode_outer("references"))
+        .select("fetch_id", "domain", "has_page", F.expr("pos + 1L AS ordinal"), "col.*")
+    )
 
 
 def logo_candidates(pages: DataFrame) -> DataFrame:
     """Every image reference of every page, numbered within the page, as an absolute URL."""
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in _CANDIDATE_FIELDS.items())
-    fetched = pages.where(F.col("html") != "").select("fetch_id", "domain", "url", "html")
-    # Pages compress well and parse slowly, so the scan's splits are far too coarse for the parser.
-    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return fetched.repartition(tasks, "fetch_id").mapInArrow(_candidate_batches, schema)
+    return _parsed(pages).dropna(subset="ordinal").drop("has_page")
 
 
-def score_logos(candidates: DataFrame) -> DataFrame:
-    """The candidates that show any sign of being the logo, with their ``score``."""
+def _with_score(candidates: DataFrame) -> DataFrame:
     url, text = F.col("lower_url"), F.col("lower_text")
     signs = [
         *((text.contains(word), points) for word, points in KEYWORD_POINTS.items()),
@@ -119,33 +121,31 @@ def score_logos(candidates: DataFrame) -> DataFrame:
         "lower_url": F.lower("image_url"),
         "lower_text": F.lower(F.concat_ws(" ", "image_url", "label")),
     }
-    return (
-        candidates.withColumns(lowered)
-        .select(*candidates.columns, score.alias("score"))
-        .where(F.col("score") > 0)
-    )
+    return candidates.withColumns(lowered).select(*candidates.columns, score.alias("score"))
 
 
-def latest_fetches(pages: DataFrame) -> DataFrame:
-    """Per ``domain``: its last fetch, and whether that one brought a page."""
-    has_page = F.coalesce(F.col("html") != "", F.lit(False))
-    return pages.groupBy("domain").agg(
-        F.max("fetch_id").alias("fetch_id"), F.max_by(has_page, "fetch_id").alias("has_page")
+def score_logos(candidates: DataFrame) -> DataFrame:
+    """The candidates that show any sign of being the logo, with their ``score``."""
+    return _with_score(candidates).where(F.col("score") > 0)
+
+
+def _last_fetches(pages: DataFrame) -> DataFrame:
+    """Per ``domain``: its last fetch, whether that brought a page, and the page's logo if any."""
+    is_logo = F.col("score") > 0
+    merit = F.struct(
+        "fetch_id",
+        F.when(is_logo, F.col("score")).alias("score"),
+        (-F.col("ordinal")).alias("earliness"),
+        F.when(is_logo, F.col("image_url")).alias("logo_url"),
+        "has_page",
     )
+    best = _with_score(_parsed(pages)).groupBy("domain").agg(F.max(merit).alias("best"))
+    return best.select("domain", "best.fetch_id", "best.logo_url", "best.score", "best.has_page")
 
 
-def best_logos(pages: DataFrame, fetches: DataFrame | None = None) -> DataFrame:
-    """The best-scoring image of each site's last fetch; the earliest candidate wins a tie.
-
-    Only the pages named in ``fetches``, by default all :func:`latest_fetches`, are parsed.
-    """
-    wanted = (latest_fetches(pages) if fetches is None else fetches).select("fetch_id")
-    merit = F.struct("score", -F.col("ordinal"))
-    return (
-        score_logos(logo_candidates(pages.join(wanted, "fetch_id", "left_semi")))
-        .groupBy("domain", "fetch_id")
-        .agg(F.max_by("image_url", merit).alias("logo_url"), F.max("score").alias("score"))
-    )
+def best_logos(pages: DataFrame) -> DataFrame:
+    """The best-scoring image of each site's last fetch; the earliest candidate wins a tie."""
+    return _last_fetches(pages).dropna(subset="logo_url").drop("has_page")
 
 
 def verify_images(logos: DataFrame, responses: DataFrame) -> DataFrame:
@@ -171,9 +171,10 @@ def resolve_logos(mapping: DataFrame, pages: DataFrame, responses: DataFrame) ->
     """Give every row of the list a logo and a status. Successful rows pass through untouched."""
     pending = normalize_domains(mapping.where(~_is_successful())).drop("logo_url", "status")
     asked_for = pending.select(F.col("site").alias("domain"))
-    fetches = latest_fetches(pages).join(asked_for.distinct(), "domain", "left_semi")
-    verified = verify_images(best_logos(pages, fetches).select("domain", "logo_url"), responses)
-    sites = fetches.join(verified, "domain", "left").withColumnRenamed("domain", "site")
+    # Leaving out the other sites only saves parsing, which is not worth shuffling the pages for.
+    if is_small(asked_for):
+        pages = pages.join(F.broadcast(asked_for), "domain", "left_semi")
+    sites = verify_images(_last_fetches(pages), responses).withColumnRenamed("domain", "site")
     status = (
         F.when(F.isnull("site"), NO_DOMAIN)
         .when(~F.col("has_page").eqNullSafe(True), WEBSITE_ERROR)

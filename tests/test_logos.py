@@ -5,7 +5,7 @@ import time
 import pytest
 
 from navmill.errors import InputError
-from navmill.functions.markup import image_references
+from navmill.functions.markup import image_references, resolve_url
 from navmill.operators import logos
 from navmill.plans import logo_job
 from navmill.sources import logo_files
@@ -42,6 +42,9 @@ def test_references_come_by_kind_and_then_by_position():
         '<img src="http://[x/logo.png">',
         "<![broken section]>",
         "<![ ]>",
+        "<![endif>",
+        "<![CDATA[ never closed >",
+        "<![CDATA[ <img src=no><img src=no> ]]>",
         f"<p>&#{'9' * 5000};</p>",
         '<meta property="og:image"><meta property="og:image" content="no">',
     ],
@@ -60,6 +63,35 @@ def test_a_large_page_of_unclosed_markup_is_read_quickly(opening):
     assert time.process_time() - started < 30
 
 
+@pytest.mark.parametrize("opening", ["<![endif>", "<![CDATA[>", "<![if>"])
+def test_the_page_goes_on_after_many_unterminated_sections(opening):
+    started = time.process_time()
+    assert references(f"{opening * 100_000}<img src=logo.png>", url=None) == [("img", "logo.png")]
+    assert time.process_time() - started < 30
+
+
+@pytest.mark.parametrize(
+    ("reference", "expected"),
+    [
+        ("img//logo.png", "http://a/b/c/img//logo.png"),
+        ("//c.example/a/../logo.png", "http://c.example/logo.png"),
+        ("g:h", "g:h"),
+        ("./g/.", "http://a/b/c/g/"),
+        ("?y", "http://a/b/c/d;p?y"),
+        ("#s", "http://a/b/c/d;p?q#s"),
+        ("..", "http://a/b/"),
+        ("../../../g", "http://a/g"),
+        ("/./g", "http://a/g"),
+        ("g..", "http://a/b/c/g.."),
+        ("g;x=1/../y", "http://a/b/c/y"),
+        ("g?y/../x", "http://a/b/c/g?y/../x"),
+        (" a\n.png?", "http://a/b/c/a.png?"),
+    ],
+)
+def test_urls_resolve_as_the_standard_says(reference, expected):
+    assert resolve_url("http://a/b/c/d;p?q", reference) == expected
+
+
 def test_the_best_logo_of_each_page(spark):
     expected = {
         '<img src="/i/Brand-Logo.SVG">': ("https://a.example/i/Brand-Logo.SVG", 29),
