@@ -232,3 +232,32 @@ def test_planted_faults_are_flagged_but_crashes_and_payouts_are_not(spark):
         (11, b.day(80), "spike", False),
         (12, b.day(days - 1), "unconfirmed", False),
     ]
+
+
+def test_the_faulty_price_is_flagged_and_not_its_neighbour_in_kinds_of_any_size(spark):
+    rng = np.random.default_rng(14)
+    market = rng.normal(0, 0.01, 200)
+    market[100] = -0.35
+    navs = {code: 100 * np.cumprod(1 + market + rng.normal(0, 0.004, 200)) for code in range(10)}
+    navs[1][0] *= 3
+    navs[2][60:62] *= 0.5
+    navs[3][[20, 30]] = 0, -5
+    lone_cash_funds, unknown = (40, 150, 600, 601), 999
+    for days in (*lone_cash_funds, unknown):
+        navs[days] = 100 * np.cumprod(1 + rng.normal(2e-4, 2e-5, days))
+        navs[days][25] *= 1.03
+    master = b.master(
+        spark,
+        *(b.scheme(code) for code in range(10)),
+        *(b.scheme(code, category="Cash", category_sub=str(code)) for code in lone_cash_funds),
+    )
+    daily = b.daily(spark, {code: series.tolist() for code, series in navs.items()})
+    found = anomalies.nav_anomalies(daily, master)
+    assert b.tuples(found, "scheme_code", "nav_date", "anomaly_type") == [
+        (1, b.day(0), "spike"),
+        (2, b.day(60), "spike"),
+        (2, b.day(61), "spike"),
+        (3, b.day(20), "not_positive"),
+        (3, b.day(30), "not_positive"),
+        *((code, b.day(25), "spike") for code in (*lone_cash_funds, unknown)),
+    ]
