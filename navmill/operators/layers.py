@@ -4,16 +4,19 @@ One sweep from the best return to the worst finds the layers, but it is sequenti
 group can be too large for one task. A large group is therefore cut into a grid of tiles, by return
 (rows) and by volatility (columns). Of everything that can beat its funds, a tile needs only the
 edge of each layer, which the tiles above it and to its left hand on. The tiles of one diagonal run
-side by side, and a group that fits one tile is done in the first wave.
+side by side as one wave. Empty tiles and waves are skipped, and a group that fits one tile is done
+in the first.
 """
 
 import math
 import sys
 from bisect import bisect_right
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navmill.operators.joins import look_up
@@ -25,36 +28,49 @@ from navmill.runtime import materialize, new_work_folder
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _POINT = ("cagr_3y", "annualized_volatility")
-_TILE = ("peer_group", "side", "row", "column")
+_TILE = ("peer_group", "row", "column")
 _TILE_ROWS = (
-    "peer_group string, side bigint, row bigint, column bigint, "
-    "cagr_3y double, annualized_volatility double, layer bigint"
+    "peer_group string, row bigint, column bigint, "
+    "cagr_3y double, annualized_volatility double, layer bigint, wave int"
 )
+# In place of a wave: a settled point, and the deepest layer of a settled tile.
+_SETTLED, _DEPTH = -1, -2
 
 
-def _sweep(tile: tuple, points: pd.DataFrame) -> pd.DataFrame:
-    """Settle a tile's points (layer 0), and pass the layers' edges to the next two tiles.
+def _sweep(points: pa.Table) -> pa.Table:
+    """Settle a tile's points (layer 0), and pass the layers' edges to the next tiles with points.
 
-    An edge is a point of known layer with one infinite coordinate, so it beats exactly what its
+    An edge is a point of known layer with an infinite coordinate, so it beats exactly what its
     layer would beat in the receiving tile.
     """
-    group, side, row, column = tile
+    points = points.sort_by([("cagr_3y", "descending"), ("annualized_volatility", "ascending")])
     calmest: list[float] = []
-    best: list[float] = []
-    result = []
-    ordered = points.sort_values(list(_POINT), ascending=[False, True])
-    for gain, volatility, known in ordered[[*_POINT, "layer"]].itertuples(index=False):
+    layers = points["layer"].to_numpy().tolist()
+    for index, volatility in enumerate(points["annualized_volatility"].to_numpy().tolist()):
         beaten_by = bisect_right(calmest, volatility)
-        layer = max(known, beaten_by) if known else beaten_by + 1
+        layers[index] = layer = max(layers[index] or beaten_by + 1, beaten_by)
         calmest[beaten_by:layer] = [volatility] * (layer - beaten_by)
-        best += [gain] * (layer - len(best))
-        if not known:
-            result.append((row, column, gain, volatility, layer))
-    if row + 1 < side:
-        result += [(row + 1, column, math.inf, v, n) for v, n in _deepest_layers(calmest).items()]
-    if column + 1 < side:
-        result += [(row, column + 1, g, -math.inf, n) for g, n in _deepest_layers(best).items()]
-    return pd.DataFrame([(group, side, *entry) for entry in result], columns=points.columns)
+    first_reached = np.searchsorted(np.maximum.accumulate(layers), np.arange(len(calmest)) + 1)
+    best = points["cagr_3y"].to_numpy()[first_reached].tolist()
+
+    is_own = pc.equal(points["layer"], 0)
+    own = points.filter(is_own)
+    tile = own.slice(0, 1).to_pylist()[0]
+    row, column, below, right = (tile[name] for name in ("row", "column", "below", "right"))
+    edges = [(row, column, math.inf, -math.inf, len(calmest), _DEPTH)]
+    if below is not None:
+        downward = _deepest_layers(calmest).items()
+        edges += [(below, column, math.inf, edge, n, below + column) for edge, n in downward]
+    if right is not None:
+        rightward = _deepest_layers(best).items()
+        edges += [(row, right, edge, -math.inf, n, row + right) for edge, n in rightward]
+    settled = (
+        own.select([*_TILE, *_POINT])
+        .append_column("layer", pa.chunked_array([layers]).filter(is_own))
+        .append_column("wave", [np.full(len(own), _SETTLED, np.int32)])
+    )
+    columns = [[tile["peer_group"]] * len(edges), *zip(*edges)]
+    return pa.concat_tables([settled, pa.table(columns, settled.schema)])
 
 
 def _deepest_layers(edges: list[float]) -> dict[float, int]:
@@ -72,7 +88,7 @@ def _in_grids(points: DataFrame, grids: DataFrame, tile_size: int) -> DataFrame:
     while True:
         placed = look_up(ranked, grids, ["peer_group"]).withColumns(bands)
         loads = materialize(
-            placed.groupBy(*_TILE, "points")
+            placed.groupBy(*_TILE, "points", "side")
             .count()
             .groupBy(*grids.columns)
             .agg((F.max("count") > tile_size).alias("too_full"))
@@ -82,15 +98,36 @@ def _in_grids(points: DataFrame, grids: DataFrame, tile_size: int) -> DataFrame:
         grids = loads.withColumn("side", F.expr("if(too_full, 2 * side, side)")).drop("too_full")
 
 
-def _tiles(funds: DataFrame, tile_size: int) -> tuple[DataFrame, int]:
-    """The distinct points of each group in their tiles, and the side of the largest grid."""
+def tiled_points(funds: DataFrame, tile_size: int) -> DataFrame:
+    """The distinct points of each ``peer_group`` in their tiles, each tile with its ``wave``."""
     points = funds.groupBy("peer_group", *_POINT).agg(F.min("scheme_code").alias("point"))
     groups = points.groupBy("peer_group").agg(F.count("*").alias("points"))
     if groups.where(F.col("points") > tile_size).isEmpty():
-        return points.withColumns({"side": F.lit(1), "row": F.lit(0), "column": F.lit(0)}), 1
-    half_full = F.ceil(F.sqrt(2 * F.col("points") / tile_size))
-    placed = _in_grids(points, groups.withColumn("side", half_full), tile_size)
-    return placed, placed.agg(F.max("side")).first()[0]
+        placed = points.withColumns({"row": F.expr("0L"), "column": F.expr("0L")})
+    else:
+        half_full = F.ceil(F.sqrt(2 * F.col("points") / tile_size))
+        placed = _in_grids(points, groups.withColumn("side", half_full), tile_size)
+    return placed.selectExpr(*_TILE, *_POINT, "0L AS layer", "int(row + column) AS wave")
+
+
+def _filled_tiles(points: DataFrame) -> DataFrame:
+    """The tiles with points, with the row of the next one ``below`` and the column ``right``."""
+    tiles = points.select(*_TILE, "wave").distinct()
+    below = F.lead("row").over(Window.partitionBy("peer_group", "column").orderBy("row"))
+    right = F.lead("column").over(Window.partitionBy("peer_group", "row").orderBy("column"))
+    return tiles.withColumns({"below": below, "right": right})
+
+
+def _floors(tiles: DataFrame, depths: DataFrame) -> DataFrame:
+    """For each tile, one edge for the deepest layer of all the tiles that beat it outright."""
+    earlier = depths.select("peer_group", F.struct("row", "column", "layer").alias("earlier"))
+    return (
+        tiles.join(earlier, "peer_group")
+        .where("earlier.row < row AND earlier.column < column")
+        .groupBy(*_TILE)
+        .agg(F.max("earlier.layer").alias("layer"))
+        .withColumns(dict(zip(_POINT, map(F.lit, (math.inf, -math.inf)))))
+    )
 
 
 def risk_return_layers(analytics: DataFrame, tile_size: int = 500_000) -> DataFrame:
@@ -103,15 +140,18 @@ def risk_return_layers(analytics: DataFrame, tile_size: int = 500_000) -> DataFr
     columns = ["scheme_code", *PEER_KEYS, *_POINT]
     peer_group = F.to_json(group_key(PEER_KEYS)).alias("peer_group")
     funds = materialize(analytics.dropna(subset=list(_POINT)).select(*columns, peer_group))
-    placed, side = _tiles(funds, tile_size)
-    unsettled = placed.select(*_TILE, *_POINT, F.lit(0).alias("layer"))
-
     folder = new_work_folder(spark, "layers")
-    reader = spark.read.schema(_TILE_ROWS)
-    handed_on = unsettled.limit(0)
-    for wave in range(2 * side - 1):
-        due = unsettled.unionByName(handed_on).where(F.col("row") + F.col("column") == wave)
-        swept = due.groupBy(*_TILE).applyInPandas(_sweep, _TILE_ROWS)
-        swept.write.parquet(f"{folder}/wave={wave}")
-        handed_on = reader.parquet(f"{folder}/wave={wave}")
-    return funds.join(reader.parquet(folder), ["peer_group", *_POINT]).select(*columns, "layer")
+
+    def store(rows: DataFrame) -> DataFrame:
+        rows.write.mode("append").partitionBy("wave").parquet(folder)
+        return spark.read.schema(_TILE_ROWS).parquet(folder)
+
+    stored = store(tiled_points(funds, tile_size))
+    tiles = materialize(_filled_tiles(stored))
+    for wave in sorted(tiles.agg(F.collect_set("wave")).first()[0]):
+        due, rows = (table.where(F.col("wave") == wave).drop("wave") for table in (tiles, stored))
+        floors = _floors(due, stored.where(F.col("wave") == _DEPTH))
+        whole_tiles = rows.unionByName(floors).join(due, list(_TILE)).groupBy(*_TILE)
+        stored = store(whole_tiles.applyInArrow(_sweep, _TILE_ROWS))
+    settled = stored.where(F.col("wave") == _SETTLED)
+    return funds.join(settled, ["peer_group", *_POINT]).select(*columns, "layer")

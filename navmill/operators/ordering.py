@@ -1,8 +1,10 @@
 """Exact ranks, medians and top lists that never sort a large group in one task.
 
 A peer group can hold a third of all schemes, so ``rank()`` over it, or ``median`` of it, would be
-one task's work. Here equal values are counted first and the distinct values are cut into narrow
-bands. A value's position is then the size of the lower bands plus its position in its own band.
+one task's work. Here equal values are counted first, and the distinct values are cut into bands
+that hold about equally many however they crowd. A value's position is then the size of the lower
+bands plus its position in its own band.
+
 Only a table that is checked to be small takes Spark's built-in functions, which need fewer stages.
 """
 
@@ -11,12 +13,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from navmill.operators.joins import is_small
+from navmill.operators.joins import is_small, look_up
+from navmill.runtime import materialize
 
-# A band spans about 0.1% of its values, or 1e-9 near zero. The range of a double therefore bounds
-# the bands of a group at 1.5 million, and fund metrics fill a few thousand.
-_BANDS_PER_E_FOLD = 1024
-_LINEAR_BELOW = 1e-6
+# The rows that tie on one value, as all nulls of a group do, get their rank under this many keys.
+TIE_SALTS = 64
 
 
 def group_key(keys: Sequence[str]) -> Column:
@@ -24,14 +25,18 @@ def group_key(keys: Sequence[str]) -> Column:
     return F.struct(*(keys or [F.lit(0).alias("everything")])).alias("_group")
 
 
-def _positions(values: DataFrame) -> DataFrame:
+def in_bands(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``band``, which rises with ``order`` and has about one task's share of the rows.
+
+    The edges come from a sample, so the result is stored to keep them the same for all readers.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("band", F.spark_partition_id()))
+
+
+def _positions(values: DataFrame, *measures: Column) -> DataFrame:
     """Per ``_group`` and distinct ``_value``: the rows ``tied`` on it, ``below`` it and in all."""
-    magnitude = F.rint(F.log1p(F.abs("_value") / _LINEAR_BELOW) * _BANDS_PER_E_FOLD)
-    distinct = (
-        values.groupBy("_group", "_value")
-        .agg(F.count("*").alias("tied"))
-        .withColumn("band", F.signum("_value") * magnitude)
-    )
+    distinct = values.groupBy("_group", "_value").agg(F.count("*").alias("tied"), *measures)
+    distinct = in_bands(distinct, "_group", "_value")
     by_band = Window.partitionBy("_group").orderBy("band")
     all_bands = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bands = (
@@ -46,9 +51,7 @@ def _positions(values: DataFrame) -> DataFrame:
     )
     by_value = Window.partitionBy("_group", "band").orderBy("_value")
     below = F.col("in_lower_bands") + F.sum("tied").over(by_value) - F.col("tied")
-    return distinct.join(bands, ["_group", "band"]).select(
-        "_group", "_value", "tied", below.alias("below"), "total"
-    )
+    return distinct.join(bands, ["_group", "band"]).withColumn("below", below)
 
 
 def _window_rank(keys: Sequence[str], value: Column) -> Column:
@@ -67,10 +70,15 @@ def with_rank(
         size = {size_name: F.count("*").over(Window.partitionBy(*keys))} if size_name else {}
         return frame.withColumns({name: _window_rank(keys, value), **size})
     nulls_last = F.coalesce(value.cast("double"), F.lit(float("nan")))
-    keyed = frame.select("*", group_key(keys), nulls_last.alias("_value"))
+    salt = F.pmod(F.hash(*frame.columns), F.lit(TIE_SALTS))
+    keyed = frame.select("*", group_key(keys), nulls_last.alias("_value"), salt.alias("_salt"))
     added = {name: F.col("below") + 1} | ({size_name: F.col("total")} if size_name else {})
-    ranks = _positions(keyed).withColumns(added).select("_group", "_value", *added)
-    return keyed.join(ranks, ["_group", "_value"]).select(*frame.columns, *added)
+    ranks = (
+        _positions(keyed, F.sequence(F.min("_salt"), F.max("_salt")).alias("salts"))
+        .withColumns(added)
+        .select("_group", "_value", F.explode("salts").alias("_salt"), *added)
+    )
+    return keyed.join(ranks, ["_group", "_value", "_salt"]).select(*frame.columns, *added)
 
 
 def with_ranks(
@@ -113,6 +121,35 @@ def aggregate_with_median(
     return summary.join(medians, "_group", "left").drop("_group")
 
 
+def with_median_of_others(
+    rows: DataFrame, everyone: DataFrame, keys: Sequence[str], of: str
+) -> DataFrame:
+    """Add the number of ``others`` with the same ``keys``, and the exact ``median_of_others``.
+
+    Each of ``rows`` must be among ``everyone``, and no value may be null. Leaving one value out
+    moves the middle by at most one place, so the three middle values of a group serve all its rows.
+    """
+    positions = _positions(everyone.select(group_key(keys), F.col(of).alias("_value")))
+    first_middle = F.floor(F.col("total") / 2) - 1
+    reached = F.col("below") + F.col("tied")
+    middles = positions.groupBy("_group").agg(
+        (F.max("total") - 1).alias("others"),
+        F.array(
+            *(F.min(F.when(reached > first_middle + n, F.col("_value"))) for n in range(3))
+        ).alias("_middle"),
+    )
+
+    def of_others(n: int) -> Column:
+        middle = F.col("_middle")
+        return F.when(middle[n] < F.col(of), middle[n]).otherwise(middle[n + 1])
+
+    others = F.col("others")
+    low, high = of_others(0), of_others(1)
+    median = F.when(others % 2 == 1, low).when(others > 0, (low + high) / 2)
+    joined = look_up(rows.select("*", group_key(keys)), middles, ["_group"])
+    return joined.select(*rows.columns, "others", median.alias("median_of_others"))
+
+
 def top_rows(frame: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1 in a leading ``position`` column.
 

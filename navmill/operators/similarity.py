@@ -8,8 +8,9 @@ profile searches at its own level:
 2. The funds in that cell give a radius that is sure to contain its nearest ones.
 3. Look into the cells of that level which the radius touches.
 
-A cell is only searched from cells whose halves were too empty, so a fund is compared with a bounded
-number of others per level however crowded its surroundings are.
+A cell is only searched from cells whose halves were too empty, so a fund is looked at by a bounded
+number of others per level. A far outlier still has to look at a whole crowd. Cells are therefore
+split into parts, and each task passes on only the nearest funds of its own.
 """
 
 from collections.abc import Sequence
@@ -18,17 +19,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navmill.operators.joins import look_up
+from navmill.operators.ordering import in_bands
 from navmill.operators.z_scores import PROFILE_COLUMNS
 from navmill.runtime import materialize
 
 # Profiles are snapped to a lattice this many bits wide, about as fine as their rounding error.
 # Funds on the same lattice point, a site, count as equal and search only once.
 _LATTICE_BITS = 44
+_BITS_PER_KEY = 15
 _SITE = tuple(f"site_{name}" for name in PROFILE_COLUMNS)
 _CELL = tuple(f"cell_{name}" for name in PROFILE_COLUMNS)
 
 
-def _on_lattice(profiles: DataFrame) -> DataFrame:
+def on_lattice(profiles: DataFrame) -> DataFrame:
+    """Add each profile's site, its whole-number coordinates on the lattice."""
     low, high = profiles.agg(
         F.min(F.least(*PROFILE_COLUMNS)), F.max(F.greatest(*PROFILE_COLUMNS))
     ).first()
@@ -69,31 +73,60 @@ def _first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -
     return rows.withColumn("position", position).where(F.col("position") <= n)
 
 
+def _z_order() -> list[Column]:
+    """The site's coordinates with their bits interleaved, which sorts every cell's sites together.
+
+    Reading binary digits as octal ones spreads them three bits apart.
+    """
+
+    def spread(site: str, low: int) -> Column:
+        bits = F.shiftright(site, low).bitwiseAND((1 << _BITS_PER_KEY) - 1)
+        return F.conv(F.bin(bits), 8, 10).cast("bigint")
+
+    lows = reversed(range(0, _LATTICE_BITS, _BITS_PER_KEY))
+    return [sum(spread(site, low) * 2**axis for axis, site in enumerate(_SITE)) for low in lows]
+
+
 def _search_levels(funds: DataFrame, wanted: int) -> DataFrame:
-    """Per site, the lowest level at which its cell holds ``wanted`` funds, or else the top one.
+    """Per site, a low level at which its cell holds ``wanted`` funds, or else the top one.
 
-    Only the cells that are too empty matter, so a cell is never counted beyond ``wanted``.
+    A cell holds that many if it holds both ends of a run of that length in Z-order. Runs stop at
+    the edge of a band, where a site may thus search a larger cell than it has to.
     """
-    cell = ["level", *_CELL]
-    placed = _first(_at_levels(funds.select(*_SITE), range(_LATTICE_BITS)), cell, _SITE, wanted)
-    too_empty = F.count("*").over(Window.partitionBy(*cell)) < wanted
-    return (
-        placed.withColumn("needs", F.when(too_empty, F.col("level") + 1).otherwise(0))
-        .groupBy(*_SITE)
-        .agg(F.max("needs").alias("level"))
-    )
+    order = {f"z_order_{n}": key for n, key in enumerate(_z_order())}
+    in_order = Window.partitionBy("band").orderBy(*order)
+
+    def shared_level(back: int) -> Column:
+        first, last = (F.lag(F.struct(*_SITE), n).over(in_order) for n in (back, back - wanted + 1))
+        differing = F.greatest(*(first[site].bitwiseXOR(last[site]) for site in _SITE))
+        return F.length(F.bin(differing)) - (differing == 0).cast("int")
+
+    level = F.least(*map(shared_level, range(wanted)), F.lit(_LATTICE_BITS))
+    banded = in_bands(funds.select(*_SITE).withColumns(order), *order)
+    return banded.withColumn("level", level).groupBy(*_SITE).agg(F.min("level").alias("level"))
+
+
+def cell_index(funds: DataFrame, levels: Sequence[int]) -> DataFrame:
+    """Each fund as ``other`` under its cell at each level, and under one of the cell's ``part``s.
+
+    A cell has as many parts as a shuffle has tasks, so even one that holds all funds is no hot key.
+    """
+    parts = int(funds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.hash("scheme_code"), F.lit(parts)).alias("part")
+    other = F.struct(*funds.columns).alias("other")
+    return _at_levels(funds, levels).select("level", *_CELL, part, other)
 
 
 def _nearest_to_sites(funds: DataFrame, wanted: int) -> DataFrame:
     """Per site, the ``wanted`` nearest funds as ``other``, those on the site included."""
     sites = materialize(_search_levels(funds, wanted))
-    levels = sites.agg(F.collect_set("level")).first()[0] or [_LATTICE_BITS]
-    other = F.struct(*funds.columns).alias("other")
-    index = _at_levels(funds, levels).select("level", *_CELL, other)
+    index = cell_index(funds, sites.agg(F.collect_set("level")).first()[0] or [_LATTICE_BITS])
+    cell = ["level", *_CELL]
+    parts = materialize(index.select(*cell, "part").distinct())
 
     def look_into(cells: DataFrame) -> DataFrame:
         # Spark's size estimate ignores ``explode``, so it must not choose a broadcast here.
-        pairs = cells.join(index.hint("merge"), ["level", *_CELL])
+        pairs = cells.join(parts.hint("merge"), cell).join(index.hint("merge"), [*cell, "part"])
         return pairs.withColumn("apart", _distance_to_other(_SITE))
 
     radii = (
@@ -107,7 +140,7 @@ def _nearest_to_sites(funds: DataFrame, wanted: int) -> DataFrame:
 
 def similar_funds(profiles: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` other schemes nearest to each one; the lower scheme code wins a tie."""
-    funds = _on_lattice(profiles)
+    funds = on_lattice(profiles)
     # Of equal funds, only the lowest codes can be among anyone's nearest.
     eligible = materialize(_first(funds, _SITE, ["scheme_code"], k + 1).drop("position"))
     pairs = (

@@ -49,6 +49,27 @@ def test_medians_are_exact(spark, values):
         assert found[peer].median == (statistics.median(filled) if filled else None)
 
 
+def test_the_median_of_the_others_is_exact(spark, values):
+    finite = [row for row in values if row[2] is not None and abs(row[2]) < 10]
+    finite += [(2000 + n, "three", float(n)) for n in range(3)]
+    table = b.frame(spark, "id bigint, peer string, x double", finite)
+    found = b.by_key(ordering.with_median_of_others(table, table, ["peer"], "x"), "id")
+    for index, peer, _ in finite:
+        others = [x for other, group, x in finite if group == peer and other != index]
+        assert found[index].others == len(others)
+        assert found[index].median_of_others == (statistics.median(others) if others else None)
+
+
+def test_a_crowd_of_nearly_equal_values_is_spread_over_bands(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    number = F.col("id")
+    value = F.when(number % 3 == 0, 0.07 + number * 1e-16).otherwise(number / 9000)
+    bands = ordering.in_bands(spark.range(9000).select(value.alias("x")), "x")
+    sizes = [row["count"] for row in bands.groupBy("band").count().collect()]
+    assert sum(sizes) == 9000
+    assert max(sizes) < 9000 / 5
+
+
 def test_peer_ranks_and_the_composite_score(spark):
     metrics = [
         (1, 0.2, 0.15, 0.20, -0.30, 1.0),

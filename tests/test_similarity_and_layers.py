@@ -67,3 +67,22 @@ def test_layers_equal_peeling_off_the_unbeaten(spark, tile_size):
     analytics = b.frame(spark, PEERS, [*funds, (-1, None, None, None, 0.0)])
     found = layers.risk_return_layers(analytics, tile_size)
     assert b.tuples(found, "scheme_code", "layer") == sorted(layers_by_peeling(funds).items())
+
+
+def test_the_cell_that_an_outlier_searches_is_split_over_many_keys(spark):
+    crowd = np.random.default_rng(15).normal(size=(800, 3)).tolist()
+    rows = [(code, *point) for code, point in enumerate([*crowd, [1e6, 1e6, 1e6]])]
+    funds = similarity.on_lattice(z_scores.risk_profiles(b.frame(spark, b.PROFILE_METRICS, rows)))
+    keys = similarity.cell_index(funds, [44]).drop("other")
+    sizes = [row["count"] for row in keys.groupBy(*keys.columns).count().collect()]
+    assert sum(sizes) == len(rows)
+    assert max(sizes) < len(rows) / 5
+
+
+@pytest.mark.parametrize(("slope", "waves"), [(1, 1), (-1, 8)])
+def test_correlated_points_fill_bounded_tiles_and_need_no_empty_wave(spark, slope, waves):
+    schema = "scheme_code bigint, peer_group string, cagr_3y double, annualized_volatility double"
+    funds = b.frame(spark, schema, [(n, "peers", n, slope * n) for n in range(160)])
+    tiles = layers.tiled_points(funds, 20).groupBy("row", "column", "wave").count().collect()
+    assert [tile["count"] for tile in tiles] == [20] * 8
+    assert len({tile.wave for tile in tiles}) == waves
