@@ -1,25 +1,31 @@
-"""Following schemes through mergers and new codes by the security identifiers they share."""
+"""Following schemes through renames, mergers and new codes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navmill.operators.components import connected_components
 from navmill.operators.joins import look_up, with_group_size
+from navmill.operators.returns import calendar_month
 from navmill.runtime import materialize
 
 _ISIN = r"\A[A-Za-z0-9]{12}\z"
 
 
+def _valid_isin() -> Column:
+    """The identifier in upper case; null for a placeholder such as '-'."""
+    text = F.trim("isin")
+    return F.when(text.rlike(_ISIN), F.upper(text))
+
+
 def scheme_identifiers(navs: DataFrame, master: DataFrame) -> DataFrame:
     """Every scheme with each identifier it ever had; placeholders such as '-' become null."""
     in_master = master.select("scheme_code", F.explode(F.array("isin", "isin2")).alias("isin"))
-    text = F.trim("isin")
     return (
         navs.select("scheme_code", "isin")
         .unionByName(in_master)
         .where(F.col("scheme_code").isNotNull())
         .distinct()
-        .withColumn("isin", F.when(text.rlike(_ISIN), F.upper(text)))
+        .withColumn("isin", _valid_isin())
     )
 
 
@@ -35,3 +41,46 @@ def scheme_lineage(navs: DataFrame, master: DataFrame) -> DataFrame:
     schemes = identifiers.select("scheme_code").distinct()
     lineages = connected_components(schemes, links, "lineage_id")
     return with_group_size(lineages, "lineage_id", "lineage_size")
+
+
+def _identity_days(navs: DataFrame) -> DataFrame:
+    """Each scheme's greatest name and identifier of each day, partitioned by scheme.
+
+    Texts rarely change, so they cross the shuffles once per month, with a bit for each of its days.
+    """
+    in_month = Window.partitionBy("scheme_code", "attribute", "month").orderBy(F.desc("value"))
+    taken = F.bit_or("days").over(in_month.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        navs.where("scheme_code IS NOT NULL")
+        .groupBy("scheme_code", calendar_month(), "scheme_name", "isin")
+        .agg(F.expr("bit_or(shiftleft(1, day(nav_date) - 1)) AS days"))
+        .withColumns({"scheme_name": F.trim("scheme_name"), "isin": _valid_isin()})
+        .unpivot(["scheme_code", "month", "days"], ["scheme_name", "isin"], "attribute", "value")
+        .where("days IS NOT NULL AND value <> ''")
+        .withColumn("days", F.col("days").bitwiseAND(F.bitwise_not(F.zeroifnull(taken))))
+        .where("days <> 0")
+        .repartition("scheme_code")
+        .selectExpr("*", "explode(sequence(0, 30)) AS day")
+        .where("getbit(days, day) = 1")
+        .selectExpr("scheme_code", "attribute", "value", "month + day AS nav_date")
+    )
+
+
+def scheme_identity_history(navs: DataFrame) -> DataFrame:
+    """One row per run of days on which a scheme carried the same name, or the same identifier.
+
+    A day without a value ends no run. ``valid_to`` is the next run's first day, if there is one.
+    """
+    own = Window.partitionBy("scheme_code", "attribute")
+    by_day = own.orderBy("nav_date")
+    return (
+        _identity_days(navs)
+        .withColumn("changes", ~F.col("value").eqNullSafe(F.lag("value").over(by_day)))
+        .withColumn("valid_from", F.max(F.when(F.col("changes"), F.col("nav_date"))).over(by_day))
+        .groupBy("scheme_code", "attribute", "value", "valid_from")
+        .agg(F.max("nav_date").alias("last_seen"), F.count("*").alias("days_seen"))
+        .withColumn("valid_to", F.lead("valid_from").over(own.orderBy("valid_from")))
+        .select(
+            "scheme_code", "attribute", "value", "valid_from", "valid_to", "last_seen", "days_seen"
+        )
+    )

@@ -5,7 +5,7 @@ rounding, move alike every day. Neither sign is enough: a house may reuse a name
 of different names move alike. Schemes that are known to be of different houses are never linked.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navmill.functions.text import strip
@@ -29,6 +29,10 @@ DAILY_FEE_GAP = 1e-4
 MIN_AGREEING_DAYS = 5
 MIN_SHARE_OF_COMPARISONS = 0.6
 MIN_SHARE_OF_HISTORY = 0.1
+# With fewer returns, a scheme that matches no other is not thereby a fund of its own.
+MIN_RETURNS_TO_DIFFER = 20
+# Weeks are compared if all their returns round to the same multiples of this.
+SIGNATURE_STEP = 0.002
 
 
 def fund_name(scheme_name: str) -> Column:
@@ -56,56 +60,91 @@ def _rounding_error() -> Column:
     return F.when(coarse, 0.01).otherwise(0.0001) / F.col("nav").cast("double")
 
 
-def _neighbour_tallies(returns: DataFrame, named: DataFrame) -> DataFrame:
-    """How often two schemes of one name stand side by side in a day's returns, and agree.
-
-    Each return is compared only with the next lower one of that day, so the work stays linear
-    however many schemes share a name. The day's lowest is tallied with a null ``neighbour``.
-    """
-    same_day = Window.partitionBy("fund_name", "nav_date", "days").orderBy(
-        "daily_return", "scheme_code"
-    )
-    slack = F.col("rounding") + F.lag("rounding").over(same_day) + DAILY_FEE_GAP * F.col("days")
-    close = F.col("daily_return") - F.lag("daily_return").over(same_day) <= slack
-    same_house = F.col("house") == F.lag("house").over(same_day)
-    agrees = close & F.coalesce(same_house, F.lit(True))
+def _weeks(returns: DataFrame, named: DataFrame) -> DataFrame:
+    """Each scheme's ``steps`` by week, with a ``signature`` of its name and their rough sizes."""
+    step = F.struct("nav_date", "days", "daily_return", _rounding_error().alias("rounding"))
+    rough = F.xxhash64("nav_date", "days", F.floor(F.col("daily_return") / SIGNATURE_STEP + 0.5))
     return (
         with_attributes(spanned_returns(returns), named, "fund_name", "house")
         .where(F.isnotnull("fund_name"))
-        .withColumn("rounding", _rounding_error())
-        .withColumns({"neighbour": F.lag("scheme_code").over(same_day), "agrees": agrees})
-        .groupBy("scheme_code", "neighbour")
-        .agg(F.count("*").alias("compared"), F.count_if("agrees").alias("agreed"))
+        .groupBy("scheme_code", "fund_name", "house", F.trunc("nav_date", "week"))
+        .agg(F.bit_xor(rough).alias("rough"), F.sort_array(F.collect_list(step)).alias("steps"))
+        .withColumn("signature", F.xxhash64("fund_name", "rough"))
+        .select("scheme_code", "house", "signature", "steps")
     )
 
 
-def _links(tallies: DataFrame, histories: DataFrame) -> DataFrame:
-    pair = ("scheme_code", "neighbour")
+def _compared_with_lowest(weeks: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
+    """Compare each week with that of the lowest code in ``models`` with equal ``keys``.
+
+    One comparison per week keeps the work linear. It also puts all variants of a fund beside the
+    same scheme, so the evidence for each does not thin out as their number grows.
+    """
+    lowest = models.groupBy(*keys).agg(F.min(F.struct("scheme_code", "steps")).alias("model"))
+
+    def agrees(own: Column, other: Column) -> Column:
+        slack = own["rounding"] + other["rounding"] + DAILY_FEE_GAP * own["days"]
+        return F.abs(own["daily_return"] - other["daily_return"]) <= slack
+
+    agreed = F.size(F.array_remove(F.zip_with("steps", "model.steps", agrees), False))
+    return (
+        look_up(weeks, lowest, keys)
+        .where(F.col("scheme_code") != F.col("model.scheme_code"))
+        .groupBy("scheme_code", F.col("model.scheme_code").alias("partner"))
+        .agg(F.sum(F.size("steps")).alias("compared"), F.sum(agreed).alias("agreed"))
+    )
+
+
+def _links(weeks: DataFrame, histories: DataFrame) -> DataFrame:
+    """The schemes that move like a ``partner``: of their own house, or of any if they have none."""
+    housed = F.col("house") != ""
+    within = _compared_with_lowest(weeks, weeks, ["signature", "house"])
+    across = _compared_with_lowest(weeks.where(~housed), weeks.where(housed), ["signature"])
     needed = F.greatest(
         F.lit(MIN_AGREEING_DAYS),
         MIN_SHARE_OF_COMPARISONS * F.col("compared"),
-        MIN_SHARE_OF_HISTORY * F.least("high_returns", "low_returns"),
+        MIN_SHARE_OF_HISTORY * F.least("returns", "partner_returns"),
     )
     return (
-        tallies.dropna(subset="neighbour")
-        .groupBy(F.greatest(*pair).alias("high"), F.least(*pair).alias("low"))
-        .agg(F.sum("compared").alias("compared"), F.sum("agreed").alias("agreed"))
-        .join(histories.toDF("high", "high_returns"), "high")
-        .join(histories.toDF("low", "low_returns"), "low")
+        within.withColumn("same_house", F.lit(True))
+        .unionByName(across.withColumn("same_house", F.lit(False)))
+        .join(histories, "scheme_code")
+        .join(histories.toDF("partner", "partner_returns"), "partner")
         .where(F.col("agreed") >= needed)
     )
 
 
+def _join_by_prices(schemes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``moves_with``. A group without a house joins only the one fund that it matches best."""
+    pairs = links.where("same_house").select("scheme_code", "partner").toDF("high", "low")
+    grouped = materialize(connected_components(schemes, pairs, "group"))
+    groups = grouped.select("scheme_code", "group")
+    adopters = (
+        links.where("NOT same_house")
+        .join(groups, "scheme_code")
+        .join(groups.toDF("partner", "adopter"), "partner")
+        .groupBy("group")
+        .agg(F.min(F.struct(-F.col("agreed"), "adopter"))["adopter"].alias("adopter"))
+    )
+    joined = look_up(grouped, adopters, ["group"], "left")
+    return joined.withColumn("moves_with", F.coalesce("adopter", "group"))
+
+
 def _join_by_name(schemes: DataFrame) -> DataFrame:
-    """Add ``fund_id``. A scheme with too few returns joins its name's fund if there is just one."""
-    priced_fund = F.when(F.col("returns") >= MIN_AGREEING_DAYS, F.col("moves_with"))
-    one_fund, one_house = (F.min(x).eqNullSafe(F.max(x)) for x in (priced_fund, "house"))
-    names = schemes.groupBy("fund_name").agg(
-        F.when(one_fund & one_house, F.min("scheme_code")).alias("only_fund")
+    """Add ``fund``. A scheme with few returns joins the only fund of its name and house."""
+    house = F.nullif("house", F.lit(""))
+    houses = schemes.groupBy("fund_name").agg(
+        F.when(F.min(house) == F.max(house), F.min(house)).alias("only_house")
     )
-    return look_up(schemes, names, ["fund_name"], "left").withColumn(
-        "fund_id", F.coalesce("only_fund", "moves_with")
+    schemes = look_up(schemes, houses, ["fund_name"], "left")
+    schemes = schemes.withColumn("house", F.coalesce("only_house", "house"))
+    priced_fund = F.when(F.col("returns") >= MIN_RETURNS_TO_DIFFER, F.col("moves_with"))
+    one_fund = F.min(priced_fund).eqNullSafe(F.max(priced_fund))
+    funds = schemes.groupBy("fund_name", "house").agg(
+        F.when(one_fund, F.coalesce(F.min(priced_fund), F.min("group"))).alias("only_fund")
     )
+    fund = F.coalesce(F.when(F.col("house") == "", F.col("adopter")), "only_fund", "moves_with")
+    return look_up(schemes, funds, ["fund_name", "house"], "left").withColumn("fund", fund)
 
 
 def consolidate_fund_variants(schemes: DataFrame, returns: DataFrame) -> DataFrame:
@@ -116,19 +155,24 @@ def consolidate_fund_variants(schemes: DataFrame, returns: DataFrame) -> DataFra
     """
     labels = ["fund_name", "scheme_plan", "scheme_option"]
     names = {"fund_name": fund_name("scheme_name"), "house": F.lower(strip("amc"))}
-    named = materialize(schemes.withColumns(names).select("scheme_code", "house", *labels))
-    tallies = materialize(_neighbour_tallies(returns, named))
-    histories = tallies.groupBy("scheme_code").agg(F.sum("compared").alias("returns"))
-    by_prices = connected_components(
-        named.join(histories, "scheme_code", "left"), _links(tallies, histories), "moves_with"
+    named = schemes.withColumns(names).select("scheme_code", "house", *labels)
+    named = materialize(named.fillna("", "house"))
+    weeks = materialize(_weeks(returns, named))
+    length = F.sum(F.size("steps")).alias("returns")
+    histories = materialize(weeks.groupBy("scheme_code").agg(length))
+    by_prices = _join_by_prices(
+        named.join(histories, "scheme_code", "left"), materialize(_links(weeks, histories))
     )
     funds = _join_by_name(materialize(with_group_size(by_prices, "moves_with", "moving_alike")))
+    sizes = funds.groupBy("fund").agg(
+        F.min("scheme_code").alias("fund_id"), F.count("*").alias("variants")
+    )
     matched_by = (
         F.when(F.col("moving_alike") > 1, "name_and_prices")
         .when(F.col("variants") > 1, "name")
         .otherwise("none")
     )
-    return with_group_size(funds, "fund_id", "variants").select(
+    return look_up(funds, sizes, ["fund"]).select(
         "scheme_code", "fund_id", *labels, "variants", matched_by.alias("matched_by")
     )
 

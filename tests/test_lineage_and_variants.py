@@ -6,6 +6,7 @@ import numpy as np
 from pytest import approx
 
 from navmill.operators import lineage, variants
+from navmill.operators.prices import typed_navs
 from tests import builders as b
 
 
@@ -77,6 +78,43 @@ def test_variants_need_both_the_name_and_the_moves(spark):
     ]
 
 
+def funds_of(spark, houses):
+    """The fund of each of some schemes that have one name and, but for their fees, equal moves."""
+    moves = np.random.default_rng(12).normal(0, 0.01, 120)
+    fees = np.random.default_rng(13).uniform(0, 5e-5, len(houses))
+    histories = {code: (40 * np.cumprod(1 + moves - fee)).tolist() for code, fee in enumerate(fees)}
+    rows = [b.scheme(code, scheme_name="Oak Fund", amc=house) for code, house in enumerate(houses)]
+    steps = b.daily_returns(spark, histories)
+    found = variants.consolidate_fund_variants(b.master(spark, *rows), steps)
+    return [fund for _, fund in b.tuples(found, "scheme_code", "fund_id")]
+
+
+def test_forty_variants_are_one_fund(spark):
+    assert funds_of(spark, ["Alder"] * 40) == [0] * 40
+
+
+def test_interleaved_houses_stay_apart_and_no_scheme_without_a_house_bridges_them(spark):
+    assert funds_of(spark, ["Alder", "Birch", None, "Alder", "Birch", None]) == [0, 1, 0, 0, 1, 0]
+
+
+def test_names_and_identifiers_are_followed_through_time(spark):
+    first, second = isin(1), isin(2)
+    days = [
+        (0, "Oak", None), (1, " Oak ", first.lower()), (2, "", "-"), (40, "Oak", first),
+        (41, "Elm", first), (41, "Ash", second), (41, "Ash", second), (42, "Oak", None),
+    ]
+    rows = [(1, str(b.day(when)), None, name, code) for when, name, code in days]
+    rows += [(None, "2024-01-01", "1", "Yew", None), (1, "2024-02-30", "1", "Yew", None)]
+    found = lineage.scheme_identity_history(typed_navs(b.raw(spark, "nav_history", rows)))
+    assert b.tuples(found.drop("scheme_code")) == [
+        ("isin", first, b.day(1), b.day(41), b.day(40), 2),
+        ("isin", second, b.day(41), None, b.day(41), 1),
+        ("scheme_name", "Elm", b.day(41), b.day(42), b.day(41), 1),
+        ("scheme_name", "Oak", b.day(0), b.day(41), b.day(40), 3),
+        ("scheme_name", "Oak", b.day(42), None, b.day(42), 1),
+    ]
+
+
 def test_the_cost_gap_compares_growth_plans_that_end_on_the_same_day(spark):
     broken = 6
     rows = [
