@@ -4,7 +4,7 @@ One break ruins every return and risk figure of its scheme. Its cause cannot be
 prices alone, so the scheme is excluded and never rescaled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navmill.functions.finance import BREAK_BANDS, Bands, break_type, is_break, ratio
@@ -22,6 +22,11 @@ def nav_discontinuities(returns: DataFrame, bands: Bands = BREAK_BANDS) -> DataF
     )
 
 
+def breaks_and_first_rows(returns: DataFrame, bands: Bands = BREAK_BANDS) -> DataFrame:
+    """The few daily returns that tell both which schemes there are and which of them break."""
+    return returns.where(F.isnull("previous_nav") | is_break("nav", "previous_nav", bands))
+
+
 def with_break_type(breaks: DataFrame, bands: Bands = BREAK_BANDS) -> DataFrame:
     """Label each break with the band that its ratio lies in."""
     return breaks.withColumn("break_type", break_type(F.col("ratio"), bands))
@@ -51,15 +56,24 @@ def break_type_summary(breaks: DataFrame, bands: Bands = BREAK_BANDS) -> DataFra
     )
 
 
-def series_summary(returns: DataFrame, bands: Bands = BREAK_BANDS) -> DataFrame:
-    """The size of the returns table before (stage ``all``) and after (``clean``) exclusions."""
-    per_scheme = returns.groupBy("scheme_code").agg(
+def series_measures(bands: Bands = BREAK_BANDS) -> list[Column]:
+    """Per-scheme aggregates of daily returns: their number, their span and whether any breaks."""
+    return [
         F.count("*").alias("rows"),
         F.count("daily_return").alias("returns"),
         F.min("nav_date").alias("first"),
         F.max("nav_date").alias("last"),
         F.max(is_break("nav", "previous_nav", bands)).alias("broken"),
-    )
+    ]
+
+
+def series_summary(returns: DataFrame, bands: Bands = BREAK_BANDS) -> DataFrame:
+    """The size of the returns table before (stage ``all``) and after (``clean``) exclusions."""
+    return total_series(returns.groupBy("scheme_code").agg(*series_measures(bands)))
+
+
+def total_series(per_scheme: DataFrame) -> DataFrame:
+    """:func:`series_summary` from rows that already hold the :func:`series_measures`."""
     stages = (
         F.struct(
             F.lit(stage).alias("stage"),

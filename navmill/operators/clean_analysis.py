@@ -1,9 +1,11 @@
 """The clean analysis: performance and risk from the positive prices of unbroken schemes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navmill.functions.finance import trailing_return, trailing_return_name
+from navmill.functions.windows import by_date
+from navmill.operators.breaks import series_measures
 from navmill.operators.lookbacks import anchor, lookback_measures, lookback_navs, past_nav_name
 from navmill.operators.risk import drawdown, risk_measures, running_peak
 
@@ -33,8 +35,8 @@ def performance_summary(clean: DataFrame, universe: DataFrame) -> DataFrame:
     return _with_scheme(metrics, universe).select(*PERFORMANCE_COLUMNS)
 
 
-def clean_metrics(clean: DataFrame) -> DataFrame:
-    """Trailing returns, risk and maximum drawdown per scheme, from one pass over its returns."""
+def clean_metrics(clean: DataFrame, *more: Column) -> DataFrame:
+    """Trailing returns, risk, maximum drawdown and ``more`` aggregates per scheme, in one pass."""
     return _with_trailing_returns(
         clean.select("*", anchor(), running_peak())
         .groupBy("scheme_code")
@@ -42,12 +44,36 @@ def clean_metrics(clean: DataFrame) -> DataFrame:
             *lookback_measures(HORIZONS),
             *(value.alias(name) for name, value in risk_measures().items()),
             F.min(drawdown()).alias("maximum_drawdown"),
+            *more,
         )
     )
 
 
-def fund_analytics(clean: DataFrame, universe: DataFrame) -> DataFrame:
-    """The clean master table. A scheme with a single price has null risk and a drawdown of 0."""
-    return _with_scheme(clean_metrics(clean), universe).select(
+def master_table(metrics: DataFrame, universe: DataFrame) -> DataFrame:
+    """The :func:`clean_metrics` beside each scheme's attributes."""
+    return _with_scheme(metrics, universe).select(
         *PERFORMANCE_COLUMNS, *risk_measures(), "maximum_drawdown"
     )
+
+
+def fund_analytics(clean: DataFrame, universe: DataFrame) -> DataFrame:
+    """The clean master table. A scheme with a single price has null risk and a drawdown of 0."""
+    return master_table(clean_metrics(clean), universe)
+
+
+def scheme_digests(returns: DataFrame) -> DataFrame:
+    """One row per scheme with all that the exports and reports need, so that one pass serves them.
+
+    That is its :func:`clean_metrics`, the size of its series, and the prices that open or close a
+    month, which :func:`month_edges` unpacks.
+    """
+    month = F.trunc("nav_date", "month")
+    inside = (F.lag(month).over(by_date()) == month) & (F.lead(month).over(by_date()) == month)
+    edges = F.collect_list(F.when(~F.col("inside").eqNullSafe(True), F.struct("nav_date", "nav")))
+    marked = returns.withColumn("inside", inside)
+    return clean_metrics(marked, *series_measures(), edges.alias("month_edges"))
+
+
+def month_edges(digests: DataFrame) -> DataFrame:
+    """The first and last price of each scheme's months, which determine its period returns."""
+    return digests.select("scheme_code", F.inline("month_edges"))

@@ -101,16 +101,22 @@ def priced_date() -> Column:
     return F.when(F.col("nav").isNotNull(), F.col("nav_date"))
 
 
-def latest_navs(daily: DataFrame) -> DataFrame:
-    """Each scheme's first and last priced day, and its price on the last."""
+def latest_navs(navs: DataFrame) -> DataFrame:
+    """Each scheme's first and last priced day, and its highest price on the last.
+
+    Raw rows will do: each scan task reduces them to one row per scheme before the only shuffle.
+    """
+    latest = F.max(F.struct("nav_date", "nav"))
     return (
-        valid_navs(daily, positive=False)
+        navs.where("scheme_code IS NOT NULL")
+        .withColumn("nav_date", priced_date())
         .groupBy("scheme_code")
         .agg(
             F.min("nav_date").alias("first_nav_date"),
-            F.max("nav_date").alias("latest_nav_date"),
-            F.max_by("nav", "nav_date").alias("latest_nav"),
+            latest["nav_date"].alias("latest_nav_date"),
+            latest["nav"].alias("latest_nav"),
         )
+        .where("first_nav_date IS NOT NULL")
     )
 
 

@@ -4,13 +4,13 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navmill.functions.finance import simple_return
 from navmill.functions.windows import by_date
 from navmill.operators.investor_analysis import LOOKBACK_COLUMNS, RETURN_COLUMNS
-from navmill.operators.prices import only_schemes
+from navmill.operators.prices import only_schemes, reduce_for_schemes
 from navmill.operators.profiling import null_rates
 
 # What the master's flags mean: priced within this many days; at most this many prices.
@@ -34,20 +34,25 @@ def model_duplicate_keys(navs: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
-def model_summary(navs: DataFrame, master: DataFrame) -> DataFrame:
-    """One row: the size of both tables, repeated scheme codes, and prices without a scheme.
+def code_counts(navs: DataFrame, master: DataFrame) -> DataFrame:
+    """Per scheme code: master ``versions``, the ``active`` ones, ``prices`` and ``matched``.
 
-    Both tables are counted per code in one aggregate, so no price row is joined or shuffled.
+    Both tables are counted in one aggregate, so no price row is joined or shuffled.
     """
     rows = master.select("scheme_code", "is_active", F.lit(True).alias("in_master")).unionByName(
         navs.select("scheme_code", F.lit(False).alias("in_master")), allowMissingColumns=True
     )
-    per_code = rows.groupBy("scheme_code").agg(
+    return rows.groupBy("scheme_code").agg(
         F.count_if("in_master").alias("versions"),
         F.count_if("is_active").alias("active"),
         F.count_if(~F.col("in_master")).alias("prices"),
+        (F.col("scheme_code").isNotNull() & F.max("in_master")).alias("matched"),
     )
-    matched = F.col("scheme_code").isNotNull() & (F.col("versions") > 0)
+
+
+def model_summary(per_code: DataFrame) -> DataFrame:
+    """One row from :func:`code_counts`: table sizes, repeated codes and prices without a scheme."""
+    matched = F.col("matched")
     totals = {
         "schemes": F.col("versions"),
         "active_schemes": F.col("active"),
@@ -61,7 +66,8 @@ def model_summary(navs: DataFrame, master: DataFrame) -> DataFrame:
 
 def referential_integrity(navs: DataFrame, master: DataFrame) -> DataFrame:
     """One row: the price rows in all, and those with and without a scheme in the master."""
-    return model_summary(navs, master).select("total_nav_rows", "matched_rows", "unmatched_rows")
+    summary = model_summary(code_counts(navs, master))
+    return summary.select("total_nav_rows", "matched_rows", "unmatched_rows")
 
 
 def _history_spans(prices: DataFrame) -> DataFrame:
@@ -75,7 +81,7 @@ def _history_spans(prices: DataFrame) -> DataFrame:
 def nav_coverage(universe: DataFrame, navs: DataFrame) -> DataFrame:
     """The raw price history behind each category group. Schemes without prices still count."""
     return (
-        universe.join(_history_spans(navs), "scheme_code", "left")
+        universe.join(reduce_for_schemes(navs, universe, _history_spans), "scheme_code", "left")
         .groupBy("category_group_clean")
         .agg(
             F.count("*").alias("schemes"),
@@ -130,11 +136,15 @@ def nav_gaps(daily: DataFrame, longer_than_days: int = 14) -> DataFrame:
     ).where(F.col("gap_days") > longer_than_days)
 
 
-def nesting_violations(dataset: DataFrame) -> DataFrame:
-    """Schemes that have a long-horizon return but lack a shorter one."""
+def violates_nesting() -> Column:
+    """Whether a scheme has a long-horizon return but lacks a shorter one."""
     lacks_1y, lacks_3y, lacks_5y = map(F.isnull, RETURN_COLUMNS)
-    violation = (~lacks_5y & lacks_3y) | (~lacks_3y & lacks_1y)
-    return dataset.where(violation).select("scheme_code", "scheme_name", *RETURN_COLUMNS)
+    return (~lacks_5y & lacks_3y) | (~lacks_3y & lacks_1y)
+
+
+def nesting_violations(dataset: DataFrame) -> DataFrame:
+    """The schemes for which :func:`violates_nesting` holds, with their returns."""
+    return dataset.where(violates_nesting()).select("scheme_code", "scheme_name", *RETURN_COLUMNS)
 
 
 def metric_coverage(analytics: DataFrame) -> DataFrame:

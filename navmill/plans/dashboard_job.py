@@ -20,7 +20,7 @@ def publish_dashboard(
 
     The dashboard may be reading while this runs, so no table is overwritten in place.
     """
-    funds = warehouse.republish("dashboard_dataset", read_dataset(warehouse, blocklist))
+    funds = warehouse.write("dashboard_dataset", read_dataset(warehouse, blocklist))
     pages = {
         "dashboard_overview": dashboard.overview_kpis(funds),
         "dashboard_age_tiers": dashboard.age_tier_counts(funds),
@@ -31,5 +31,5 @@ def publish_dashboard(
     if resolved_logos is not None:
         pages["dashboard_houses"] = dashboard.amc_landscape(funds, resolved_logos)
     for name, page in pages.items():
-        warehouse.republish(name, page)
+        warehouse.write(name, page)
     report.show({"Overview": warehouse.read("dashboard_overview")})

@@ -1,15 +1,21 @@
 """The stored price table, and merging the feed into it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navmill.operators import feed
-from navmill.operators.prices import reduce_for_schemes
-from navmill.sources.warehouse import Warehouse, temporary_warehouse
+from navmill.operators.prices import only_schemes, reduce_for_schemes
+from navmill.operators.returns import calendar_year
+from navmill.plans.pinned_universe import pinned_universe
+from navmill.runtime import Scratch
+from navmill.sources.warehouse import Warehouse
 
 KEY = ["scheme_code", "nav_date"]
+COMPACT_EVERY = 32
 
-_HISTORY = "daily_navs"
+_HISTORY_SCHEMA = "scheme_code bigint, nav_date date, nav decimal(18,4), year bigint"
 _CHANGES_SCHEMA = f"{feed.MESSAGE_SCHEMA}, outcome string, merged_in bigint"
 
 
@@ -21,40 +27,48 @@ class PriceStore:
     next version number, which also records where every price came from. Version 0 is the history.
     To fold the changes in, start a new store from :meth:`prices`.
 
-    ``schemes`` limits the store to those schemes; messages for any others are ignored.
+    Every ``compact_every`` merges, the changes that still matter are written as one table, and the
+    versions up to there are no longer read.
+
+    ``schemes`` limits the store to those schemes for good; messages for any others are ignored.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schemes: DataFrame | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schemes: DataFrame | None = None,
+        compact_every: int = COMPACT_EVERY,
+    ) -> None:
         self.warehouse = Warehouse(spark, root)
         self.quarantine = self.warehouse.log("nav_quarantine", feed.VALIDATED_SCHEMA)
-        self._changes = self.warehouse.log("nav_changes", _CHANGES_SCHEMA)
-        self._schemes = schemes
-        self._scratch = temporary_warehouse(spark)
+        self._history = self.warehouse.versioned("daily_navs", _HISTORY_SCHEMA, partition="year")
+        self._log = self.warehouse.log("nav_changes", _CHANGES_SCHEMA)
+        self._compacted = self.warehouse.versioned("compacted_changes", _CHANGES_SCHEMA)
+        self._compact_every = compact_every
+        self.schemes = None if schemes is None else pinned_universe(self.warehouse, schemes)
+        self._scratch = Scratch(spark)
 
     def create_if_absent(self, daily: DataFrame) -> None:
-        """Store ``daily`` as the history, unless an earlier run has stored one.
-
-        Each file is in date order, so Parquet's statistics let a merge skip the older days.
-        """
-        if not self.warehouse.has(_HISTORY):
-            in_date_order = daily.select(*KEY, "nav").sortWithinPartitions("nav_date")
-            self.warehouse.write(_HISTORY, in_date_order)
+        """Store ``daily`` as the history, by year, unless an earlier run has stored one."""
+        self._history.commit(daily.select(*KEY, "nav", calendar_year()), version=0)
 
     def version(self) -> int:
         """The number of the last finished merge."""
-        return self._changes.last_version()
+        return self._log.last_version()
 
-    def history(self) -> DataFrame:
-        """The prices before any merge."""
-        return self.warehouse.read(_HISTORY)
+    def history(self, years: Sequence[int] | None = None) -> DataFrame:
+        """The prices before any merge. With ``years``, the files of all others are left unread."""
+        stored = self._history.read()
+        return (stored if years is None else stored.where(F.col("year").isin(years))).drop("year")
 
     def prices(self) -> DataFrame:
         """The current prices, with the ``outcome`` that the last merge had for each."""
         return self.overlay(self.history())
 
-    def overlay(self, history: DataFrame) -> DataFrame:
-        """All changes laid over some part of the :meth:`history`."""
-        changes = self._changes.read()
+    def overlay(self, history: DataFrame, schemes: DataFrame | None = None) -> DataFrame:
+        """The changes, of all or some ``schemes``, laid over some part of the :meth:`history`."""
+        changes = self._changes() if schemes is None else only_schemes(self._changes(), schemes)
         outcome = F.when(F.col("merged_in") == self.version(), F.col("outcome"))
         return (
             history.join(changes, KEY, "left_anti")
@@ -62,14 +76,20 @@ class PriceStore:
             .select(*KEY, "nav", outcome.otherwise("unchanged").alias("outcome"))
         )
 
-    def schemes_changed_after(self, version: int) -> DataFrame:
-        """The schemes whose prices changed in a later merge, each ``since`` its earliest change."""
-        return (
-            self._changes.read()
-            .where((F.col("merged_in") > version) & (F.col("outcome") != "unchanged"))
-            .groupBy("scheme_code")
-            .agg(F.min("nav_date").alias("since"))
-        )
+    def years_changed_after(self, version: int) -> DataFrame:
+        """Each ``scheme_code`` and ``year`` in which a later merge changed a price."""
+        changed = (F.col("merged_in") > version) & (F.col("outcome") != "unchanged")
+        return self._changes().where(changed).select("scheme_code", calendar_year()).distinct()
+
+    def _changes(self) -> DataFrame:
+        recent = self._log.read(since=self._compacted.last_version() + 1)
+        return self._compacted.read().unionByName(recent)
+
+    def _compact(self, version: int) -> None:
+        """Keep each day's last message, and the last one that changed its price."""
+        changes = self._changes()
+        effective = feed.winning_messages(changes.where(F.col("outcome") != "unchanged"))
+        self._compacted.commit(feed.winning_messages(changes).union(effective).distinct(), version)
 
     def merge(self, raw_messages: DataFrame, version: int | None = None) -> None:
         """Apply the usable messages and quarantine the others.
@@ -80,9 +100,11 @@ class PriceStore:
         version = version or self.version() + 1
         messages = feed.validate_messages(raw_messages)
         self._set_aside(feed.rejected(messages))
-        winners = reduce_for_schemes(feed.accepted(messages), self._schemes, feed.winning_messages)
-        effects = self._effects_of(self._scratch.write("winners", winners))
-        self._changes.append(effects.withColumn("merged_in", F.lit(version)), version)
+        winners = reduce_for_schemes(feed.accepted(messages), self.schemes, feed.winning_messages)
+        effects = self._effects_of(self._scratch.hold(winners))
+        self._log.append(effects.withColumn("merged_in", F.lit(version)), version)
+        if version >= self._compacted.last_version() + self._compact_every:
+            self._compact(version)
 
     def _set_aside(self, rejected: DataFrame) -> None:
         unseen = rejected.distinct().join(self.quarantine.read(), "feed_id", "left_anti")
@@ -90,14 +112,14 @@ class PriceStore:
 
     def _effects_of(self, winners: DataFrame) -> DataFrame:
         """The winners that no merged message outdates, with what they do to the stored price."""
-        earliest = winners.select(F.min("nav_date")).scalar()
+        years = winners.agg(F.collect_set(F.year("nav_date"))).first()[0]
 
         def touched(table: DataFrame) -> DataFrame:
             """A semi-join, unlike an outer one, can broadcast a small feed to the table's scan."""
-            return table.where(F.col("nav_date") >= earliest).join(winners, KEY, "left_semi")
+            return table.join(winners, KEY, "left_semi")
 
-        stored = touched(self.history())
-        merged = feed.winning_messages(touched(self._changes.read()))
+        stored = touched(self.history(years))
+        merged = feed.winning_messages(touched(self._changes()))
         is_later = F.expr("(received_at, feed_id) > (merged.received_at, merged.feed_id)")
         outcome = (
             F.when(F.isnull("stored") & F.isnull("merged"), "inserted")

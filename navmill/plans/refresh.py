@@ -7,6 +7,7 @@ from navmill.operators.breaks import clean_returns
 from navmill.operators.clean_analysis import clean_metrics
 from navmill.operators.prices import only_schemes
 from navmill.operators.returns import daily_returns
+from navmill.plans.pinned_universe import pinned_universe
 from navmill.plans.price_store import PriceStore
 
 _METRICS_SCHEMA = (
@@ -26,12 +27,14 @@ def refresh_fund_metrics(store: PriceStore, universe: DataFrame) -> DataFrame:
 
     Only schemes with a changed price are recomputed. One that has broken is deleted, and one whose
     breaks were corrected away comes back. The metrics carry the version of the prices they reflect,
-    so a refresh that was skipped or stopped is made up for by the next.
+    so a refresh that was skipped or stopped is made up for by the next. A changed ``universe`` is
+    refused.
     """
+    universe = pinned_universe(store.warehouse, universe)
     metrics = store.warehouse.versioned("fund_metrics", _METRICS_SCHEMA)
     if not metrics.versions():
         metrics.commit(_metrics_of(store.history(), universe, refreshed=False), version=0)
-    changed = only_schemes(store.schemes_changed_after(metrics.last_version()), universe)
+    changed = only_schemes(store.years_changed_after(metrics.last_version()), universe)
     metrics.upsert(
         _metrics_of(store.prices(), changed, refreshed=True),
         keys=["scheme_code"],

@@ -46,20 +46,15 @@ INVESTOR_TABLES = (
     "growth_idcw_comparison",
 )
 
-# How many of the first price rows are searched for known schemes to preview.
-_PREVIEW_SEARCH = 5000
 
-
-def _read_every_date(table: DataFrame) -> None:
-    dates = [name for name, data_type in table.dtypes if data_type == "date"]
-    table.select(*dates).write.format("noop").mode("append").save()
-
-
-def _labelled_preview(navs: DataFrame, master: DataFrame, rows: int = 10) -> DataFrame:
-    """A few price rows with their schemes' labels, without shuffling all prices for them."""
-    codes = {row.scheme_code for row in navs.select("scheme_code").take(_PREVIEW_SEARCH)}
-    first_schemes = schemes.scheme_dimension(master.where(F.col("scheme_code").isin(*codes)))
-    return prices.nav_with_scheme(navs, first_schemes.limit(len(codes))).limit(rows)
+def _labelled_preview(
+    navs: DataFrame, master: DataFrame, per_code: DataFrame, rows: int = 10
+) -> DataFrame:
+    """A few price rows with their schemes' labels. As many matched codes are sure to have them."""
+    codes = [row.scheme_code for row in per_code.where("matched AND prices > 0").take(rows)]
+    chosen = F.col("scheme_code").isin(codes)
+    labels = schemes.scheme_dimension(master.where(chosen)).limit(rows)
+    return prices.nav_with_scheme(navs.where(chosen), labels).limit(rows)
 
 
 def build_model(warehouse: Warehouse, nav_path: str, scheme_path: str) -> DataFrame:
@@ -68,15 +63,16 @@ def build_model(warehouse: Warehouse, nav_path: str, scheme_path: str) -> DataFr
     A malformed date stops the job before the earlier model is touched. Repeated scheme codes and
     prices without a scheme are only reported.
     """
-    navs = raw.load_nav_history(warehouse.spark, nav_path)
-    master = raw.load_scheme_master(warehouse.spark, scheme_path)
-    map_concurrently(warehouse.spark, _read_every_date, [navs, master])
-    navs, master = warehouse.write_all(nav_master=navs, scheme_master=master)
-
-    summary = materialize(quality.model_summary(navs, master))
-    sections = {"Model": summary, "Prices with their schemes": _labelled_preview(navs, master)}
+    navs, master = warehouse.write_all(
+        nav_master=raw.strict_navs(warehouse.spark, nav_path),
+        scheme_master=raw.strict_schemes(warehouse.spark, scheme_path),
+    )
+    per_code = materialize(quality.code_counts(navs, master))
+    summary = quality.model_summary(per_code)
+    preview = _labelled_preview(navs, master, per_code)
+    sections = {"Model": summary, "Prices with their schemes": preview}
     if repeated := summary.first()["duplicate_scheme_codes"]:
-        codes = quality.duplicate_keys(master, ["scheme_code"])
+        codes = per_code.where("versions > 1").select("scheme_code", "versions")
         sections[f"WARNING: {repeated} scheme codes are repeated"] = profiling.ordered_sample(
             codes, ["scheme_code"], 10
         )
@@ -111,12 +107,14 @@ def compute_daily_returns(warehouse: Warehouse) -> DataFrame:
 
 def flag_discontinuities(warehouse: Warehouse) -> DataFrame:
     """Store ``nav_discontinuities``, which is returned, and ``excluded_schemes``."""
-    daily_returns = warehouse.read("fund_daily_returns")
-    found = warehouse.write("nav_discontinuities", breaks.nav_discontinuities(daily_returns))
-    warehouse.write("excluded_schemes", breaks.excluded_schemes(found))
+    telling = materialize(breaks.breaks_and_first_rows(warehouse.read("fund_daily_returns")))
+    jumps = breaks.nav_discontinuities(telling)
+    found, _ = warehouse.write_all(
+        nav_discontinuities=jumps, excluded_schemes=breaks.excluded_schemes(jumps)
+    )
     report.show(
         {
-            "Schemes with price breaks": breaks.exclusion_share(daily_returns),
+            "Schemes with price breaks": breaks.exclusion_share(telling),
             "Breaks by type": breaks.break_type_summary(found),
         }
     )
@@ -133,10 +131,23 @@ def run_clean_analysis(warehouse: Warehouse) -> DataFrame:
     universe, daily_returns, excluded = warehouse.require(
         "fund_universe", "fund_daily_returns", "excluded_schemes"
     )
-    clean = prices.without_schemes(daily_returns, excluded)
+    return export_clean_analysis(warehouse, universe, daily_returns, excluded)
+
+
+def export_clean_analysis(
+    warehouse: Warehouse,
+    universe: DataFrame,
+    daily_returns: DataFrame,
+    excluded: DataFrame | None = None,
+) -> DataFrame:
+    """Export the tables from one pass over the returns, which can also find the ``excluded``."""
+    digests = materialize(clean_analysis.scheme_digests(daily_returns))
+    excluded = digests.where("broken") if excluded is None else excluded
+    clean = prices.without_schemes(digests, excluded)
+    months = returns.monthly_returns(clean_analysis.month_edges(clean))
     analytics, monthly = warehouse.write_all(
-        fund_analytics=clean_analysis.fund_analytics(clean, universe),
-        fund_monthly_returns=_by_scheme(returns.monthly_returns(clean), "month"),
+        fund_analytics=clean_analysis.master_table(clean, universe),
+        fund_monthly_returns=_by_scheme(months, "month"),
     )
     largest_first = F.desc("total_aum_cr")
     warehouse.write_all(
@@ -147,7 +158,7 @@ def run_clean_analysis(warehouse: Warehouse) -> DataFrame:
     report.show(
         {
             "Exclusions": excluded.agg(F.count("*").alias("excluded_schemes")),
-            "Clean returns": returns.series_size(clean),
+            "Returns before and after exclusions": breaks.total_series(digests),
             "Exported tables": warehouse.row_counts(CLEAN_TABLES),
             "Leak check (must be 0)": quality.exclusion_leaks(analytics, excluded),
             "Top funds by three-year CAGR": leaderboards.top_funds_3y(analytics),
@@ -156,9 +167,9 @@ def run_clean_analysis(warehouse: Warehouse) -> DataFrame:
     return analytics
 
 
-def _measure(covered: DataFrame, navs: DataFrame, daily_returns: DataFrame) -> DataFrame:
+def investor_measures(covered: DataFrame, navs: DataFrame) -> DataFrame:
+    """The investor table of the ``covered`` schemes, from one scan of the typed prices."""
     facts = investor_analysis.price_facts(prices.daily_navs(navs, covered))
-    facts = investor_analysis.with_volatility_of(facts, daily_returns)
     return investor_analysis.investor_analytics(investor_analysis.scheme_metrics(covered, facts))
 
 
@@ -168,12 +179,12 @@ def run_investor_analysis(warehouse: Warehouse) -> DataFrame:
     The two comparisons cover active schemes of every plan and option; the rest, the universe. One
     pass over the prices serves both.
     """
-    universe, navs, daily_returns, master = warehouse.require(
+    universe, navs, _, master = warehouse.require(
         "fund_universe", "nav_master", "fund_daily_returns", "scheme_master"
     )
     active = schemes.fund_universe(schemes.scheme_dimension(master), plan=None, option=None)
     covered = materialize(universe.unionByName(prices.without_schemes(active, universe)))
-    measured = materialize(_measure(covered, navs, daily_returns))
+    measured = materialize(investor_measures(covered, navs))
     all_plans = measured.where("is_active")
 
     analytics = warehouse.write("investor_analytics", prices.only_schemes(measured, universe))
@@ -202,7 +213,7 @@ def add_fund_age_tier(warehouse: Warehouse, as_of: dt.date | None = None) -> Dat
     """Publish ``investor_fund_dataset`` again with each scheme's age tier on ``as_of`` or today."""
     tiered = dashboard.with_age_tier(warehouse.read("investor_fund_dataset"), as_of)
     report.show({"Schemes per age tier": dashboard.age_tier_coverage(tiered)})
-    return warehouse.republish("investor_fund_dataset", tiered)
+    return warehouse.write("investor_fund_dataset", tiered)
 
 
 def check_nesting(warehouse: Warehouse) -> DataFrame:

@@ -17,7 +17,7 @@ from navmill.operators import (
 )
 from navmill.runtime import materialize
 from navmill.sources import schemas
-from navmill.sources.raw import read_table
+from navmill.sources.raw import read_checked_table
 
 
 class FundTables:
@@ -36,8 +36,8 @@ class FundTables:
         return f"{self._folder}/{table}.parquet"
 
     def raw(self, table: str) -> DataFrame:
-        """A delivered table as it is."""
-        return read_table(self.spark, self.path(table), schemas.TABLES[table])
+        """A delivered table as it is. One that lacks a column is refused."""
+        return read_checked_table(self.spark, self.path(table), schemas.TABLES[table])
 
     @cached_property
     def navs(self) -> DataFrame:

@@ -6,7 +6,7 @@ from navmill.operators import prices
 from navmill.plans import refresh
 from navmill.plans.price_store import PriceStore
 from navmill.plans.tables import FundTables
-from navmill.runtime import materialize, new_work_folder
+from navmill.runtime import new_work_folder
 from navmill.streaming.break_alerts import BreakAlerts
 from navmill.streaming.feed_jobs import FeedHealth, FeedIngest, LatestNavs
 from navmill.streaming.price_jobs import MonthlyReturns, RiskMonitor
@@ -24,11 +24,10 @@ def upsert_nav_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_fund_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean metrics of the history, then refresh those that the feed changes."""
     tables = FundTables(spark, data_dir)
-    universe = materialize(tables.universe.select("scheme_code"))
-    store = PriceStore(spark, new_work_folder(spark, "metrics"), universe)
-    store.create_if_absent(prices.daily_navs(tables.navs, universe))
+    store = PriceStore(spark, new_work_folder(spark, "metrics"), tables.universe)
+    store.create_if_absent(prices.daily_navs(tables.navs, store.schemes))
     store.merge(tables.raw("nav_feed"))
-    return refresh.refresh_fund_metrics(store, universe)
+    return refresh.refresh_fund_metrics(store, store.schemes)
 
 
 def stream_ingest_nav_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +53,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_break_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price breaks that stand once the feed has been applied to the history."""
     tables = FundTables(spark, data_dir)
-    universe = materialize(tables.universe.select("scheme_code"))
-    job = BreakAlerts(spark, new_work_folder(spark, "break-alerts"), universe)
+    job = BreakAlerts(spark, new_work_folder(spark, "break-alerts"), tables.universe)
     job.load_history(tables.navs)
     return job.catch_up(tables.path("nav_feed"))
 

@@ -112,6 +112,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+class Scratch:
+    """Like :func:`materialize` for a step that runs again and again: each result ousts the last."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._path = f"{new_work_folder(spark, 'scratch')}/rows"
+
+    def hold(self, frame: DataFrame) -> DataFrame:
+        """Compute ``frame`` and return it as stored."""
+        frame.write.mode("overwrite").parquet(self._path)
+        return self._spark.read.schema(frame.schema).parquet(self._path)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

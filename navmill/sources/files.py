@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+EDITIONS = "_editions"
 
 
 class Files:
@@ -52,7 +53,20 @@ class Files:
 
 def _editions_folder(path: str) -> str:
     parent, name = posixpath.split(path.rstrip("/"))
-    return posixpath.join(parent, "_editions", name)
+    return posixpath.join(parent, EDITIONS, name)
+
+
+def new_draft(path: str) -> str:
+    """Where to write the next edition of ``path``."""
+    return f"{_editions_folder(path)}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}/draft"
+
+
+def swap_in(spark: SparkSession, draft: str, path: str) -> None:
+    """Rename a finished draft into place. The earlier edition is kept where the draft was."""
+    files = Files(spark, path)
+    if files.exists(path):
+        files.move(path, f"{posixpath.dirname(draft)}/replaced")
+    files.move(draft, path)
 
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
@@ -61,12 +75,9 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     The new edition is written in full elsewhere and then renamed into place, so ``write`` may read
     ``path`` and a stopped run leaves it readable. The earlier edition is kept under ``_editions``.
     """
-    files = Files(spark, path)
-    edition = f"{_editions_folder(path)}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
-    write(f"{edition}/draft")
-    if files.exists(path):
-        files.move(path, f"{edition}/replaced")
-    files.move(f"{edition}/draft", path)
+    draft = new_draft(path)
+    write(draft)
+    swap_in(spark, draft, path)
 
 
 def published_location(spark: SparkSession, path: str) -> str:

@@ -11,11 +11,6 @@ from navmill.sources import schemas
 from navmill.sources.csv_files import read_csv, require_columns
 
 
-def read_table(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
-    """Read Parquet by column name with a declared schema."""
-    return spark.read.schema(schemas.ddl(columns)).parquet(path)
-
-
 def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet with whatever columns it holds."""
     try:
@@ -25,9 +20,9 @@ def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_checked_table(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
-    """Like :func:`read_table`, but refuse an absent column and do not read it as null."""
+    """Read Parquet by column name with a declared schema. An absent column is refused."""
     require_columns(read_as_stored(spark, path), columns, path)
-    return read_table(spark, path, columns)
+    return spark.read.schema(schemas.ddl(columns)).parquet(path)
 
 
 def read_scheme_file(spark: SparkSession, path: str) -> DataFrame:
@@ -44,11 +39,28 @@ def read_scheme_cells(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def load_nav_history(spark: SparkSession, path: str) -> DataFrame:
-    """The typed price table. A malformed date fails the job; an unreadable price is null."""
+def strict_navs(spark: SparkSession, path: str) -> DataFrame:
+    """The typed price table, in which a malformed date fails whichever job comes to read it."""
     return typed_navs(read_checked_table(spark, path, schemas.NAV_HISTORY), strict=True)
 
 
-def load_scheme_master(spark: SparkSession, path: str) -> DataFrame:
-    """The typed scheme table. A malformed date fails the job; an unreadable amount is null."""
+def strict_schemes(spark: SparkSession, path: str) -> DataFrame:
+    """The typed scheme table, in which a malformed date fails whichever job comes to read it."""
     return typed_schemes(read_scheme_cells(spark, path), strict=True)
+
+
+def _with_every_date_read(table: DataFrame) -> DataFrame:
+    """Read the dates now. Left to a later plan, its filters would decide which are ever seen."""
+    dates = [name for name, data_type in table.dtypes if data_type == "date"]
+    table.select(*dates).write.format("noop").mode("append").save()
+    return table
+
+
+def load_nav_history(spark: SparkSession, path: str) -> DataFrame:
+    """The typed price table. Any malformed date fails the call; an unreadable price is null."""
+    return _with_every_date_read(strict_navs(spark, path))
+
+
+def load_scheme_master(spark: SparkSession, path: str) -> DataFrame:
+    """The typed scheme table. Any malformed date fails the call; an unreadable amount is null."""
+    return _with_every_date_read(strict_schemes(spark, path))

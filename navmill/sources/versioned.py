@@ -59,9 +59,9 @@ class AppendOnlyTable(_Versions):
             self._write(rows, version)
         return self._scan([self._folder(version)])
 
-    def read(self) -> DataFrame:
-        """All rows appended so far."""
-        return self._scan(map(self._folder, self.versions()))
+    def read(self, since: int = 0) -> DataFrame:
+        """All rows appended so far, from version ``since`` on."""
+        return self._scan(self._folder(version) for version in self.versions() if version >= since)
 
 
 class VersionedTable(_Versions):
@@ -113,8 +113,9 @@ class VersionedTable(_Versions):
         """
         if self.versions():
             key = F.struct(*keys)
-            outdated = (rows if replacing is None else replacing).select(key.alias("outdated"))
-            stored = self.read_partitions_of(rows)
+            replacing = rows if replacing is None else replacing
+            outdated = replacing.select(key.alias("outdated"))
+            stored = self.read_partitions_of(replacing)
             kept = stored.join(outdated, key == F.col("outdated"), "left_anti")
             rows = kept.unionByName(rows.select(*kept.columns))
         self.commit(rows, version)

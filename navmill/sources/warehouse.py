@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from navmill.errors import InputError
 from navmill.runtime import map_concurrently, new_work_folder
-from navmill.sources.files import SUCCESS_MARKER, Files, publish, published_location
+from navmill.sources.files import EDITIONS, Files, new_draft, published_location, swap_in
 from navmill.sources.versioned import AppendOnlyTable, VersionedTable
 
 
@@ -49,18 +49,19 @@ class Warehouse:
         return self.require(name)[0]
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
-        """Store a table in place of the earlier one, and return it as stored."""
-        frame.write.mode("overwrite").parquet(self.path(name))
-        return self._written(name, frame.schema)
+        """Store a table in place of the earlier one, which it may derive from, and return it."""
+        return self.write_all(**{name: frame})[0]
 
     def write_all(self, **tables: DataFrame) -> list[DataFrame]:
-        """Store independent tables side by side, and return them as stored."""
-        return map_concurrently(self.spark, lambda table: self.write(*table), tables.items())
+        """Store independent tables side by side, and return them as stored.
 
-    def republish(self, name: str, frame: DataFrame) -> DataFrame:
-        """Replace a table by one derived from it. A stopped run leaves the earlier one readable."""
-        publish(self.spark, self.path(name), frame.write.parquet)
-        return self._written(name, frame.schema)
+        No earlier table is touched until all new ones are written, so a failure leaves them all.
+        """
+        drafts = {name: new_draft(self.path(name)) for name in tables}
+        map_concurrently(self.spark, lambda name: tables[name].write.parquet(drafts[name]), tables)
+        for name, draft in drafts.items():
+            swap_in(self.spark, draft, self.path(name))
+        return [self._written(name, frame.schema) for name, frame in tables.items()]
 
     def versioned(self, name: str, schema: str, partition: str | None = None) -> VersionedTable:
         """A table that is updated again and again."""
@@ -81,8 +82,8 @@ class Warehouse:
 
     def create_views(self) -> None:
         """Make every stored table available to ``spark.sql`` under its name."""
-        for marker in self._files.glob(f"{self.root}/*/{SUCCESS_MARKER}"):
-            name = marker.split("/")[-2]
+        folders = self._files.glob(f"{self.root}/*") + self._files.glob(f"{self.root}/{EDITIONS}/*")
+        for name in filter(self.has, {folder.rpartition("/")[2] for folder in folders}):
             self._scan(name).createOrReplaceTempView(f"`{name}`")
 
     def _location(self, name: str) -> str:

@@ -10,8 +10,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from navmill.runtime import Scratch
 from navmill.sources import schemas
-from navmill.sources.warehouse import Warehouse, temporary_warehouse
+from navmill.sources.warehouse import Warehouse
 
 
 class StreamJob(ABC):
@@ -26,7 +27,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.warehouse = Warehouse(spark, root)
-        self._scratch = temporary_warehouse(spark)
+        self._scratch = Scratch(spark)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, with whatever state Spark keeps for it."""
@@ -64,7 +65,7 @@ class StreamJob(ABC):
 
     def _land(self, batch: DataFrame) -> DataFrame:
         """Compute a batch once, into a table of known size that ordinary batch queries can use."""
-        return self._scratch.write("batch", batch)
+        return self._scratch.hold(batch)
 
 
 def _as_pattern(source: str) -> str:

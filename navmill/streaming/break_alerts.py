@@ -1,35 +1,32 @@
 """Alerts for changes of unit, raised as the feed arrives and withdrawn when it is corrected."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from navmill.functions.windows import by_date
 from navmill.operators import breaks
-from navmill.operators.prices import daily_navs, valid_navs
-from navmill.operators.returns import daily_returns
+from navmill.operators.prices import daily_navs, only_schemes, valid_navs
+from navmill.operators.returns import calendar_year, daily_returns
 from navmill.plans.price_store import KEY, PriceStore
+from navmill.runtime import Scratch
 from navmill.sources import schemas
 from navmill.streaming.base import StreamJob
 
+_YEAR = ["scheme_code", "year"]
 
-def _breaks_in(prices: DataFrame) -> DataFrame:
-    return breaks.with_break_type(breaks.nav_discontinuities(daily_returns(prices)))
 
-
-def _last_price_per(prices: DataFrame, period: Column) -> DataFrame:
-    return (
-        prices.groupBy("scheme_code", period)
-        .agg(F.max("nav_date").alias("nav_date"), F.max_by("nav", "nav_date").alias("nav"))
-        .select(*KEY, "nav")
-    )
+def _breaks_in(returns: DataFrame) -> DataFrame:
+    return breaks.with_break_type(breaks.nav_discontinuities(returns))
 
 
-def _prices_since(prices: DataFrame, changed: DataFrame) -> DataFrame:
-    """Each changed scheme's prices from its earliest change on, and the one price before it.
-
-    The older days collapse into that one row inside the scan tasks, so they are never sorted.
-    """
-    recent_day = F.when(F.col("nav_date") >= F.col("since"), F.col("nav_date"))
-    return _last_price_per(valid_navs(prices).join(changed, "scheme_code"), recent_day)
+def _year_edges(prices: DataFrame) -> DataFrame:
+    """The first and the last positive price of each scheme's years."""
+    edges = F.array(
+        F.struct(F.min("nav_date").alias("nav_date"), F.min_by("nav", "nav_date").alias("nav")),
+        F.struct(F.max("nav_date").alias("nav_date"), F.max_by("nav", "nav_date").alias("nav")),
+    )
+    years = valid_navs(prices).groupBy("scheme_code", calendar_year()).agg(edges.alias("edges"))
+    return years.select(*_YEAR, F.inline(F.array_distinct("edges")))
 
 
 class BreakAlerts(StreamJob):
@@ -42,7 +39,7 @@ class BreakAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, universe: DataFrame) -> None:
         super().__init__(spark, root)
-        self._universe = universe
+        self._steps = Scratch(spark)
         self._store = PriceStore(spark, root, universe)
         self._alerts = self.warehouse.versioned(
             "break_alerts",
@@ -55,42 +52,44 @@ class BreakAlerts(StreamJob):
         """Store the typed prices that the feed continues, and their breaks. Does so only once."""
         if self.excluded.versions():
             return
-        self._store.create_if_absent(daily_navs(navs, self._universe))
+        self._store.create_if_absent(daily_navs(navs, self._store.schemes))
         history = self._store.history()
         known, _ = self.warehouse.write_all(
-            history_breaks=_breaks_in(history),
-            year_end_navs=_last_price_per(valid_navs(history), F.year("nav_date")),
+            history_breaks=_breaks_in(daily_returns(history)), year_edges=_year_edges(history)
         )
         self._publish(known.withColumn("is_new", F.lit(False)), version=0)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         self._store.merge(self._land(batch), version)
-        changed = self._store.schemes_changed_after(batch_id)
+        steps = self._steps.hold(self._steps_touching(self._store.years_changed_after(batch_id)))
         known = self.warehouse.read("history_breaks").select(*KEY, F.lit(False).alias("is_new"))
-        rechecked = (
-            _breaks_in(_prices_since(self._prices_around(changed), changed))
-            .join(known, KEY, "left")
-            .fillna({"is_new": True})
-        )
-        untouched = (
-            self._alerts.read()
-            .join(changed, "scheme_code", "left")
-            .where(F.isnull("since") | (F.col("nav_date") < F.col("since")))
-            .drop("since")
-        )
+        rechecked = _breaks_in(steps).join(known, KEY, "left").fillna({"is_new": True})
+        untouched = self._alerts.read().join(steps, KEY, "left_anti")
         self._publish(untouched.unionByName(rechecked), version)
 
     def result(self) -> DataFrame:
         """Every standing alert; ``is_new`` unless the history had a break on that day."""
         return self._alerts.read()
 
-    def _prices_around(self, changed: DataFrame) -> DataFrame:
-        """The prices from the year of the earliest change on, and the close of each older year."""
-        new_year = changed.agg(F.trunc(F.min("since"), "year")).first()[0]
-        is_recent = F.col("nav_date") >= F.lit(new_year)
-        closes = self.warehouse.read("year_end_navs").where(~is_recent)
-        return self._store.overlay(self._store.history().where(is_recent).unionByName(closes))
+    def _steps_touching(self, changed: DataFrame) -> DataFrame:
+        """The returns within each ``changed`` scheme and year, and from one year to the next.
+
+        Of the scheme's other years only the first and last price is read, from ``year_edges``.
+        """
+        years = changed.agg(F.collect_set("year")).first()[0]
+        days = self._store.history(years).select("*", calendar_year())
+        edges = only_schemes(self.warehouse.read("year_edges"), changed)
+        stored = days.join(changed, _YEAR, "semi").unionByName(edges.join(changed, _YEAR, "anti"))
+        prices = self._store.overlay(stored.drop("year"), changed)
+        opens_year = ~F.col("year").eqNullSafe(F.lag("year").over(by_date()))
+        return (
+            daily_returns(prices)
+            .select("*", calendar_year())
+            .withColumn("opens_year", opens_year)
+            .join(changed.withColumn("changed", F.lit(True)), _YEAR, "left")
+            .where("changed OR opens_year")
+        )
 
     def _publish(self, alerts: DataFrame, version: int) -> None:
         self._alerts.commit(alerts, version)

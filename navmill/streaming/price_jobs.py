@@ -5,14 +5,9 @@ from pyspark.sql import functions as F
 
 from navmill.functions.finance import simple_return
 from navmill.operators import yearly_risk
-from navmill.operators.prices import (
-    daily_navs,
-    only_schemes,
-    reduce_for_schemes,
-    typed_navs,
-    valid_navs,
-)
+from navmill.operators.prices import daily_navs, only_schemes, typed_navs, valid_navs
 from navmill.operators.returns import calendar_month, calendar_year
+from navmill.plans.pinned_universe import pinned_universe
 from navmill.sources import schemas
 from navmill.streaming.base import StreamJob
 
@@ -35,8 +30,8 @@ def _months_so_far(navs: DataFrame) -> DataFrame:
 class MonthlyReturns(StreamJob):
     """Keeps ``fund_monthly_returns`` current, the running month included.
 
-    The state is the first and last price of each scheme's month. A batch rewrites only the years
-    that it touches.
+    The state is the first and last price of every scheme's months, whatever the universe and its
+    size. A batch rewrites only the years that it touches.
     """
 
     input_columns = schemas.NAV_HISTORY
@@ -44,7 +39,7 @@ class MonthlyReturns(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, universe: DataFrame) -> None:
         super().__init__(spark, root)
-        self._universe = universe
+        self._universe = pinned_universe(self.warehouse, universe)
         self._months = self.warehouse.versioned(
             "fund_monthly_returns",
             "scheme_code bigint, month date, beginning_nav decimal(18,4), "
@@ -53,10 +48,11 @@ class MonthlyReturns(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return reduce_for_schemes(typed_navs(stream), self._universe, _months_so_far)
+        return _months_so_far(typed_navs(stream))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self._land(batch).select("*", calendar_year("month"))
+        changed = only_schemes(self._land(batch), self._universe)
+        changed = changed.select("*", calendar_year("month"))
         self._months.upsert(changed, ["scheme_code", "month"], batch_id)
 
     def result(self) -> DataFrame:
@@ -66,18 +62,19 @@ class MonthlyReturns(StreamJob):
 class RiskMonitor(StreamJob):
     """Keeps ``fund_risk`` current: each scheme's latest price, volatility and drawdowns.
 
-    A price, on time or late, makes the job summarize only its own scheme and year again.
+    A price, on time or late, makes the job summarize only its own scheme and year again, and
+    rewrite only that year's summaries.
     """
 
     input_columns = schemas.NAV_HISTORY
 
     def __init__(self, spark: SparkSession, root: str, universe: DataFrame) -> None:
         super().__init__(spark, root)
-        self._universe = universe
+        self._universe = pinned_universe(self.warehouse, universe)
         self._prices = self.warehouse.log(
             "price_log", "scheme_code bigint, nav_date date, nav decimal(18,4), year bigint"
         )
-        self._years = self.warehouse.versioned("yearly_risk", yearly_risk.SUMMARY_SCHEMA)
+        self._years = self.warehouse.versioned("yearly_risk", yearly_risk.SUMMARY_SCHEMA, "year")
         self._risk = self.warehouse.versioned(
             "fund_risk",
             "scheme_code bigint, latest_nav_date date, latest_nav decimal(18,4), "

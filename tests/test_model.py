@@ -78,7 +78,7 @@ def test_the_universe_matches_labels_exactly_and_the_profile_ignores_case(spark)
 def test_repeated_codes_do_not_multiply_matched_rows(spark):
     master = b.master(spark, b.scheme(1), b.scheme(1), b.scheme(None), b.scheme(None), b.scheme(2))
     rows = navs(spark, (1, 0, 1), (1, 0, 1), (None, 0, 1), (3, 0, 1))
-    assert quality.model_summary(rows, master).first().asDict() == {
+    assert quality.model_summary(quality.code_counts(rows, master)).first().asDict() == {
         "schemes": 5, "active_schemes": 5, "duplicate_scheme_codes": 2,
         "total_nav_rows": 4, "matched_rows": 2, "unmatched_rows": 2,
     }

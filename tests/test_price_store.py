@@ -2,6 +2,7 @@
 
 import pytest
 
+from navmill.errors import InputError
 from navmill.plans.price_store import PriceStore
 from navmill.plans.refresh import refresh_fund_metrics
 from tests import builders as b
@@ -74,3 +75,21 @@ def test_a_refresh_makes_up_for_every_merge_since_the_last(spark, store):
     store.merge(feed(spark, (4, 2, snaps, 2, 110), (5, 2, heals, 1, 11)))
     assert refreshed() == [(steady, 11, False), (grows, 12, True), (heals, 11, True)]
     assert refreshed() == [(steady, 11, False), (grows, 12, True), (heals, 11, True)]
+
+
+def test_a_refresh_refuses_a_changed_universe(spark, store):
+    store.create_if_absent(b.daily(spark, {1: [10, 11], 2: [10, 12]}))
+    refresh_fund_metrics(store, b.universe(spark, 1))
+    with pytest.raises(InputError, match="1 schemes added, 0 dropped"):
+        refresh_fund_metrics(store, b.universe(spark, 1, 2))
+
+
+def test_compacting_keeps_prices_and_changes_but_reads_no_older_merge(spark, tmp_path):
+    store = PriceStore(spark, str(tmp_path), compact_every=2)
+    store.create_if_absent(b.daily(spark, {1: [10], 2: [20]}))
+    for message in [(1, 1, 1, 0, 9), (2, 2, 1, 0, 9), (3, 3, 2, 0, 21)]:
+        store.merge(feed(spark, message))
+    assert outcomes(store) == [(9, "unchanged"), (21, "updated")]
+    assert b.tuples(store.years_changed_after(0)) == [(1, 2024), (2, 2024)]
+    logs = {file.split("/")[-2] for file in store.prices().inputFiles() if "nav_changes" in file}
+    assert logs == {"version=3"}

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from navmill.errors import InputError
+from navmill.queries import model
 from navmill.sources import csv_files, raw
 from navmill.sources.files import Files
 from navmill.sources.versioned import AppendOnlyTable, VersionedTable
@@ -61,6 +62,22 @@ def test_a_price_file_with_a_missing_column_is_refused(spark, tmp_path):
         raw.load_nav_history(spark, path)
 
 
+def test_a_query_refuses_a_renamed_column(spark, tmp_path):
+    navs = b.raw(spark, "nav_history", [b.nav_row(1, 0, 5)]).withColumnRenamed("date", "day")
+    navs.write.parquet(str(tmp_path / "nav_history.parquet"))
+    with pytest.raises(InputError, match="lacks the columns: date"):
+        model.daily_navs(spark, str(tmp_path))
+
+
+def test_one_failed_table_leaves_every_earlier_export(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.write_all(one=spark.range(1), two=spark.range(1))
+    with pytest.raises(JOB_FAILURE):
+        warehouse.write_all(one=spark.range(5), two=failing(spark.range(5)))
+    for name in ("one", "two"):
+        assert b.tuples(spark.read.parquet(str(tmp_path / name))) == [(0,)]
+
+
 def test_a_half_written_table_counts_as_missing(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.write_all(whole=spark.range(2), half=spark.range(2))
@@ -77,7 +94,7 @@ def test_republishing_survives_a_stop_at_any_point(spark, tmp_path, monkeypatch)
         return warehouse.read("t").withColumn("id", F.col("id") * 2)
 
     with pytest.raises(JOB_FAILURE):
-        warehouse.republish("t", failing(doubled()))
+        warehouse.write("t", failing(doubled()))
     assert b.tuples(spark.read.parquet(warehouse.path("t"))) == [(0,), (1,)]
 
     move = Files.move
@@ -89,14 +106,16 @@ def test_republishing_survives_a_stop_at_any_point(spark, tmp_path, monkeypatch)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Files, "move", stop_before_the_second_rename)
-        warehouse.republish("t", doubled())
+        warehouse.write("t", doubled())
     assert b.tuples(warehouse.read("t")) == [(0,), (1,)]
-    assert b.tuples(warehouse.republish("t", doubled())) == [(0,), (2,)]
+    warehouse.create_views()
+    assert b.tuples(spark.table("t")) == [(0,), (1,)]
+    assert b.tuples(warehouse.write("t", doubled())) == [(0,), (2,)]
 
 
 def test_an_earlier_edition_does_not_stand_in_for_a_withdrawn_table(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    warehouse.republish("t", warehouse.write("t", spark.range(2)))
+    warehouse.write("t", warehouse.write("t", spark.range(2)))
     (tmp_path / "t").rename(tmp_path / "withdrawn")
     assert not warehouse.has("t")
 

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from navmill.errors import InputError
 from navmill.plans.tables import FundTables
 from navmill.queries import sql
 from navmill.runtime import materialize
@@ -89,6 +90,46 @@ def test_an_alert_is_raised_and_then_withdrawn(spark, tmp_path):
     assert after(3, 3, 2, 1, 10) == []
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("job", [MonthlyReturns, RiskMonitor, BreakAlerts])
+def test_a_restart_with_a_changed_universe_is_refused(
+    spark, tmp_path, configure, job, broadcast_limit
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    job(spark, str(tmp_path), b.universe(spark, 1, 2))
+    with pytest.raises(InputError, match="2 schemes added, 1 dropped"):
+        job(spark, str(tmp_path), b.universe(spark, 2, 3, 4))
+
+
+def test_one_late_price_rewrites_one_year_of_summaries(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = RiskMonitor(spark, str(tmp_path / "job"), b.universe(spark, 1))
+    for name, days in enumerate([["2021-05-03", "2022-05-03", "2023-05-03"], ["2022-01-03"]]):
+        rows = [b.nav_row(1, day, 10) for day in days]
+        pq.write_table(b.raw_table("nav_history", rows), inbox / str(name))
+        result = job.catch_up(str(inbox))
+    assert b.tuples(result, "return_observations") == [(3,)]
+    rewritten = (tmp_path / "job" / "yearly_risk" / "version=1").glob("year=*")
+    assert [folder.name for folder in rewritten] == ["year=2022"]
+
+
+def test_an_old_correction_reads_only_its_own_year_of_the_history(spark, tmp_path):
+    job = BreakAlerts(spark, str(tmp_path / "job"), b.universe(spark, 1))
+    history = {"2020-06-01": 10, "2020-12-30": 10, "2021-01-04": 10, "2021-06-01": 100}
+    job.load_history(b.daily(spark, {1: history | {"2021-12-30": 100}}))
+    for file in (tmp_path / "job" / "daily_navs").glob("*/year=2021/*.parquet"):
+        file.write_text("Spoilt on purpose: reading this year fails the test.")
+    correction = b.raw_table("nav_feed", [b.message(1, 1, 1, "2020-12-30", 1)])
+    pq.write_table(correction, tmp_path / "feed.parquet")
+    alerts = job.catch_up(str(tmp_path / "feed.parquet"))
+    assert b.tuples(alerts, "nav_date", "break_type", "is_new") == [
+        (b.day("2020-12-30"), "/10", True),
+        (b.day("2021-01-04"), "x10", True),
+        (b.day("2021-06-01"), "x10", False),
+    ]
+
+
 def test_a_polling_stream_drops_redeliveries_across_batches(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
