@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navmill.errors import InputError
 from navmill.operators import prices, profiling, schemes
-from navmill.plans import dashboard_job, inspection, logo_job, rebuild, refresh, report
+from navmill.plans import (
+    dashboard_job,
+    evidence,
+    inspection,
+    logo_job,
+    rebuild,
+    refresh,
+    report,
+    validation,
+)
 from navmill.plans.price_store import PriceStore
 from navmill.queries.catalog import QUERIES
 from navmill.runtime import build_session, materialize
@@ -67,10 +76,22 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _investigate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the coverage of the stored model and the evidence behind implausible returns."""
+    """Store the evidence behind implausible returns, and preview it."""
     warehouse = Warehouse(spark, args.warehouse)
-    suspects = inspection.investigate_nav_breaks(warehouse, args.as_of, args.codes)
-    report.show({"Suspect schemes": suspects, "Coverage": inspection.check_coverage(warehouse)})
+    output = Warehouse(spark, args.output or warehouse.path("evidence"))
+    suspects = evidence.investigate_nav_breaks(
+        warehouse, output, args.as_of, args.codes, args.worst, args.rows
+    )
+    evidence.export_break_evidence(warehouse, output, args.codes)
+    sections = {"Suspect schemes": suspects, "Coverage": inspection.check_coverage(warehouse)}
+    report.show(sections, args.rows)
+    report.note(f"The whole evidence is in {output.root}")
+
+
+def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the data checks on the stored tables, without the raw files."""
+    results = validation.validate_exports(Warehouse(spark, args.warehouse), args.checks)
+    report.show({"Checks": results})
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,8 +131,7 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     if args.job in _STREAMS_OVER_ALL_SCHEMES:
         known = materialize(schemes.scheme_dimension(warehouse.read("scheme_master")))
         return _STREAMS_OVER_ALL_SCHEMES[args.job](spark, args.store, known)
-    universe = materialize(warehouse.read("fund_universe").select("scheme_code"))
-    job = _STREAMS_OVER_UNIVERSE[args.job](spark, args.store, universe)
+    job = _STREAMS_OVER_UNIVERSE[args.job](spark, args.store, warehouse.read("fund_universe"))
     if isinstance(job, BreakAlerts):
         job.load_history(warehouse.read("nav_master"))
     return job
@@ -159,7 +179,7 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(option, required=True, help=_OPTIONS[option])
         return sub
 
-    day = {"type": dt.date.fromisoformat, "default": dt.date.today(), "metavar": "YYYY-MM-DD"}
+    day = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
     sub = command(_rebuild, "--navs", "--schemes", "--warehouse")
     sub.add_argument("--as-of", help="day on which ages are taken (default: today)", **day)
@@ -168,8 +188,14 @@ def build_parser() -> argparse.ArgumentParser:
     command(_inspect, "--navs", "--schemes")
 
     sub = command(_investigate, "--warehouse")
-    sub.add_argument("--as-of", help="last day of the price history (default: today)", **day)
-    sub.add_argument("--codes", type=int, nargs="+", default=(), help="schemes to show in detail")
+    sub.add_argument("--as-of", help="last day of the price history (default: as stored)", **day)
+    sub.add_argument("--codes", type=int, nargs="+", default=(), help="schemes to examine")
+    sub.add_argument("--worst", type=int, default=evidence.WORST_SCHEMES, help="else, how many")
+    sub.add_argument("--rows", type=int, default=report.PREVIEW_ROWS, help="rows shown per table")
+    sub.add_argument("--output", help="folder for the evidence (default: <warehouse>/evidence)")
+
+    sub = command(_validate, "--warehouse")
+    sub.add_argument("--checks", nargs="+", choices=validation.CHECKS, help="default: all")
 
     sub = command(_dashboard, "--warehouse", "--blocklist")
     sub.add_argument("--logos", help="result of the logo job, for the fund-house page")

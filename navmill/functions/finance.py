@@ -12,6 +12,7 @@ Bands = Mapping[str, tuple[float, float]]
 
 TRADING_DAYS_PER_YEAR = 252
 CALENDAR_DAYS_PER_YEAR = 365.25
+MONTHS_PER_YEAR = 12
 
 # Ratios between consecutive prices that look like a change of unit, bounds included.
 BREAK_BANDS: Bands = {

@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from navmill.functions.finance import simple_return
+from navmill.functions.finance import MONTHS_PER_YEAR, annualized, simple_return
 from navmill.functions.windows import in_month_before
+from navmill.operators.ordering import with_median_of_others
 from navmill.operators.returns import calculated_returns, calendar_month, calendar_year
-from navmill.operators.schemes import with_attributes
+from navmill.operators.schemes import PEER_KEYS, with_attributes
+from navmill.runtime import materialize
 
 GROUP = "category_group_clean"
 RETURN_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+# A standard deviation below this is rounding error.
+_FLAT_BENCHMARK = 1e-9
+
 
 def break_impact(metrics: DataFrame) -> DataFrame:
     """Each group's mean return and risk with and without its broken schemes."""
@@ -44,19 +49,48 @@ def survivorship_bias(annual: DataFrame, schemes: DataFrame) -> DataFrame:
     )
 
 
+def _monthly_steps(monthly: DataFrame) -> DataFrame:
+    """The return from each month's close to that of the very next month, as ``step``."""
+    return (
+        monthly.withColumn("previous_close", in_month_before("ending_nav"))
+        .where(F.col("previous_close").isNotNull())
+        .select("scheme_code", "month", simple_return("ending_nav", "previous_close").alias("step"))
+    )
+
+
+def peer_benchmark_metrics(
+    monthly: DataFrame, universe: DataFrame, min_months: int = MONTHS_PER_YEAR
+) -> DataFrame:
+    """Each scheme's beta, yearly alpha and tracking error against the median of its other peers.
+
+    Beta and alpha are null against a benchmark that does not move.
+    """
+    steps = materialize(with_attributes(_monthly_steps(monthly), universe, *PEER_KEYS))
+    step, benchmark = F.col("step"), F.col("median_of_others")
+    variance = F.var_samp(benchmark)
+    beta = F.when(variance >= _FLAT_BENCHMARK**2, F.covar_samp(step, benchmark) / variance)
+    return (
+        with_median_of_others(steps, steps, [*PEER_KEYS, "month"], "step")
+        .where(benchmark.isNotNull())
+        .groupBy("scheme_code", *PEER_KEYS)
+        .agg(
+            F.count("*").alias("months"),
+            beta.alias("beta"),
+            (MONTHS_PER_YEAR * (F.avg(step) - beta * F.avg(benchmark))).alias("alpha"),
+            annualized(F.stddev_samp(step - benchmark), MONTHS_PER_YEAR).alias("tracking_error"),
+        )
+        .where(F.col("months") >= min_months)
+    )
+
+
 def category_index(monthly: DataFrame, universe: DataFrame, base: float = 100.0) -> DataFrame:
     """An equal-weighted growth index per category group, from one month's close to the next.
 
     The running product is taken after the aggregate, over one row per month.
     """
-    steps = (
-        monthly.withColumn("previous_close", in_month_before("ending_nav"))
-        .where(F.col("previous_close").isNotNull())
-        .select("scheme_code", "month", simple_return("ending_nav", "previous_close").alias("step"))
-    )
     so_far = Window.partitionBy(GROUP).orderBy("month")
     return (
-        with_attributes(steps, universe, GROUP)
+        with_attributes(_monthly_steps(monthly), universe, GROUP)
         .groupBy(GROUP, "month")
         .agg(F.count("*").alias("schemes"), F.avg("step").alias("mean_return"))
         .withColumn("index_level", base * F.product(1 + F.col("mean_return")).over(so_far))

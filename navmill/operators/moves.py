@@ -2,16 +2,21 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from decimal import Decimal
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from navmill.functions.finance import percent
+from navmill.functions.finance import break_type, percent, ratio
 from navmill.functions.windows import by_date
+from navmill.operators.joins import look_up
 from navmill.operators.leaderboards import top_funds_5y
-from navmill.operators.prices import only_schemes
+from navmill.operators.ordering import with_median_of_others
+from navmill.operators.prices import daily_navs, valid_navs
+from navmill.operators.schemes import PEER_KEYS, with_attributes
+from navmill.runtime import materialize
 
 SUSPECT_MOVE = 0.25
 NOTABLE_MOVE = 0.02
@@ -75,13 +80,65 @@ def break_context(returns: DataFrame, threshold: float = SUSPECT_MOVE, days: int
     )
 
 
+def judged_moves(returns: DataFrame, threshold: float = SUSPECT_MOVE, days: int = 3) -> DataFrame:
+    """Every large move with its ``break_type``, its ``context_prices`` and its ``outcome``.
+
+    A move is 'reversed' if a price in the next ``days`` is back within ``threshold`` of the earlier
+    one, 'lasting' if there are such days but none is, and otherwise 'unknown'.
+    """
+    price = F.struct("nav_date", "nav")
+    around = F.array(*(F.lag(price, offset).over(by_date()) for offset in range(-days, days + 1)))
+    near = F.filter("around", lambda day: F.abs(F.datediff(day["nav_date"], "nav_date")) <= days)
+    later = F.filter(near, lambda other: other["nav_date"] > F.col("nav_date"))
+    slack = F.col("previous_nav") * F.lit(Decimal(str(threshold)))
+    is_back = F.exists(later, lambda other: F.abs(other["nav"] - F.col("previous_nav")) <= slack)
+    outcome = F.when(is_back, "reversed").when(F.size(later) > 0, "lasting").otherwise("unknown")
+    return (
+        returns.withColumn("around", around)
+        .where(_exceeds(threshold))
+        .select(
+            "scheme_code",
+            "nav_date",
+            "previous_nav",
+            "nav",
+            "daily_return",
+            break_type(ratio("nav", "previous_nav")).alias("break_type"),
+            F.size(near).cast("bigint").alias("context_prices"),
+            outcome.alias("outcome"),
+        )
+    )
+
+
+def with_peer_moves(moves: DataFrame, returns: DataFrame, universe: DataFrame) -> DataFrame:
+    """Add to stored ``moves`` the scheme's name, its ``peers`` that day and their median return.
+
+    Only the returns of the days with a move are joined to their peer groups and ordered.
+    """
+    keys = [*PEER_KEYS, "nav_date"]
+    named = with_attributes(moves, universe, "scheme_name", *PEER_KEYS)
+    days = moves.select("nav_date").distinct()
+    same_days = look_up(returns.dropna(subset="daily_return"), days, ["nav_date"], "left_semi")
+    everyone = with_attributes(same_days, universe, *PEER_KEYS).select(*keys, "daily_return")
+    compared = with_median_of_others(named, materialize(everyone), keys, "daily_return")
+    return compared.select(
+        "scheme_code",
+        "scheme_name",
+        *moves.columns[1:],
+        F.col("others").alias("peers"),
+        F.col("median_of_others").alias("peer_median_return"),
+    )
+
+
 def top_performer_navs(
-    returns: DataFrame, performance: DataFrame, periods: Sequence[tuple[dt.date, dt.date]]
+    navs: DataFrame, performance: DataFrame, periods: Sequence[tuple[dt.date, dt.date]]
 ) -> DataFrame:
-    """The prices, within the inclusive ``periods``, of the scheme with the best five-year CAGR."""
+    """The daily prices, in the inclusive ``periods``, of the scheme with the best five-year CAGR.
+
+    The scheme is found first, so that its code reaches the scan of ``navs``, which may be raw rows.
+    """
+    winner = [row.scheme_code for row in top_funds_5y(performance, k=1).collect()]
     in_a_period = reduce(or_, (F.col("nav_date").between(*period) for period in periods))
-    prices = returns.select("scheme_code", "nav_date", "nav").where(in_a_period)
-    return only_schemes(prices, top_funds_5y(performance, k=1))
+    return valid_navs(daily_navs(navs.where(F.col("scheme_code").isin(winner) & in_a_period)))
 
 
 def five_year_review_periods(as_of: dt.date) -> list[tuple[dt.date, dt.date]]:

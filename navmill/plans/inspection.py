@@ -1,20 +1,14 @@
 """Jobs that look at data and store nothing."""
 
-import datetime as dt
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navmill.operators import leaderboards, moves, profiling, quality
-from navmill.operators.prices import only_schemes
+from navmill.operators import profiling, quality
 from navmill.plans import report
 from navmill.runtime import materialize
 from navmill.sources import raw
 from navmill.sources.warehouse import Warehouse
 
-SCHEMES_TO_DETAIL = 4
-
 
 def inspect_nav_file(spark: SparkSession, path: str) -> DataFrame:
     """Show the first rows of the raw price file and return its column profile."""
@@ -51,32 +45,3 @@ def audit_exclusions(warehouse: Warehouse, blocklist: DataFrame) -> DataFrame:
     leaks = F.count_if(F.col("flagged") & F.col("in_fund_analytics")).alias("leaked_schemes")
     report.show({"Leak check (must be 0)": audit.agg(leaks)})
     return audit
-
-
-def investigate_nav_breaks(
-    warehouse: Warehouse, as_of: dt.date, codes: Sequence[int] = ()
-) -> DataFrame:
-    """Return the schemes with the largest suspect moves, and show the evidence.
-
-    Moves are detailed for the schemes in ``codes``, by default the worst few.
-    """
-    returns, performance = warehouse.require("fund_daily_returns", "fund_performance")
-    suspects = materialize(moves.suspect_move_summary(returns))
-    if codes:
-        chosen = returns.where(F.col("scheme_code").isin(*codes))
-    else:
-        worst = suspects.orderBy(F.desc("max_abs_move"), "scheme_code").limit(SCHEMES_TO_DETAIL)
-        chosen = only_schemes(returns, worst)
-    top_prices = moves.top_performer_navs(
-        returns, performance, moves.five_year_review_periods(as_of)
-    )
-    context = moves.break_context(chosen).orderBy("scheme_code", "move_date", "nav_date")
-    report.show(
-        {
-            "Highest five-year CAGRs": leaderboards.top_funds_5y(performance),
-            "Prices of the top performer": top_prices.orderBy("nav_date"),
-            "Large moves": moves.large_moves(chosen).orderBy("scheme_code", "nav_date"),
-            "Prices around them": context,
-        }
-    )
-    return suspects

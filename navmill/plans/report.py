@@ -1,28 +1,24 @@
 """What a job tells its operator: short tables on standard output."""
 
 from collections.abc import Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
 from navmill.runtime import map_concurrently
 
-MAX_ROWS = 30
-MAX_CELL_WIDTH = 40
+PREVIEW_ROWS = 30
 
 
 def _cell(value: object) -> str:
     text = f"{value:.8g}" if isinstance(value, float) else "null" if value is None else str(value)
-    text = " ".join(text.splitlines())
-    return text if len(text) <= MAX_CELL_WIDTH else f"{text[:MAX_CELL_WIDTH - 3]}..."
+    return " ".join(text.splitlines())
 
 
 def _layout(header: Sequence[str], rows: Sequence[Sequence[object]]) -> str:
-    cells = [list(header), *([_cell(value) for value in row] for row in rows[:MAX_ROWS])]
+    cells = [list(header), *([_cell(value) for value in row] for row in rows)]
     widths = [max(map(len, column)) for column in zip(*cells)]
-    lines = ["  ".join(map(str.ljust, row, widths)).rstrip() for row in cells]
-    if len(rows) > MAX_ROWS:
-        lines.append(f"(only the first {MAX_ROWS} rows are shown)")
-    return "\n".join(lines)
+    return "\n".join("  ".join(map(str.ljust, row, widths)).rstrip() for row in cells)
 
 
 def note(message: str) -> None:
@@ -35,9 +31,19 @@ def show_rows(title: str, header: Sequence[str], rows: Sequence[Sequence[object]
     note(f"== {title} ==\n{_layout(header, rows)}")
 
 
-def show(sections: Mapping[str, DataFrame]) -> None:
-    """Print the head of each DataFrame under its title. They are computed side by side."""
+def show(sections: Mapping[str, DataFrame], rows: int = PREVIEW_ROWS) -> None:
+    """Print the first ``rows`` of each DataFrame under its title, computing them side by side."""
     frames = list(sections.values())
-    heads = map_concurrently(frames[0].sparkSession, lambda f: f.take(MAX_ROWS + 1), frames)
+    heads = map_concurrently(frames[0].sparkSession, lambda frame: frame.take(rows + 1), frames)
     for (title, frame), head in zip(sections.items(), heads):
-        show_rows(title, frame.columns, head)
+        show_rows(title, frame.columns, head[:rows])
+        if len(head) > rows:
+            print(f"(only the first {rows} rows are shown)")
+
+
+def show_all(title: str, frame: DataFrame, page_rows: int = 1000) -> None:
+    """Print every row, a page at a time. Only one partition is fetched at once."""
+    rows = frame.toLocalIterator()
+    show_rows(title, frame.columns, list(islice(rows, page_rows)))
+    while page := list(islice(rows, page_rows)):
+        note(_layout(frame.columns, page))

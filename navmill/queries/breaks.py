@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from navmill.operators import breaks, leaderboards, market, moves, profiling, quality
-from navmill.plans import inspection, stages
+from navmill.plans import evidence, inspection, stages
 from navmill.plans.tables import FundTables
 from navmill.queries import SNAPSHOT_DATE
 from navmill.sources.warehouse import temporary_warehouse
@@ -26,9 +26,8 @@ def ordered_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nav_discontinuities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the jumps that look like a change of unit, and the schemes that they rule out."""
-    warehouse = temporary_warehouse(spark)
-    warehouse.write("fund_daily_returns", FundTables(spark, data_dir).daily_returns)
-    return stages.flag_discontinuities(warehouse)
+    returns = FundTables(spark, data_dir).daily_returns
+    return stages.flag_discontinuities(temporary_warehouse(spark, fund_daily_returns=returns))
 
 
 def excluded_schemes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +87,15 @@ def investigate_nav_breaks(
     warehouse.write_all(
         fund_daily_returns=tables.daily_returns, fund_performance=tables.fund_performance
     )
-    return inspection.investigate_nav_breaks(warehouse, as_of)
+    return evidence.investigate_nav_breaks(warehouse, warehouse, as_of)
+
+
+def export_break_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every large move with whether it lasted and how the scheme's peers moved that day."""
+    tables = FundTables(spark, data_dir)
+    warehouse = temporary_warehouse(spark)
+    warehouse.write_all(fund_daily_returns=tables.daily_returns, fund_universe=tables.universe)
+    return evidence.export_break_evidence(warehouse, warehouse)
 
 
 def top_funds_5y(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +109,7 @@ def top_performer_navs(
     """The best five-year performer's prices near its lookback date and at the end of the data."""
     tables = FundTables(spark, data_dir)
     periods = moves.five_year_review_periods(as_of)
-    return moves.top_performer_navs(tables.daily_returns, tables.fund_performance, periods)
+    return moves.top_performer_navs(tables.navs, tables.fund_performance, periods)
 
 
 def large_moves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from navmill.operators import (
     rankings,
     returns,
     risk,
+    savings,
     schemes,
     similarity,
     summaries,
@@ -27,10 +28,8 @@ from navmill.sources.warehouse import temporary_warehouse
 def fund_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the five tables of the clean analysis, and return its master table."""
     tables = FundTables(spark, data_dir)
-    warehouse = temporary_warehouse(spark, fund_universe=tables.universe)
-    stored = warehouse.write("fund_daily_returns", tables.daily_returns)
-    warehouse.write("excluded_schemes", breaks.excluded_schemes(breaks.nav_discontinuities(stored)))
-    return stages.run_clean_analysis(warehouse)
+    warehouse = temporary_warehouse(spark)
+    return stages.export_clean_analysis(warehouse, tables.universe, tables.daily_returns)
 
 
 def lookback_navs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +140,15 @@ def similar_funds(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_return_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each peer group in layers; the first holds the funds that no peer beats on both counts."""
     return layers.risk_return_layers(FundTables(spark, data_dir).fund_analytics)
+
+
+def peer_benchmark_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beta, alpha and tracking error of every clean scheme against the median of its peers."""
+    tables = FundTables(spark, data_dir)
+    monthly = returns.monthly_returns(tables.clean_returns)
+    return market.peer_benchmark_metrics(monthly, tables.universe)
+
+
+def savings_plan_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a fixed monthly payment into each clean scheme earned over one, three and five years."""
+    return savings.savings_plan_returns(FundTables(spark, data_dir).clean_returns)

@@ -31,7 +31,7 @@ def investor_fund_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def horizon_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days one, three and five years before each scheme's latest price."""
-    return lookbacks.horizon_targets(prices.latest_navs(FundTables(spark, data_dir).daily_navs))
+    return lookbacks.horizon_targets(prices.latest_navs(FundTables(spark, data_dir).navs))
 
 
 def horizon_navs(spark: SparkSession, data_dir: str) -> DataFrame:

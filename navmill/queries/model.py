@@ -5,12 +5,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from navmill.operators import lineage, market, prices, profiling, quality
-from navmill.plans import inspection, rebuild, stages
+from navmill.plans import inspection, rebuild, stages, validation
 from navmill.plans.tables import FundTables
 from navmill.queries import SNAPSHOT_DATE
 from navmill.runtime import new_work_folder
 from navmill.sources import raw
-from navmill.sources.warehouse import temporary_warehouse
+from navmill.sources.warehouse import Warehouse, temporary_warehouse
 
 
 def full_rebuild(spark: SparkSession, data_dir: str, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
@@ -22,6 +22,18 @@ def full_rebuild(spark: SparkSession, data_dir: str, as_of: dt.date = SNAPSHOT_D
     )
 
 
+def validate_exports(
+    spark: SparkSession, data_dir: str, as_of: dt.date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Rebuild the tables, and run the seven data checks on them as they are stored."""
+    tables = FundTables(spark, data_dir)
+    output = new_work_folder(spark, "rebuild")
+    rebuild.full_rebuild(
+        spark, tables.path("nav_history"), tables.path("scheme_master"), output, as_of
+    )
+    return validation.validate_exports(Warehouse(spark, output))
+
+
 def inspect_nav_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Types, nulls and repeated rows of the price file as it is stored."""
     return inspection.inspect_nav_file(spark, FundTables(spark, data_dir).path("nav_history"))
@@ -88,7 +100,7 @@ def universe_navs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_navs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scheme's first and last priced day and its latest price."""
-    return prices.latest_navs(FundTables(spark, data_dir).daily_navs)
+    return prices.latest_navs(FundTables(spark, data_dir).navs)
 
 
 def nav_with_scheme(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,3 +154,8 @@ def scheme_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged and re-coded schemes, grouped by the identifiers they share."""
     tables = FundTables(spark, data_dir)
     return lineage.scheme_lineage(tables.navs, tables.master)
+
+
+def scheme_identity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each scheme carried which name and which security identifier."""
+    return lineage.scheme_identity_history(FundTables(spark, data_dir).navs)

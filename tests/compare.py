@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from navmill.sources.schemas import TABLES
 
 # The two engines may round an exact half to different sides, so by one step of these columns.
+# Exact halves are rare, so a different way of rounding shows in the number of such values.
 ROUNDING_STEPS = {"pct": 0.1, "null_pct": 0.1}
 PERCENT_STEP = 0.01
 
@@ -46,6 +47,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         np.testing.assert_allclose(
             ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=step + 1e-12, err_msg=name
         )
+        same = np.isclose(ours.to_numpy(), theirs.to_numpy(), 1e-9, 1e-12, equal_nan=True)
+        assert np.count_nonzero(~same) <= 1 + len(same) // 100, f"{name} is rounded differently"
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:

@@ -3,10 +3,15 @@
 import re
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from navmill.operators import joins, prices
+from navmill.plans import stages
+from navmill.plans.tables import FundTables
 from navmill.queries.catalog import QUERIES
+from navmill.sources import raw
 from tests import builders as b
 
 SINGLE_PASS_QUERIES = (
@@ -19,8 +24,10 @@ SINGLE_PASS_QUERIES = (
     "horizon_navs",
     "investor_analytics",
     "overview_kpis",
+    "savings_plan_returns",
 )
 FIRST_SHUFFLE = "hashpartitioning(scheme_code, week"
+PAGE_SCAN = "FileScan parquet [fetch_id"
 PRICE_SCAN = r"FileScan parquet \[(scheme_code,date[^\]]*)\]"
 
 
@@ -49,12 +56,52 @@ def test_a_small_universe_is_applied_before_the_first_shuffle(spark, data_dir, p
     assert plan.index(FIRST_SHUFFLE) < plan.index("LeftSemi")
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_malformed_date_outside_the_universe_fails_at_any_size(
+    spark, tmp_path, configure, broadcast_limit
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    folder = b.write_tables(tmp_path, nav_history=[b.nav_row(1, 0, 5), b.nav_row(2, "no date", 5)])
+    with pytest.raises((PySparkException, Py4JJavaError), match="no date"):
+        navs = QUERIES["load_nav_history"](spark, folder)
+        prices.daily_navs(navs, b.universe(spark, 1)).collect()
+
+
 def test_prices_outside_a_small_universe_are_never_parsed(spark, tmp_path):
     rows = [b.nav_row(1, 0, 5), b.nav_row(2, "parsing this fails the job", 5)]
-    navs = QUERIES["load_nav_history"](spark, b.write_tables(tmp_path, nav_history=rows))
+    folder = b.write_tables(tmp_path, nav_history=rows)
+    navs = raw.strict_navs(spark, f"{folder}/nav_history.parquet")
     assert b.tuples(prices.daily_navs(navs, b.universe(spark, 1))) == [(1, b.day(0), 5, 1)]
 
 
+def test_the_investor_measures_take_one_scan_of_the_history(spark, data_dir, plan_of):
+    tables = FundTables(spark, data_dir)
+    plan = plan_of(stages.investor_measures(tables.universe, tables.navs))
+    assert len(re.findall(PRICE_SCAN, plan)) == 1
+
+
+@pytest.mark.parametrize("name", ["latest_navs", "horizon_targets"])
+def test_the_latest_prices_take_one_shuffle(spark, data_dir, plan_of, name):
+    assert plan_of(QUERIES[name](spark, data_dir)).count("Exchange") == 1
+
+
+def test_the_top_performer_is_filtered_at_the_scan(spark, data_dir, plan_of, configure):
+    configure("spark.sql.maxMetadataStringLength", "5000")
+    plan = plan_of(QUERIES["top_performer_navs"](spark, data_dir))
+    assert len(re.findall(PRICE_SCAN, plan)) == 1
+    assert "EqualTo(scheme_code," in plan
+
+
+@pytest.mark.parametrize("name", ["logo_candidates", "best_logos", "logo_status_summary"])
+def test_pages_are_read_once_and_parsed_before_any_shuffle(
+    spark, data_dir, plan_of, configure, name
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(QUERIES[name](spark, data_dir))
+    assert plan.count(PAGE_SCAN) == 1
+    assert "Exchange" not in plan[plan.index("MapInArrow") : plan.index(PAGE_SCAN)]
+
+
 def test_a_large_universe_is_joined_only_after_hot_schemes_are_reduced(
     spark, data_dir, plan_of, configure
 ):

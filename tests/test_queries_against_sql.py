@@ -13,7 +13,7 @@ from tests.compare import assert_same_table, run_sql
 
 STATED = [name for name in QUERIES if name in sql.names()]
 # These refuse the malformed dates of the awkward tables, which their own tests check.
-STRICT_LOADERS = ("load_nav_history", "build_model", "full_rebuild")
+STRICT_LOADERS = ("load_nav_history", "build_model", "full_rebuild", "validate_exports")
 CASES = [
     *((name, "delivered") for name in STATED),
     *((name, "awkward") for name in STATED if name not in STRICT_LOADERS),

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from navmill import cli
 from navmill.plans import rebuild, stages
-from navmill.queries import sql
+from navmill.queries import model, sql
 from navmill.sources.warehouse import Warehouse
 from tests import builders as b
 from tests.compare import assert_same_table, run_sql
@@ -20,6 +20,7 @@ STATEMENTS = {
     "nav_master": "load_nav_history",
     "scheme_master": "typed_schemes",
     "investor_fund_dataset": "add_fund_age_tier",
+    "break_evidence": "export_break_evidence",
     "dashboard_overview": "overview_kpis",
     "dashboard_top_risk_adjusted": "top_risk_adjusted",
     "dashboard_fund_vs_category": "fund_vs_category",
@@ -102,9 +103,26 @@ def test_the_logo_and_dashboard_commands_publish_every_page(copy, data_dir, tmp_
     assert "leaked_schemes\n0\n" in capsys.readouterr().out
 
 
-def test_the_inspection_commands_report(built, raw_files, capsys):
+def test_the_preview_finds_known_schemes_behind_thousands_of_unknown_rows(spark, tmp_path, capsys):
+    navs = [b.nav_row(9, 0, 5)] * 5001 + [b.nav_row(1, day, 5) for day in range(50)]
+    folder = b.write_tables(tmp_path, nav_history=navs, scheme_master=[b.scheme(1)])
+    model.build_model(spark, folder)
+    assert capsys.readouterr().out.count("Fund 1") == 10
+
+
+def test_one_check_runs_from_its_own_table_alone(built, tmp_path, capsys):
+    shutil.copytree(built / "investor_fund_dataset", tmp_path / "investor_fund_dataset")
+    assert navmill("validate", warehouse=tmp_path, checks="nesting") == 0
+    assert "== Null rates ==" in capsys.readouterr().out
+    assert navmill("validate", warehouse=tmp_path, checks="nav_continuity") == 2
+    assert "fund_daily_returns, excluded_schemes" in capsys.readouterr().err
+
+
+def test_the_inspection_commands_report(built, raw_files, data_dir, tmp_path, capsys):
     navmill("inspect", **raw_files)
-    navmill("investigate", warehouse=built, as_of="2026-09-05")
+    navmill("investigate", warehouse=built, output=tmp_path)
+    for table in ("top_performer_navs", "break_context", "break_evidence"):
+        assert_stored(tmp_path, table, data_dir)
     printed = capsys.readouterr().out
     for title in ("Price file profile", "Eligible schemes", "Large moves", "Coverage"):
         assert f"== {title} ==" in printed
