@@ -8,6 +8,7 @@ nominations are counted per host, and every page is read again at the host's win
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from navmill.llm.arrays import map_texts, slices
 from navmill.llm.columns import columns_except, text_of
@@ -17,6 +18,10 @@ from navmill.runtime import materialize
 PATHS_PER_HOST = 8
 MIN_VOTES = 2
 
+_RESULT = pa.schema(
+    {"text": pa.string(), "n_chars": pa.int64(), "path": pa.string(), "by_consensus": pa.bool_()}
+)
+
 
 def host_of(url: Column) -> Column:
     """The lower-case host without ``www.``, user or port; null if the address has none."""
@@ -69,29 +74,31 @@ def _main_text(html: str, host_paths: list[str] | None) -> dict:
 
 
 def _main_texts(pages: pa.Array, host_paths: pa.Array) -> pa.Array:
-    fields = {"text": pa.string(), "n_chars": pa.int64(), "path": pa.string(), "by_consensus": pa.bool_()}
-    parts = (map(_main_text, pages[at].to_pylist(), host_paths[at].to_pylist()) for at in slices(pages))
-    return pa.concat_arrays([pa.array(part, pa.struct(fields)) for part in parts])
+    def extracted(part: slice) -> pa.Array:
+        results = map(_main_text, pages[part].to_pylist(), host_paths[part].to_pylist())
+        return pa.array(results, pa.struct(_RESULT))
+
+    return pa.concat_arrays([extracted(part) for part in slices(pages)])
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """Replace each page's ``html`` by its article, one block per line with plain spaces.
 
-    Adds ``text``, ``n_chars``, the ``path`` that was read and whether it was chosen ``by_consensus``,
-    in place of columns of those names. A page is read at the first of its host's ``paths`` that it
-    has, and otherwise at its own best one. ``paths`` defaults to :func:`winning_paths` of these pages.
-    Spark broadcasts them if they are few; otherwise it splits a large host over many tasks.
+    Adds ``text``, ``n_chars``, the ``path`` that was read and whether it was chosen
+    ``by_consensus``, in place of columns of those names. A page is read at the first of its host's
+    ``paths`` that it has, and otherwise at its own best one. ``paths`` defaults to
+    :func:`winning_paths` of these pages. Spark broadcasts them if they are few; otherwise it splits
+    a large host over many tasks.
 
     Null or empty html gives the empty text, and html of any length is read whole. A page without a
     ``url`` is judged alone. Repeated rows each get their text, and an empty table stays empty.
     """
     paths = materialize(winning_paths(pages)) if paths is None else paths
-    added = "text string, n_chars long, path string, by_consensus boolean"
-    others = columns_except(pages, ["html", *(field.split()[0] for field in added.split(","))])
+    others = columns_except(pages, ["html", *_RESULT.names])
     hosted = pages.select(
         F.struct(*others).alias("page"),
         host_of(F.col("url")).alias("host"),
         text_of("html").alias("html"),
     )
-    main = F.arrow_udf(_main_texts, added)("html", "paths")
-    return hosted.join(paths, "host", "left").select("page", main.alias("main")).select("page.*", "main.*")
+    main = F.arrow_udf(_main_texts, from_arrow_schema(_RESULT))("html", "paths").alias("main")
+    return hosted.join(paths, "host", "left").select("page", main).select("page.*", "main.*")

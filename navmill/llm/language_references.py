@@ -47,7 +47,10 @@ class LanguageReference(NamedTuple):
 
 
 def _reference(
-    lang: str | None, characters: Sequence[float], shares: dict[str, float], letterless: float = 0.01
+    lang: str | None,
+    characters: Sequence[float],
+    shares: dict[str, float],
+    letterless: float = 0.01,
 ) -> LanguageReference:
     others = max(1 - sum(shares.values()) - letterless, 0.0)
     return LanguageReference(lang, characters, [*shares], [*shares.values(), others, letterless])
@@ -71,7 +74,9 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, r"[\x20\x09-\x0D]"), "")
 
 
-def character_counts(text: Column, classes: Sequence[str] = (*CHARACTER_CLASSES.values(),)) -> Column:
+def character_counts(
+    text: Column, classes: Sequence[str] = (*CHARACTER_CLASSES.values(),)
+) -> Column:
     """The characters of each class, and then all others. Each class is removed once counted."""
     if not classes:
         return F.array(F.length(text))
@@ -125,10 +130,10 @@ def fit_references(
     )
     return [
         _reference(
-            summary.lang,
-            summary.characters,
-            {row.word: row.weight / summary.documents for row in commonest if row.lang == summary.lang},
-            summary.letterless,
+            lang,
+            characters,
+            {row.word: row.weight / documents for row in commonest if row.lang == lang},
+            letterless,
         )
-        for summary in summaries
+        for lang, characters, letterless, documents in summaries
     ]

@@ -134,7 +134,9 @@ _CREATIVE_COMMONS = (
 
 def _texts_of(licence: str, family: str, names: list[str], wording: str = "") -> list[KnownText]:
     texts = [f"SPDX-License-Identifier: {licence}"]
-    texts += [f"Licensed under {name}{end}" for name in [licence, *names] for end in ("", " License")]
+    texts += [
+        f"Licensed under {name}{end}" for name in [licence, *names] for end in ("", " License")
+    ]
     texts += [f"{title}\n{wording}" for title in ["", *names] if wording]
     return [KnownText(licence, family, text) for text in texts]
 

@@ -58,7 +58,8 @@ def _digest(lines: Column) -> Column:
     """A reservation of rights belongs to the copyright statement, unless it is all there is."""
 
     def of_joined(joined: Column) -> Column:
-        substance = F.regexp_replace(F.replace(joined, F.lit(_RESERVATION)), _GRANT, "licensedunder")
+        unreserved = F.replace(joined, F.lit(_RESERVATION))
+        substance = F.regexp_replace(unreserved, _GRANT, "licensedunder")
         return F.sha2(F.when(joined == _RESERVATION, joined).otherwise(substance), 256)
 
     return let(F.replace(lines, F.lit("\n")), of_joined)
@@ -71,7 +72,7 @@ def _passage_digests(lines: Column) -> Column:
 
 
 def known_digests(spark: SparkSession, catalogue: Sequence[KnownText]) -> DataFrame:
-    """``digest``, ``licence`` and ``family`` of the known texts. Of equal texts the first counts."""
+    """``digest``, ``licence`` and ``family`` of the known texts. Of equal ones the first wins."""
     if len(catalogue) > MAX_KNOWN_TEXTS:
         raise InputError(f"A catalogue holds at most {MAX_KNOWN_TEXTS} texts")
     if unknown := {known.family for known in catalogue} - set(FAMILIES):
@@ -102,7 +103,8 @@ def scan_licences(docs: DataFrame, catalogue: Sequence[KnownText] | None = None)
     A null or empty text has no licence, and texts of any length are read whole. Every input row
     gives one row, repeated ones and those without an id included. Other columns are ignored.
     """
-    known = known_digests(docs.sparkSession, standard_catalogue() if catalogue is None else catalogue)
+    catalogue = standard_catalogue() if catalogue is None else catalogue
+    known = known_digests(docs.sparkSession, catalogue)
     digests = let(_canonical_lines(text_of()), _passage_digests)
     passages = docs.select("doc_id", F.explode(F.array(digests)).alias("digests")).select(
         "doc_id",

@@ -67,9 +67,9 @@ class SumOfSquares:
 def pack_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``piece`` and ``length``.
 
-    The pieces are dealt by hash into ``pools``, whatever their source or text, and each pool streams
-    through one packer, which holds only its open sequences. Equal lengths go in the order of
-    ``doc_id`` and ``piece``, so a repeated task gives the same places.
+    The pieces are dealt by hash into ``pools``, whatever their source or text, and each pool
+    streams through one packer, which holds only its open sequences. Equal lengths go in the order
+    of ``doc_id`` and ``piece``, so a repeated task gives the same places.
 
     Other columns are carried along, except those of the two new names. Repeated rows and rows
     without an id each get a place of their own, and no pieces give no rows.
@@ -110,6 +110,7 @@ def pack_documents(
 def packed_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence, with the ``doc_ids``, ``lengths`` and joined ``ids`` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     return (
         placed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
@@ -117,6 +118,6 @@ def packed_sequences(placed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
-            F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
+            joined.alias("ids"),
         )
     )

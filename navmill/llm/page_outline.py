@@ -12,8 +12,8 @@ from html import unescape
 RAW_TEXT = frozenset("iframe noembed noframes script style textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
-    """a abbr b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr picture q
-    ruby s samp select small span strike strong sub sup svg time tt u var""".split()
+    """a abbr b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr picture
+    q ruby s samp select small span strike strong sub sup svg time tt u var""".split()
 )
 # Elements that are part of the text around them, and never the container of an article.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -28,8 +28,9 @@ BOILERPLATE_TAGS = frozenset(
 BOILERPLATE_WORDS = frozenset(
     """ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies
-    reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
+    replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    widget""".split()
 )
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 ARTICLE_BONUS = 3.0
@@ -62,7 +63,7 @@ KEEP, SUSPECT, DROP = range(3)
 
 
 class _Element:
-    """``step`` is the tag with its generalised classes, and ``block`` the nearest non-inline self."""
+    """An element with its ``step`` in a path, and the ``block`` and ``container`` it is or is in."""
 
     __slots__ = ("tag", "step", "verdict", "bonus", "parent", "block", "container", "in_link")
 
@@ -76,10 +77,11 @@ class _Element:
 
 def _describe(tag: str, attributes: str) -> tuple[str, int, float]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)[::-1]}
-    classes = [name for name in values.get("class", "").split() if not _INCIDENTAL_CLASS.match(name)]
-    labels = " ".join([*classes, values.get("id", ""), values.get("role", "")])
+    classes, ids, roles = (values.get(name, "").split() for name in ("class", "id", "role"))
+    classes = [name for name in classes if not _INCIDENTAL_CLASS.match(name)]
+    labels = " ".join([*classes, *ids, *roles])
     words = {word.lower() for word in _NAME_WORD.findall(labels)}
-    names = {_NUMBERED_PART.sub("*", name.lower()) for name in classes or values.get("id", "").split()}
+    names = {_NUMBERED_PART.sub("*", name.lower()) for name in classes or ids}
     hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
     if hidden or tag in BOILERPLATE_TAGS:
         verdict = DROP
@@ -161,7 +163,7 @@ class PageOutline:
             self._open[closed] -= 1
 
     def _dropped(self) -> set[_Element]:
-        """The boilerplate elements. A suspect name is forgiven a wrapper around the main content."""
+        """The boilerplate elements. A wrapper around the main content may have a suspect name."""
         wrappers, titled = set(), set()
         for element in reversed(self._elements):
             if element.tag == "h1" or element in titled:

@@ -172,7 +172,9 @@ def fit_quality_model(
     return QualityModel(fourier, weights, *isotonic_curve(bins or [(0.0, 1.0, 1.0)]))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, keep_score: float = KEEP_SCORE) -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: QualityModel, keep_score: float = KEEP_SCORE
+) -> DataFrame:
     """Add ``score`` and ``predicted`` (1 from ``keep_score`` on), in place of columns so named.
 
     A null text, or one without words, scores 0. Texts of any length are read whole. Rows are scored

@@ -29,7 +29,7 @@ _REPEAT_WINDOW = 3
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """What a document must meet. Distances lie between 0 and 1, and are those allowed a long text."""
+    """What a document must meet. The distances, from 0 to 1, are those allowed a long text."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -56,7 +56,7 @@ def _total(counts: Column) -> Column:
 
 
 def _within(distance: Column, limit: float, bins: Column, observations: Column) -> Column:
-    """Whether ``distance`` is within ``limit``, allowing for twice what a short text gets by chance."""
+    """Whether ``distance`` is within ``limit``, plus twice what a short text gets by chance."""
     by_chance = F.try_divide(bins - 1, 8 * math.log(2) * observations)
     return distance * distance <= limit * limit + 2 * by_chance
 
@@ -65,10 +65,10 @@ def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
     """The values whose ``key`` another one has too. They must sort by that key first."""
 
     def beside_a_twin(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda value, n: key(value).isin(key(F.get(ordered, n - 1)), key(F.get(ordered, n + 1))),
-        )
+        def key_at(n: Column) -> Column:
+            return key(F.get(ordered, n))
+
+        return F.filter(ordered, lambda value, n: key(value).isin(key_at(n - 1), key_at(n + 1)))
 
     return let(F.sort_array(values), beside_a_twin)
 
@@ -93,7 +93,9 @@ def _repeated_words(words: Column) -> Column:
     )
     suspects = _with_twins(numbers, lambda number: F.shiftright(number, 31))
     repeats = _with_twins(F.transform(suspects, spelled), lambda suspect: suspect["words"])
-    places = F.transform(repeats["at"], lambda at: F.array(*(at + n for n in range(_REPEAT_WINDOW))))
+    places = F.transform(
+        repeats["at"], lambda at: F.array(*(at + n for n in range(_REPEAT_WINDOW)))
+    )
     covered = F.size(F.array_distinct(F.flatten(places)))
     return F.when(F.size(words) > _REPEAT_WINDOW, covered).otherwise(0)
 
@@ -103,7 +105,9 @@ def _repeated_lines(text: Column) -> Column:
     return let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _best_reference(lang: Column, common: Column, references: Sequence[LanguageReference]) -> Column:
+def _best_reference(
+    lang: Column, common: Column, references: Sequence[LanguageReference]
+) -> Column:
     """The reference with most of its words in the text, unless the stated language has none."""
     known = constant([reference._asdict() for reference in references], f"array<{_REFERENCE}>")
     matches = F.transform(

@@ -1,4 +1,4 @@
-"""Ready-made text queries over a folder of ``documents``, ``pages``, ``benchmark`` and ``labels``."""
+"""Ready-made text queries over a folder of documents, pages, a benchmark and labels."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +51,7 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document repeat the benchmark, and a digest of the items they repeat."""
+    """How many words of each document repeat the benchmark, and a digest of those items."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(docs, read(spark, folder, "benchmark")).select(
@@ -65,12 +65,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of exact and near copies, by five-word shingles at a similarity of 0.8."""
+    """Each document's group of exact and near copies, by five-word shingles at 0.8 or more."""
     return NearDuplicates(read(spark, folder, "documents")).groups()
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The probability that each document is good, and whether its label was kept from the model."""
+    """The probability that each document is good, and whether its label was held out."""
     scored = score_quality(read(spark, folder, "documents"), quality_model(spark, folder))
     return scored.select("doc_id", _held_out(*QUALITY_HOLD_OUT), "score", "predicted")
 
@@ -82,7 +82,7 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The probability that each document is toxic, and whether its label was kept from the model."""
+    """The probability that each document is toxic, and whether its label was held out."""
     docs, held_out = read(spark, folder, "documents"), _held_out(*TOXICITY_HOLD_OUT)
     model = fit_toxicity_model(docs, read(spark, folder, "labels").where(~held_out))
     return score_toxicity(docs, model).select(

@@ -21,6 +21,10 @@ TABLE_SIZE = 65_537
 MAX_TABLE_SIZE = 1_048_573
 
 
+def _is_prime(number: int) -> bool:
+    return number > 1 and all(number % factor for factor in range(2, math.isqrt(number) + 1))
+
+
 def _preferences(shard: int, size: int) -> Iterator[int]:
     """All slots in the shard's own order. As the size is prime, every stride visits each slot."""
     digest = hashlib.sha256(str(shard).encode()).digest()
@@ -35,7 +39,7 @@ def lookup_table(shards: int | Sequence[int], size: int = TABLE_SIZE) -> list[in
     ``shards`` is their count, or their numbers. Their shares differ by at most one slot.
     """
     numbers = sorted(set(range(shards) if isinstance(shards, int) else shards))
-    if not 2 <= size <= MAX_TABLE_SIZE or any(size % n == 0 for n in range(2, math.isqrt(size) + 1)):
+    if not (size <= MAX_TABLE_SIZE and _is_prime(size)):
         raise InputError(f"The table size must be a prime up to {MAX_TABLE_SIZE}, not {size}")
     if not 1 <= len(numbers) <= size:
         raise InputError(f"A table of {size} slots cannot serve {len(numbers)} shards")

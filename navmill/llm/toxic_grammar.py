@@ -69,7 +69,7 @@ Arc = tuple[Hashable, int, float]
 
 
 class Transducer(NamedTuple):
-    """A deterministic machine: ``arc(state, symbol)`` is the next state, its output and a weight."""
+    """A deterministic machine: ``arc(state, symbol)`` gives the next state, output and weight."""
 
     start: Hashable
     arc: Callable[[Hashable, int], Arc]
@@ -138,12 +138,14 @@ CASCADE = (
 
 
 class Grammar:
-    """The composed machine. A word that begins with one of ``stems`` is an insult of that weight."""
+    """The composed machine. A word that begins with one of the weighted ``stems`` is an insult."""
 
     def __init__(self, stems: Mapping[str, float]) -> None:
         machine = reduce(compose, CASCADE)
         self._start, self._arc = machine.start, cache(machine.arc)
-        self._symbols = {word: symbol for symbol, words in LEXICON.items() for word in words.split()}
+        self._symbols = {
+            word: symbol for symbol, words in LEXICON.items() for word in words.split()
+        }
         self._stems, self._longest_first = stems, tuple(sorted(stems, key=len, reverse=True))
         triggers = [*LEXICON[INSULT].split(), *LEXICON[VIOLENCE].split(), *stems]
         # A lower-case text in which this pattern is not found has no match.

@@ -42,10 +42,11 @@ def _candidates(words: DataFrame, limit: int) -> list[str]:
         return []
     usual = overall.toxic / (overall.toxic + overall.clean)
     toxic, clean = F.sum("toxic"), F.sum("clean")
+    share = toxic / (toxic + clean)
     stems = (
         _with_stems(words.groupBy("word").agg(*counts))
         .groupBy("stem")
-        .agg((toxic / (toxic + clean)).alias("share"), _surprise(toxic, clean, usual).alias("surprise"))
+        .agg(share.alias("share"), _surprise(toxic, clean, usual).alias("surprise"))
         .where(F.col("share") > max(usual, _LEAST_PRECISION))
         .where(F.col("surprise") > math.log(overall.toxic))
     )
@@ -78,8 +79,9 @@ def _cover(
             break
         add(stem)
         chosen.append(stem)
-        for other in [other for other in occurrences if other.startswith(stem) or stem.startswith(other)]:
-            del occurrences[other]
+        for other in list(occurrences):
+            if other.startswith(stem) or stem.startswith(other):
+                del occurrences[other]
     return chosen
 
 
@@ -107,8 +109,12 @@ def learn_insult_stems(examples: DataFrame, limit: int = MAX_STEMS) -> dict[str,
         .toArrow()
         .to_pandas()
     )
-    _, firsts, found["example"] = np.unique(found["example"], return_index=True, return_inverse=True)
-    by_stem = {stem: rows for stem, rows in found.groupby("stem") if rows["label"].sum() > 1 or not stem}
+    _, firsts, found["example"] = np.unique(
+        found["example"], return_index=True, return_inverse=True
+    )
+    by_stem = {
+        stem: rows for stem, rows in found.groupby("stem") if rows["label"].sum() > 1 or not stem
+    }
     occurrences = {
         stem: (rows["example"].to_numpy(), rows["words"].to_numpy()) for stem, rows in by_stem.items()
     }

@@ -23,7 +23,7 @@ from navmill.runtime import materialize
 EXAMPLES_PER_LABEL = 5000
 TOXIC_SCORE = 0.5
 
-# Without labels, one bare insult leaves a text below 0.5. Two of them, or one aimed at somebody, do not.
+# Without labels, it takes two bare insults, or one aimed at somebody, for a score of 0.5.
 DEFAULT_COEFFICIENTS = (-4.5, 5.0, 0.0)
 
 # How firmly a fit is held to the default, and the length that the density of matches refers to.
@@ -73,7 +73,9 @@ def _examples(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     """The labelled texts with the lowest hashed ids. Near copies, which share their lowest shingle,
     count once, so that the words of a much-copied text are not taken for insults."""
     toxic, clean = (
-        labels.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
+        labels.where(F.col("label") == label)
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(per_label)
         for label in (1, 0)
     )
     chosen = docs.select("doc_id", text_of().alias("text")).join(
@@ -93,7 +95,8 @@ def _logistic_fit(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray)
     coefficients = prior.copy()
     for _ in range(100):
         fitted = (1 + np.tanh(evidence @ coefficients / 2)) / 2
-        slope = evidence.T @ (weights * (fitted - labels)) + _PRIOR_STRENGTH * (coefficients - prior)
+        slope = evidence.T @ (weights * (fitted - labels))
+        slope += _PRIOR_STRENGTH * (coefficients - prior)
         curvature = (evidence.T * (weights * fitted * (1 - fitted))) @ evidence
         step = np.linalg.solve(curvature + _PRIOR_STRENGTH * np.eye(len(prior)), slope)
         coefficients -= step / max(1.0, np.linalg.norm(step))
@@ -131,8 +134,8 @@ def score_toxicity(
     """Add ``score``, ``predicted`` (1 from ``toxic_score`` on) and the matched ``clauses``.
 
     They take the place of columns of those names. A null or empty text has no clauses and the
-    model's lowest score. Texts of any length are read whole. Rows are scored one by one, so repeated
-    rows tie and an empty table stays empty.
+    model's lowest score. Texts of any length are read whole. Rows are scored one by one, so
+    repeated rows tie and an empty table stays empty.
     """
     clauses = matched_clauses(text_of(), model.stems)
     terms = zip(model.coefficients, _evidence(text_of(), clauses))
