@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navmill.errors import InputError
+from navmill.llm.bloom import probably_among
 from navmill.llm.columns import text_of
 from navmill.llm.set_join import BLOCK_SETS, SetJoin
 from navmill.llm.shingles import SHINGLE_WORDS, shingle_set
-from navmill.operators.joins import is_small, look_up
+from navmill.operators.joins import look_up
 from navmill.runtime import materialize
 
 SIMILARITY = 0.8
@@ -52,9 +53,16 @@ def _unlinked_keys(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _hashed(keys: DataFrame) -> DataFrame:
-    """``keys`` as the hashed side of a join, so that the texts on the other side are not sorted."""
-    return keys if is_small(keys) else keys.hint("shuffle_hash")
+def _shingle_sets(docs: DataFrame, keys: DataFrame, width: int) -> DataFrame:
+    """The set of each distinct text among the stored ``keys``. Few other texts are shuffled."""
+    texts = docs.select(_text_key().alias("key"), text_of().alias("text"))
+    return (
+        probably_among(texts, keys, "key")
+        .dropDuplicates(["key"])
+        .join(keys, "key", "semi")
+        .select("key", shingle_set(F.col("text"), width).alias("set"))
+        .select("key", "set.size", F.col("set.shingles").alias("elements"))
+    )
 
 
 class NearDuplicates:
@@ -87,15 +95,8 @@ class NearDuplicates:
         self._docs, self._rows = docs, profiles.drop("shingles")
 
         hopeful = self._texts.select("key").join(_unlinked_keys(profiles, exact), "key", "anti")
-        sets = (
-            docs.select(_text_key().alias("key"), text_of().alias("text"))
-            .join(_hashed(materialize(hopeful)), "key", "semi")
-            .select("text")
-            .distinct()
-            .select(_text_key().alias("key"), shingle_set(F.col("text"), width).alias("set"))
-            .select("key", "set.size", F.col("set.shingles").alias("elements"))
-        )
-        self._join = SetJoin(materialize(sets), exact, boundary, block_sets)
+        sets = materialize(_shingle_sets(docs, materialize(hopeful), width))
+        self._join = SetJoin(sets, exact, boundary, block_sets)
 
     @property
     def _texts(self) -> DataFrame:

@@ -11,7 +11,7 @@ Duplicate Detection" (2008):
 3. Signatures with the same lowest member form a *neighbourhood*. Two linked sets always meet in one.
 4. A neighbourhood is compared in blocks of bounded size, so no candidate pair ever becomes a row.
 
-Sets are rows of a distinct ``key``, a ``size`` and ``elements``.
+Sets are rows of a distinct ``key``, a ``size`` and ``elements``, which are 64-bit hashes.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from navmill.llm.bloom import probably_among
 from navmill.llm.overlap import block_links
 from navmill.operators.components import component_roots
 from navmill.operators.joins import look_up
@@ -47,7 +48,8 @@ def _rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
     The elements that no other set has come before them. If they fill the prefix, the set goes.
     """
     entries = sets.select("key", "size", F.explode("elements").alias("element"))
-    lists = entries.groupBy("element").agg(F.count("*").alias("entries")).where("entries > 1")
+    lists = entries.groupBy("element").agg(F.count("*").alias("entries"))
+    lists = materialize(lists.where("entries > 1"))
     prefix = F.size("order") - _least_overlap(F.col("size"), threshold) + 1
     scanned = F.aggregate(
         F.slice("order.entries", 1, F.col("prefix")),
@@ -55,7 +57,8 @@ def _rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
         lambda total, length: total + F.least(length, F.lit(BLOCK_SETS)),
     )
     return (
-        look_up(entries, lists, ["element"])
+        probably_among(entries, lists, "element")
+        .join(lists, "element")
         .repartition("key")
         .groupBy("key", "size")
         .agg(F.sort_array(F.collect_list(F.struct("entries", "element"))).alias("order"))
