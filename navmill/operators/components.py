@@ -5,11 +5,13 @@ Beyond" (2014). A chain of n schemes takes about log n passes. Each step is a mi
 so the links of a much-linked scheme are never gathered in one task.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navmill.operators.joins import look_up
-from navmill.runtime import materialize
+from navmill.runtime import Scratch
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
@@ -45,9 +47,10 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     ``links`` holds pairs of nodes in the same two columns, with ``high`` the greater.
     """
-    links = materialize(links.select("high", "low"))
+    tables = cycle([Scratch(links.sparkSession), Scratch(links.sparkSession)])
+    links = next(tables).hold(links.select("high", "low"))
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = next(tables).hold(_small_star(_large_star(links)))
     return links
 
 

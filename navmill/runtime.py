@@ -121,7 +121,8 @@ class Scratch:
 
     def hold(self, frame: DataFrame) -> DataFrame:
         """Compute ``frame`` and return it as stored."""
-        frame.write.mode("overwrite").parquet(self._path)
+        with _dropping_shuffle_files(frame.sparkSession):
+            frame.write.mode("overwrite").parquet(self._path)
         return self._spark.read.schema(frame.schema).parquet(self._path)
 
 
