@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navmill.llm.arrays import list_array, map_texts, offsets_of, owners_of, ranges
+from navmill.llm.arrays import list_array, map_texts, owners_of, ranges
 from navmill.llm.columns import let, text_of, with_fields
 from navmill.llm.words import LETTERS_AND_DIGITS, Words
 from navmill.runtime import materialize

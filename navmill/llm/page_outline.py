@@ -63,7 +63,7 @@ KEEP, SUSPECT, DROP = range(3)
 
 
 class _Element:
-    """An element with its ``step`` in a path, and the ``block`` and ``container`` it is or is in."""
+    """An element with its ``step`` in a path, and its innermost ``block`` and ``container``."""
 
     __slots__ = ("tag", "step", "verdict", "bonus", "parent", "block", "container", "in_link")
 

@@ -116,7 +116,8 @@ def learn_insult_stems(examples: DataFrame, limit: int = MAX_STEMS) -> dict[str,
         stem: rows for stem, rows in found.groupby("stem") if rows["label"].sum() > 1 or not stem
     }
     occurrences = {
-        stem: (rows["example"].to_numpy(), rows["words"].to_numpy()) for stem, rows in by_stem.items()
+        stem: (rows["example"].to_numpy(), rows["words"].to_numpy())
+        for stem, rows in by_stem.items()
     }
     chosen = _cover(occurrences, 2 * found["label"].to_numpy()[firsts] - 1, limit)
     return {

@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from navmill.llm import licences, quality_rules, queries, sharding, toxicity
+from navmill.llm.__main__ import main
 from navmill.runtime import materialize
 from tests import builders as b
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -51,6 +52,13 @@ def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).isEmpty()
 
 
+def test_the_command_line_saves_a_whole_result(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path, ODD_ROWS, [], [(1, "one")])
+    main(["benchmark_contamination", "--data", folder, "--output", str(tmp_path / "result")])
+    saved = pq.read_table(tmp_path / "result")
+    assert sorted(saved["contaminated"].to_pylist()) == [False] * (len(ODD_ROWS) - 1) + [True]
+
+
 def plan_of(frame, capsys):
     frame.explain()
     return capsys.readouterr().out
