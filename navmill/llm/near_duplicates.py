@@ -6,7 +6,7 @@ other is set aside before its shingles are stored. :mod:`navmill.llm.set_join` j
 """
 
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from navmill.errors import InputError
 from navmill.llm.bloom import probably_among
 from navmill.llm.columns import text_of
-from navmill.llm.set_join import BLOCK_SETS, SetJoin
-from navmill.llm.shingles import SHINGLE_WORDS, shingle_set
+from navmill.llm.set_join import BLOCK_SETS, SetJoin, shared_prefix
+from navmill.llm.shared_elements import shared_elements
+from navmill.llm.shingles import SHINGLE_WORDS, shingle_sets
 from navmill.operators.joins import look_up
 from navmill.runtime import materialize
 
@@ -35,40 +36,25 @@ def _screen_length(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return sizes - overlap + -(-overlap // _SCREENED_OVERLAP_PARTS)
 
 
-def _unlinked_keys(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The texts whose lowest hashes alone show that they link to no other text.
+def _hopeful_keys(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """The texts whose lowest hashes do not already show that they link to no other.
 
     The lowest sixteenth of the shingles that two linked sets share lies within the screened prefix
     of both. So a prefix cannot have more shingles to itself than a link lets the whole set have.
     """
-    entries = profiles.select("key", "size", F.explode("shingles").alias("shingle"))
-    return (
-        entries.groupBy("shingle")
-        .agg(F.min("key").alias("key"), F.max("key").alias("last"), F.min("size").alias("size"))
-        .where(F.col("key") == F.col("last"))
-        .groupBy("key", "size")
-        .agg((F.col("size") - F.count("*")).alias("left"))
-        .where(F.col("left") * threshold.denominator < F.col("size") * threshold.numerator)
-        .select("key")
-    )
-
-
-def _shingle_sets(docs: DataFrame, keys: DataFrame, width: int) -> DataFrame:
-    """The set of each distinct text among the stored ``keys``. Few other texts are shuffled."""
-    texts = docs.select(_text_key().alias("key"), text_of().alias("text"))
-    return (
-        probably_among(texts, keys, "key")
-        .dropDuplicates(["key"])
-        .join(keys, "key", "semi")
-        .select("key", shingle_set(F.col("text"), width).alias("set"))
-        .select("key", "set.size", F.col("set.shingles").alias("elements"))
-    )
+    screened = shared_elements(profiles.where("size > 0"))
+    return screened.where(shared_prefix(threshold) > 0).select("key").distinct()
+
+
+def _distinct_texts(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The text of each of the stored ``keys``. Few other texts are shuffled."""
+    return probably_among(texts, keys, "key").dropDuplicates(["key"]).join(keys, "key", "semi")
 
 
 class NearDuplicates:
     """The similarity join of ``docs`` with itself. It runs when the object is made.
 
-    Two documents link if their shingle sets (see :func:`navmill.llm.shingles.shingle_set`) have a
+    Two documents link if their shingle sets (see :func:`navmill.llm.shingles.shingle_sets`) have a
     Jaccard similarity of ``threshold`` or more; a tie with the threshold links. ``boundary`` and
     ``block_sets`` tune :class:`navmill.llm.set_join.SetJoin` and do not change any result.
 
@@ -89,13 +75,11 @@ class NearDuplicates:
         if not 0 < threshold <= 1:
             raise InputError(f"The threshold must be above 0 and at most 1, not {threshold}")
         exact = Fraction(threshold).limit_denominator(10_000)
-        screened = shingle_set(text_of(), width, lambda sizes: _screen_length(sizes, exact))
-        profiles = docs.select("doc_id", _text_key().alias("key"), screened.alias("set"))
-        profiles = materialize(profiles.select("doc_id", "key", "set.*"))
-        self._docs, self._rows = docs, profiles.drop("shingles")
-
-        hopeful = self._texts.select("key").join(_unlinked_keys(profiles, exact), "key", "anti")
-        sets = materialize(_shingle_sets(docs, materialize(hopeful), width))
+        texts = docs.select("doc_id", _text_key().alias("key"), text_of().alias("text"))
+        profiles = materialize(shingle_sets(texts, width, partial(_screen_length, threshold=exact)))
+        self._docs, self._rows = docs, profiles.select("doc_id", "key", "size")
+        hopeful = materialize(_hopeful_keys(profiles, exact))
+        sets = materialize(shingle_sets(_distinct_texts(texts.drop("doc_id"), hopeful), width))
         self._join = SetJoin(sets, exact, boundary, block_sets)
 
     @property
@@ -135,7 +119,7 @@ class NearDuplicates:
         )
 
     def pairs(self) -> DataFrame:
-        """Every link between two different texts, as ``text_id`` and the higher ``other_text_id``."""
+        """Every link between different texts, as ``text_id`` and the higher ``other_text_id``."""
         texts = self._texts.select("key", "text_id")
         ends = self._join.links().join(texts.toDF("low", "one"), "low")
         ends = ends.join(texts.toDF("high", "other"), "high")
@@ -147,10 +131,8 @@ class NearDuplicates:
     def one_per_group(self) -> DataFrame:
         """The row with the lowest id of each group, unchanged. Of repeated rows one stays."""
         has_words = text_of().rlike(r"[^\x20\x09-\x0D]")
-        keyed = self._docs.select(
-            F.struct("*").alias("row"),
-            F.when(has_words, _text_key()).otherwise(F.xxhash64(_text_key(), "doc_id")).alias("key"),
-        )
+        key = F.when(has_words, _text_key()).otherwise(F.xxhash64(_text_key(), "doc_id"))
+        keyed = self._docs.select(F.struct("*").alias("row"), key.alias("key"))
         copies = Window.partitionBy("key").orderBy(F.col("row.doc_id").asc_nulls_last())
         firsts = keyed.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
         followers = self._grouped_texts.where("NOT leads").select("key")

@@ -8,10 +8,10 @@ Duplicate Detection" (2008):
    elements early in that order.
 2. A small set enumerates the two-element subsets of its prefix, and a large set enters the inverted
    lists of its prefix. Both are *signatures*. The size between them is chosen by estimated cost.
-3. Signatures with the same lowest member form a *neighbourhood*. Two linked sets always meet in one.
+3. Signatures with the same lowest member form a *neighbourhood*. Linked sets always meet in one.
 4. A neighbourhood is compared in blocks of bounded size, so no candidate pair ever becomes a row.
 
-Sets are rows of a distinct ``key``, a ``size`` and ``elements``, which are 64-bit hashes.
+Sets are rows of a distinct ``key``, a ``size``, sorted ``elements`` and the ``lot`` they are in.
 """
 
 from collections.abc import Sequence
@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from navmill.llm.bloom import probably_among
 from navmill.llm.overlap import block_links
+from navmill.llm.shared_elements import shared_elements
 from navmill.operators.components import component_roots
 from navmill.operators.joins import look_up
 from navmill.runtime import materialize
@@ -42,29 +42,27 @@ def _least_overlap(size: Column, threshold: Fraction) -> Column:
     return F.call_function("div", scaled, F.lit(threshold.denominator))
 
 
+def shared_prefix(threshold: Fraction) -> Column:
+    """What a set's ``private`` elements leave of its prefix. Below 1, it links to no other set."""
+    size = F.col("size")
+    return (size - _least_overlap(size, threshold) + 1 - F.col("private")).cast("int")
+
+
 def _rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's ``shared`` elements, rarest first, and how many of them its ``prefix`` has.
 
     The elements that no other set has come before them. If they fill the prefix, the set goes.
     """
-    entries = sets.select("key", "size", F.explode("elements").alias("element"))
-    lists = entries.groupBy("element").agg(F.count("*").alias("entries"))
-    lists = materialize(lists.where("entries > 1"))
-    prefix = F.size("order") - _least_overlap(F.col("size"), threshold) + 1
     scanned = F.aggregate(
-        F.slice("order.entries", 1, F.col("prefix")),
+        F.slice("holders", 1, F.col("prefix")),
         F.lit(0).cast("long"),
         lambda total, length: total + F.least(length, F.lit(BLOCK_SETS)),
     )
     return (
-        probably_among(entries, lists, "element")
-        .join(lists, "element")
-        .repartition("key")
-        .groupBy("key", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("entries", "element"))).alias("order"))
-        .withColumn("prefix", prefix.cast("int"))
+        shared_elements(sets)
+        .withColumn("prefix", shared_prefix(threshold))
         .where("prefix > 0")
-        .select("key", "size", "prefix", F.col("order.element").alias("shared"), scanned.alias("scanned"))
+        .select("key", "size", "prefix", "shared", scanned.alias("scanned"))
     )
 
 
@@ -90,7 +88,8 @@ def cheapest_boundary(classes: Sequence[Row], threshold: Fraction) -> int:
 
     def cost(boundary: int) -> float:
         small = sum(sizes.subsets for sizes in classes if sizes.largest < boundary)
-        return small + sum(sizes.lists for sizes in classes if sizes.largest >= threshold * boundary)
+        large = sum(sizes.lists for sizes in classes if sizes.largest >= threshold * boundary)
+        return small + large
 
     return min(sorted([1, *(sizes.largest + 1 for sizes in classes)]), key=cost)
 
@@ -114,7 +113,8 @@ def _signatures(ordered: DataFrame, threshold: Fraction, boundary: int) -> DataF
     subsets = (
         placed.where(size < boundary)
         .withColumn("earlier", F.explode(F.slice("head", 1, place)))
-        .withColumns({"signature": F.xxhash64("earlier", "element"), "overlap": n_shared - place + 1})
+        .withColumn("signature", F.xxhash64("earlier", "element"))
+        .withColumn("overlap", n_shared - place + 1)
     )
     columns = ["signature", "key", "size", "n_shared", "overlap"]
     return entries.select(*columns).unionByName(subsets.select(*columns))
@@ -224,7 +224,8 @@ class SetJoin:
         )
         members = look_up(self._members, counts.where("members > 1"), ["pivot"])
         blocks = F.col("blocks")
-        dealt = members.withColumn("deal", F.explode(F.sequence(F.lit(0), (blocks > 1).cast("int"))))
+        deals = F.sequence(F.lit(0), (blocks > 1).cast("int"))
+        dealt = members.withColumn("deal", F.explode(deals))
         dealt = dealt.withColumn("tile", F.col("deal") * blocks + _block_of(blocks, "deal"))
         roots = component_roots(self._compare(dealt, spanning=True))
         if counts.where(blocks > 1).isEmpty():

@@ -1,36 +1,68 @@
 """A text's set of word shingles, as sorted 64-bit hashes."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from navmill.llm.arrays import list_array, map_texts, offsets_of, ranges, run_sums, sort_runs
+from navmill.llm.arrays import (
+    list_array,
+    map_texts,
+    offsets_of,
+    ranges,
+    run_sums,
+    slices,
+    sort_runs,
+)
 from navmill.llm.words import NOT_WHITE_SPACE, Words
 
 SHINGLE_WORDS = 5
+# The sets of about this much text form a lot, which one task can always hold.
+LOT_BYTES = 1 << 22
 
+Quota = Callable[[np.ndarray], np.ndarray]
 
-def shingle_set(
-    text: Column,
-    width: int = SHINGLE_WORDS,
-    lowest: Callable[[np.ndarray], np.ndarray] | None = None,
-) -> Column:
-    """A struct of the set's ``size`` and its ``shingles``: all, or the ``lowest(size)`` hashes.
+
+def _sets(texts: pa.Array, width: int, lowest: Quota | None) -> pa.StructArray:
+    words = Words(texts, NOT_WHITE_SPACE)
+    first_words, lengths, per_text = words.windows(width)
+    hashes, offsets = words.run_hashes(first_words, lengths), offsets_of(per_text)
+    is_first = sort_runs(hashes, offsets)
+    sizes = run_sums(is_first, offsets)
+    wanted = sizes if lowest is None else np.minimum(lowest(sizes), sizes)
+    elements = list_array(hashes[is_first][ranges(offsets_of(sizes)[:-1], wanted)], wanted)
+    return pa.StructArray.from_arrays([sizes, elements], ["size", "elements"])
+
+
+def shingle_sets(rows: DataFrame, width: int, lowest: Quota | None = None) -> DataFrame:
+    """Replace ``text`` by its set's ``size``, its ``elements`` and the number of its ``lot``.
 
     Words are separated by ASCII white space, with A to Z in lower case. A text of fewer than
-    ``width`` words is one shingle, unless it has none.
+    ``width`` words is one shingle, unless it has none. With ``lowest``, the elements are only the
+    ``lowest(size)`` first hashes.
     """
 
-    def sets(texts: pa.Array) -> pa.Array:
-        words = Words(texts, NOT_WHITE_SPACE)
-        first_words, lengths, per_text = words.windows(width)
-        hashes, offsets = words.run_hashes(first_words, lengths), offsets_of(per_text)
-        is_first = sort_runs(hashes, offsets)
-        sizes = run_sums(is_first, offsets)
-        wanted = sizes if lowest is None else np.minimum(lowest(sizes), sizes)
-        shingles = list_array(hashes[is_first][ranges(offsets_of(sizes)[:-1], wanted)], wanted)
-        return pa.StructArray.from_arrays([sizes, shingles], ["size", "shingles"])
-
-    return map_texts(text, sets, "struct<size: long, shingles: array<long>>")
+    def in_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lots = (batch[part] for batch in batches for part in slices(batch["text"], LOT_BYTES))
+        for number, lot in zip(count(TaskContext.get().partitionId() << 32), lots):
+            columns = dict(zip(lot.schema.names, lot.columns))
+            texts = columns.pop("text")
+            sets = pa.concat_arrays([_sets(texts[part], width, lowest) for part in slices(texts)])
+            columns["size"], columns["elements"] = sets.flatten()
+            yield pa.record_batch(columns | {"lot": np.full(len(lot), number)})
+
+    schema = f"{rows.drop('text').schema.toDDL()}, size long, elements array<long>, lot long"
+    return rows.mapInArrow(in_lots, schema)
+
+
+def lowest_shingle(text: Column, width: int = SHINGLE_WORDS) -> Column:
+    """A hash that two texts share as often as they are similar; null for one without words."""
+
+    def lowest(texts: pa.Array) -> pa.Array:
+        return _sets(texts, width, np.ones_like).field("elements")
+
+    return F.get(map_texts(text, lowest, "array<long>"), 0)

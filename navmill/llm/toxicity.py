@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from navmill.llm.arrays import list_array, slices
 from navmill.llm.columns import binary_labels, text_of, with_fields
-from navmill.llm.shingles import shingle_set
+from navmill.llm.shingles import lowest_shingle
 from navmill.llm.toxic_grammar import CLAUSE_END, Grammar
 from navmill.llm.toxic_lexicon import learn_insult_stems
 from navmill.runtime import materialize
@@ -81,8 +81,7 @@ def _examples(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     chosen = docs.select("doc_id", text_of().alias("text")).join(
         F.broadcast(toxic.union(clean)), "doc_id"
     )
-    lowest = F.get(shingle_set(F.col("text"), lowest=np.ones_like)["shingles"], 0)
-    chosen = chosen.withColumn("example", F.xxhash64(lowest, "label"))
+    chosen = chosen.withColumn("example", F.xxhash64(lowest_shingle(F.col("text")), "label"))
     for key in ("doc_id", "example"):
         first = Window.partitionBy(key).orderBy(F.xxhash64("text"), "doc_id")
         chosen = chosen.withColumn("copy", F.row_number().over(first)).where("copy = 1")
