@@ -137,10 +137,18 @@ CASCADE = (
 )
 
 
+class LearnedInsults(NamedTuple):
+    """Weights for built-in insult ``words``, and for ``stems`` that make any word an insult."""
+
+    words: Mapping[str, float] = {}
+    stems: Mapping[str, float] = {}
+
+
 class Grammar:
-    """The composed machine. A word that begins with one of the weighted ``stems`` is an insult."""
+    """The lexicon, with what was ``learned`` about it, in front of the composed machine."""
 
-    def __init__(self, stems: Mapping[str, float]) -> None:
+    def __init__(self, learned: LearnedInsults = LearnedInsults()) -> None:
+        self._weights, stems = learned
         machine = reduce(compose, CASCADE)
         self._start, self._arc = machine.start, cache(machine.arc)
         self._symbols = {
@@ -155,7 +163,7 @@ class Grammar:
         if opening_quote:
             return OPEN_QUOTE, 1.0
         if (symbol := self._symbols.get(word or mark)) is not None:
-            return symbol, 1.0
+            return symbol, self._weights.get(word, 1.0)
         if word.startswith(self._longest_first):
             return INSULT, self._stems[next(filter(word.startswith, self._longest_first))]
         return NEGATION if word.endswith(("n't", "n’t")) else OTHER, 1.0

@@ -1,4 +1,4 @@
-"""Learning, from labelled documents, the stems of insults that the built-in lexicon lacks."""
+"""Learning from labelled documents which insults the lexicon lacks, and which it overrates."""
 
 import math
 
@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navmill.llm.toxic_grammar import INSULT, LEXICON
+from navmill.llm.toxic_grammar import INSULT, LEXICON, LearnedInsults
 
 STEM_LETTERS = (3, 9)
 MAX_STEMS = 500
@@ -15,6 +15,8 @@ _CANDIDATES_PER_STEM = 4
 # The share of a stem's words that must stand in toxic documents.
 _LEAST_PRECISION = 0.7
 _LEAST_GAIN = 1.5
+# A built-in insult starts out as if it had been seen in this many toxic documents.
+_PRIOR_SIGHTINGS = 2
 
 
 def _with_stems(words: DataFrame) -> DataFrame:
@@ -34,21 +36,22 @@ def _surprise(toxic: Column, clean: Column, usual: float) -> Column:
     return toxic * F.log(share / usual) + against
 
 
-def _candidates(words: DataFrame, limit: int) -> list[str]:
+def _by_label(words: DataFrame, key: Column | str) -> DataFrame:
+    return words.groupBy(key).agg(
+        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
+    )
+
+
+def _candidates(words: DataFrame, usual: float, tried: int, limit: int) -> list[str]:
     """The stems whose lean toward toxic documents is beyond chance, given how many are tried."""
-    counts = [F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")]
-    overall = words.agg(*counts).first()
-    if not (overall.toxic and overall.clean):
-        return []
-    usual = overall.toxic / (overall.toxic + overall.clean)
     toxic, clean = F.sum("toxic"), F.sum("clean")
     share = toxic / (toxic + clean)
     stems = (
-        _with_stems(words.groupBy("word").agg(*counts))
+        _with_stems(_by_label(words, "word"))
         .groupBy("stem")
         .agg(share.alias("share"), _surprise(toxic, clean, usual).alias("surprise"))
         .where(F.col("share") > max(usual, _LEAST_PRECISION))
-        .where(F.col("surprise") > math.log(overall.toxic))
+        .where(F.col("surprise") > math.log(tried))
     )
     return [row.stem for row in stems.orderBy(F.desc("surprise"), "stem").take(limit)]
 
@@ -85,16 +88,9 @@ def _cover(
     return chosen
 
 
-def learn_insult_stems(examples: DataFrame, limit: int = MAX_STEMS) -> dict[str, float]:
-    """Up to ``limit`` stems from rows of ``example`` (a key), ``label`` and ``text``.
-
-    Each weighs the share of its words that stand in toxic documents. A stem must occur in at least
-    two of those. ``examples`` has to be bounded, as the candidates' occurrences are gathered.
-    """
-    spelled = F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))
-    words = examples.select("example", "label", F.explode(spelled).alias("word"))
-    is_known = F.col("word").isin(LEXICON[INSULT].split())
-    candidates = _candidates(words.where(~is_known), limit * _CANDIDATES_PER_STEM)
+def _learn_stems(words: DataFrame, candidates: list[str], limit: int) -> dict[str, float]:
+    """The chosen stems, each weighing the share of its words that stand in toxic documents."""
+    is_known = F.col("is_known")
     if not candidates:
         return {}
     openings = sorted({stem[: STEM_LETTERS[0]] for stem in candidates})
@@ -124,3 +120,28 @@ def learn_insult_stems(examples: DataFrame, limit: int = MAX_STEMS) -> dict[str,
         stem: float(np.average(by_stem[stem]["label"], weights=by_stem[stem]["words"]))
         for stem in chosen
     }
+
+
+def learn_insults(examples: DataFrame, limit: int = MAX_STEMS) -> LearnedInsults:
+    """Weights for the built-in insults, and up to ``limit`` stems found in two or more toxic texts.
+
+    A built-in insult weighs 1 if only toxic documents have it, and 0 if it is like any other word.
+    ``examples`` has the columns ``example`` (a key), ``label`` and ``text``. It has to be bounded,
+    as the candidates' occurrences are gathered.
+    """
+    spelled = F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))
+    words = examples.select("example", "label", F.explode(spelled).alias("word"))
+    words = words.withColumn("is_known", F.col("word").isin(LEXICON[INSULT].split()))
+    known_word = F.when(F.col("is_known"), F.col("word"))
+    counts = {word: (toxic, clean) for word, toxic, clean in _by_label(words, known_word).collect()}
+    in_toxic, in_clean = counts.pop(None, (0, 0))
+    if not (in_toxic and in_clean):
+        return LearnedInsults()
+    usual = in_toxic / (in_toxic + in_clean)
+    weights = {
+        word: max(1 - clean / (toxic + clean + _PRIOR_SIGHTINGS) / (1 - usual), 0.0)
+        for word, (toxic, clean) in counts.items()
+    }
+    unknown = words.where("NOT is_known")
+    candidates = _candidates(unknown, usual, in_toxic, limit * _CANDIDATES_PER_STEM)
+    return LearnedInsults(weights, _learn_stems(words, candidates, limit))

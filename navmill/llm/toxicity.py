@@ -4,8 +4,8 @@ The grammar is in :mod:`navmill.llm.toxic_grammar`. Labels are optional: they ad
 lexicon and set how much matched weight makes a document toxic. Scoring is one scan with no shuffle.
 """
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from navmill.llm.arrays import list_array, slices
 from navmill.llm.columns import binary_labels, text_of, with_fields
 from navmill.llm.shingles import lowest_shingle
-from navmill.llm.toxic_grammar import CLAUSE_END, Grammar
-from navmill.llm.toxic_lexicon import learn_insult_stems
+from navmill.llm.toxic_grammar import CLAUSE_END, Grammar, LearnedInsults
+from navmill.llm.toxic_lexicon import learn_insults
 from navmill.runtime import materialize
 
 EXAMPLES_PER_LABEL = 5000
@@ -31,7 +31,7 @@ _PRIOR_STRENGTH = 0.2
 _DENSITY_CHARACTERS = 1000
 
 
-def matched_clauses(text: Column, stems: Mapping[str, float]) -> Column:
+def matched_clauses(text: Column, insults: LearnedInsults) -> Column:
     """The clauses of the text that the grammar matches, in lower case, each with its ``weight``."""
 
     def match(texts: pa.Array, grammar: Grammar) -> pa.Array:
@@ -47,7 +47,7 @@ def matched_clauses(text: Column, stems: Mapping[str, float]) -> Column:
         return list_array(matched.filter(weights > 0), per_text)
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        grammar = Grammar(stems)
+        grammar = Grammar(insults)
         for texts in batches:
             yield pa.concat_arrays([match(texts[part], grammar) for part in slices(texts, 1 << 23)])
 
@@ -63,9 +63,9 @@ def _evidence(text: Column, clauses: Column) -> list[Column]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learned insult ``stems``, and the logistic ``coefficients`` of a text's matched weight."""
+    """Learned ``insults``, and the logistic ``coefficients`` of a text's matched weight."""
 
-    stems: Mapping[str, float] = field(default_factory=dict)
+    insults: LearnedInsults = LearnedInsults()
     coefficients: tuple[float, ...] = DEFAULT_COEFFICIENTS
 
 
@@ -119,12 +119,12 @@ def fit_toxicity_model(
     if len(totals) < 2:
         return ToxicityModel()
     examples = materialize(_examples(docs, labels, examples_per_label))
-    stems = learn_insult_stems(examples)
-    evidence = _evidence(F.col("text"), matched_clauses(F.col("text"), stems))
+    insults = learn_insults(examples)
+    evidence = _evidence(F.col("text"), matched_clauses(F.col("text"), insults))
     rows = np.array(examples.select("label", *evidence).collect()).reshape(-1, len(evidence) + 1)
     stands_for = np.array([max(1, totals[kind] / examples_per_label) for kind in (0, 1)])
     weights = (stands_for / stands_for.min())[rows[:, 0].astype(int)]
-    return ToxicityModel(stems, tuple(_logistic_fit(rows[:, 1:], rows[:, 0], weights).tolist()))
+    return ToxicityModel(insults, tuple(_logistic_fit(rows[:, 1:], rows[:, 0], weights).tolist()))
 
 
 def score_toxicity(
@@ -136,7 +136,7 @@ def score_toxicity(
     model's lowest score. Texts of any length are read whole. Rows are scored one by one, so
     repeated rows tie and an empty table stays empty.
     """
-    clauses = matched_clauses(text_of(), model.stems)
+    clauses = matched_clauses(text_of(), model.insults)
     terms = zip(model.coefficients, _evidence(text_of(), clauses))
     score = 1 / (1 + F.exp(-sum(coefficient * value for coefficient, value in terms)))
     predicted = (score >= toxic_score).cast("int")

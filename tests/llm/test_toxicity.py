@@ -37,7 +37,7 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, stored
     ],
 )
 def test_a_clause_weighs_by_its_pattern_and_not_by_its_words(clause, weight):
-    assert Grammar({}).weigh(clause) == approx(weight)
+    assert Grammar().weigh(clause) == approx(weight)
 
 
 def test_the_default_model_scores_odd_rows_and_reads_to_the_end(spark):
@@ -57,19 +57,20 @@ def test_empty_tables_give_the_default_model_and_no_rows(spark):
     assert toxicity.score_toxicity(docs).isEmpty()
 
 
-def test_unknown_insults_are_learned_but_not_the_words_of_a_copied_text(spark):
+def test_labels_teach_new_insults_but_not_innocent_words_or_those_of_a_copied_text(spark):
     rng = random.Random(6)
 
     def text(doc_id):
         insults = [f"zorq{rng.choice('aeiou')}{rng.choice('bdgp')}" for _ in range(3)]
-        return " ".join([prose(60, doc_id), *insults * (doc_id % 8 == 0)])
+        innocent = ["The clown met a clown."] * (doc_id % 3 == 0)
+        return " ".join([prose(60, doc_id), *insults * (doc_id % 8 == 0), *innocent])
 
     copies = [(doc_id, f"{text(16)} {doc_id}") for doc_id in range(1000, 1400, 8)]
     rows = [(doc_id, text(doc_id)) for doc_id in range(10, 400)] + copies
     labels = [(doc_id, int(doc_id % 8 == 0)) for doc_id, _ in rows[100:]] + [(None, 1), (5, None)]
     docs = documents(spark, rows + ODD_ROWS)
     model = toxicity.fit_toxicity_model(docs, b.frame(spark, "doc_id bigint, toxic int", labels))
-    assert model.stems == {"zorq": 1.0}
+    assert model.insults == ({"clown": approx(0, abs=0.05)}, {"zorq": 1.0})
     flagged = toxicity.score_toxicity(docs, model).where("predicted = 1")
     assert b.tuples(flagged, "doc_id") == [(doc_id,) for doc_id, _ in rows if doc_id % 8 == 0]
 
