@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,8 +30,9 @@ from navmill.llm.columns import text_of
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_LENGTH = 2048
 
-# The more text is encoded at once, the more of its words are repeats that cost nothing.
-_ENCODE_BYTES = 1 << 24
+_ENCODE_BYTES = 1 << 22
+# A worker remembers the ids of the first distinct words it meets, up to this many bytes of both.
+_REMEMBERED_BYTES = 1 << 25
 _WORDS_PER_CALL = 256
 # First bytes, in UTF-8, of the white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -112,7 +114,7 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
+        encoded = self._recall_words(words.dictionary).take(words.indices)
         ends = encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         return encoded.values.to_numpy(), ends.astype(np.int64)
 
@@ -121,6 +123,22 @@ class Encoder:
         starts[:-2] = (data[:-1] == ord(" ")) & translate(data[1:], self._openers).view(bool)
         return starts
 
+    def _recall_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, of which only the unknown ones are encoded."""
+        shared = self._shared.value
+        if "words" not in shared:
+            shared["words"], shared["ids"] = words, self._encode_words(words)
+        places = pc.index_in(shared["words"], words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        new_words = words.take(new)
+        new_ids = self._encode_words(new_words)
+        ids = pa.concat_arrays([shared["ids"].filter(places.is_valid()), new_ids])
+        if shared["words"].nbytes + shared["ids"].nbytes < _REMEMBERED_BYTES:
+            shared["words"] = pa.concat_arrays([shared["words"], new_words])
+            shared["ids"] = pa.concat_arrays([shared["ids"], new_ids])
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Words that cannot merge with what precedes them share a call."""
         data, offsets = utf8(words)
