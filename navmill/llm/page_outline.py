@@ -4,7 +4,7 @@ The page is read in one pass without recursion, so time and memory are linear ho
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from html import unescape
 
@@ -34,6 +34,13 @@ BOILERPLATE_WORDS = frozenset(
 )
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 ARTICLE_BONUS = 3.0
+# A container with the title and this much text of its own looks like an article by any name.
+STORY_CHARACTERS = 200
+# Boxes that are a menu if they hold this many links and no other words but a heading.
+MENU_BOXES = frozenset("div section td".split())
+MENU_LINKS = 3
+# Steps that unrelated parts of one page may share.
+VAGUE_STEPS = frozenset("article div td".split())
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?"""
@@ -46,6 +53,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Classes that describe a page's state or topic, not the part that an element plays.
 _INCIDENTAL_CLASS = re.compile(r"(?:has|is|no|with|tag|category|author)[-_]|active$|current$")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_WORD_CHARACTER = re.compile(r"\w")
 _NUMBERED_PART = re.compile(r"(?<![a-z0-9])[a-f]*[0-9][0-9a-f]*(?![a-z0-9])|[0-9]+")
 # Eight digits are already beyond Unicode, and thousands would make the decoder raise.
 _LONG_CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -117,7 +125,7 @@ class PageOutline:
         self._elements: list[_Element] = []
         self._open: Counter[str] = Counter()
         runs = self._read(_LONG_CHARACTER_NUMBER.sub(r"&#\1", html))
-        dropped = self._dropped()
+        dropped = self._dropped(self._menus(runs))
         self._containers = [
             element
             for element in self._elements
@@ -129,6 +137,13 @@ class PageOutline:
             if text := " ".join("".join(text for _, text in kept).split()):
                 linked = sum(len(text) for element, text in kept if element.in_link)
                 self._blocks.append((kept[0][0].container, text, max(len(text) - linked, 0)))
+        self._own_text: Counter[_Element] = Counter()
+        for container, _, length in self._blocks:
+            self._own_text[container] += length
+        headings = [one for one in self._elements if one.tag in HEADINGS and one not in dropped]
+        self._headed = {heading.container for heading in headings}
+        titled = (heading.container for heading in headings if heading.tag == "h1")
+        self._stories = {one for one in titled if self._own_text[one] >= STORY_CHARACTERS}
 
     def _read(self, html: str) -> list[list[tuple[_Element, str]]]:
         """Build the tree, and return the runs of text between the edges of blocks."""
@@ -162,19 +177,40 @@ class PageOutline:
             closed, self._current = self._current.tag, self._current.parent
             self._open[closed] -= 1
 
-    def _dropped(self) -> set[_Element]:
+    def _menus(self, runs: list[list[tuple[_Element, str]]]) -> set[_Element]:
+        """The boxes that hold only links, and above the title such lists and paragraphs too."""
+        worded = {
+            element
+            for run in runs
+            for element, text in run
+            if not (element.in_link or element.block.tag in HEADINGS)
+            and _WORD_CHARACTER.search(text)
+        }
+        title = next((n for n, element in enumerate(self._elements) if element.tag == "h1"), 0)
+        menus, links = set(), Counter()
+        for place, element in reversed(list(enumerate(self._elements))):
+            if element in worded or element.tag == "h1":
+                worded.add(element.parent)
+                continue
+            links[element.parent] += links[element] + (element.tag == "a")
+            if links[element] >= MENU_LINKS and (element.tag in MENU_BOXES or place < title):
+                menus.add(element)
+        return menus
+
+    def _dropped(self, menus: set[_Element]) -> set[_Element]:
         """The boilerplate elements. A wrapper around the main content may have a suspect name."""
         wrappers, titled = set(), set()
         for element in reversed(self._elements):
             if element.tag == "h1" or element in titled:
                 titled.add(element.parent)
-            is_main = element.tag == "main" or (element.tag == "article" and element in titled)
+            is_marked = element.tag == "article" or (element.bonus > 1 and element.verdict == KEEP)
+            is_main = element.tag == "main" or (is_marked and element in titled)
             if is_main or element in wrappers:
                 wrappers.update((element, element.parent))
         dropped = set()
         for element in self._elements:
             tolerated = SUSPECT if element in wrappers else KEEP
-            if element.verdict > tolerated or element.parent in dropped:
+            if element.verdict > tolerated or element in menus or element.parent in dropped:
                 dropped.add(element)
         return dropped
 
@@ -182,17 +218,21 @@ class PageOutline:
         """The path of the container that looks most like the article; empty for the body itself.
 
         A container scores its own text outside links, and half the score of the containers in it.
-        The choice then widens to an enclosing ``article``, or to a parent that adds only its own
-        text, such as a title.
+        Where no name marks an article, one with the title above its text beats any longer one. The
+        choice then widens to an enclosing ``article``, or to a parent that adds only its own text,
+        such as a title.
         """
-        scores: Counter[_Element] = Counter()
-        for container, _, length in self._blocks:
-            scores[container] += length
-        own_text, filled_children = set(+scores), Counter()
+        scores = self._own_text.copy()
+        own_text, parts = set(+scores), defaultdict(set)
         for container in reversed(self._containers):
             scores[container.parent.container] += scores[container] / 2
-            filled_children[container.parent.container] += scores[container] > 0
-        best = max([self._root, *self._containers], key=lambda one: scores[one] * one.bonus)
+            if scores[container]:
+                part = container if container.step in VAGUE_STEPS else container.step
+                parts[container.parent.container].add(part)
+        candidates = [self._root, *self._containers]
+        if self._stories and not any(one.bonus > 1 and scores[one] for one in candidates):
+            candidates = [one for one in candidates if one in self._stories]
+        best = max(candidates, key=lambda one: scores[one] * one.bonus)
         lineage = []
         while best is not self._root:
             lineage.append(best)
@@ -200,16 +240,39 @@ class PageOutline:
         level = next((n for n, container in enumerate(lineage) if container.tag == "article"), None)
         if level is None:
             parent = lineage[1] if len(lineage) > 1 else None
-            level = int(parent in own_text and filled_children[parent] == 1)
+            level = int(parent in own_text and len(parts[parent]) == 1)
         return [container.step for container in reversed(lineage[level:])]
 
+    def _article_among(self, alike: list[_Element]) -> list[_Element]:
+        """Those that hold the story, if a heading shows which do; otherwise all of them."""
+        if stories := [one for one in alike if one in self._stories]:
+            return stories
+        longest = max(alike, key=self._own_text.__getitem__)
+        if longest not in self._headed:
+            return alike
+        parents = {container.parent.container for container in self._containers}
+        return [
+            one
+            for one in alike
+            if one is longest or one in parents or self._own_text[one] >= STORY_CHARACTERS
+        ]
+
     def text_at(self, path: Sequence[str]) -> str | None:
-        """The blocks of all containers with this path, one per line; None if there is none."""
-        matched = {self._root: 0}
+        """The blocks of all containers with this path, one per line; None if there is none.
+
+        If the path ends in a step as vague as a bare ``div``, a container with a heading above its
+        text is read without the scraps beside it.
+        """
+        depths = {self._root: 0}
         for container in self._containers:
-            depth = matched.get(container.parent.container)
-            if depth is not None and (depth == len(path) or container.step == path[depth]):
-                matched[container] = min(depth + 1, len(path))
-        if len(path) not in matched.values():
+            depth = depths.get(container.parent.container, len(path))
+            if depth < len(path) and container.step == path[depth]:
+                depths[container] = depth + 1
+        alike = [container for container, depth in depths.items() if depth == len(path)]
+        if not alike:
             return None
-        return "\n".join(text for home, text, _ in self._blocks if matched.get(home) == len(path))
+        chosen = set(self._article_among(alike) if path and path[-1] in VAGUE_STEPS else alike)
+        for container in self._containers:
+            if container.parent.container in chosen:
+                chosen.add(container)
+        return "\n".join(text for home, text, _ in self._blocks if home in chosen)

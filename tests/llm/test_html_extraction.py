@@ -54,6 +54,44 @@ def test_blocks_are_decoded_trimmed_and_joined(page, text):
     assert main_text(page) == text
 
 
+BODY = prose(60, "body")
+STORY = f"<h1>Title</h1><p>{BODY}</p>"
+LINKS = "<a href=/>Home</a> | <a href=/a>News</a> | <a href=/b><b>Contact</b></a>"
+REMARKS = "".join(f"<div class=r><p>{prose(50, n)}</div>" for n in range(8))
+LAYOUTS = {
+    "long_unnamed_comments": f"<div class=a>{STORY}</div><div class=z>{REMARKS}</div>",
+    "bare_divs": f"<div><div>Welcome</div><div>{STORY}</div><div>Imprint</div></div>",
+    "layout_table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>",
+    "teasers": f"<article>{STORY}</article><article><h2>Next</h2><p>Read on</article>",
+    "link_box": f"<article>{STORY}<div class=z><h3>See also</h3>{LINKS}</div></article>",
+    "links_above_title": f"<body><p>{LINKS}</p>{STORY}",
+    "suspect_wrapper": f"<div class=sidebar-left><div class=post>{STORY}</div></div>",
+    "page_in_a_form": f"<form><div id=content>{STORY}</div><div class=ad>Buy</div></form>",
+    "site_name_as_h1": f"<div><h1>Site</h1><p>Motto</div><div><h2>Title</h2><p>{BODY}</div>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_article_is_found_by_its_shape_where_names_do_not_tell(layout):
+    assert main_text(LAYOUTS[layout]) == f"Title\n{BODY}"
+
+
+@pytest.mark.parametrize(
+    ("page", "rest"),
+    [
+        (f"<article>{STORY}<p>{LINKS}</article>", "Home | News | Contact"),
+        (f"<article>{STORY}<div>See {LINKS}</div></article>", "See Home | News | Contact"),
+        (f"<section>{STORY}</section><section><p>More</section>", "More"),
+        (f"<div class=a>{STORY}</div><div class=ad>Buy</div><div class=a>More</div>", "More"),
+        (f"<div class=post><div class=a>{STORY}</div><div class=z>More</div></div>", "More"),
+        (f"<div><h1>Title</h1><section>{BODY}</section><section>More</section></div>", "More"),
+    ],
+    ids=["links", "linked_sentence", "sections", "split_by_an_advert", "two_parts", "title_above"],
+)
+def test_links_and_later_parts_of_an_article_stay(page, rest):
+    assert main_text(page) == f"Title\n{BODY}\n{rest}"
+
+
 @pytest.mark.parametrize("opening", ["<div>", "<b>", "</i>", '<a b="', "<!--", "<p><li>"])
 def test_deep_or_unclosed_markup_is_read_quickly(opening):
     started = time.process_time()
