@@ -128,6 +128,24 @@ class NearDuplicates:
         )
         return ends.select(F.least("one", "other").alias("text_id"), higher.alias("other_text_id"))
 
+    def link_counts(self) -> DataFrame:
+        """Per row: ``doc_id``, ``component_id`` and ``n_links``, the other rows that it links to.
+
+        Copies are counted and not paired, so the work is that of :meth:`pairs`.
+        """
+        copies = self._rows.where("size > 0").groupBy("key").agg(F.count("*").alias("rows"))
+        links = materialize(self._join.links())
+        ends = links.toDF("own", "key").unionByName(links.toDF("key", "own"))
+        near = look_up(ends, copies, ["key"]).select(F.col("own").alias("key"), "rows")
+        linked = near.union(copies.withColumn("rows", F.col("rows") - 1))
+        totals = linked.groupBy("key").agg(F.sum("rows").alias("n_links"))
+        texts = totals.join(self._grouped_texts.select("key", "component_id"), "key")
+        return look_up(self._rows, texts, ["key"], "left").select(
+            "doc_id",
+            F.coalesce("component_id", "doc_id").alias("component_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        )
+
     def one_per_group(self) -> DataFrame:
         """The row with the lowest id of each group, unchanged. Of repeated rows one stays."""
         has_words = text_of().rlike(r"[^\x20\x09-\x0D]")

@@ -66,9 +66,20 @@ def test_odd_rows_get_their_defined_groups(spark):
     assert b.tuples(kept, "doc_id") == [(doc_id,) for doc_id in (*range(8), 9)]
 
 
+def test_links_are_counted_to_every_copy_but_not_along_a_chain(spark):
+    first, middle, last = (" ".join("abcdefghijk"[start : start + 9]) for start in range(3))
+    texts = [first, first, middle, last, last, last, "alone", "", "", None]
+    found = NearDuplicates(documents(spark, enumerate(texts)), width=1)
+    assert b.tuples(found.link_counts()) == [
+        (0, 0, 2), (1, 0, 2), (2, 0, 5), (3, 0, 3), (4, 0, 3), (5, 0, 3),
+        (6, 6, 0), (7, 7, 0), (8, 8, 0), (9, 9, 0),
+    ]
+
+
 def test_no_documents_give_no_groups(spark):
     found = NearDuplicates(documents(spark, []))
     assert found.groups().isEmpty() and found.one_per_group().isEmpty()
+    assert found.link_counts().isEmpty()
 
 
 @given(st.lists(st.frozensets(st.integers(0, 99), min_size=1, max_size=9), min_size=40))
