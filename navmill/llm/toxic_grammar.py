@@ -11,9 +11,9 @@ from collections.abc import Callable, Hashable, Mapping
 from functools import cache, reduce
 from typing import NamedTuple
 
-OTHER, INSULT, INTENSIFIER, VIOLENCE, INTENT, TARGET = range(6)
-NEGATION, REPORT, CONTRAST, PAUSE, OPEN_QUOTE, CLOSE_QUOTE = range(6, 12)
-ABUSE, THREAT = MATCHES = (12, 13)
+OTHER, INSULT, INTENSIFIER, VIOLENCE, INTENT, TARGET, VICTIM = range(7)
+NEGATION, REPORT, CONTRAST, PAUSE, OPEN_QUOTE, CLOSE_QUOTE = range(7, 13)
+ABUSE, THREAT = MATCHES = (13, 14)
 
 CLAUSE_END = r"[.!?;\n]+"
 
@@ -37,9 +37,11 @@ LEXICON = {
     INTENT: "going gonna ll shall will werde werden allons vais vamos voy",
     TARGET: """
         you your yourself yourselves
-        dich dir du euch
-        te toi tu vous
+        dir du
+        toi tu vous
         eres ti tú usted ustedes""",
+    # Forms of "you" that are never the subject, and so may come before the verb that hits them.
+    VICTIM: "dich euch te",
     NEGATION: """
         cannot neither never no nobody nor not
         kein keine nicht nie niemals
@@ -99,14 +101,18 @@ def _insult(primed: bool, symbol: int) -> Arc:
     return symbol == INTENSIFIER, symbol, 1.0
 
 
-def _threat(state: tuple[int, int, bool], symbol: int) -> Arc:
-    """Violence is a threat if a target follows it, or if both a target and an intent precede it."""
-    intent, target, violent = state
-    after_violence = symbol == TARGET and violent
-    if after_violence or (symbol == VIOLENCE and intent and target > intent):
-        return (0, 0, False), THREAT, INTENDED_THREAT_WEIGHT if intent else THREAT_WEIGHT
-    scopes = _in_scope(intent, symbol, INTENT), _in_scope(target, symbol, TARGET)
-    return (*scopes, symbol == VIOLENCE), symbol, 1.0
+def _threat(state: tuple[int, int, int, bool], symbol: int) -> Arc:
+    """Violence is a threat before a target, after an intent and a target, or after a victim.
+
+    A victim is passed on as a target.
+    """
+    intent, target, victim, violent = state
+    output = TARGET if symbol == VICTIM else symbol
+    if (output == TARGET and violent) or (symbol == VIOLENCE and (victim or target > intent > 0)):
+        return (0, 0, 0, False), THREAT, INTENDED_THREAT_WEIGHT if intent else THREAT_WEIGHT
+    scopes = _in_scope(intent, output, INTENT), _in_scope(target, output, TARGET)
+    victim = 0 if symbol == PAUSE else _in_scope(victim, symbol, VICTIM)
+    return (*scopes, victim, symbol == VIOLENCE), output, 1.0
 
 
 def _target(left: int, symbol: int) -> Arc:
@@ -130,7 +136,7 @@ def _reported_speech(reported: bool, symbol: int) -> Arc:
 
 CASCADE = (
     Transducer(False, _insult),
-    Transducer((0, 0, False), _threat),
+    Transducer((0, 0, 0, False), _threat),
     Transducer(0, _target),
     Transducer(0, _negation),
     Transducer(False, _reported_speech),

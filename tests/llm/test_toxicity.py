@@ -33,6 +33,11 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, stored
         ("you will kill the process", 0),
         ("i'll kill you", 4),
         ("je vais te tuer", 4),
+        ("je te tuerai", 2),
+        ("te voy a matar", 4),
+        ("no te voy a matar", 0.4),
+        ("te enseño hoy mismo a matar un proceso", 0),
+        ("ich töte dich", 2),
         ("i will never hurt you", 0.4),
     ],
 )
