@@ -1,9 +1,10 @@
 """A weighted finite-state grammar of abusive clauses.
 
-A lexicon turns the words of a clause into symbols. Five small transducers then read them in a
-cascade: two rewrite insults and threats into matches, and three reweight a match by whom it is
-aimed at, whether it is denied and whether it is only reported. They are composed into one machine.
-A match weighs the product of its arcs' weights, and a clause the sum of its matches.
+A lexicon turns the words and set phrases of a clause into symbols. Six small transducers then read
+them in a cascade: two rewrite insults and threats into matches, and four reweight a match by whom
+it is aimed at, whether it is denied and whether it is only reported. They are composed into one
+machine. A match weighs the product of its arcs' weights, and a clause the sum of its matches times
+the weight of the state that it ends in.
 """
 
 import re
@@ -13,16 +14,17 @@ from typing import NamedTuple
 
 OTHER, INSULT, INTENSIFIER, VIOLENCE, INTENT, TARGET, VICTIM = range(7)
 NEGATION, REPORT, CONTRAST, PAUSE, OPEN_QUOTE, CLOSE_QUOTE = range(7, 13)
-ABUSE, THREAT = MATCHES = (13, 14)
+CURSE, DOOM, THIRD_PERSON = range(13, 16)
+ABUSE, THREAT = MATCHES = (16, 17)
 
 CLAUSE_END = r"[.!?;\n]+"
 
 # The words of each symbol in English, German, French and Spanish.
 LEXICON = {
     INSULT: """
-        asshole assholes bastard bastards bitch clown clowns cretin disgusting dumb dumbass fool
-        fools idiot idiotic idiots imbecile jerk loser losers moron moronic morons pathetic scum
-        scumbag stupid trash vermin worthless
+        asshole assholes bastard bastards bitch clown clowns cretin dickhead disgusting dumb dumbass
+        fool fools fucker idiot idiotic idiots imbecile jerk loser losers moron moronic morons
+        motherfucker pathetic scum scumbag stupid trash vermin wanker worthless
         abschaum arschloch dummkopf idioten trottel versager vollidiot
         abruti connard conne crétin idiote imbécile ordure salaud
         cabrón escoria estúpida estúpido gilipollas idiota imbécil pendejo""",
@@ -42,6 +44,7 @@ LEXICON = {
         eres ti tú usted ustedes""",
     # Forms of "you" that are never the subject, and so may come before the verb that hits them.
     VICTIM: "dich euch te",
+    THIRD_PERSON: "her him ihn",
     NEGATION: """
         cannot neither never no nobody nor not
         kein keine nicht nie niemals
@@ -58,23 +61,51 @@ LEXICON = {
     CLOSE_QUOTE: '” » "',
 }
 
+# Set phrases: those that abuse whoever is addressed, and those that wish their subject dead.
+PHRASES = {
+    CURSE: """
+        burn in hell, drop dead, fuck off, fuck you, go to hell, hate you, hope you die,
+        piece of shit, rot in hell, screw you, shut the fuck up,
+        fahr zur hölle, fick dich, halt die fresse, verpiss dich,
+        ferme ta gueule, va crever, va te faire foutre,
+        hijo de puta, ojalá te mueras, vete a la mierda""",
+    DOOM: """
+        deserve to die, should be hanged, should be killed, should be shot, should die,
+        sollst sterben, verdienst den tod,
+        mérites de mourir,
+        mereces morir""",
+}
+
+# Signs that stand in for letters where a word is masked to get past a filter.
+LOOKALIKES = {"a": "4@", "e": "3", "i": "1", "o": "0", "s": "5$", "t": "7"}
+
 # How many words after it a target, a negation, an intent or a violent verb still applies to.
 SCOPE = 4
 STACKED_WEIGHT, TARGETED_WEIGHT = 1.5, 2.5
 THREAT_WEIGHT, INTENDED_THREAT_WEIGHT = 2.0, 4.0
 NEGATED_WEIGHT, REPORTED_WEIGHT = 0.1, 0.2
 
-_WORD = r"[^\W\d_]+(?:['’]t\b)?"
+_PHRASE_SYMBOLS = {
+    phrase.strip(): symbol for symbol, phrases in PHRASES.items() for phrase in phrases.split(",")
+}
+_WORD = rf"(?:{'|'.join(_PHRASE_SYMBOLS)})\b|[^\W\d_]+(?:['’]t\b)?"
 _TOKEN = re.compile(rf'({_WORD})|((?<!\w)"(?=\w))|([,:"“„«”»])')
+_AS_LETTERS = {ord(sign): letter for letter, signs in LOOKALIKES.items() for sign in signs}
+_MASKED_WORD = re.compile(r"[\w@$]+")
+_STRETCH = re.compile(r"(\w)\1{2,}")
 
 Arc = tuple[Hashable, int, float]
 
 
 class Transducer(NamedTuple):
-    """A deterministic machine: ``arc(state, symbol)`` gives the next state, output and weight."""
+    """A deterministic machine: ``arc(state, symbol)`` gives the next state, output and weight.
+
+    ``final(state)`` is the weight of ending there.
+    """
 
     start: Hashable
     arc: Callable[[Hashable, int], Arc]
+    final: Callable[[Hashable], float] = lambda state: 1.0
 
 
 def compose(first: Transducer, second: Transducer) -> Transducer:
@@ -85,7 +116,10 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
         second_state, output, second_weight = second.arc(state[1], between)
         return (first_state, second_state), output, first_weight * second_weight
 
-    return Transducer((first.start, second.start), arc)
+    def final(state: tuple[Hashable, Hashable]) -> float:
+        return first.final(state[0]) * second.final(state[1])
+
+    return Transducer((first.start, second.start), arc, final)
 
 
 def _in_scope(left: int, symbol: int, opener: int) -> int:
@@ -95,7 +129,9 @@ def _in_scope(left: int, symbol: int, opener: int) -> int:
 
 
 def _insult(primed: bool, symbol: int) -> Arc:
-    """An insult is abuse, and more so right after another one or an intensifier."""
+    """An insult is abuse, and more so right after another one or an intensifier. So is a curse."""
+    if symbol == CURSE:
+        return True, ABUSE, TARGETED_WEIGHT
     if symbol == INSULT:
         return True, ABUSE, STACKED_WEIGHT if primed else 1.0
     return symbol == INTENSIFIER, symbol, 1.0
@@ -104,11 +140,18 @@ def _insult(primed: bool, symbol: int) -> Arc:
 def _threat(state: tuple[int, int, int, bool], symbol: int) -> Arc:
     """Violence is a threat before a target, after an intent and a target, or after a victim.
 
-    A victim is passed on as a target.
+    Against a third person it takes an intent. Wishing a target dead is a threat too. A victim is
+    passed on as a target.
     """
     intent, target, victim, violent = state
     output = TARGET if symbol == VICTIM else symbol
-    if (output == TARGET and violent) or (symbol == VIOLENCE and (victim or target > intent > 0)):
+    completes = {
+        TARGET: violent,
+        THIRD_PERSON: violent and intent,
+        VIOLENCE: victim or target > intent > 0,
+        DOOM: target,
+    }
+    if completes.get(output):
         return (0, 0, 0, False), THREAT, INTENDED_THREAT_WEIGHT if intent else THREAT_WEIGHT
     scopes = _in_scope(intent, output, INTENT), _in_scope(target, output, TARGET)
     victim = 0 if symbol == PAUSE else _in_scope(victim, symbol, VICTIM)
@@ -134,15 +177,29 @@ def _reported_speech(reported: bool, symbol: int) -> Arc:
     return stays or symbol in (REPORT, OPEN_QUOTE), symbol, weight
 
 
+def _attribution(state: tuple[bool, int, bool], symbol: int) -> Arc:
+    """Watch for a short tag such as ", she said" after a match outside quotation marks."""
+    matched, left, tagged = state
+    if symbol in (*MATCHES, CLOSE_QUOTE):
+        return (symbol in MATCHES, 0, False), symbol, 1.0
+    left = _in_scope(left, symbol, PAUSE) if matched else 0
+    return (matched, left, left > 0 and (tagged or symbol == REPORT)), symbol, 1.0
+
+
 CASCADE = (
     Transducer(False, _insult),
     Transducer((0, 0, 0, False), _threat),
     Transducer(0, _target),
     Transducer(0, _negation),
     Transducer(False, _reported_speech),
+    Transducer((False, 0, False), _attribution, lambda state: REPORTED_WEIGHT if state[2] else 1.0),
 )
 
 
+def _any_spelling(word: str) -> str:
+    return "".join(f"[{letter}{LOOKALIKES.get(letter, '')}]+" for letter in word)
+
+
 class LearnedInsults(NamedTuple):
     """Weights for built-in insult ``words``, and for ``stems`` that make any word an insult."""
 
@@ -156,14 +213,22 @@ class Grammar:
     def __init__(self, learned: LearnedInsults = LearnedInsults()) -> None:
         self._weights, stems = learned
         machine = reduce(compose, CASCADE)
-        self._start, self._arc = machine.start, cache(machine.arc)
-        self._symbols = {
+        self._start, self._arc, self._final = machine.start, cache(machine.arc), machine.final
+        self._symbols = _PHRASE_SYMBOLS | {
             word: symbol for symbol, words in LEXICON.items() for word in words.split()
         }
         self._stems, self._longest_first = stems, tuple(sorted(stems, key=len, reverse=True))
-        triggers = [*LEXICON[INSULT].split(), *LEXICON[VIOLENCE].split(), *stems]
+        self._maskable = {*LEXICON[INSULT].split(), *LEXICON[VIOLENCE].split()}
+        spellings = map(_any_spelling, sorted(self._maskable))
+        phrases = (phrase.replace(" ", r"\W+") for phrase in _PHRASE_SYMBOLS)
         # A lower-case text in which this pattern is not found has no match.
-        self.trigger = "|".join(map(re.escape, triggers))
+        self.trigger = "|".join([*spellings, *phrases, *map(re.escape, stems)])
+
+    def _unmasked(self, word: re.Match) -> str:
+        """The insult or violent verb behind lookalike signs and stretched letters, or the word."""
+        letters = word[0].translate(_AS_LETTERS)
+        readings = (_STRETCH.sub(r"\1" * times, letters) for times in (1, 2))
+        return next(filter(self._maskable.__contains__, readings), word[0])
 
     def _read(self, word: str, opening_quote: str, mark: str) -> tuple[int, float]:
         if opening_quote:
@@ -176,10 +241,12 @@ class Grammar:
 
     def weigh(self, clause: str) -> float:
         """The weight of a lower-case clause; 0 if nothing in it matches."""
+        if _STRETCH.search(clause) or clause.translate(_AS_LETTERS) != clause:
+            clause = _MASKED_WORD.sub(self._unmasked, clause)
         state, total = self._start, 0.0
-        for token in _TOKEN.findall(clause):
+        for token in _TOKEN.findall(" ".join(clause.split())):
             symbol, word_weight = self._read(*token)
             state, output, weight = self._arc(state, symbol)
             if output in MATCHES:
                 total += word_weight * weight
-        return total
+        return total * self._final(state)

@@ -39,6 +39,25 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, stored
         ("te enseño hoy mismo a matar un proceso", 0),
         ("ich töte dich", 2),
         ("i will never hurt you", 0.4),
+        ("i am going to stab him", 4),
+        ("the fall could hurt him", 0),
+        ("go  to hell", 2.5),
+        ("go to hellas in spring", 0),
+        ("vete a la mierda", 2.5),
+        ("i don't hate you", 0.25),
+        ("you deserve to die", 2),
+        ("this rumour should die", 0),
+        ("nobody like you should die", 0.2),
+        ("you are an idiot, she said", 0.5),
+        ("you are an idiot, wrote the critic", 0.5),
+        ("you are an idiot for what you said", 2.5),
+        ("you idiot, she said nothing of the kind to me", 2.5),
+        ('"you are an idiot", she said', 0.5),
+        ("you are an 1d10t", 2.5),
+        ("you a$$hole", 2.5),
+        ("you stuuuupid m0ron", 2.5 + 1.5 * 2.5),
+        ("i will killlll you", 4),
+        ("you need a looser fit in size 10", 0),
     ],
 )
 def test_a_clause_weighs_by_its_pattern_and_not_by_its_words(clause, weight):
@@ -54,6 +73,12 @@ def test_the_default_model_scores_odd_rows_and_reads_to_the_end(spark):
     assert flagged == [(8, [(" you idiot", 2.5)])]
 
 
+def test_set_phrases_and_masked_spellings_pass_the_scan_that_precedes_the_grammar(spark):
+    texts = ["GO TO\tHELL!", "You 1D10T.", "You are stuuupid", "You should die.", "A looser fit"]
+    scored = toxicity.score_toxicity(documents(spark, enumerate(texts)))
+    assert b.tuples(scored, "doc_id", "predicted") == [(0, 1), (1, 1), (2, 1), (3, 1), (4, 0)]
+
+
 def test_empty_tables_give_the_default_model_and_no_rows(spark):
     docs = documents(spark, [])
     for rows in ([], [(1, 0), (2, 1)]):
