@@ -17,6 +17,10 @@ from navmill.runtime import materialize
 
 PATHS_PER_HOST = 8
 MIN_VOTES = 2
+# A host with more pages meets its paths in several parts.
+PAGES_PER_PART = 5000
+# The part counts of this many hosts are broadcast. No other has over 1 in this many of the pages.
+MAX_SPLIT_HOSTS = 100_000
 
 _RESULT = pa.schema(
     {"text": pa.string(), "n_chars": pa.int64(), "path": pa.string(), "by_consensus": pa.bool_()}
@@ -63,6 +67,22 @@ def winning_paths(
     )
 
 
+def _largest_hosts(pages: DataFrame, pages_per_part: int) -> DataFrame:
+    """The ``host_hash`` and ``parts`` of the hosts to split. Pages without one count as a host."""
+    return (
+        pages.groupBy(F.xxhash64(host_of(F.col("url"))).alias("host_hash"))
+        .agg(F.ceil(F.count("*") / pages_per_part).alias("parts"))
+        .where("parts > 1")
+        .orderBy(F.desc("parts"), "host_hash")
+        .limit(MAX_SPLIT_HOSTS)
+    )
+
+
+def _with_parts(rows: DataFrame, largest: DataFrame) -> DataFrame:
+    same_host = F.xxhash64("host") == F.col("host_hash")
+    return rows.join(F.broadcast(largest), same_host, "left").fillna(1, "parts")
+
+
 def _main_text(html: str, host_paths: list[str] | None) -> dict:
     outline = PageOutline(html)
     for path in host_paths or ():
@@ -81,24 +101,32 @@ def _main_texts(pages: pa.Array, host_paths: pa.Array) -> pa.Array:
     return pa.concat_arrays([extracted(part) for part in slices(pages)])
 
 
-def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, paths: DataFrame | None = None, pages_per_part: int = PAGES_PER_PART
+) -> DataFrame:
     """Replace each page's ``html`` by its article, one block per line with plain spaces.
 
     Adds ``text``, ``n_chars``, the ``path`` that was read and whether it was chosen
     ``by_consensus``, in place of columns of those names. A page is read at the first of its host's
     ``paths`` that it has, and otherwise at its own best one. ``paths`` defaults to
-    :func:`winning_paths` of these pages. Spark broadcasts them if they are few; otherwise it splits
-    a large host over many tasks.
+    :func:`winning_paths` of these pages. Spark broadcasts them if they are few. Otherwise the pages
+    are shuffled to them, those of a large host in parts of about ``pages_per_part``.
 
     Null or empty html gives the empty text, and html of any length is read whole. A page without a
     ``url`` is judged alone. Repeated rows each get their text, and an empty table stays empty.
     """
-    paths = materialize(winning_paths(pages)) if paths is None else paths
+    largest = materialize(_largest_hosts(pages, pages_per_part))
+    paths = _with_parts(winning_paths(pages) if paths is None else paths, largest)
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    paths = materialize(paths.select("host", "paths", every_part))
     others = columns_except(pages, ["html", *_RESULT.names])
     hosted = pages.select(
         F.struct(*others).alias("page"),
         host_of(F.col("url")).alias("host"),
         text_of("html").alias("html"),
+        F.xxhash64("url", *{"page_id"}.intersection(pages.columns)).alias("salt"),
     )
+    hosted = _with_parts(hosted, largest).withColumn("part", F.pmod("salt", "parts"))
     main = F.arrow_udf(_main_texts, from_arrow_schema(_RESULT))("html", "paths").alias("main")
-    return hosted.join(paths, "host", "left").select("page", main).select("page.*", "main.*")
+    guided = hosted.join(paths, ["host", "part"], "left")
+    return guided.select("page", main).select("page.*", "main.*")

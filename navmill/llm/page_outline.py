@@ -71,19 +71,31 @@ KEEP, SUSPECT, DROP = range(3)
 
 
 class _Element:
-    """An element with its ``step`` in a path, and its innermost ``block`` and ``container``."""
+    """An element with its ``step`` in a path, and its innermost ``block`` and ``container``.
 
-    __slots__ = ("tag", "step", "verdict", "bonus", "parent", "block", "container", "in_link")
+    It stays or goes with its ``home``, which is usually the parent. But an article's header goes
+    while the title in it stays, so that title is at home in the element that the header ``heads``.
+    """
+
+    __slots__ = (
+        "tag step verdict bonus parent home heads block container in_link in_article".split()
+    )
 
     def __init__(self, tag: str, attributes: str, parent: "_Element | None") -> None:
         self.tag, self.parent = tag, parent
-        self.step, self.verdict, self.bonus = _describe(tag, attributes)
+        self.step, self.verdict, self.bonus, is_header = _describe(tag, attributes)
+        self.home = (parent.heads or parent) if tag == "h1" else parent
         self.block = parent.block if tag in INLINE else self
-        self.container = parent.container if tag in INLINE or tag in TEXT_BLOCKS else self
+        self.container = self.home.container if tag in INLINE or tag in TEXT_BLOCKS else self
         self.in_link = tag == "a" or (parent is not None and parent.in_link)
+        self.in_article = parent is not None and (parent.tag == "article" or parent.in_article)
+        self.heads = None
+        if self.in_article and (is_header or (parent.heads and self.verdict == KEEP)):
+            self.heads = parent.heads or parent
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, int, float]:
+def _describe(tag: str, attributes: str) -> tuple[str, int, float, bool]:
+    """An element's step, verdict and bonus, and whether it is boilerplate only as a header."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)[::-1]}
     classes, ids, roles = (values.get(name, "").split() for name in ("class", "id", "role"))
     classes = [name for name in classes if not _INCIDENTAL_CLASS.match(name)]
@@ -98,7 +110,9 @@ def _describe(tag: str, attributes: str) -> tuple[str, int, float]:
     else:
         verdict = KEEP
     is_marked = tag in ARTICLE_WORDS or not words.isdisjoint(ARTICLE_WORDS)
-    return ".".join([tag, *sorted(names)]), verdict, ARTICLE_BONUS if is_marked else 1.0
+    marks = (words & BOILERPLATE_WORDS) | ({tag} & BOILERPLATE_TAGS)
+    is_header = marks == {"header"} and not hidden
+    return ".".join([tag, *sorted(names)]), verdict, ARTICLE_BONUS if is_marked else 1.0, is_header
 
 
 def _events(html: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -210,7 +224,7 @@ class PageOutline:
         dropped = set()
         for element in self._elements:
             tolerated = SUSPECT if element in wrappers else KEEP
-            if element.verdict > tolerated or element in menus or element.parent in dropped:
+            if element.verdict > tolerated or element in menus or element.home in dropped:
                 dropped.add(element)
         return dropped
 

@@ -3,6 +3,7 @@
 import html
 import re
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,18 @@ LAYOUTS = {
     "suspect_wrapper": f"<div class=sidebar-left><div class=post>{STORY}</div></div>",
     "page_in_a_form": f"<form><div id=content>{STORY}</div><div class=ad>Buy</div></form>",
     "site_name_as_h1": f"<div><h1>Site</h1><p>Motto</div><div><h2>Title</h2><p>{BODY}</div>",
+    "title_in_the_articles_header": (
+        "<header><h1>Site</h1></header><article>"
+        f"<header>News<div><h1><b>Title</b></h1></div><p>By Elm</header><p>{BODY}</article>"
+    ),
+    "title_in_a_box_named_header": (
+        "<article><div class=entry-header><h1>Title</h1><time>Today</time></div>"
+        f"<div class=entry-content><p>{BODY}</div></article>"
+    ),
+    "headers_of_other_things": (
+        f"<article>{STORY}<aside><header><h1>Also</h1></header></aside>"
+        "<div class=ad-header><h1>Buy</h1></div><header hidden><h1>Old</h1></header></article>"
+    ),
 }
 
 
@@ -127,6 +140,17 @@ def test_the_host_outvotes_a_page_whose_article_is_not_its_longest_text(spark):
     assert html_extraction.extract_main_text(pages_of(spark, [])).isEmpty()
 
 
+def test_a_hot_host_is_spread_over_tasks_without_help_from_adaptive_execution(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    urls = [("//hot.example/", None, f"//s{n % 40}.example/{n}")[n % 3] for n in range(600)]
+    rows = [(n, url, f"<article><p>Story {n}</article>") for n, url in enumerate(urls)]
+    found = html_extraction.extract_main_text(pages_of(spark, rows), pages_per_part=5)
+    found = found.select("page_id", "text", "by_consensus", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in found) == [(n, f"Story {n}", bool(url)) for n, url, _ in rows]
+    assert max(Counter(row[3] for row in found).values()) < len(rows) / 4
+
+
 def test_every_delivered_page_gives_its_article_element(spark, data_dir):
     found = b.by_key(queries.page_texts(spark, data_dir), "page_id")
     for page_id, page in stored(data_dir, "pages", "page_id", "html"):
