@@ -1,5 +1,6 @@
 """The licence texts and notices that are recognised unless the caller supplies others."""
 
+from itertools import product
 from typing import NamedTuple
 
 
@@ -137,7 +138,8 @@ def _texts_of(licence: str, family: str, names: list[str], wording: str = "") ->
     texts += [
         f"Licensed under {name}{end}" for name in [licence, *names] for end in ("", " License")
     ]
-    texts += [f"{title}\n{wording}" for title in ["", *names] if wording]
+    titles = map("".join, product(("", "The "), names, ("", f" ({licence})")))
+    texts += [f"{title}\n{wording}" for title in ["", *titles] if wording]
     return [KnownText(licence, family, text) for text in texts]
 
 
@@ -154,7 +156,11 @@ def standard_catalogue() -> list[KnownText]:
             numbers = [f"{mark}{n}" for mark in ("", "v", "version ") for n in (version, brief)]
             names = [f"{name} {number}" for name in (short, title) for number in numbers]
             notice = _GNU_NOTICE.format(title=title, version=brief)
-            known += _texts_of(f"{short}-{version}", "copyleft", names, notice)
+            licence = f"{short}-{version}"
+            others = [f"SPDX-License-Identifier: {licence}-{end}" for end in ("only", "or-later")]
+            others += [notice.replace("This program", "This library")]
+            known += _texts_of(licence, "copyleft", names, notice)
+            known += [KnownText(licence, "copyleft", text) for text in others]
     for short, title, family in _CREATIVE_COMMONS:
         for version in ("2.0", "3.0", "4.0"):
             name = f"Creative Commons {title} {version}"

@@ -1,8 +1,9 @@
 """Recognising licences by the digest of their canonical wording, with built-in functions only.
 
 A text is reduced to what the SPDX matching guidelines treat as substance. Its digest is then joined
-to those of the known texts. A notice usually stands inside a longer document, so each paragraph and
-each line is looked up in the same way. A licence is never guessed from a mention of its name.
+to those of the known texts. A licence usually stands inside a longer document, so each line, each
+paragraph and each run of paragraphs that opens like a known text is looked up in the same way. A
+licence is never guessed from a mention of its name.
 """
 
 from collections.abc import Sequence
@@ -44,6 +45,17 @@ _GRANT = (
     "(?:licensed|released|distributed|published|provided|available)under"
     "(?:thetermsof)?(?:the|a(?=creative|cc))?"
 )
+# Where a licence with a disclaimer leaves room for the name of its holder.
+_DISCLAIMER = "innoeventshall"
+_HOLDER = "|".join(
+    f"(?<={before}).{{1,80}}?(?={after})"
+    for before, after in [
+        ("neitherthenameof", "northenames"),
+        ("softwareisprovidedby", "asisandany"),
+        (_DISCLAIMER, "beliable"),
+    ]
+)
+_OPENING_LETTERS = 16
 
 
 def _canonical_lines(text: Column) -> Column:
@@ -58,21 +70,44 @@ def _digest(lines: Column) -> Column:
     """A reservation of rights belongs to the copyright statement, unless it is all there is."""
 
     def of_joined(joined: Column) -> Column:
-        unreserved = F.replace(joined, F.lit(_RESERVATION))
+        unnamed = F.when(joined.contains(_DISCLAIMER), F.regexp_replace(joined, _HOLDER, ""))
+        unreserved = F.replace(unnamed.otherwise(joined), F.lit(_RESERVATION))
         substance = F.regexp_replace(unreserved, _GRANT, "licensedunder")
         return F.sha2(F.when(joined == _RESERVATION, joined).otherwise(substance), 256)
 
     return let(F.replace(lines, F.lit("\n")), of_joined)
 
 
-def _passage_digests(lines: Column) -> Column:
-    """The digest of the entire text, and then those of its other paragraphs and lines."""
-    passages = F.concat(F.array(lines), F.split(lines, "\n\n"), F.split(lines, "\n"))
+def _paragraphs(lines: Column) -> Column:
+    return F.split(lines, "\n\n+")
+
+
+def _opening(lines: Column) -> Column:
+    return F.left(F.replace(lines, F.lit("\n")), F.lit(_OPENING_LETTERS))
+
+
+def _passage_digests(lines: Column, openings: list[str], longest: int) -> Column:
+    """The digest of the entire text, and then those of its other passages.
+
+    These are its lines, its paragraphs, and up to ``longest`` of them from any of the ``openings``.
+    """
+
+    def with_runs(paragraphs: Column) -> Column:
+        def runs_from(paragraph: Column, place: Column) -> Column:
+            sizes = F.when(_opening(paragraph).isin(openings), F.sequence(F.lit(1), F.lit(longest)))
+            return F.transform(sizes, lambda n: F.array_join(F.slice(paragraphs, place + 1, n), ""))
+
+        return F.concat(paragraphs, F.flatten(F.array_compact(F.transform(paragraphs, runs_from))))
+
+    passages = F.concat(F.array(lines), let(_paragraphs(lines), with_runs), F.split(lines, "\n"))
     return F.transform(F.array_distinct(passages), lambda passage: _digest(passage))
 
 
 def known_digests(spark: SparkSession, catalogue: Sequence[KnownText]) -> DataFrame:
-    """``digest``, ``licence`` and ``family`` of the known texts. Of equal ones the first wins."""
+    """``digest``, ``licence`` and ``family`` of the known texts. Of equal ones the first wins.
+
+    ``opening`` holds a text's first letters and ``paragraphs`` the number of its paragraphs.
+    """
     if len(catalogue) > MAX_KNOWN_TEXTS:
         raise InputError(f"A catalogue holds at most {MAX_KNOWN_TEXTS} texts")
     if unknown := {known.family for known in catalogue} - set(FAMILIES):
@@ -84,11 +119,18 @@ def known_digests(spark: SparkSession, catalogue: Sequence[KnownText]) -> DataFr
     return (
         spark.range(1)
         .select(F.posexplode(entries).alias("position", "known"))
-        .select("*", _digest(_canonical_lines(F.col("known.text"))).alias("digest"))
+        .withColumn("lines", _canonical_lines(F.col("known.text")))
+        .withColumn("digest", _digest(F.col("lines")))
         .where(F.col("digest") != F.sha2(F.lit(""), 256))
         .groupBy("digest")
-        .agg(F.min_by("known", "position").alias("known"))
-        .select("digest", "known.licence", "known.family")
+        .agg(*(F.min_by(name, "position").alias(name) for name in ("known", "lines")))
+        .select(
+            "digest",
+            "known.licence",
+            "known.family",
+            _opening(F.col("lines")).alias("opening"),
+            F.size(_paragraphs(F.col("lines"))).alias("paragraphs"),
+        )
     )
 
 
@@ -105,7 +147,12 @@ def scan_licences(docs: DataFrame, catalogue: Sequence[KnownText] | None = None)
     """
     catalogue = standard_catalogue() if catalogue is None else catalogue
     known = known_digests(docs.sparkSession, catalogue)
-    digests = let(_canonical_lines(text_of()), _passage_digests)
+    openings, longest = (
+        known.where("paragraphs > 1").select(F.collect_set("opening"), F.max("paragraphs")).first()
+    )
+    digests = let(
+        _canonical_lines(text_of()), lambda lines: _passage_digests(lines, openings, longest or 1)
+    )
     passages = docs.select("doc_id", F.explode(F.array(digests)).alias("digests")).select(
         "doc_id",
         F.col("digests")[0].alias("canonical_sha256"),

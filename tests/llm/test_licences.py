@@ -32,6 +32,25 @@ def test_a_licence_is_known_by_its_substance_and_never_by_a_mention(spark):
     assert [row[2:] for row in b.tuples(found)] == list(cases.values())
 
 
+def test_licences_are_found_as_projects_write_them(spark):
+    wording = {known.licence: known.text for known in licence_texts.standard_catalogue()}
+    mit, bsd = licence_texts.MIT, wording["BSD-3-Clause"].partition("\n")[2]
+    named = bsd.replace("the copyright holder", "Oak Ltd.").replace("THE COPYRIGHT HOLDER", "OAK")
+    header = textwrap.indent(f"Copyright 2020 Oak Ltd.\n\n{named}", "# ", lambda line: True)
+    first, *rest = mit.split("\n\n")
+    cases = {
+        f"The MIT License (MIT)\n\nCopyright (c) 2019 Elm\n\n{mit}": ("MIT", ["MIT"]),
+        f"Read me\n\n\n{mit}\n\nThanks to all.": (None, ["MIT"]),
+        named: ("BSD-3-Clause", ["BSD-3-Clause"]),
+        f"{header}\n\nimport os\n\n{mit}": (None, ["BSD-3-Clause", "MIT"]),
+        "\n\n".join([first, "It must not be sold.", *rest]): (None, []),
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */\nint x;": (None, ["GPL-2.0"]),
+        "# SPDX-License-Identifier: AGPL-3.0-only\nx = 1": (None, ["AGPL-3.0"]),
+    }
+    found = licences.scan_licences(documents(spark, enumerate(cases)))
+    assert [row[2:4] for row in b.tuples(found)] == list(cases.values())
+
+
 def test_every_odd_row_gets_one_row_under_a_catalogue_of_ones_own(spark):
     catalogue = [KnownText("Own", "restricted", "É: ONE"), KnownText("Blank", "copyleft", "...")]
     found = licences.scan_licences(documents(spark, ODD_ROWS), catalogue)
