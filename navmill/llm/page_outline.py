@@ -49,6 +49,7 @@ _MARKUP = re.compile(
 )
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING_ATTRIBUTE = re.compile("class|id|role|hidden|style", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Classes that describe a page's state or topic, not the part that an element plays.
 _INCIDENTAL_CLASS = re.compile(r"(?:has|is|no|with|tag|category|author)[-_]|active$|current$")
@@ -83,7 +84,8 @@ class _Element:
 
     def __init__(self, tag: str, attributes: str, parent: "_Element | None") -> None:
         self.tag, self.parent = tag, parent
-        self.step, self.verdict, self.bonus, is_header = _describe(tag, attributes)
+        plain = None if _TELLING_ATTRIBUTE.search(attributes) else _PLAIN_ELEMENTS.get(tag)
+        self.step, self.verdict, self.bonus, is_header = plain or _describe(tag, attributes)
         self.home = (parent.heads or parent) if tag == "h1" else parent
         self.block = parent.block if tag in INLINE else self
         self.container = self.home.container if tag in INLINE or tag in TEXT_BLOCKS else self
@@ -115,6 +117,12 @@ def _describe(tag: str, attributes: str) -> tuple[str, int, float, bool]:
     return ".".join([tag, *sorted(names)]), verdict, ARTICLE_BONUS if is_marked else 1.0, is_header
 
 
+# Most elements have no attribute that says what they are, so their tag describes them.
+_PLAIN_ELEMENTS = {
+    tag: _describe(tag, "") for tag in INLINE | TEXT_BLOCKS | BOILERPLATE_TAGS | VAGUE_STEPS | {""}
+}
+
+
 def _events(html: str) -> Iterator[tuple[str, bool, str, str]]:
     """The text before each tag, whether the tag closes, its name and its attributes."""
     at = 0
