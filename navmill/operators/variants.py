@@ -5,6 +5,8 @@ rounding, move alike every day. Neither sign is enough: a house may reuse a name
 of different names move alike. Schemes that are known to be of different houses are never linked.
 """
 
+from itertools import cycle
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from navmill.operators.components import connected_components
 from navmill.operators.joins import look_up, with_group_size
 from navmill.operators.returns import spanned_returns
 from navmill.operators.schemes import PLANS, with_attributes
-from navmill.runtime import materialize
+from navmill.runtime import Scratch, materialize
 
 # Words that name a plan or an option at the end of a scheme name.
 VARIANT_WORDS = (
@@ -34,6 +36,8 @@ MIN_RETURNS_TO_DIFFER = 20
 # Weeks are compared if all their returns round to the same multiples of this.
 SIGNATURE_STEP = 0.002
 
+_PAIR = ["scheme_code", "partner"]
+
 
 def fund_name(scheme_name: str) -> Column:
     """A scheme's name without case, punctuation, former names, plan and option; null if empty.
@@ -74,53 +78,82 @@ def _weeks(returns: DataFrame, named: DataFrame) -> DataFrame:
     )
 
 
-def _compared_with_lowest(weeks: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
-    """Compare each week with that of the lowest code in ``models`` with equal ``keys``.
+def _models(weeks: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``model`` of the weeks with equal ``keys``, which is that of the lowest code."""
+    return weeks.groupBy(*keys).agg(F.min(F.struct("scheme_code", "steps")).alias("model"))
 
-    One comparison per week keeps the work linear. It also puts all variants of a fund beside the
-    same scheme, so the evidence for each does not thin out as their number grows.
-    """
-    lowest = models.groupBy(*keys).agg(F.min(F.struct("scheme_code", "steps")).alias("model"))
+
+def _compared(weeks: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
+    """Each week beside every other ``partner`` in ``models`` with equal ``keys``."""
 
     def agrees(own: Column, other: Column) -> Column:
         slack = own["rounding"] + other["rounding"] + DAILY_FEE_GAP * own["days"]
         return F.abs(own["daily_return"] - other["daily_return"]) <= slack
 
     agreed = F.size(F.array_remove(F.zip_with("steps", "model.steps", agrees), False))
-    return (
-        look_up(weeks, lowest, keys)
-        .where(F.col("scheme_code") != F.col("model.scheme_code"))
-        .groupBy("scheme_code", F.col("model.scheme_code").alias("partner"))
-        .agg(F.sum(F.size("steps")).alias("compared"), F.sum(agreed).alias("agreed"))
-    )
+    outcome = {"partner": F.col("model.scheme_code"), "compared": F.size("steps"), "agreed": agreed}
+    met = look_up(weeks, models, keys).withColumns(outcome)
+    return met.where("scheme_code != partner").drop("model")
 
 
-def _links(weeks: DataFrame, histories: DataFrame) -> DataFrame:
-    """The schemes that move like a ``partner``: of their own house, or of any if they have none."""
-    housed = F.col("house") != ""
-    within = _compared_with_lowest(weeks, weeks, ["signature", "house"])
-    across = _compared_with_lowest(weeks.where(~housed), weeks.where(housed), ["signature"])
+def _evidence(met: DataFrame, histories: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each pair's days, added to the ``earlier`` evidence, and whether it is ``linked`` by now."""
+    days = met.select(*_PAIR, "compared", "agreed", F.lit(False).alias("linked"))
+    if earlier is not None:
+        days = days.unionByName(earlier.select(days.columns))
     needed = F.greatest(
         F.lit(MIN_AGREEING_DAYS),
         MIN_SHARE_OF_COMPARISONS * F.col("compared"),
         MIN_SHARE_OF_HISTORY * F.least("returns", "partner_returns"),
     )
+    sums = (F.sum(name).alias(name) for name in ("compared", "agreed"))
     return (
-        within.withColumn("same_house", F.lit(True))
-        .unionByName(across.withColumn("same_house", F.lit(False)))
+        days.groupBy(_PAIR)
+        .agg(*sums, F.bool_or("linked").alias("linked"))
         .join(histories, "scheme_code")
         .join(histories.toDF("partner", "partner_returns"), "partner")
-        .where(F.col("agreed") >= needed)
+        .withColumn("linked", F.col("linked") | (F.col("agreed") >= needed))
     )
 
 
-def _join_by_prices(schemes: DataFrame, links: DataFrame) -> DataFrame:
+def _links_within_houses(weeks: DataFrame, histories: DataFrame) -> DataFrame:
+    """The schemes that move like a ``partner`` of their own house, or like them without one.
+
+    Weeks of one signature and house are compared with their model, so the evidence does not thin
+    out as a fund's variants grow in number. But calm funds share most signatures. So the weeks of
+    schemes that did not link to the model are compared again, with a model from among themselves,
+    until no two are left. That takes about one pass for each fund that shares a signature.
+    """
+    keys, spark = ["signature", "house"], weeks.sparkSession
+    met_tables, evidence_tables = (cycle([Scratch(spark), Scratch(spark)]) for _ in range(2))
+
+    def compared(left: DataFrame) -> DataFrame:
+        return next(met_tables).hold(_compared(left, _models(left, keys), keys))
+
+    met, evidence = compared(weeks), None
+    while evidence is None or not met.isEmpty():
+        evidence = next(evidence_tables).hold(_evidence(met, histories, evidence))
+        may_yet_link = evidence.where(~F.col("linked") & (F.col("returns") >= MIN_AGREEING_DAYS))
+        met = compared(met.join(may_yet_link, _PAIR, "left_semi").select(weeks.columns))
+    return evidence.where("linked").select(_PAIR)
+
+
+def _links_to_houses(weeks: DataFrame, histories: DataFrame, groups: DataFrame) -> DataFrame:
+    """The schemes without a house that move like a ``partner`` with one. Every group is tried."""
+    housed = F.col("house") != ""
+    unhoused = weeks.where(~housed)
+    alike = look_up(weeks.where(housed), unhoused.select("signature").distinct(), ["signature"])
+    models = _models(alike.join(groups, "scheme_code"), ["signature", "group"])
+    return _evidence(_compared(unhoused, models, ["signature"]), histories).where("linked")
+
+
+def _join_by_prices(schemes: DataFrame, weeks: DataFrame, histories: DataFrame) -> DataFrame:
     """Add ``moves_with``. A group without a house joins only the one fund that it matches best."""
-    pairs = links.where("same_house").select("scheme_code", "partner").toDF("high", "low")
+    pairs = _links_within_houses(weeks, histories).toDF("high", "low")
     grouped = materialize(connected_components(schemes, pairs, "group"))
     groups = grouped.select("scheme_code", "group")
     adopters = (
-        links.where("NOT same_house")
+        materialize(_links_to_houses(weeks, histories, groups))
         .join(groups, "scheme_code")
         .join(groups.toDF("partner", "adopter"), "partner")
         .groupBy("group")
@@ -160,9 +193,7 @@ def consolidate_fund_variants(schemes: DataFrame, returns: DataFrame) -> DataFra
     weeks = materialize(_weeks(returns, named))
     length = F.sum(F.size("steps")).alias("returns")
     histories = materialize(weeks.groupBy("scheme_code").agg(length))
-    by_prices = _join_by_prices(
-        named.join(histories, "scheme_code", "left"), materialize(_links(weeks, histories))
-    )
+    by_prices = _join_by_prices(named.join(histories, "scheme_code", "left"), weeks, histories)
     funds = _join_by_name(materialize(with_group_size(by_prices, "moves_with", "moving_alike")))
     sizes = funds.groupBy("fund").agg(
         F.min("scheme_code").alias("fund_id"), F.count("*").alias("variants")

@@ -97,6 +97,28 @@ def test_interleaved_houses_stay_apart_and_no_scheme_without_a_house_bridges_the
     assert funds_of(spark, ["Alder", "Birch", None, "Alder", "Birch", None]) == [0, 1, 0, 0, 1, 0]
 
 
+def calm_funds_of(spark, schemes):
+    """The fund found for each (portfolio, house). All have one name and one rough return."""
+    moves = np.random.default_rng(14).uniform(-8e-4, 8e-4, (5, 120))
+    histories = {
+        code: (40 * np.cumprod(1 + moves[portfolio] - code % 3 * 2e-5)).tolist()
+        for code, (portfolio, _) in enumerate(schemes)
+    }
+    rows = [b.scheme(code, scheme_name="Oak Fund", amc=schemes[code][1]) for code in histories]
+    steps = b.daily_returns(spark, histories)
+    found = variants.consolidate_fund_variants(b.master(spark, *rows), steps)
+    return [fund for _, fund in b.tuples(found, "scheme_code", "fund_id")]
+
+
+def test_two_calm_funds_of_one_name_and_house_each_keep_their_variants(spark):
+    assert calm_funds_of(spark, [(n // 3, "Alder") for n in range(6)]) == [0, 0, 0, 3, 3, 3]
+
+
+def test_many_calm_funds_are_all_found_also_by_a_scheme_without_a_house(spark):
+    schemes = [*((n % 5, "Alder") for n in range(10)), (4, None)]
+    assert calm_funds_of(spark, schemes) == [*range(5), *range(5), 4]
+
+
 def test_names_and_identifiers_are_followed_through_time(spark):
     first, second = isin(1), isin(2)
     days = [
