@@ -267,8 +267,11 @@ class PageOutline:
 
     def _article_among(self, alike: list[_Element]) -> list[_Element]:
         """Those that hold the story, if a heading shows which do; otherwise all of them."""
-        if stories := [one for one in alike if one in self._stories]:
-            return stories
+        if not self._stories.isdisjoint(alike):
+            lengths = self._own_text.copy()
+            for container in reversed(self._containers):
+                lengths[container.parent.container] += lengths[container]
+            return [one for one in alike if lengths[one] >= STORY_CHARACTERS]
         longest = max(alike, key=self._own_text.__getitem__)
         if longest not in self._headed:
             return alike

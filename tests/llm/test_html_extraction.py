@@ -105,6 +105,21 @@ def test_links_and_later_parts_of_an_article_stay(page, rest):
     assert main_text(page) == f"Title\n{BODY}\n{rest}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{}</div><div class=ad>Buy</div><div><p>{}</div><div>Imprint</div>",
+        "<div>{}</div><div><div><p>{}</div></div><div><div>Imprint</div></div>",
+        "<table><tr><td>{}<tr><td>{}<tr><td>Imprint</table>",
+        "<article>{}</article><article><p>{}</article><article>Read on</article>",
+    ],
+    ids=["divs", "wrapped_divs", "cells", "articles"],
+)
+def test_an_article_split_over_bare_containers_is_read_whole(layout):
+    rest = prose(800, "rest")
+    assert main_text(layout.format(STORY, rest)) == f"Title\n{BODY}\n{rest}"
+
+
 @pytest.mark.parametrize("opening", ["<div>", "<b>", "</i>", '<a b="', "<!--", "<p><li>"])
 def test_deep_or_unclosed_markup_is_read_quickly(opening):
     started = time.process_time()
