@@ -2,7 +2,7 @@
 
 One page alone can mislead: its article may be shorter than its comments or its legal notice. But a
 host builds its pages from few templates. So every page nominates its likeliest container, the
-nominations are counted per host, and every page is read again at the host's winning paths.
+nominations are counted per host, and every page is read again at the most voted path that it has.
 """
 
 import pyarrow as pa
@@ -12,16 +12,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from navmill.llm.arrays import map_texts, slices
 from navmill.llm.columns import columns_except, text_of
-from navmill.llm.page_outline import PageOutline
+from navmill.llm.page_outline import PageOutline, path_key
+from navmill.operators.joins import look_up
 from navmill.runtime import materialize
 
-PATHS_PER_HOST = 8
 MIN_VOTES = 2
 # A host with more pages meets its paths in several parts.
 PAGES_PER_PART = 5000
 # The part counts of this many hosts are broadcast. No other has over 1 in this many of the pages.
 MAX_SPLIT_HOSTS = 100_000
 
+_NOMINATION = pa.schema({"path": pa.string(), "text": pa.string(), "keys": pa.list_(pa.binary())})
 _RESULT = pa.schema(
     {"text": pa.string(), "n_chars": pa.int64(), "path": pa.string(), "by_consensus": pa.bool_()}
 )
@@ -33,37 +34,65 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.regexp_extract(F.lower(url.cast("string")), pattern, 1), F.lit(""))
 
 
+def _page_hash() -> Column:
+    return F.xxhash64("url", text_of("html")).alias("page_hash")
+
+
+def _nomination(html: str) -> dict:
+    outline = PageOutline(html)
+    path = outline.best_path()
+    return {"path": " ".join(path), "text": outline.text_at(path), "keys": outline.path_keys()}
+
+
 def _nominations(pages: pa.Array) -> pa.Array:
-    paths, texts = [], []
-    for outline in map(PageOutline, pages.to_pylist()):
-        path = outline.best_path()
-        paths.append(" ".join(path))
-        texts.append(outline.text_at(path))
-    columns = [pa.array(paths, pa.string()), pa.array(texts, pa.string())]
-    return pa.StructArray.from_arrays(columns, ["path", "text"])
+    return pa.array(map(_nomination, pages.to_pylist()), pa.struct(_NOMINATION))
 
 
-def winning_paths(
-    pages: DataFrame, per_host: int = PATHS_PER_HOST, min_votes: int = MIN_VOTES
-) -> DataFrame:
-    """Each ``host`` with its ``paths``, most votes first and ties in the order of the path.
+def _path_keys(paths: pa.Array) -> pa.Array:
+    return pa.array([path_key(path.split()) for path in paths.to_pylist()], pa.binary())
 
-    A path gets one vote for each different text found at it. So copies of a page vote once, and so
-    does a notice that outweighs the article on many pages.
-    """
-    nomination = map_texts(text_of("html"), _nominations, "struct<path: string, text: string>")
-    ballots = pages.select(host_of(F.col("url")).alias("host"), F.inline(F.array(nomination)))
-    most_votes_first = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    """Each page's own best ``path``, a hash of the ``text`` there and the ``keys`` of its paths."""
+    nomination = map_texts(text_of("html"), _nominations, from_arrow_schema(_NOMINATION).toDDL())
+    host = host_of(F.col("url")).alias("host")
+    ballots = pages.select(host, _page_hash(), F.inline(F.array(nomination)))
+    return ballots.where(F.col("host").isNotNull()).withColumn("text", F.xxhash64("text"))
+
+
+def _counted(ballots: DataFrame, min_votes: int) -> DataFrame:
     return (
-        ballots.where(F.col("host").isNotNull() & (F.col("path") != ""))
-        .select("host", "path", F.xxhash64("text").alias("text"))
+        ballots.where(F.col("path") != "")
         .groupBy("host", "path")
         .agg(F.count_distinct("text").alias("votes"))
         .where(F.col("votes") >= min_votes)
-        .withColumn("rank", F.row_number().over(most_votes_first))
-        .where(F.col("rank") <= per_host)
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "path")))["path"].alias("paths"))
+    )
+
+
+def winning_paths(pages: DataFrame, *, min_votes: int = MIN_VOTES) -> DataFrame:
+    """One row for every ``host`` and ``path`` whose ``votes`` reach ``min_votes``.
+
+    A path gets one vote for each different text found at it. So copies of a page vote once, and so
+    does a notice that outweighs the article on many pages.
+    """
+    return _counted(_ballots(pages), min_votes)
+
+
+def _most_voted() -> Column:
+    return F.min(F.struct(-F.col("votes"), "path"))["path"]
+
+
+def _other_templates(ballots: DataFrame, paths: DataFrame, favourites: DataFrame) -> DataFrame:
+    """The most voted ``other_path`` of each page that has a winning path but not the favourite."""
+    contested = look_up(paths, favourites.where("winners > 1"), ["host"])
+    keyed = materialize(contested.withColumn("key", map_texts(F.col("path"), _path_keys, "binary")))
+    candidates = ballots.select("host", "page_hash", F.explode("keys").alias("key"))
+    return (
+        look_up(candidates, keyed, ["host", "key"])
+        .groupBy("host", "page_hash", "favourite")
+        .agg(_most_voted().alias("other_path"))
+        .where("other_path != favourite")
+        .drop("favourite")
     )
 
 
@@ -83,19 +112,18 @@ def _with_parts(rows: DataFrame, largest: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(largest), same_host, "left").fillna(1, "parts")
 
 
-def _main_text(html: str, host_paths: list[str] | None) -> dict:
+def _main_text(html: str, path: str | None) -> dict:
     outline = PageOutline(html)
-    for path in host_paths or ():
-        if (text := outline.text_at(path.split())) is not None:
-            return {"text": text, "n_chars": len(text), "path": path, "by_consensus": True}
+    if path is not None and (text := outline.text_at(path.split())) is not None:
+        return {"text": text, "n_chars": len(text), "path": path, "by_consensus": True}
     own = outline.best_path()
     text = outline.text_at(own)
     return {"text": text, "n_chars": len(text), "path": " ".join(own), "by_consensus": False}
 
 
-def _main_texts(pages: pa.Array, host_paths: pa.Array) -> pa.Array:
+def _main_texts(pages: pa.Array, paths: pa.Array) -> pa.Array:
     def extracted(part: slice) -> pa.Array:
-        results = map(_main_text, pages[part].to_pylist(), host_paths[part].to_pylist())
+        results = map(_main_text, pages[part].to_pylist(), paths[part].to_pylist())
         return pa.array(results, pa.struct(_RESULT))
 
     return pa.concat_arrays([extracted(part) for part in slices(pages)])
@@ -107,26 +135,37 @@ def extract_main_text(
     """Replace each page's ``html`` by its article, one block per line with plain spaces.
 
     Adds ``text``, ``n_chars``, the ``path`` that was read and whether it was chosen
-    ``by_consensus``, in place of columns of those names. A page is read at the first of its host's
-    ``paths`` that it has, and otherwise at its own best one. ``paths`` defaults to
-    :func:`winning_paths` of these pages. Spark broadcasts them if they are few. Otherwise the pages
-    are shuffled to them, those of a large host in parts of about ``pages_per_part``.
+    ``by_consensus``, in place of columns of those names. A page is read at the most voted of its
+    host's ``paths`` that it has, ties in the order of the path, and otherwise at its own best one.
+    ``paths`` defaults to :func:`winning_paths` of these pages, and a host may have any number.
+
+    Only each host's favourite path is joined to the pages, and one path for each page of another
+    template. Spark broadcasts these if they are few. Otherwise the pages are shuffled to them,
+    those of a large host in parts of about ``pages_per_part``.
 
     Null or empty html gives the empty text, and html of any length is read whole. A page without a
     ``url`` is judged alone. Repeated rows each get their text, and an empty table stays empty.
     """
     largest = materialize(_largest_hosts(pages, pages_per_part))
-    paths = _with_parts(winning_paths(pages) if paths is None else paths, largest)
+    ballots = materialize(_ballots(pages))
+    paths = materialize(_counted(ballots, MIN_VOTES) if paths is None else paths)
+    favourites = paths.groupBy("host").agg(
+        _most_voted().alias("favourite"), F.count("*").alias("winners")
+    )
+    other_templates = materialize(_other_templates(ballots, paths, favourites))
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    paths = materialize(paths.select("host", "paths", every_part))
+    by_part = materialize(_with_parts(favourites, largest).select("host", "favourite", every_part))
     others = columns_except(pages, ["html", *_RESULT.names])
     hosted = pages.select(
         F.struct(*others).alias("page"),
         host_of(F.col("url")).alias("host"),
         text_of("html").alias("html"),
+        _page_hash(),
         F.xxhash64("url", *{"page_id"}.intersection(pages.columns)).alias("salt"),
     )
     hosted = _with_parts(hosted, largest).withColumn("part", F.pmod("salt", "parts"))
-    main = F.arrow_udf(_main_texts, from_arrow_schema(_RESULT))("html", "paths").alias("main")
-    guided = hosted.join(paths, ["host", "part"], "left")
+    path = F.coalesce("other_path", "favourite")
+    main = F.arrow_udf(_main_texts, from_arrow_schema(_RESULT))("html", path).alias("main")
+    guided = hosted.join(other_templates, ["host", "page_hash"], "left")
+    guided = guided.join(by_part, ["host", "part"], "left")
     return guided.select("page", main).select("page.*", "main.*")

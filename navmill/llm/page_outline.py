@@ -6,6 +6,8 @@ The page is read in one pass without recursion, so time and memory are linear ho
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from hashlib import blake2b
 from html import unescape
 
 # Elements whose content is not markup, those without content, and those that only style text.
@@ -135,6 +137,15 @@ def _events(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[at:], False, "br", ""
 
 
+def _step_key(parent_key: bytes, step: str) -> bytes:
+    return blake2b(parent_key + step.encode(), digest_size=12).digest()
+
+
+def path_key(path: Sequence[str]) -> bytes:
+    """A digest of a path. It follows from the parent's, so a deep path costs no more to name."""
+    return reduce(_step_key, path, b"")
+
+
 class PageOutline:
     """The text blocks of a page outside its menus, adverts, forms and comments.
 
@@ -265,6 +276,14 @@ class PageOutline:
             level = int(parent in own_text and len(parts[parent]) == 1)
         return [container.step for container in reversed(lineage[level:])]
 
+    def path_keys(self) -> list[bytes]:
+        """The :func:`path_key` of every path that :meth:`text_at` can read."""
+        keys = {self._root: path_key([])}
+        for container in self._containers:
+            if (parent_key := keys.get(container.parent.container)) is not None:
+                keys[container] = _step_key(parent_key, container.step)
+        return sorted(set(keys.values()))
+
     def _article_among(self, alike: list[_Element]) -> list[_Element]:
         """Those that hold the story, if a heading shows which do; otherwise all of them."""
         if not self._stories.isdisjoint(alike):

@@ -155,6 +155,19 @@ def test_the_host_outvotes_a_page_whose_article_is_not_its_longest_text(spark):
     assert html_extraction.extract_main_text(pages_of(spark, [])).isEmpty()
 
 
+def test_every_template_of_a_host_is_read_by_consensus(spark):
+    notice = prose(40, "note")
+    articles = [(f"t{letter}", prose(100, n)) for letter in "abcdefghijkl" for n in range(2)]
+    articles += [("tk", prose(100, 2)), ("tk", prose(100, 3)), ("tl", "Short.")]
+    pages = [f"<div class={box}>{text}</div><div class=y>{notice}</div>" for box, text in articles]
+    pages.append("<div class=ta>This path has fewer votes.</div><div class=tk>More.</div>")
+    rows = [(n, "https://a.example/", page) for n, page in enumerate(pages)]
+    found = html_extraction.extract_main_text(pages_of(spark, [*rows, rows[-1]]))
+    expected = [(n, text, True) for n, (_, text) in enumerate(articles)]
+    expected += [(len(articles), "More.", True)] * 2
+    assert b.tuples(found, "page_id", "text", "by_consensus") == expected
+
+
 def test_a_hot_host_is_spread_over_tasks_without_help_from_adaptive_execution(spark, configure):
     configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
