@@ -61,6 +61,14 @@ def _within(distance: Column, limit: float, bins: Column, observations: Column)
     return distance * distance <= limit * limit + 2 * by_chance
 
 
+def _words_within(distance: Column, limit: float, counts: Column, n_words: Column) -> Column:
+    """Like :func:`_within`, but lacking every common word is not put down to chance."""
+    common = F.slice(counts, 1, F.size(counts) - 2)
+    return F.when(F.array_max(common) == 0, distance <= limit).otherwise(
+        _within(distance, limit, F.size(counts), n_words)
+    )
+
+
 def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
     """The values whose ``key`` another one has too. They must sort by that key first."""
 
@@ -168,7 +176,7 @@ def _verdict(measures: Column, limits: QualityLimits) -> Column:
     def judged(distances: Column) -> Column:
         like_prose = _within(
             distances[0], limits.max_character_distance, F.size(characters), n_words
-        ) & _within(distances[1], limits.max_word_distance, F.size(words), n_words)
+        ) & _words_within(distances[1], limits.max_word_distance, words, n_words)
         return F.struct(
             *(measures[name].alias(name) for name in base),
             base_failed.alias("base_failed"),
@@ -207,7 +215,8 @@ def apply_quality_rules(
     (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in a three-word
     window that occurs again). ``base_failed`` marks a text that is too short or too repetitive for
     its histograms to mean anything. Any other is ``kept`` if its ``character_distance`` and
-    ``word_distance`` from the reference of ``reference_lang`` are within the limits.
+    ``word_distance`` from the reference of ``reference_lang`` are within the limits. These are
+    wider for a short text, except for the words of one that has none of the common words.
 
     The reference is chosen by the text's words, so a null or mistaken ``lang`` does no harm; ties
     go to the stated language and then to the first reference. A stated language without a reference

@@ -61,6 +61,19 @@ def test_prose_of_any_stated_language_stays_and_junk_goes(spark):
     assert quality_rules.apply_quality_rules(documents(spark, [])).isEmpty()
 
 
+def test_a_short_text_without_any_common_word_goes(spark):
+    def keywords(words):
+        # Made-up gibberish with the characters of prose and no common word.
+        rng = random.Random(words)
+        return " ".join("".join(rng.choices("abcdefghiklmnoprstu", k=5)) for _ in range(words))
+
+    lengths = (50, 80, 120, 170, 200)
+    bad = [(n, keywords(n), lang) for n in lengths for lang in ("en", "de", None)]
+    good = [(1, keywords(50), "unlisted"), *((n + 1, prose(n, n), "en") for n in lengths)]
+    kept = quality_rules.drop_rule_failures(documents(spark, good + bad))
+    assert b.tuples(kept) == b.tuples(documents(spark, good))
+
+
 def test_references_can_be_learned_from_a_corpus(spark):
     rows = [(n, prose(300, n, "it"), "xx") for n in range(20)]
     rows += [(20, None, "xx"), (21, "a b", None)]
