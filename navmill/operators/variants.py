@@ -7,9 +7,10 @@ of different names move alike. Schemes that are known to be of different houses
 
 from itertools import cycle
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from navmill.functions.finance import simple_return
 from navmill.functions.text import strip
 from navmill.operators.components import connected_components
 from navmill.operators.joins import look_up, with_group_size
@@ -56,104 +57,133 @@ def fund_name(scheme_name: str) -> Column:
     return F.nullif(F.trim(name), F.lit(""))
 
 
-def _rounding_error() -> Column:
-    """How far a return can be off because its prices are quoted at two or at four decimals."""
-    coarse = (F.round("nav", 2) == F.col("nav")) & (
+def _is_coarse() -> Column:
+    """Whether both prices of a return are quoted at two decimals and not at four."""
+    return (F.round("nav", 2) == F.col("nav")) & (
         F.round("previous_nav", 2) == F.col("previous_nav")
     )
-    return F.when(coarse, 0.01).otherwise(0.0001) / F.col("nav").cast("double")
 
 
 def _weeks(returns: DataFrame, named: DataFrame) -> DataFrame:
-    """Each scheme's ``steps`` by week, with a ``signature`` of its name and their rough sizes."""
-    step = F.struct("nav_date", "days", "daily_return", _rounding_error().alias("rounding"))
+    """Each scheme's ``steps`` by week, with a ``signature`` of its name and their rough sizes.
+
+    Every week carries the number of ``returns`` of its scheme, so no comparison has to look it up.
+    """
+    step = F.struct("nav_date", "days", "nav", "previous_nav", _is_coarse().alias("coarse"))
     rough = F.xxhash64("nav_date", "days", F.floor(F.col("daily_return") / SIGNATURE_STEP + 0.5))
+    length = F.sum(F.size("steps")).over(Window.partitionBy("scheme_code"))
+    # Plain arrays of prices take far less room in files and shuffles than their returns would.
+    packed = F.struct(
+        F.concat(F.slice("steps.previous_nav", 1, 1), "steps.nav").alias("navs"),
+        F.col("steps.days").alias("days"),
+        F.col("steps.coarse").alias("coarse"),
+    )
     return (
         with_attributes(spanned_returns(returns), named, "fund_name", "house")
         .where(F.isnotnull("fund_name"))
         .groupBy("scheme_code", "fund_name", "house", F.trunc("nav_date", "week"))
         .agg(F.bit_xor(rough).alias("rough"), F.sort_array(F.collect_list(step)).alias("steps"))
-        .withColumn("signature", F.xxhash64("fund_name", "rough"))
-        .select("scheme_code", "house", "signature", "steps")
+        .withColumns({"signature": F.xxhash64("fund_name", "rough"), "returns": length})
+        .select("scheme_code", "house", "returns", "signature", packed.alias("steps"))
     )
 
 
-def _models(weeks: DataFrame, keys: list[str]) -> DataFrame:
-    """The ``model`` of the weeks with equal ``keys``, which is that of the lowest code."""
-    return weeks.groupBy(*keys).agg(F.min(F.struct("scheme_code", "steps")).alias("model"))
+def _model() -> Column:
+    """The model of some weeks, which is that of the lowest code."""
+    return F.min(F.struct("scheme_code", "steps", "returns"))
 
 
-def _compared(weeks: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
-    """Each week beside every other ``partner`` in ``models`` with equal ``keys``."""
+def _compared(met: DataFrame) -> DataFrame:
+    """The days on which each week agrees with its ``model``, that of another scheme."""
 
-    def agrees(own: Column, other: Column) -> Column:
-        slack = own["rounding"] + other["rounding"] + DAILY_FEE_GAP * own["days"]
-        return F.abs(own["daily_return"] - other["daily_return"]) <= slack
+    def move(steps: Column, day: Column) -> tuple[Column, Column]:
+        """A return, and how far it can be off because its prices are rounded."""
+        nav = F.get(steps["navs"], day + 1)
+        unit = F.when(F.get(steps["coarse"], day), 0.01).otherwise(0.0001)
+        return simple_return(nav, F.get(steps["navs"], day)), unit / nav.cast("double")
 
-    agreed = F.size(F.array_remove(F.zip_with("steps", "model.steps", agrees), False))
-    outcome = {"partner": F.col("model.scheme_code"), "compared": F.size("steps"), "agreed": agreed}
-    met = look_up(weeks, models, keys).withColumns(outcome)
-    return met.where("scheme_code != partner").drop("model")
+    def agrees(days: Column, day: Column) -> Column:
+        own, own_rounding = move(F.col("steps"), day)
+        other, other_rounding = move(F.col("model.steps"), day)
+        return F.abs(own - other) <= own_rounding + other_rounding + DAILY_FEE_GAP * days
 
+    outcome = {
+        "partner": F.col("model.scheme_code"),
+        "shorter_history": F.least("returns", "model.returns"),
+        "compared": F.size("steps.days"),
+        "agreed": F.size(F.array_remove(F.transform("steps.days", agrees), False)),
+    }
+    return met.withColumns(outcome).where("scheme_code != partner").drop("model")
 
-def _evidence(met: DataFrame, histories: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+
+def _evidence(met: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Each pair's days, added to the ``earlier`` evidence, and whether it is ``linked`` by now."""
-    days = met.select(*_PAIR, "compared", "agreed", F.lit(False).alias("linked"))
+    pair = [*_PAIR, "returns", "shorter_history"]
+    days = met.select(*pair, "compared", "agreed", F.lit(False).alias("linked"))
     if earlier is not None:
-        days = days.unionByName(earlier.select(days.columns))
+        days = days.unionByName(earlier)
     needed = F.greatest(
         F.lit(MIN_AGREEING_DAYS),
         MIN_SHARE_OF_COMPARISONS * F.col("compared"),
-        MIN_SHARE_OF_HISTORY * F.least("returns", "partner_returns"),
+        MIN_SHARE_OF_HISTORY * F.col("shorter_history"),
     )
     sums = (F.sum(name).alias(name) for name in ("compared", "agreed"))
     return (
-        days.groupBy(_PAIR)
+        days.groupBy(pair)
         .agg(*sums, F.bool_or("linked").alias("linked"))
-        .join(histories, "scheme_code")
-        .join(histories.toDF("partner", "partner_returns"), "partner")
         .withColumn("linked", F.col("linked") | (F.col("agreed") >= needed))
     )
 
 
-def _links_within_houses(weeks: DataFrame, histories: DataFrame) -> DataFrame:
+def _links_within_houses(weeks: DataFrame) -> DataFrame:
     """The schemes that move like a ``partner`` of their own house, or like them without one.
 
     Weeks of one signature and house are compared with their model, so the evidence does not thin
     out as a fund's variants grow in number. But calm funds share most signatures. So the weeks of
     schemes that did not link to the model are compared again, with a model from among themselves,
     until no two are left. That takes about one pass for each fund that shares a signature.
+
+    As the passes grow in number with the data, the later ones read only the schemes that the first
+    left over, and broadcast nothing. A signature covers its dates, so the window that finds a model
+    holds at most one week of each scheme of one name and house.
     """
-    keys, spark = ["signature", "house"], weeks.sparkSession
+    spark, alike = weeks.sparkSession, Window.partitionBy("signature", "house")
     met_tables, evidence_tables = (cycle([Scratch(spark), Scratch(spark)]) for _ in range(2))
+    may_yet_link = ~F.col("linked") & (F.col("returns") >= MIN_AGREEING_DAYS)
 
     def compared(left: DataFrame) -> DataFrame:
-        return next(met_tables).hold(_compared(left, _models(left, keys), keys))
+        with_model = left.select(*weeks.columns, _model().over(alike).alias("model"))
+        return next(met_tables).hold(_compared(with_model))
 
-    met, evidence = compared(weeks), None
-    while evidence is None or not met.isEmpty():
-        evidence = next(evidence_tables).hold(_evidence(met, histories, evidence))
-        may_yet_link = evidence.where(~F.col("linked") & (F.col("returns") >= MIN_AGREEING_DAYS))
-        met = compared(met.join(may_yet_link, _PAIR, "left_semi").select(weeks.columns))
-    return evidence.where("linked").select(_PAIR)
+    met = compared(weeks)
+    first = materialize(_evidence(met))
+    met = compared(met.join(first.where(may_yet_link), _PAIR, "left_semi"))
+    evidence = first.join(met.hint("merge"), "scheme_code", "left_semi")
+    while not met.isEmpty():
+        evidence = next(evidence_tables).hold(_evidence(met, evidence))
+        met = compared(met.join(evidence.where(may_yet_link).hint("merge"), _PAIR, "left_semi"))
+    return first.unionByName(evidence).where("linked").select(_PAIR).distinct()
 
 
-def _links_to_houses(weeks: DataFrame, histories: DataFrame, groups: DataFrame) -> DataFrame:
+def _links_to_houses(weeks: DataFrame, groups: DataFrame) -> DataFrame:
     """The schemes without a house that move like a ``partner`` with one. Every group is tried."""
     housed = F.col("house") != ""
     unhoused = weeks.where(~housed)
-    alike = look_up(weeks.where(housed), unhoused.select("signature").distinct(), ["signature"])
-    models = _models(alike.join(groups, "scheme_code"), ["signature", "group"])
-    return _evidence(_compared(unhoused, models, ["signature"]), histories).where("linked")
+    signatures = materialize(unhoused.select("signature").distinct())
+    alike = look_up(weeks.where(housed), signatures, ["signature"])
+    models = (
+        alike.join(groups, "scheme_code").groupBy("signature", "group").agg(_model().alias("model"))
+    )
+    return _evidence(_compared(unhoused.join(models.hint("merge"), "signature"))).where("linked")
 
 
-def _join_by_prices(schemes: DataFrame, weeks: DataFrame, histories: DataFrame) -> DataFrame:
+def _join_by_prices(schemes: DataFrame, weeks: DataFrame) -> DataFrame:
     """Add ``moves_with``. A group without a house joins only the one fund that it matches best."""
-    pairs = _links_within_houses(weeks, histories).toDF("high", "low")
+    pairs = _links_within_houses(weeks).toDF("high", "low")
     grouped = materialize(connected_components(schemes, pairs, "group"))
-    groups = grouped.select("scheme_code", "group")
+    groups = grouped.select("scheme_code", "group").hint("merge")
     adopters = (
-        materialize(_links_to_houses(weeks, histories, groups))
+        materialize(_links_to_houses(weeks, groups))
         .join(groups, "scheme_code")
         .join(groups.toDF("partner", "adopter"), "partner")
         .groupBy("group")
@@ -191,9 +221,8 @@ def consolidate_fund_variants(schemes: DataFrame, returns: DataFrame) -> DataFra
     named = schemes.withColumns(names).select("scheme_code", "house", *labels)
     named = materialize(named.fillna("", "house"))
     weeks = materialize(_weeks(returns, named))
-    length = F.sum(F.size("steps")).alias("returns")
-    histories = materialize(weeks.groupBy("scheme_code").agg(length))
-    by_prices = _join_by_prices(named.join(histories, "scheme_code", "left"), weeks, histories)
+    histories = weeks.select("scheme_code", "returns").distinct().hint("merge")
+    by_prices = _join_by_prices(named.join(histories, "scheme_code", "left"), weeks)
     funds = _join_by_name(materialize(with_group_size(by_prices, "moves_with", "moving_alike")))
     sizes = funds.groupBy("fund").agg(
         F.min("scheme_code").alias("fund_id"), F.count("*").alias("variants")

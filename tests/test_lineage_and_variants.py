@@ -7,7 +7,9 @@ from pytest import approx
 
 from navmill.operators import lineage, variants
 from navmill.operators.prices import typed_navs
+from navmill.runtime import Scratch
 from tests import builders as b
+from tests import executed
 
 
 def isin(number):
@@ -119,6 +121,22 @@ def test_many_calm_funds_are_all_found_also_by_a_scheme_without_a_house(spark):
     assert calm_funds_of(spark, schemes) == [*range(5), *range(5), 4]
 
 
+def test_repeated_comparisons_broadcast_nothing_and_skip_settled_schemes(spark, monkeypatch):
+    steps, hold = [], Scratch.hold
+
+    def watched(scratch, frame):
+        if "partner" in frame.columns:
+            steps.append((executed.plan(frame), {row.scheme_code for row in frame.collect()}))
+        return hold(scratch, frame)
+
+    monkeypatch.setattr(Scratch, "hold", watched)
+    schemes = [(4, "Birch"), (4, "Birch"), *((n % 3, "Alder") for n in range(6))]
+    assert calm_funds_of(spark, schemes) == [0, 0, 2, 3, 4, 2, 3, 4]
+    later = steps[2:]
+    assert len(later) >= 4
+    assert not any("Broadcast" in plan or 1 in codes for plan, codes in later)
+
+
 def test_names_and_identifiers_are_followed_through_time(spark):
     first, second = isin(1), isin(2)
     days = [
