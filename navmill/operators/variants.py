@@ -249,8 +249,10 @@ def plan_cost_gap(variants: DataFrame, metrics: DataFrame) -> DataFrame:
         for plan in PLANS
     )
     growth = variants.where(F.col("scheme_option") == "Growth")
+    # Both tables have a row per scheme, so neither is worth collecting for a broadcast.
+    unbroken = metrics.where(~F.col("has_break")).hint("merge")
     return (
-        with_attributes(growth, metrics.where(~F.col("has_break")), "latest_nav_date", "cagr_3y")
+        with_attributes(growth, unbroken, "latest_nav_date", "cagr_3y")
         .groupBy("fund_id", "fund_name", "latest_nav_date")
         .agg(*cagrs)
         .withColumn("cagr_gap", F.col("direct_cagr_3y") - F.col("regular_cagr_3y"))

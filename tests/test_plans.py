@@ -7,12 +7,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from navmill.operators import joins, prices
+from navmill.operators import joins, prices, variants
 from navmill.plans import stages
 from navmill.plans.tables import FundTables
 from navmill.queries.catalog import QUERIES
 from navmill.sources import raw
 from tests import builders as b
+from tests import executed
 
 SINGLE_PASS_QUERIES = (
     "top_funds_3y",
@@ -120,3 +121,20 @@ def test_a_hot_key_is_split_when_its_lookup_table_cannot_be_broadcast(spark, pla
     sized = joins.with_group_size(spark.range(0, 90_000, 1, 8).withColumn("key", key), "key", "n")
     assert sum(row.n == 30_000 for row in sized.collect()) == 30_000
     assert "skew=true" in plan_of(sized)
+
+
+def test_the_cost_gap_broadcasts_neither_variants_nor_metrics(spark):
+    funds = b.frame(
+        spark,
+        "scheme_code bigint, fund_id bigint, fund_name string, scheme_plan string, "
+        "scheme_option string",
+        [(1, 1, "oak fund", "Direct", "Growth"), (2, 1, "oak fund", "Regular", "Growth")],
+    )
+    metrics = b.frame(
+        spark,
+        "scheme_code bigint, latest_nav_date date, cagr_3y double, has_break boolean",
+        [(1, b.day(0), 0.5, False), (2, b.day(0), 0.25, False)],
+    )
+    gaps = variants.plan_cost_gap(funds, metrics)
+    assert b.tuples(gaps, "fund_id", "cagr_gap") == [(1, 0.25)]
+    assert "Broadcast" not in executed.plan(gaps)
