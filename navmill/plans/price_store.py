@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navmill.operators import feed
+from navmill.operators.joins import only_keys, without_keys
 from navmill.operators.prices import only_schemes, reduce_for_schemes
 from navmill.operators.returns import calendar_year
 from navmill.plans.pinned_universe import pinned_universe
@@ -71,7 +72,7 @@ class PriceStore:
         changes = self._changes() if schemes is None else only_schemes(self._changes(), schemes)
         outcome = F.when(F.col("merged_in") == self.version(), F.col("outcome"))
         return (
-            history.join(changes, KEY, "left_anti")
+            without_keys(history, changes.select(KEY))
             .unionByName(feed.winning_messages(changes), allowMissingColumns=True)
             .select(*KEY, "nav", outcome.otherwise("unchanged").alias("outcome"))
         )
@@ -113,13 +114,9 @@ class PriceStore:
     def _effects_of(self, winners: DataFrame) -> DataFrame:
         """The winners that no merged message outdates, with what they do to the stored price."""
         years = winners.agg(F.collect_set(F.year("nav_date"))).first()[0]
-
-        def touched(table: DataFrame) -> DataFrame:
-            """A semi-join, unlike an outer one, can broadcast a small feed to the table's scan."""
-            return table.join(winners, KEY, "left_semi")
-
-        stored = touched(self.history(years))
-        merged = feed.winning_messages(touched(self._changes()))
+        # A semi-join, unlike an outer one, can broadcast a small feed to the table's scan.
+        stored = only_keys(self.history(years), winners.select(KEY))
+        merged = feed.winning_messages(self._changes().join(winners, KEY, "left_semi"))
         is_later = F.expr("(received_at, feed_id) > (merged.received_at, merged.feed_id)")
         outcome = (
             F.when(F.isnull("stored") & F.isnull("merged"), "inserted")

@@ -5,7 +5,9 @@ import pytest
 from navmill.errors import InputError
 from navmill.plans.price_store import PriceStore
 from navmill.plans.refresh import refresh_fund_metrics
+from navmill.sources.versioned import AppendOnlyTable
 from tests import builders as b
+from tests import executed
 
 
 @pytest.fixture
@@ -93,3 +95,27 @@ def test_compacting_keeps_prices_and_changes_but_reads_no_older_merge(spark, tmp
     assert b.tuples(store.years_changed_after(0)) == [(1, 2024), (2, 2024)]
     logs = {file.split("/")[-2] for file in store.prices().inputFiles() if "nav_changes" in file}
     assert logs == {"version=3"}
+
+
+@pytest.mark.parametrize(("broadcast_limit", "most_shuffled"), [("600", 1000), ("12", 5000)])
+def test_a_feed_too_large_to_broadcast_shuffles_only_the_prices_that_pass_its_filter(
+    spark, store, configure, monkeypatch, broadcast_limit, most_shuffled
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    store.create_if_absent(b.daily(spark, {code: [10] * 500 for code in range(10)}))
+    sent = {(n % 10, n * 2): 10 + n % 3 for n in range(300)}
+    shuffles, append = [], AppendOnlyTable.append
+
+    def watched(table, rows, version):
+        if "outcome" in rows.columns:
+            shuffles.append(executed.largest_shuffle(rows))
+        return append(table, rows, version)
+
+    monkeypatch.setattr(AppendOnlyTable, "append", watched)
+    store.merge(feed(spark, *((n, n, *key, nav) for n, (key, nav) in enumerate(sent.items()))))
+    expected = {(code, day): (10, "unchanged") for code in range(10) for day in range(500)}
+    for key, nav in sent.items():
+        changed = "updated" if key in expected else "inserted"
+        expected[key] = (nav, "unchanged" if key in expected and nav == 10 else changed)
+    assert outcomes(store) == [expected[key] for key in sorted(expected)]
+    assert max(shuffles[0], executed.largest_shuffle(store.prices())) <= most_shuffled
