@@ -14,6 +14,7 @@ from navmill.functions.finance import simple_return
 from navmill.functions.text import strip
 from navmill.operators.components import connected_components
 from navmill.operators.joins import look_up, with_group_size
+from navmill.operators.partitions import spread_by
 from navmill.operators.returns import spanned_returns
 from navmill.operators.schemes import PLANS, with_attributes
 from navmill.runtime import Scratch, materialize
@@ -155,7 +156,7 @@ def _links_within_houses(weeks: DataFrame) -> DataFrame:
         with_model = left.select(*weeks.columns, _model().over(alike).alias("model"))
         return next(met_tables).hold(_compared(with_model))
 
-    met = compared(weeks)
+    met = compared(spread_by(weeks, "signature"))
     first = materialize(_evidence(met))
     met = compared(met.join(first.where(may_yet_link), _PAIR, "left_semi"))
     evidence = first.join(met.hint("merge"), "scheme_code", "left_semi")

@@ -1,6 +1,7 @@
 """Small tables for the tests. All funds, houses and prices are made up."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 from pathlib import Path
 
@@ -110,6 +111,17 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def write_bulky_tables(folder: Path, megabytes: int) -> str:
+    """A data folder with 1,200 prices of one scheme, whose made-up names bring it to that size."""
+    rng, days = random.Random(3), 1200
+    name_bytes = (megabytes << 20) // days // 2
+    rows = [
+        (1, str(day(n)), str(100 + n % 7), rng.randbytes(name_bytes).hex(), None)
+        for n in range(days)
+    ]
+    return write_tables(folder, nav_history=rows, scheme_master=[scheme(1)])
+
+
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = map(tuple, (result.select(*columns) if columns else result).collect())

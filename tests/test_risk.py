@@ -8,7 +8,9 @@ import numpy as np
 from pytest import approx
 
 from navmill.operators import clipping, risk, yearly_risk
+from navmill.queries import clean
 from tests import builders as b
+from tests import executed
 
 YEAR = math.sqrt(252)
 
@@ -101,3 +103,13 @@ def test_yearly_summaries_combine_to_the_whole_history(spark):
         volatility = steps.std(ddof=1) * YEAR if len(steps) > 1 else None
         assert tuple(found[code])[1:4] == (b.day(max(history)), int(navs[-1]), len(steps))
         assert tuple(found[code])[4:] == approx((volatility, falls[-1], falls.min()))
+
+
+def test_a_larger_price_file_gives_rolling_volatility_more_tasks(spark, tmp_path):
+    small, large = (
+        clean.rolling_volatility(spark, b.write_bulky_tables(tmp_path / str(size), size))
+        for size in (1, 66)
+    )
+    assert (executed.tasks_by_scheme(small), executed.tasks_by_scheme(large)) == (8, 16)
+    assert b.tuples(large) == b.tuples(small)
+    assert large.count() == 1200 - 252
