@@ -16,6 +16,7 @@ from navmill.plans.tables import FundTables
 from navmill.queries import learning, sql
 from navmill.runtime import materialize
 from tests import builders as b
+from tests import executed
 from tests.compare import run_sql
 
 
@@ -261,3 +262,13 @@ def test_the_faulty_price_is_flagged_and_not_its_neighbour_in_kinds_of_any_size(
         (3, b.day(30), "not_positive"),
         *((code, b.day(25), "spike") for code in (*lone_cash_funds, unknown)),
     ]
+
+
+def test_only_the_histories_with_an_abnormal_move_are_shuffled_for_a_closer_look(spark):
+    rng = np.random.default_rng(15)
+    navs = {code: 100 * np.cumprod(1 + rng.normal(0, 0.004, 200)) for code in range(20)}
+    navs[7][90] *= 2
+    daily = b.daily(spark, {code: series.tolist() for code, series in navs.items()})
+    found = anomalies.nav_anomalies(daily, b.master(spark, *map(b.scheme, navs)))
+    assert b.tuples(found, "scheme_code", "nav_date", "anomaly_type") == [(7, b.day(90), "spike")]
+    assert executed.largest_shuffle(found) == 200
