@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from navmill.functions.text import null_if_missing
 from navmill.operators.ordering import top_rows
+from navmill.operators.partitions import spread_by
 
 PROFILED_LABELS = ("scheme_plan", "scheme_option", "category_group_clean", "is_active")
 
+# A key with more rows than this is not left to one task.
+CROWDED_ROWS = 100_000
+
 
 def _missing_per_column(
     table: DataFrame,
@@ -40,14 +44,32 @@ def _distinct_rows(table: DataFrame) -> DataFrame:
     return table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
 
 
-def column_profile(table: DataFrame) -> DataFrame:
-    """Each column's type and missing values (null or NaN), with the table's size and repeats."""
+def _distinct_rows_by(table: DataFrame, key: str) -> DataFrame:
+    """:func:`_distinct_rows` for rows that are mostly distinct, but much alike within a ``key``.
+
+    Those of one key travel together, so what they repeat is compressed away, and no scan task fills
+    a hash table with them in vain. Only the rows of a crowded key are scattered by all columns.
+    """
+    sizes = table.groupBy(F.col(key).alias("_key")).count()
+    crowded = F.broadcast(sizes.where(F.col("count") > CROWDED_ROWS).select("_key"))
+    is_crowded = F.col(key).eqNullSafe(F.col("_key"))
+    together = spread_by(table.join(crowded, is_crowded, "left_anti"), key)
+    scattered = table.join(crowded, is_crowded, "left_semi")
+    return _distinct_rows(together).union(_distinct_rows(scattered))
+
+
+def column_profile(table: DataFrame, key: str | None = None) -> DataFrame:
+    """Each column's type and missing values (null or NaN), with the table's size and repeats.
+
+    Naming a ``key`` whose rows share long text makes that cheaper and changes no figure.
+    """
     floating = {name for name, data_type in table.dtypes if data_type in ("float", "double")}
 
     def is_missing(name: str) -> Column:
         return F.isnull(name) | F.isnan(name) if name in floating else F.isnull(name)
 
-    return _missing_per_column(_distinct_rows(table), table.columns, is_missing, F.col("_copies"))
+    distinct = _distinct_rows_by(table, key) if key in table.columns else _distinct_rows(table)
+    return _missing_per_column(distinct, table.columns, is_missing, F.col("_copies"))
 
 
 def duplicate_rows(table: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ def inspect_nav_file(spark: SparkSession, path: str) -> DataFrame:
     """Show the first rows of the raw price file and return its column profile."""
     stored = raw.read_as_stored(spark, path)
     report.show({"Price file": stored.limit(10)})
-    return profiling.column_profile(stored)
+    return profiling.column_profile(stored, key="scheme_code")
 
 
 def inspect_scheme_file(spark: SparkSession, path: str) -> DataFrame:

@@ -5,7 +5,9 @@ import random
 from collections import defaultdict
 
 from navmill.operators import prices, profiling, quality, schemes
+from navmill.plans.inspection import inspect_nav_file
 from tests import builders as b
+from tests import executed
 
 
 def navs(spark, *rows):
@@ -112,3 +114,16 @@ def test_null_rates_of_an_empty_table(spark):
     assert b.tuples(profiling.null_rates(b.frame(spark, "x double", []), ["x"])) == [
         ("x", 0, 0, 0, None)
     ]
+
+
+def test_the_price_profile_is_exact_and_keeps_all_but_crowded_schemes_together(spark, tmp_path):
+    rows = [(None, "2024-01-01", str(n % 50), "Oak", None) for n in range(100_001)]
+    rows += [(1, None, nav, "Elm", None) for nav in ("10.5", "10.50", "10.5", None, None)]
+    rows += [(2, None, "10.5", name, None) for name in ("Elm", "Elm ", "")]
+    folder = b.write_tables(tmp_path, nav_history=rows)
+    profile = inspect_nav_file(spark, f"{folder}/nav_history.parquet")
+    missing = [column.count(None) for column in zip(*rows)]
+    repeats = len(rows) - len(set(rows))
+    assert [row[2:] for row in profile.collect()] == [(n, len(rows), repeats) for n in missing]
+    assert "hashpartitioning(scheme_code, 8), REPARTITION" in executed.plan(profile)
+    assert executed.largest_shuffle(profile) == 50
