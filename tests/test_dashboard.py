@@ -5,7 +5,9 @@ import datetime as dt
 from pytest import approx
 
 from navmill.operators import dashboard
+from navmill.queries.dashboard import top_risk_adjusted
 from tests import builders as b
+from tests import executed
 
 FUNDS = (
     "scheme_code bigint, amc string, category_group_clean string, return_1y double, "
@@ -66,3 +68,11 @@ def test_houses_take_the_logo_of_their_first_successful_row(spark):
     assert b.tuples(dashboard.amc_landscape(funds, resolved).drop("avg_cagr_3y")) == [
         ("ALDER", 1, 2, None), ("Alder", 2, 1, "first.png"), ("Alder\t", 1, 2, "first.png"),
     ]
+
+
+def test_the_best_ratios_of_a_large_price_file_are_found_in_more_tasks(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    best = top_risk_adjusted(spark, b.write_bulky_tables(tmp_path, 50))
+    assert executed.tasks_by_scheme(best) == 12
+    assert executed.largest_shuffle(best) < 1200 / 6
+    assert b.tuples(best, "position", "scheme_code") == [(1, 1)]
