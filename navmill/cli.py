@@ -115,7 +115,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge price messages into the stored prices and bring the fund metrics up to date."""
     navs, universe = Warehouse(spark, args.warehouse).require("nav_master", "fund_universe")
     store = PriceStore(spark, args.store)
-    store.create_if_absent(prices.daily_navs(navs))
+    store.create_if_absent(prices.daily_navs(navs, counted=False))
     store.merge(raw.read_checked_table(spark, args.feed, schemas.NAV_FEED))
     metrics = refresh.refresh_fund_metrics(store, universe)
     report.show({"Fund metrics": profiling.schemes_per(metrics, "refreshed")})

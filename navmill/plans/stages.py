@@ -97,9 +97,8 @@ def choose_universe(warehouse: Warehouse) -> DataFrame:
 def compute_daily_returns(warehouse: Warehouse) -> DataFrame:
     """Store and return ``fund_daily_returns``."""
     navs, universe = warehouse.require("nav_master", "fund_universe")
-    daily_returns = warehouse.write(
-        "fund_daily_returns", returns.daily_returns(prices.daily_navs(navs, universe))
-    )
+    daily = prices.daily_navs(navs, universe, counted=False)
+    daily_returns = warehouse.write("fund_daily_returns", returns.daily_returns(daily))
     first_rows = profiling.ordered_sample(daily_returns, ["scheme_code", "nav_date"], 15)
     report.show({"Daily returns": returns.series_size(daily_returns), "First rows": first_rows})
     return daily_returns
@@ -169,7 +168,7 @@ def export_clean_analysis(
 
 def investor_measures(covered: DataFrame, navs: DataFrame) -> DataFrame:
     """The investor table of the ``covered`` schemes, from one scan of the typed prices."""
-    facts = investor_analysis.price_facts(prices.daily_navs(navs, covered))
+    facts = investor_analysis.price_facts(prices.daily_navs(navs, covered, counted=False))
     return investor_analysis.investor_analytics(investor_analysis.scheme_metrics(covered, facts))
 
 

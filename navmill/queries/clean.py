@@ -120,7 +120,7 @@ def survivorship_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How leaving out closed schemes changes each group's mean yearly return."""
     tables = FundTables(spark, data_dir)
     ever_offered = schemes.fund_universe(tables.schemes, active=None)
-    daily = returns.daily_returns(prices.daily_navs(tables.navs, ever_offered))
+    daily = returns.daily_returns(prices.daily_navs(tables.navs, ever_offered, counted=False))
     annual = returns.annual_returns(returns.monthly_returns(breaks.clean_returns(daily)))
     return market.survivorship_bias(annual, ever_offered)
 

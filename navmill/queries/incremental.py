@@ -16,7 +16,7 @@ def upsert_nav_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily prices, merge the feed into them, and give every price its outcome."""
     tables = FundTables(spark, data_dir)
     store = PriceStore(spark, new_work_folder(spark, "prices"))
-    store.create_if_absent(tables.daily_navs)
+    store.create_if_absent(tables.daily_prices)
     store.merge(tables.raw("nav_feed"))
     return store.prices()
 
@@ -25,7 +25,7 @@ def refresh_fund_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean metrics of the history, then refresh those that the feed changes."""
     tables = FundTables(spark, data_dir)
     store = PriceStore(spark, new_work_folder(spark, "metrics"), tables.universe)
-    store.create_if_absent(prices.daily_navs(tables.navs, store.schemes))
+    store.create_if_absent(prices.daily_navs(tables.navs, store.schemes, counted=False))
     store.merge(tables.raw("nav_feed"))
     return refresh.refresh_fund_metrics(store, store.schemes)
 

@@ -36,7 +36,7 @@ def horizon_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def horizon_navs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price in force one, three and five years before each scheme's latest price."""
-    return lookbacks.horizon_navs(FundTables(spark, data_dir).daily_navs)
+    return lookbacks.horizon_navs(FundTables(spark, data_dir).daily_prices)
 
 
 def pivot_horizon_navs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,7 @@ def daily_navs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_navs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily prices that returns can be computed from: those above 0."""
-    return prices.valid_navs(FundTables(spark, data_dir).daily_navs)
+    return prices.valid_navs(FundTables(spark, data_dir).daily_prices)
 
 
 def universe_navs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,12 +137,12 @@ def audit_scheme_master(
 ) -> DataFrame:
     """Where the master's dates and flags disagree with the price history."""
     tables = FundTables(spark, data_dir)
-    return quality.audit_scheme_master(tables.schemes, tables.daily_navs, as_of)
+    return quality.audit_scheme_master(tables.schemes, tables.daily_prices, as_of)
 
 
 def nav_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes of more than two weeks in the price histories."""
-    return quality.nav_gaps(FundTables(spark, data_dir).daily_navs)
+    return quality.nav_gaps(FundTables(spark, data_dir).daily_prices)
 
 
 def approx_monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

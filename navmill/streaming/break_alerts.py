@@ -52,7 +52,7 @@ class BreakAlerts(StreamJob):
         """Store the typed prices that the feed continues, and their breaks. Does so only once."""
         if self.excluded.versions():
             return
-        self._store.create_if_absent(daily_navs(navs, self._store.schemes))
+        self._store.create_if_absent(daily_navs(navs, self._store.schemes, counted=False))
         history = self._store.history()
         known, _ = self.warehouse.write_all(
             history_breaks=_breaks_in(daily_returns(history)), year_edges=_year_edges(history)

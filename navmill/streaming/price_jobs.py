@@ -87,14 +87,15 @@ class RiskMonitor(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         keys = ["scheme_code", "year"]
-        days = valid_navs(daily_navs(typed_navs(batch), self._universe))
+        days = valid_navs(daily_navs(typed_navs(batch), self._universe, counted=False))
         # In this order, Parquet statistics let later batches skip the years they do not touch.
         by_year = days.select("*", calendar_year()).sortWithinPartitions("year")
         arrived = self._prices.append(by_year, batch_id)
         touched = arrived.select(*keys).distinct()
         years = touched.agg(F.collect_set("year")).first()[0]
         prices = self._prices.read().where(F.col("year").isin(years))
-        summaries = yearly_risk.summarize_years(daily_navs(prices.join(touched, keys, "left_semi")))
+        daily = daily_navs(prices.join(touched, keys, "left_semi"), counted=False)
+        summaries = yearly_risk.summarize_years(daily)
         self._years.upsert(summaries, keys, batch_id, replacing=touched)
 
         risk = yearly_risk.combine_years(only_schemes(self._years.read(), touched))

@@ -3,8 +3,10 @@
 import contextlib
 import io
 import re
+import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan(frame: DataFrame, mode: str = "simple") -> str:
@@ -24,3 +26,19 @@ def largest_shuffle(frame: DataFrame) -> float:
 def tasks_by_scheme(frame: DataFrame) -> int:
     """The number of partitions into which ``frame`` deals the schemes' histories."""
     return int(re.search(r"hashpartitioning\(scheme_code, (\d+)\), REPARTITION", plan(frame))[1])
+
+
+@contextlib.contextmanager
+def tasks_by_stage(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the number of tasks of each stage that ran in it."""
+    context, group, tasks = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, {n for job in jobs for n in job.stageIds})
+    tasks += [stage.numTasks for stage in stages if stage and stage.numCompletedTasks]

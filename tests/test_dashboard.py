@@ -76,3 +76,11 @@ def test_the_best_ratios_of_a_large_price_file_are_found_in_more_tasks(spark, tm
     assert executed.tasks_by_scheme(best) == 12
     assert executed.largest_shuffle(best) < 1200 / 6
     assert b.tuples(best, "position", "scheme_code") == [(1, 1)]
+
+
+def test_a_large_price_file_is_read_and_combined_in_more_tasks_too(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    folder = b.write_bulky_tables(tmp_path, 162)
+    with executed.tasks_by_stage(spark) as tasks:
+        assert b.tuples(top_risk_adjusted(spark, folder), "position", "scheme_code") == [(1, 1)]
+    assert sum(n >= 10 for n in tasks) == len(["reading", "combining", "sorting"])

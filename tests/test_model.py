@@ -3,8 +3,9 @@
 import datetime as dt
 import random
 from collections import defaultdict
+from decimal import Decimal
 
-from navmill.operators import prices, profiling, quality, schemes
+from navmill.operators import partitions, prices, profiling, quality, schemes
 from navmill.plans.inspection import inspect_nav_file
 from tests import builders as b
 from tests import executed
@@ -40,6 +41,20 @@ def test_daily_prices_do_not_depend_on_row_order_or_on_where_a_week_starts(spark
     assert b.tuples(prices.daily_navs(typed.repartition(5))) == sorted(expected)
 
 
+def test_a_large_input_keeps_every_date_price_and_count(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "_input_bytes", lambda table: 200 << 20)
+    days = ["0001-01-01", *(f"1582-10-{n:02}" for n in range(1, 20)), "9999-12-31"]
+    highest = Decimal("99999999999999.9999")
+    rows = navs(
+        spark,
+        *((1, day, nav) for day in days for nav in (highest, "-1", None)),
+        (2, 0, "N.A."), (2, None, "8"), (None, 0, "8"),
+    )
+    expected = [*((1, b.day(day), highest, 3) for day in days), (2, b.day(0), None, 1)]
+    assert b.tuples(prices.daily_navs(rows)) == expected
+    assert b.tuples(prices.daily_navs(rows, counted=False)) == [row[:3] for row in expected]
+
+
 def test_latest_navs_skip_null_prices_but_not_zero(spark):
     daily = b.daily(spark, {1: [None, 5, 0, None], 2: [None]})
     assert b.tuples(prices.latest_navs(daily)) == [(1, b.day(1), b.day(2), 0)]

@@ -1,13 +1,14 @@
 """Properties of the physical plans on which the behaviour at scale rests."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from navmill.operators import joins, prices, variants
+from navmill.operators import joins, partitions, prices, variants
 from navmill.plans import stages
 from navmill.plans.tables import FundTables
 from navmill.queries.catalog import QUERIES
@@ -112,6 +113,16 @@ def test_a_large_universe_is_joined_only_after_hot_schemes_are_reduced(
     assert plan.index("LeftSemi") < plan.index(FIRST_SHUFFLE)
 
 
+def test_a_large_price_file_is_combined_before_its_first_shuffle(spark, tmp_path, monkeypatch):
+    planned = Mock(wraps=partitions.planned_with)
+    monkeypatch.setattr(partitions, "planned_with", planned)
+    assert QUERIES["top_risk_adjusted"](spark, b.write_bulky_tables(tmp_path, 50)).count() == 1
+    planned.assert_called_once()
+    weeks = planned.call_args.args[0]
+    assert executed.largest_shuffle(weeks) < 1200 / 6
+    assert not any(name.startswith("source_rows") for name in weeks.columns)
+
+
 def test_a_hot_key_is_split_when_its_lookup_table_cannot_be_broadcast(spark, plan_of, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.shuffle.partitions", "32")

@@ -3,9 +3,12 @@
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from navmill import runtime
 from navmill.errors import InputError
+from tests import executed
 
 
 def cluster_session(**settings):
@@ -27,3 +30,23 @@ def test_a_materialized_table_lies_in_the_shared_folder(spark):
     table = runtime.materialize(spark.range(3))
     assert table.count() == 3
     assert all(runtime.shared_folder(spark).split(":")[-1] in file for file in table.inputFiles())
+
+
+def test_a_plan_keeps_its_own_settings_and_waits_for_an_action(spark):
+    earlier = spark.conf.getAll
+    groups = spark.range(0, 100, 1, 2).selectExpr("id % 20").distinct()
+    with executed.tasks_by_stage(spark) as at_once:
+        planned = runtime.planned_with(groups, {"spark.sql.shuffle.partitions": "13"})
+    assert spark.conf.getAll == earlier
+    with executed.tasks_by_stage(spark) as later:
+        assert len(planned.collect()) == 20
+    assert (at_once, sorted(later)) == ([], [2, 13])
+
+
+def test_a_plan_that_fails_leaves_the_settings_as_they_were(spark):
+    earlier = spark.conf.getAll
+    failing = spark.range(3).where("assert_true(id < 0, 'no such scheme') IS NULL")
+    joined = spark.range(3).join(failing.hint("broadcast"), "id")
+    with pytest.raises((PySparkException, Py4JJavaError), match="no such scheme"):
+        runtime.planned_with(joined, {"spark.sql.shuffle.partitions": "13"})
+    assert spark.conf.getAll == earlier
